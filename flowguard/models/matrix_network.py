@@ -1,0 +1,54 @@
+"""A stored network as NumPy matrices, for work on batches of model inputs inside tasks."""
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+from flowguard.models.base import PREDICTION
+from flowguard.models.detectors import OUTPUT, OUTPUT_BIAS, NetworkDetector
+from flowguard.models.encoding import BIAS, NUMBER_TERMS
+from flowguard.schema import MODEL_INPUTS
+
+# Tasks get this class with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class MatrixNetwork:
+    """A `Predictor`, and so also an example of what a user's own model looks like."""
+
+    def __init__(self, detector: "NetworkDetector"):
+        weights, encoder = detector.weights, detector.encoder
+        self.activation = detector.activation
+        self.bias = np.array(weights[BIAS])
+        self.output = np.array(weights[OUTPUT])
+        self.output_bias = weights[OUTPUT_BIAS][0]
+        self.categories = {name: pd.Index(known) for name, known in encoder.categories.items()}
+        # An unknown category has index -1, which finds the closing row of zeros.
+        self.rows = {
+            name: np.array([*map(weights.get, encoder.terms_of(name)), np.zeros_like(self.bias)])
+            for name in MODEL_INPUTS
+        }
+
+    def contribution(self, feature: str, values: pd.Series) -> np.ndarray:
+        """What a feature adds to each hidden unit, one row per value."""
+        if feature in self.categories:
+            return self.rows[feature][self.categories[feature].get_indexer(values)]
+        return np.outer(values.to_numpy(float), self.rows[feature][0])
+
+    def unit_sums(self, inputs: pd.DataFrame) -> np.ndarray:
+        number_weights = np.array([self.rows[name][0] for name in NUMBER_TERMS])
+        sums = np.einsum("rf,fu->ru", inputs[list(NUMBER_TERMS)].to_numpy(float), number_weights)
+        for name in self.categories:
+            sums += self.contribution(name, inputs[name])
+        return sums + self.bias
+
+    def margins(self, unit_sums: np.ndarray) -> np.ndarray:
+        relu = self.activation == "relu"
+        units = np.maximum(unit_sums, 0) if relu else (1 + np.tanh(unit_sums / 2)) / 2
+        return np.einsum("ru,u->r", units, self.output) + self.output_bias
+
+    def predict(self, inputs: pd.DataFrame) -> pd.DataFrame:
+        margins = self.margins(self.unit_sums(inputs))
+        return pd.DataFrame({PREDICTION: np.where(np.isnan(margins), np.nan, margins > 0)})
