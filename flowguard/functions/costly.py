@@ -8,7 +8,9 @@ def evaluate_once(value: Column) -> Column:
     """Keep later filters on a column from computing it again.
 
     Spark pushes a filter below a projection by pasting in the projected expression, so a JSON
-    parse or a model would run once per condition. No filter is pushed below a generator.
+    parse or a model would run once per condition. Worse, it then derives a constraint for every
+    way of naming that expression's inputs, which for 41 aliased features never ends. No filter is
+    pushed below a generator.
     """
     return F.explode(F.array(value))
 

@@ -1,11 +1,11 @@
 """Constants for generated expressions.
 
-Arrays travel as one JSON string that Spark folds into a single literal. Built element by
-element they would cost one JVM call and one plan node per value.
+Arrays and maps travel as one JSON string that Spark folds into a single literal. Built
+element by element they would cost one JVM call and one plan node per value.
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,12 @@ def array_literal(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def map_literal(entries: Mapping[str, object], value_type: str) -> Column:
+    return F.map_from_arrays(
+        array_literal(entries, "string"), array_literal(entries.values(), value_type)
+    )
+
+
 def lookup(values: Iterable, element_type: str, position: Column | str) -> Column:
     """The value at a position counted from 0, or null outside the list."""
     return F.get(array_literal(values, element_type), position)

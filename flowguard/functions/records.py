@@ -46,7 +46,7 @@ def status_of(prediction: Column) -> Column:
 
 
 def says_attack(status: str = "status") -> Column:
-    return F.col(status) == ATTACK
+    return F.col(status).eqNullSafe(ATTACK)
 
 
 def attack_probability(margin: Column) -> Column:

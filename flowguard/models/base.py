@@ -7,9 +7,7 @@ from typing import Protocol
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
-PREDICTION = "attack_prediction"
-
-# A model is built into the query plan, so its size is checked before it is read.
+# A model travels with every task, so its size is checked when it is read.
 MAX_MODEL_ROWS = 100_000
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowguard.functions.records import is_complete
 from flowguard.models.base import ModelError
 from flowguard.schema import RATES
-from flowguard.sources.storage import write_table
+from flowguard.sources.storage import cached, write_table
 
 
 def cluster_records(
@@ -20,8 +20,7 @@ def cluster_records(
     and each cluster's size, are written to `means_path`.
     """
     points = records.where(is_complete()).withColumn("point", array_to_vector(F.array(*RATES)))
-    training = points.select("point").persist()
-    try:
+    with cached(points.select("point")) as training:
         if training.isEmpty():
             raise ModelError("there are no complete records to cluster")
         k_means = KMeans(
@@ -29,8 +28,6 @@ def cluster_records(
         )
         models = (k_means.setSeed(seed + attempt).fit(training) for attempt in range(attempts))
         best = min(models, key=lambda model: model.summary.trainingCost)
-    finally:
-        training.unpersist()
 
     assigned = best.transform(points)
     means = assigned.groupBy("cluster_no").agg(

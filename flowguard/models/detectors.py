@@ -1,7 +1,11 @@
-"""The linear model and the network, applied as plain column expressions.
+"""The two kinds of stored detector: a linear model and a network.
 
-Their weights are compiled into the plan, so scoring stays in the JVM, needs no join or shuffle,
-works the same on a stream, and gives equal records exactly equal margins.
+Both weigh terms. A term is `bias` (input 1), a numeric feature (its scaled value), a binary
+feature (its plain value) or a category such as `service=http` (1 if the record has exactly that
+value, else 0). Null and unknown categories therefore add nothing.
+
+The weights travel inside the plan, so scoring needs no join or shuffle and works the same on a
+table and on a stream.
 """
 
 from abc import ABC, abstractmethod
@@ -9,28 +13,34 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowguard.functions.costly import compile_apart, evaluate_once
-from flowguard.functions.literals import double_sql
-from flowguard.models.base import (
-    PREDICTION,
-    ModelError,
-    read_parameters,
-    require_entries,
-    require_finite,
+from flowguard.functions.costly import evaluate_once
+from flowguard.functions.literals import double_sql, map_literal
+from flowguard.functions.records import finite
+from flowguard.models.base import ModelError, read_parameters, require_entries, require_finite
+from flowguard.models.matrices import (
+    ACTIVATIONS,
+    BIAS,
+    OUTPUT,
+    OUTPUT_BIAS,
+    MatrixNetwork,
+    batch_function,
+    nan_as_null,
+    scaled_inputs,
 )
-from flowguard.models.encoding import BIAS, NUMBER_TERMS, Encoder, if_complete_sql
 from flowguard.models.scaler import Scaler
+from flowguard.schema import (
+    BINARY,
+    CATEGORICAL,
+    MODEL_INPUTS,
+    NUMBER_INPUTS,
+    PREDICTION,
+    require_columns,
+)
 from flowguard.sources.storage import exists, write_small_table
 
-OUTPUT = "output"
-OUTPUT_BIAS = "output_bias"
-
-# Both let NaN through, which is how a missing number reaches the margin.
-ACTIVATIONS = {"relu": "greatest({}, 0D)", "sigmoid": "(1D / (1D + exp(-({}))))"}
-
 
 class Detector(ABC):
     """A scaler with weights. It flags a record whose margin is above 0."""
@@ -40,13 +50,9 @@ class Detector(ABC):
     scaler: Scaler
     weights: Mapping
 
-    @property
-    def encoder(self) -> Encoder:
-        return Encoder.for_terms(self.scaler, self.weights)
-
     @abstractmethod
-    def margin_sql(self) -> str:
-        """The margin in terms of the encoded columns."""
+    def raw_margin(self) -> Column:
+        """The margin; null, NaN or infinite for a record with a missing number."""
 
     @abstractmethod
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -54,9 +60,12 @@ class Detector(ABC):
 
     def with_margin(self, records: DataFrame, column: str = "margin") -> DataFrame:
         """Add the margin, which is null for a record with a missing number."""
-        margin = compile_apart(F.expr(if_complete_sql(self.margin_sql())))
-        scored = self.encoder.encode(records).select(*records.columns, margin.alias(column))
-        return scored.withColumn(column, evaluate_once(F.col(column)))
+        require_columns(records, MODEL_INPUTS, "the model input")
+        return (
+            records.withColumn(column, self.raw_margin())
+            .withColumn(column, evaluate_once(F.col(column)))
+            .withColumn(column, finite(F.col(column)))
+        )
 
     def predict(self, records: DataFrame) -> DataFrame:
         return self.with_margin(records).withColumn(PREDICTION, (F.col("margin") > 0).cast("int"))
@@ -64,7 +73,7 @@ class Detector(ABC):
 
 @dataclass(frozen=True)
 class LinearDetector(Detector):
-    """The margin is the weighted sum of the terms."""
+    """The margin is the weighted sum of the terms, a plain column expression."""
 
     scaler: Scaler
     weights: Mapping[str, float]
@@ -73,7 +82,7 @@ class LinearDetector(Detector):
     table = "linear_weights.parquet"
 
     def __post_init__(self):
-        require_entries(self.weights, [BIAS, *NUMBER_TERMS], "the linear model")
+        require_entries(self.weights, [BIAS, *NUMBER_INPUTS], "the linear model")
         require_finite(self.weights.values(), "the linear model")
 
     @classmethod
@@ -86,8 +95,20 @@ class LinearDetector(Detector):
         weights = [float(weight) for weight in self.weights.values()]
         write_small_table(spark, f"{folder}/{self.table}", term=list(self.weights), weight=weights)
 
-    def margin_sql(self) -> str:
-        return self.encoder.weighted_sum_sql(self.weights)
+    def raw_margin(self) -> Column:
+        numbers = [double_sql(self.weights[BIAS])]
+        numbers += [
+            f"(`{name}` - {double_sql(mean)}) * {double_sql(self.weights[name] / divisor)}"
+            for name, (mean, divisor) in self.scaler.scaling().items()
+        ]
+        numbers += [f"`{name}` * {double_sql(self.weights[name])}" for name in BINARY]
+        return sum(map(self._category_weight, CATEGORICAL), F.expr(" + ".join(numbers)))
+
+    def _category_weight(self, feature: str) -> Column:
+        prefix = f"{feature}="
+        known = {t.removeprefix(prefix): w for t, w in self.weights.items() if t.startswith(prefix)}
+        weight = F.try_element_at(map_literal(known, "double"), F.col(feature))
+        return F.coalesce(weight, F.lit(0.0))
 
 
 @dataclass(frozen=True)
@@ -102,7 +123,7 @@ class NetworkDetector(Detector):
     table = "network_weights.parquet"
 
     def __post_init__(self):
-        require_entries(self.weights, [BIAS, *NUMBER_TERMS, OUTPUT, OUTPUT_BIAS], "the network")
+        require_entries(self.weights, [BIAS, *NUMBER_INPUTS, OUTPUT, OUTPUT_BIAS], "the network")
         require_entries(ACTIVATIONS, [self.activation], "the list of known activations")
         units = len(self.weights[OUTPUT] or ())
         for term, weights in self.weights.items():
@@ -127,14 +148,15 @@ class NetworkDetector(Detector):
             activation=[self.activation] * len(self.weights),
         )
 
-    def margin_sql(self) -> str:
-        encoder = self.encoder
-        parts = [double_sql(self.weights[OUTPUT_BIAS][0])]
-        for unit, weight in enumerate(self.weights[OUTPUT]):
-            into_unit = {term: self.weights[term][unit] for term in (BIAS, *encoder.terms)}
-            activated = ACTIVATIONS[self.activation].format(encoder.weighted_sum_sql(into_unit))
-            parts.append(f"{activated} * {double_sql(weight)}")
-        return " + ".join(parts)
+    def matrices(self) -> MatrixNetwork:
+        return MatrixNetwork(self.weights, self.activation)
+
+    def raw_margin(self) -> Column:
+        network, scaling = self.matrices(), self.scaler.scaling()
+        return batch_function(
+            lambda features: nan_as_null(network.margins(scaled_inputs(features, scaling))),
+            "double",
+        )
 
 
 DETECTOR_KINDS = {kind.name: kind for kind in (NetworkDetector, LinearDetector)}

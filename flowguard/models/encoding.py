@@ -1,122 +1,69 @@
-"""How a record's 41 features become the terms that a model weighs.
+"""What a model learns about its inputs before any weight: their scale and their categories."""
 
-A term is `bias` (input 1), a numeric feature (its scaled value), a binary feature (its plain
-value) or a category such as `service=http` (1 if the record has exactly that value, else 0).
-Null and unknown categories therefore add nothing.
-"""
-
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Self
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowguard.functions.literals import array_literal, double_lookup_sql, double_sql
+from flowguard.functions.literals import array_literal
 from flowguard.models.base import collect_parameters
 from flowguard.models.scaler import Scaler
 from flowguard.operators.unpivot import unpivot
-from flowguard.schema import BINARY, CATEGORICAL, MODEL_INPUTS, NUMERIC, RATES, require_columns
-
-BIAS = "bias"
-NUMBER_TERMS = (*NUMERIC, *BINARY)
-ENCODED = {name: f"_input_{name}" for name in MODEL_INPUTS}
-
-
-@dataclass(frozen=True)
-class Encoder:
-    scaler: Scaler
-    categories: Mapping[str, Sequence[str]]
-
-    @classmethod
-    def fit(cls, records: DataFrame) -> Self:
-        return cls(Scaler.fit(records), known_categories(records))
-
-    @classmethod
-    def for_terms(cls, scaler: Scaler, terms: Iterable[str]) -> Self:
-        categories = {name: [] for name in CATEGORICAL}
-        for feature, separator, value in (term.partition("=") for term in terms):
-            if separator and feature in categories:
-                categories[feature].append(value)
-        return cls(scaler, categories)
-
-    @property
-    def terms(self) -> list[str]:
-        """All terms but the bias, in the order of `with_vectors`."""
-        return [term for name in MODEL_INPUTS for term in self.terms_of(name)]
-
-    def terms_of(self, feature: str) -> list[str]:
-        if feature in CATEGORICAL:
-            return [f"{feature}={value}" for value in self.categories[feature]]
-        return [feature]
+from flowguard.schema import CATEGORICAL, NUMBER_INPUTS
 
-    def encode(self, records: DataFrame) -> DataFrame:
-        """Add the 41 `ENCODED` columns, none of them nullable, which keeps the code for sums short.
+# Free text in a category field makes new values without end. Unless told otherwise a model gets
+# terms for this many of the most frequent ones; records with others still count, as unknown.
+DEFAULT_CATEGORY_TERMS = 2_000
 
-        A missing number becomes NaN and so spoils every sum that it enters. A category becomes
-        its position among the known ones, or the position after the last if it is not known.
-        """
-        require_columns(records, MODEL_INPUTS, "the model input")
-        columns = [F.expr(f"{self._number_sql(name)} AS {ENCODED[name]}") for name in NUMBER_TERMS]
-        for name, values in self.categories.items():
-            place = F.array_position(array_literal(values, "string"), F.col(name))
-            slot = F.coalesce(F.pmod(place - 1, F.lit(len(values) + 1)), F.lit(len(values)))
-            columns.append(slot.cast("int").alias(ENCODED[name]))
-        return records.select("*", *columns)
+Categories = Mapping[str, Sequence[str]]
 
-    def contribution_sql(self, feature: str, weights: Mapping[str, float]) -> str:
-        """What one encoded feature adds to a weighted sum."""
-        if feature in CATEGORICAL:
-            return double_lookup_sql(map(weights.get, self.terms_of(feature)), ENCODED[feature])
-        return f"{ENCODED[feature]} * {double_sql(weights[feature])}"
 
-    def weighted_sum_sql(self, weights: Mapping[str, float]) -> str:
-        contributions = (self.contribution_sql(name, weights) for name in MODEL_INPUTS)
-        return " + ".join([double_sql(weights[BIAS]), *contributions])
-
-    def with_vectors(self, records: DataFrame) -> DataFrame:
-        """Add the inputs of all `terms` as the sparse Spark ML vector `inputs`."""
-        encoded = self.encode(records)
-        slots = {ENCODED[name]: len(known) + 1 for name, known in self.categories.items() if known}
-        for column, size in slots.items():
-            # Declared sizes save the one-hot encoder a pass over the data.
-            nominal = {"ml_attr": {"type": "nominal", "num_vals": size}}
-            encoded = encoded.withMetadata(column, nominal)
-        one_hot = [f"{column}_one_hot" for column in slots]
-        if slots:
-            spread = OneHotEncoder(inputCols=list(slots), outputCols=one_hot, dropLast=True)
-            encoded = spread.fit(encoded).transform(encoded)
-        assembler = VectorAssembler(
-            inputCols=[*(ENCODED[name] for name in NUMBER_TERMS), *one_hot],
-            outputCol="inputs",
-            handleInvalid="keep",
-        )
-        return assembler.transform(encoded).select(*records.columns, "inputs")
-
-    def _number_sql(self, feature: str) -> str:
-        value = f"coalesce(double(`{feature}`), double('nan'))"
-        if feature in BINARY:
-            return value
-        mean, divisor = self.scaler.means[feature], self.scaler.divisor(feature)
-        return f"({value} - {double_sql(mean)}) * {double_sql(1 / divisor)}"
-
-
-def known_categories(records: DataFrame) -> dict[str, list[str]]:
-    """Each categorical feature's non-null values. Frequent ones come first, to be found soonest."""
+def known_categories(records: DataFrame, most: int | None = DEFAULT_CATEGORY_TERMS) -> Categories:
+    """Each categorical feature's non-null values, the frequent ones first; `most` in all."""
     counts = unpivot(records, CATEGORICAL).dropna().groupBy("feature_no", "value").count()
-    rows = collect_parameters(counts, "the list of categories")
-    rows.sort(key=lambda row: (-row["count"], row.value))
+    ranked = counts.orderBy(F.desc("count"), "feature_no", "value")
+    rows = collect_parameters(ranked.limit(most) if most else ranked, "the list of categories")
     return {
         name: [row.value for row in rows if row.feature_no == number]
         for number, name in enumerate(CATEGORICAL)
     }
 
 
-def if_complete_sql(result_sql: str) -> str:
-    """A result computed from all encoded numbers, or null if one of them was missing.
+def category_terms(categories: Categories) -> list[list[str]]:
+    """Per categorical feature, its terms like 'service=http'."""
+    return [[f"{name}={value}" for value in categories[name]] for name in CATEGORICAL]
+
+
+@dataclass(frozen=True)
+class Encoder:
+    """Turns complete records into the vectors that Spark ML learns from."""
+
+    scaler: Scaler
+    categories: Categories
 
-    An infinite rate need not end as NaN by itself, but zero times it does.
-    """
-    poison = " + ".join(f"0D * {ENCODED[name]}" for name in RATES)
-    return f"nanvl({result_sql} + ({poison}), NULL)"
+    @property
+    def terms(self) -> list[str]:
+        """The term at each position of a vector."""
+        return sum(category_terms(self.categories), list(NUMBER_INPUTS))
+
+    def vectors(self, records: DataFrame, *keep: str) -> DataFrame:
+        """The columns `keep`, and the inputs of all `terms` as the sparse vector `inputs`."""
+        known = {name: values for name, values in self.categories.items() if values}
+        slots = [
+            # Unknown values get the last slot, which the one-hot encoder drops. The declared
+            # size saves it a pass over the data.
+            F.pmod(
+                F.zeroifnull(F.array_position(array_literal(values, "string"), F.col(name))) - 1,
+                F.lit(len(values) + 1),
+            ).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}})
+            for name, values in known.items()
+        ]
+        encoded = self.scaler.transform(records, *keep).select(*keep, *NUMBER_INPUTS, *slots)
+        one_hot = [f"{name}_one_hot" for name in known]
+        if known:
+            encoder = OneHotEncoder(inputCols=list(known), outputCols=one_hot, dropLast=True)
+            encoded = encoder.fit(encoded).transform(encoded)
+        assembler = VectorAssembler(inputCols=[*NUMBER_INPUTS, *one_hot], outputCol="inputs")
+        return assembler.transform(encoded).select(*keep, "inputs")

@@ -1,0 +1,94 @@
+"""What one task adds to a step of logistic regression: the loss and its two derivatives.
+
+Training records are kept as blocks, matrices with a column per record. A block's rows are the raw
+numbers, then the places of the record's three categories among the terms, its class and its fold.
+The terms are the bias, the numbers and the categories, in this order.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from flowguard.schema import CATEGORICAL, MODEL_INPUTS, NUMBER_INPUTS
+from flowguard.tasks import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+BLOCK_COLUMNS = (*MODEL_INPUTS, "target", "fold")
+
+
+class Trial(NamedTuple):
+    """Weights to be measured on all folds but one, with a scaler's means and divisors."""
+
+    weights: np.ndarray
+    means: np.ndarray
+    divisors: np.ndarray
+    held_out_fold: int | None
+
+
+def pack(batch: pa.RecordBatch, terms: pa.Array) -> pa.RecordBatch:
+    """A batch with the `BLOCK_COLUMNS` as one row that holds its block."""
+    rows = []
+    for name in BLOCK_COLUMNS:
+        values = batch[name]
+        if name in CATEGORICAL:
+            term = pc.binary_join_element_wise(name, values.cast(pa.string()), "=")
+            values = pc.index_in(term, terms).fill_null(len(terms))
+        rows.append(np.asarray(values, float))
+    return pa.record_batch({"block": [np.array(rows).tobytes()]})
+
+
+def part_sizes(terms: int, dense: int) -> list[int]:
+    """The lengths of the parts that `measure` returns side by side for a trial.
+
+    They are: records, attacks and loss; the gradient; the matrix of second derivatives among the
+    first `dense` terms; and each other term's own second derivative.
+    """
+    return [3, terms, dense * dense, terms - dense]
+
+
+def measure(blocks: pa.RecordBatch, trials: Sequence[Trial], dense: int) -> np.ndarray:
+    """The sums over some packed blocks, one row per trial."""
+    sums = 0
+    for cell in blocks["block"]:
+        block = np.frombuffer(cell.as_buffer()).reshape(len(BLOCK_COLUMNS), -1)
+        sums += np.array([_measure_trial(block, trial, dense) for trial in trials])
+    return sums
+
+
+def _measure_trial(block: np.ndarray, trial: Trial, dense: int) -> np.ndarray:
+    if trial.held_out_fold is not None:
+        block = np.compress(block[-1] != trial.held_out_fold, block, axis=1)
+    numbers, places, (target, _) = np.split(block, [len(NUMBER_INPUTS), len(MODEL_INPUTS)])
+    places, records, terms = places.astype(int), len(target), len(trial.weights)
+
+    # One row beyond the dense terms takes the categories that are not among them.
+    inputs = np.zeros((dense + 1, records))
+    inputs[0] = 1
+    inputs[1 : len(numbers) + 1] = (numbers - trial.means[:, None]) / trial.divisors[:, None]
+    inputs[np.minimum(places, dense), np.arange(records)] = 1
+    inputs = inputs[:dense]
+
+    rare_weights = np.concatenate([np.zeros(dense), trial.weights[dense:], [0]])
+    margins = trial.weights[:dense] @ inputs + rare_weights[places].sum(axis=0)
+    chances = (1 + np.tanh(margins / 2)) / 2
+    errors, curvatures = chances - target, chances * (1 - chances)
+
+    def per_rare_term(values: np.ndarray) -> np.ndarray:
+        return np.bincount(places.ravel(), np.tile(values, len(places)), terms)[dense:terms]
+
+    loss = np.sum(np.logaddexp(0, margins) - target * margins)
+    gradient = inputs @ errors
+    inputs *= np.sqrt(curvatures)
+    return np.concatenate(
+        [
+            [records, target.sum(), loss],
+            gradient,
+            per_rare_term(errors),
+            (inputs @ inputs.T).ravel(),
+            per_rare_term(curvatures),
+        ]
+    )

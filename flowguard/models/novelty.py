@@ -13,10 +13,10 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowguard.functions.costly import compile_apart
+from flowguard.functions.costly import compile_apart, evaluate_once
 from flowguard.functions.literals import array_literal, double_lookup_sql
 from flowguard.functions.records import is_attack, is_complete
-from flowguard.models.base import ModelError
+from flowguard.models.base import ModelError, collect_parameters
 from flowguard.models.encoding import known_categories
 from flowguard.operators.unpivot import unpivot
 from flowguard.schema import MODEL_INPUTS, NUMBER_FIELDS, RATES, require_columns
@@ -39,7 +39,7 @@ class NoveltyModel:
         normal = records.where(is_complete() & ~is_attack())
         categories = known_categories(normal)
         binned = unpivot(_with_bins(normal, categories), _BINS)
-        histograms = binned.groupBy("feature_no", "value").count().collect()
+        histograms = collect_parameters(binned.groupBy("feature_no", "value").count(), "the model")
         if not histograms:
             raise ModelError("there are no complete normal records to learn from")
 
@@ -67,6 +67,7 @@ class NoveltyModel:
         )
         novelty = compile_apart(F.when(is_complete(), F.expr(total))).alias("novelty")
         scored = _with_bins(records, self.categories).select(*records.columns, novelty)
+        scored = scored.withColumn("novelty", evaluate_once(F.col("novelty")))
         unusual = (F.col("novelty") > self.threshold).eqNullSafe(True)
         return scored.withColumns({"threshold": F.lit(self.threshold), "unusual": unusual})
 

@@ -5,12 +5,15 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowguard.models.base import PREDICTION, ModelError
+from flowguard.functions.costly import evaluate_once
+from flowguard.models.base import ModelError
+from flowguard.models.matrices import Features, batch_function, scaled_inputs
 from flowguard.models.scaler import Scaler
-from flowguard.schema import MODEL_INPUTS, require_columns
+from flowguard.schema import MODEL_INPUTS, PREDICTION, require_columns
 
 
 class Predictor(Protocol):
@@ -22,8 +25,8 @@ class Predictor(Protocol):
 class PluginModel:
     """Runs a picklable predictor on the executors, one Arrow batch at a time.
 
-    Only the model inputs leave the JVM, so the predictor never sees a label, and Spark itself
-    keeps each prediction with its row.
+    Only the features leave the JVM, so the predictor never sees a label, and Spark itself keeps
+    each prediction with its row.
     """
 
     scaler: Scaler
@@ -36,19 +39,19 @@ class PluginModel:
 
     def predict(self, records: DataFrame) -> DataFrame:
         require_columns(records, MODEL_INPUTS, "the model input")
-        predictor = self.predictor
+        predictor, scaling = self.predictor, self.scaler.scaling()
 
-        @F.pandas_udf("int")
-        def attack_prediction(inputs: pd.DataFrame) -> pd.Series:
+        def attack_prediction(features: Features) -> pa.Array:
+            inputs = pa.table(scaled_inputs(features, scaling)).to_pandas()
             output = predictor.predict(inputs)
             if PREDICTION not in getattr(output, "columns", ()):
                 raise ValueError(f"the model's output lacks the column {PREDICTION}")
             if len(output) != len(inputs):
                 raise ValueError(f"the model made {len(output)} predictions for {len(inputs)} rows")
-            return output[PREDICTION].astype("Int32")
+            return pa.array(output[PREDICTION].astype("Int32"))
 
-        inputs = F.struct(*self.scaler.model_inputs())
-        return records.withColumn(PREDICTION, attack_prediction(inputs))
+        predicted = records.withColumn(PREDICTION, batch_function(attack_prediction, "int"))
+        return predicted.withColumn(PREDICTION, evaluate_once(F.col(PREDICTION)))
 
 
 def load_predictor(factory: str) -> Predictor:

@@ -1,11 +1,16 @@
 """A folder of numbered detector versions, of which the newest is the deployed one."""
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
 
 from flowguard.models.base import ModelError
 from flowguard.models.detectors import Detector, load_detector
 from flowguard.sources.storage import commit_folder, partition_values, read_json, write_json
 
+log = logging.getLogger(__name__)
+
 
 class ModelRegistry:
     """Versions never change, and each appears whole, so a running job can pick them up."""
@@ -46,3 +51,25 @@ class ModelRegistry:
         if not versions:
             raise ModelError(f"no detector is deployed in {self.path}")
         return self.load(versions[-1])
+
+
+@dataclass(frozen=True)
+class Fit:
+    """A newly fitted detector and how its optimiser ended."""
+
+    detector: Detector
+    iterations: int
+    objective: float
+
+    def deploy(self, registry: ModelRegistry, **notes) -> int:
+        version = registry.deploy(
+            self.detector, iterations=self.iterations, objective=self.objective, **notes
+        )
+        log.info(
+            "deployed version %d (%s): objective %.6f after %d iterations",
+            version,
+            self.detector.name,
+            self.objective,
+            self.iterations,
+        )
+        return version

@@ -4,16 +4,22 @@ It divides by the population standard deviation, and by 1 for a constant feature
 scaler does neither, so it cannot stand in for this one.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowguard.functions.costly import compile_apart
 from flowguard.functions.literals import double_sql, lookup
-from flowguard.models.base import ModelError, read_parameters, require_entries, require_finite
+from flowguard.models.base import (
+    ModelError,
+    collect_parameters,
+    read_parameters,
+    require_entries,
+    require_finite,
+)
 from flowguard.operators.unpivot import feature_name, feature_numbers, numeric_values
 from flowguard.schema import BINARY, CATEGORICAL, MODEL_INPUTS, NUMERIC, require_columns
 from flowguard.sources.storage import write_small_table
@@ -37,16 +43,18 @@ class Scaler:
 
     @classmethod
     def from_statistics(cls, statistics: DataFrame) -> Self:
-        return cls._from_rows(collect_parameters(statistics, "the scaler"))
+        return cls.from_rows(collect_parameters(statistics, "the scaler"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         schema = "feature string, mean double, std double"
-        return cls._from_rows(read_parameters(spark, f"{folder}/{SCALER_TABLE}", schema))
+        return cls.from_rows(read_parameters(spark, f"{folder}/{SCALER_TABLE}", schema))
 
     @classmethod
-    def _from_rows(cls, rows) -> Self:
+    def from_rows(cls, rows: Iterable[Row]) -> Self:
         fitted = [row for row in rows if row.mean is not None]
+        if not fitted:
+            raise ModelError("the scaler is empty; there were no records to fit it on")
         return cls({r.feature: r.mean for r in fitted}, {r.feature: r.std for r in fitted})
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -61,6 +69,10 @@ class Scaler:
     def divisor(self, feature: str) -> float:
         return self.stds[feature] or 1.0
 
+    def scaling(self) -> dict[str, tuple[float, float]]:
+        """The mean and the divisor of each numeric feature."""
+        return {name: (float(self.means[name]), self.divisor(name)) for name in NUMERIC}
+
     def scaled(self, feature: str) -> Column:
         """The feature's scaled value; null for a missing number."""
         mean, divisor = double_sql(self.means[feature]), double_sql(self.divisor(feature))
@@ -87,47 +99,42 @@ class Scaler:
         return records.select(*keep, *self.model_inputs())
 
 
-def feature_statistics(records: DataFrame) -> DataFrame:
-    """`value_count`, `mean` and population `std` of each numeric feature, in one pass.
+def feature_statistics(records: DataFrame, *keys: str) -> DataFrame:
+    """`value_count`, `mean` and population `std` per key and numeric feature, in one pass.
 
     Missing numbers are skipped feature by feature. A feature without values keeps its row.
     """
-    values = numeric_values(records).unionByName(
+    values = numeric_values(records, *keys).unionByName(
         feature_numbers(records.sparkSession), allowMissingColumns=True
     )
     # Sums are inexact, and would leave a constant feature with a tiny spread to divide by.
     constant = F.min("value") == F.max("value")
-    statistics = values.groupBy("feature_no").agg(
+    statistics = values.groupBy(*keys, "feature_no").agg(
         F.count("value").alias("value_count"),
         F.when(constant, F.min("value")).otherwise(F.avg("value")).alias("mean"),
         F.when(constant, 0.0).otherwise(F.stddev_pop("value")).alias("std"),
     )
-    return statistics.select(feature_name().alias("feature"), "value_count", "mean", "std")
+    return statistics.select(*keys, feature_name().alias("feature"), "value_count", "mean", "std")
 
 
-def pool_statistics(earlier: DataFrame, added: DataFrame) -> DataFrame:
-    """The `feature_statistics` of two sets of records together, from those of each.
+def pool_statistics(parts: DataFrame, keys: Sequence[str] = (), **further: Column) -> DataFrame:
+    """The `feature_statistics` of a few sets of records together, from those of each set.
 
-    This is the pairwise update of Chan, Golub and LeVeque. Further columns of `earlier` are kept,
-    and `added_count` is the number of new values.
+    The variance is that within the sets plus that between their means. `further` are aggregates
+    to be taken over the same rows.
     """
-    added = added.select(
-        "feature",
-        F.col("value_count").alias("added_count"),
-        F.col("mean").alias("added_mean"),
-        F.col("std").alias("added_std"),
-    )
-    count = F.col("value_count") + F.col("added_count")
-    share = F.try_divide("added_count", count)
-    gap = F.zeroifnull(F.col("added_mean") - F.col("mean"))
-    variance = (
-        (1 - share) * F.zeroifnull("std") ** 2
-        + share * F.zeroifnull("added_std") ** 2
-        + share * (1 - share) * gap**2
+    sets = Window.partitionBy(*keys, "feature")
+    count, mean = F.col("value_count"), F.col("mean")
+    pooled_mean = F.try_divide(F.sum(count * mean).over(sets), F.sum(count).over(sets))
+    same_mean = F.min(mean).over(sets) == F.max(mean).over(sets)
+    squares = F.sum(count * (F.col("std") ** 2 + (mean - F.col("pooled_mean")) ** 2))
+    return (
+        parts.withColumn("pooled_mean", F.when(same_mean, mean).otherwise(pooled_mean))
+        .groupBy(*keys, "feature")
+        .agg(
+            F.sum(count).alias("value_count"),
+            F.max("pooled_mean").alias("mean"),
+            F.sqrt(F.try_divide(squares, F.sum(count))).alias("std"),
+            *(aggregate.alias(name) for name, aggregate in further.items()),
+        )
     )
-    pooled = {
-        "value_count": count,
-        "mean": F.coalesce("mean", "added_mean") + share * gap,
-        "std": F.sqrt(variance),
-    }
-    return earlier.join(added, "feature").withColumns(pooled).drop("added_mean", "added_std")

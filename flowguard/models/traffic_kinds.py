@@ -1,66 +1,90 @@
 """A classifier that names the kind of traffic instead of only calling it an attack."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowguard.functions.literals import array_literal, lookup
-from flowguard.functions.records import is_complete
+from flowguard.functions.costly import evaluate_once
+from flowguard.functions.literals import array_literal
 from flowguard.models.base import collect_parameters
-from flowguard.models.encoding import Encoder
+from flowguard.models.encoding import Encoder, known_categories
+from flowguard.models.matrices import (
+    BIAS,
+    Features,
+    TermWeights,
+    batch_function,
+    nan_as_null,
+    scaled_inputs,
+)
 from flowguard.models.scaler import Scaler
-from flowguard.models.training import training_set
-from flowguard.sources.storage import read_json, write_json
+from flowguard.models.training import complete_records
+from flowguard.schema import MODEL_INPUTS, NUMERIC, require_columns
+from flowguard.sources.storage import cached, read_json, write_json
 
 
 @dataclass(frozen=True)
 class TrafficClassifier:
-    """Multinomial logistic regression over the labels seen in training."""
+    """Multinomial logistic regression; each term has one weight per label seen in training."""
 
-    encoder: Encoder
+    scaler: Scaler
     labels: Sequence[str]
-    regression: LogisticRegressionModel
+    weights: Mapping[str, Sequence[float]]
 
     @classmethod
     def fit(cls, records: DataFrame, penalty: float = 0.001, max_iterations: int = 30) -> Self:
-        labelled = records.where(is_complete() & F.col("label").isNotNull())
+        labelled = complete_records(records).where(F.col("label").isNotNull())
+        # Most numbers of a record are 0. Left uncentred they stay so, and the vectors sparse.
+        uncentred = replace(Scaler.fit(labelled), means=dict.fromkeys(NUMERIC, 0.0))
+        encoder = Encoder(uncentred, known_categories(labelled))
         distinct = collect_parameters(labelled.select("label").distinct(), "the list of labels")
         labels = sorted(row.label for row in distinct)
+        if len(labels) == 1:
+            return cls(encoder.scaler, labels, dict.fromkeys([BIAS, *encoder.terms], [0.0]))
+
         label_no = F.array_position(array_literal(labels, "string"), F.col("label")) - 1
-        with training_set(labelled, label_no) as prepared:
+        with cached(encoder.vectors(labelled.withColumn("target", label_no), "target")) as examples:
             regression = LogisticRegression(
                 featuresCol="inputs",
                 labelCol="target",
                 family="multinomial",
                 regParam=penalty,
                 maxIter=max_iterations,
-            ).fit(prepared.examples)
-            return cls(prepared.encoder, labels, regression)
+            ).fit(examples)
+        weights = dict(zip(encoder.terms, regression.coefficientMatrix.toArray().T.tolist()))
+        weights[BIAS] = regression.interceptVector.toArray().tolist()
+        return cls(encoder.scaler, labels, weights)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        names = read_json(spark, f"{folder}/names.json")
-        encoder = Encoder(Scaler.load(spark, folder), names["categories"])
-        return cls(encoder, names["labels"], LogisticRegressionModel.load(f"{folder}/regression"))
+        return cls(Scaler.load(spark, folder), **read_json(spark, f"{folder}/classifier.json"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.encoder.scaler.save(spark, folder)
-        self.regression.save(f"{folder}/regression")
-        names = {"labels": self.labels, "categories": self.encoder.categories}
-        write_json(spark, f"{folder}/names.json", names)
+        self.scaler.save(spark, folder)
+        document = {"labels": self.labels, "weights": self.weights}
+        write_json(spark, f"{folder}/classifier.json", document)
 
     def classify(self, records: DataFrame) -> DataFrame:
         """Add `predicted_label` and its probability, `confidence`; null for incomplete records."""
-        predicted = self.regression.transform(self.encoder.with_vectors(records))
-        label = lookup(self.labels, "string", F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array(F.col("probability")))
-        return predicted.select(
-            *records.columns,
-            F.when(is_complete(), label).alias("predicted_label"),
-            F.when(is_complete(), confidence).alias("confidence"),
+        require_columns(records, MODEL_INPUTS, "the model input")
+        labels = pa.array(self.labels)
+        weights, scaling = TermWeights(self.weights), self.scaler.scaling()
+
+        def most_likely(features: Features) -> pa.Array:
+            sums = weights.sums(scaled_inputs(features, scaling))
+            confidence = 1 / sum(np.exp(sums - sums.max(axis=0)))
+            label = labels.take(pa.array(sums.argmax(axis=0), mask=np.isnan(confidence)))
+            columns = [label, nan_as_null(confidence)]
+            return pa.StructArray.from_arrays(columns, ["predicted_label", "confidence"])
+
+        kind = batch_function(most_likely, "predicted_label string, confidence double")
+        return (
+            records.withColumn("kind", kind)
+            .withColumn("kind", evaluate_once(F.col("kind")))
+            .select(*records.columns, "kind.*")
         )

@@ -1,142 +1,90 @@
-"""Fitting detectors with Spark ML.
+"""Fitting detectors on labelled records.
 
 The fitted weights are returned as the same detectors that the scoring jobs load, so a model is
 scored by the same code whether it was trained here or elsewhere.
 """
 
-import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Mapping
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.functions.records import is_attack, is_complete
+from flowguard.models import logistic
 from flowguard.models.base import ModelError
-from flowguard.models.detectors import (
-    OUTPUT,
-    OUTPUT_BIAS,
-    Detector,
-    LinearDetector,
-    NetworkDetector,
-)
-from flowguard.models.encoding import BIAS, Encoder
-from flowguard.models.registry import ModelRegistry
+from flowguard.models.detectors import NetworkDetector
+from flowguard.models.encoding import DEFAULT_CATEGORY_TERMS, Encoder, known_categories
+from flowguard.models.matrices import BIAS, OUTPUT, OUTPUT_BIAS
+from flowguard.models.registry import Fit
+from flowguard.models.scaler import Scaler
 from flowguard.operators.augment import augment
 from flowguard.operators.sampling import draw_balanced
 from flowguard.schema import FIELDS, require_columns
-from flowguard.sources.storage import materialize
-
-log = logging.getLogger(__name__)
+from flowguard.sources.storage import cached, materialize
 
 DEFAULT_PENALTY = 0.001
+DEFAULT_TOLERANCE = 1e-4
 
 
-@dataclass(frozen=True)
-class Fit:
-    """A detector and how its optimiser ended."""
-
-    detector: Detector
-    iterations: int
-    objective: float
-
-    def deploy(self, registry: ModelRegistry, **notes) -> int:
-        version = registry.deploy(
-            self.detector, iterations=self.iterations, objective=self.objective, **notes
-        )
-        log.info(
-            "deployed version %d (%s): objective %.6f after %d iterations",
-            version,
-            self.detector.name,
-            self.objective,
-            self.iterations,
-        )
-        return version
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Cached `inputs` and `target` of complete records, with the encoder fitted on them."""
-
-    encoder: Encoder
-    examples: DataFrame
-
-    def fit_linear(
-        self, penalty: float = DEFAULT_PENALTY, max_iterations: int = 50, tolerance: float = 1e-4
-    ) -> Fit:
-        """Minimise the mean logistic loss plus `penalty` / 2 times the squared weights."""
-        model = LogisticRegression(
-            featuresCol="inputs",
-            labelCol="target",
-            family="binomial",
-            regParam=penalty,
-            standardization=False,
-            maxIter=max_iterations,
-            tol=tolerance,
-        ).fit(self.examples)
-        weights = {BIAS: model.intercept}
-        weights.update(zip(self.encoder.terms, model.coefficients.toArray().tolist()))
-        return _fit_of(LinearDetector(self.encoder.scaler, weights), model.summary)
-
-    def fit_network(self, units: int = 16, max_iterations: int = 40, seed: int = 0) -> Fit:
-        """Fit one hidden layer of sigmoid units."""
-        terms = [*self.encoder.terms, BIAS]
+def complete_records(records: DataFrame) -> DataFrame:
+    """The labelled records that a model can learn from."""
+    require_columns(records, FIELDS, "the training table")
+    return records.where(is_complete())
+
+
+def fit_linear(
+    records: DataFrame,
+    penalty: float = DEFAULT_PENALTY,
+    tolerance: float = DEFAULT_TOLERANCE,
+    category_terms: int | None = DEFAULT_CATEGORY_TERMS,
+    start: Mapping[str, float] | None = None,
+) -> Fit:
+    """Fit a scaler and a logistic regression with an L2 penalty.
+
+    With `category_terms=None` every category gets a term. Earlier weights as the `start` save
+    passes, but don't change the minimum.
+    """
+    complete = complete_records(records)
+    problem = logistic.Problem(Scaler.fit(complete), penalty, start=start or {})
+    categories = known_categories(complete, category_terms)
+    return logistic.solve(complete, categories, [problem], tolerance)[0]
+
+
+def fit_network(
+    records: DataFrame, units: int = 16, max_iterations: int = 40, seed: int = 0
+) -> Fit:
+    """Fit a scaler and a network with one hidden layer of sigmoid units."""
+    complete = complete_records(records).withColumn("target", is_attack().cast("double"))
+    encoder = Encoder(Scaler.fit(complete), known_categories(complete))
+    with cached(encoder.vectors(complete, "target")) as examples:
+        if examples.agg(F.min("target") == F.max("target")).first()[0]:
+            raise ModelError("the training records lack one of the two classes")
         model = MultilayerPerceptronClassifier(
             featuresCol="inputs",
             labelCol="target",
-            layers=[len(terms) - 1, units, 2],
+            layers=[len(encoder.terms), units, 2],
             maxIter=max_iterations,
             seed=seed,
-        ).fit(self.examples)
-        # Spark ML lists each layer input by input, the biases last, and has an output per class.
-        hidden, last = np.split(model.weights.toArray(), [len(terms) * units])
-        normal, attack = last.reshape(units + 1, 2).T
-        *output, output_bias = (attack - normal).tolist()
-        weights = dict(zip(terms, hidden.reshape(len(terms), units).tolist()))
-        weights.update({OUTPUT: output, OUTPUT_BIAS: [output_bias]})
-        return _fit_of(NetworkDetector(self.encoder.scaler, weights, "sigmoid"), model.summary())
-
-
-@contextmanager
-def training_set(records: DataFrame, target: Column | None = None) -> Iterator[TrainingSet]:
-    """Prepare the complete records for any number of fits. The default target is the class."""
-    require_columns(records, FIELDS, "the training table")
-    complete = records.select(*FIELDS).where(is_complete())
-    if complete.isEmpty():
-        raise ModelError("there are no complete records to learn from")
-    encoder = Encoder.fit(complete)
-    target = is_attack() if target is None else target
-    examples = encoder.with_vectors(complete).select(target.cast("double").alias("target"), "inputs")
-    examples.persist()
-    try:
-        if examples.agg(F.min("target") == F.max("target")).first()[0]:
-            raise ModelError("the training records are all of one class")
-        yield TrainingSet(encoder, examples)
-    finally:
-        examples.unpersist()
+        ).fit(examples)
 
-
-def fit_linear(records: DataFrame, **settings) -> Fit:
-    with training_set(records) as prepared:
-        return prepared.fit_linear(**settings)
-
-
-def fit_network(records: DataFrame, **settings) -> Fit:
-    with training_set(records) as prepared:
-        return prepared.fit_network(**settings)
+    # Spark ML lists each layer input by input, the biases last, and has an output per class.
+    terms = [*encoder.terms, BIAS]
+    hidden, last = np.split(model.weights.toArray(), [len(terms) * units])
+    normal, attack = last.reshape(units + 1, 2).T
+    *output, output_bias = (attack - normal).tolist()
+    weights = dict(zip(terms, hidden.reshape(len(terms), units).tolist()))
+    weights.update({OUTPUT: output, OUTPUT_BIAS: [output_bias]})
+    summary = model.summary()
+    network = NetworkDetector(encoder.scaler, weights, "sigmoid")
+    return Fit(network, summary.totalIterations, summary.objectiveHistory[-1])
 
 
 def balanced_training_mix(
     records: DataFrame, key: str, synthetic_share: float = 0.5, seed: int = 0
 ) -> DataFrame:
     """A class-balanced, partly perturbed draw of the complete records, as the publisher sends."""
-    complete = records.where(is_complete())
+    complete = complete_records(records)
     drawn = draw_balanced(complete, key, seed=seed)
     return materialize(augment(drawn, [key, "copy_no"], synthetic_share, seed, complete))
-
-
-def _fit_of(detector: Detector, summary) -> Fit:
-    return Fit(detector, summary.totalIterations, summary.objectiveHistory[-1])

@@ -1,16 +1,22 @@
 """Choosing the linear detector's penalty by cross-validation."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowguard.functions.records import attack_probability, class_name, is_attack, is_complete
+from flowguard.functions.literals import lookup
+from flowguard.functions.records import attack_probability, class_name, is_attack
+from flowguard.models import logistic
+from flowguard.models.base import collect_parameters
+from flowguard.models.detectors import LinearDetector
+from flowguard.models.encoding import known_categories
+from flowguard.models.matrices import Features, TermWeights, batch_function, in_lists, scaled_inputs
 from flowguard.models.registry import ModelRegistry
-from flowguard.models.training import fit_linear, training_set
+from flowguard.models.scaler import Scaler, feature_statistics, pool_statistics
+from flowguard.models.training import DEFAULT_TOLERANCE, complete_records
 from flowguard.operators.ranking import ranking_quality
 from flowguard.sources.storage import materialize, write_table
 
@@ -19,6 +25,7 @@ PENALTIES = (0.1, 0.01, 0.001)
 
 def cross_validate(
     records: DataFrame,
+    key: str,
     registry: ModelRegistry,
     scores_path: str,
     penalties: Sequence[float] = PENALTIES,
@@ -26,31 +33,45 @@ def cross_validate(
 ) -> DataFrame:
     """Return the held-out predictions of the penalty with the best area under the ROC curve.
 
-    Each fold is predicted with a scaler, categories and weights fitted on the other folds only.
-    The score of every setting and fold is written to `scores_path`, with a null fold for all
-    folds together, and the winning setting is refitted on all records and deployed.
+    A record's fold is its `key` modulo `folds`. Each fold is predicted with a scaler and weights
+    fitted on the other folds only; a category that they lack keeps a weight of 0. The score of
+    every setting and fold is written to `scores_path`, with a null fold for all folds together,
+    and the winning setting, fitted on all records, is deployed. All these fits share their passes.
     """
-    settings = {f"logistic regression, L2 penalty {penalty}": penalty for penalty in penalties}
-    fold_of_record = F.pmod("record_id", F.lit(folds)).cast("int")
-    complete = records.where(is_complete()).withColumn("fold", fold_of_record)
+    complete = complete_records(records).withColumn("fold", F.pmod(key, F.lit(folds)).cast("int"))
+    scalers = _scalers_without_each_fold(complete, folds)
+    problems = [
+        logistic.Problem(scaler, penalty, fold)
+        for fold, scaler in scalers.items()
+        for penalty in penalties
+    ]
+    categories = known_categories(complete)
+    fits = logistic.solve(complete, categories, problems, DEFAULT_TOLERANCE, F.col("fold"))
+    on_other_folds, on_all_records = fits[: -len(penalties)], fits[-len(penalties) :]
 
-    with ThreadPoolExecutor(folds) as pool:
-        in_this_job = inheritable_thread_target(records.sparkSession)
-        runs = [
-            pool.submit(in_this_job(_predict_fold), complete, fold, settings)
-            for fold in range(folds)
-        ]
-    held_out = reduce(DataFrame.unionByName, (run.result() for run in runs))
+    settings = [f"logistic regression, L2 penalty {penalty}" for penalty in penalties]
+    margins = _margins_side_by_side([fit.detector for fit in on_other_folds])
+    own_margins = F.slice(margins, F.col("fold") * len(settings) + 1, len(settings))
+    held_out = materialize(
+        complete.withColumn("margins", own_margins)
+        .select(key, "fold", "label", F.posexplode_outer("margins").alias("setting_no", "margin"))
+        .select(
+            key,
+            "fold",
+            is_attack().alias("is_attack"),
+            lookup(settings, "string", "setting_no").alias("setting"),
+            attack_probability(F.col("margin")).alias("score"),
+        )
+    )
 
     own_and_all_folds = F.explode(F.array("fold", F.lit(None)))
     scores = ranking_quality(held_out.withColumn("fold", own_and_all_folds), ["setting", "fold"])
     overall = write_table(scores, scores_path).where(F.col("fold").isNull())
     best = overall.orderBy(F.desc("roc_auc"), "setting").first()
-
-    refitted = fit_linear(complete, penalty=settings[best.setting])
-    refitted.deploy(registry, setting=best.setting, held_out_roc_auc=best.roc_auc)
+    winner = on_all_records[settings.index(best.setting)]
+    winner.deploy(registry, setting=best.setting, held_out_roc_auc=best.roc_auc)
     return held_out.where(F.col("setting") == best.setting).select(
-        "record_id",
+        key,
         "fold",
         class_name(F.col("is_attack")).alias("record_class"),
         "setting",
@@ -58,14 +79,23 @@ def cross_validate(
     )
 
 
-def _predict_fold(records: DataFrame, fold: int, settings: dict[str, float]) -> DataFrame:
-    scored = records.where(F.col("fold") == fold)
-    predictions = []
-    with training_set(records.where(F.col("fold") != fold)) as others:
-        for number, (setting, penalty) in enumerate(settings.items()):
-            margin = f"margin_{number}"
-            scored = others.fit_linear(penalty).detector.with_margin(scored, margin)
-            score = attack_probability(F.col(margin))
-            predictions.append(F.struct(F.lit(setting).alias("setting"), score.alias("score")))
-    truth = is_attack().alias("is_attack")
-    return materialize(scored.select("record_id", "fold", truth, F.inline(F.array(*predictions))))
+def _scalers_without_each_fold(records: DataFrame, folds: int) -> dict[int | None, Scaler]:
+    """By the fold left out; the last one, under None, leaves none out. Takes one pass."""
+    choices = [*range(folds), None]
+    parts = (
+        feature_statistics(records, "fold")
+        .withColumn("left_out", F.explode(F.lit(choices)))
+        .where(~F.col("fold").eqNullSafe(F.col("left_out")))
+    )
+    rows = collect_parameters(pool_statistics(parts, ["left_out"]), "the scalers")
+    return {fold: Scaler.from_rows(r for r in rows if r.left_out == fold) for fold in choices}
+
+
+def _margins_side_by_side(detectors: Sequence[LinearDetector]) -> Column:
+    models = [(each.scaler.scaling(), TermWeights(each.weights)) for each in detectors]
+
+    def margins(features: Features) -> pa.Array:
+        sums = [weights.sums(scaled_inputs(features, scaling)) for scaling, weights in models]
+        return in_lists(pa.array(np.vstack(sums).T.ravel()), len(models))
+
+    return batch_function(margins, "array<double>")

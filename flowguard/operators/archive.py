@@ -33,16 +33,18 @@ def once_per_log(rows: DataFrame, *columns: str) -> DataFrame:
     Call this after scoring: copies are few, and scoring them costs far less than shuffling whole
     records would.
     """
-    return rows.select("log_id", *columns).distinct()
+    return rows.select("log_id", *columns).dropDuplicates(["log_id"])
 
 
 def compact_archive(logs: DataFrame, output: str) -> DataFrame:
     """Write the archive by arrival day with each log once, as its first delivery.
 
-    `deliveries` counts the log's distinct ids and `stored_rows` all its rows.
+    `deliveries` counts the log's distinct ids and `stored_rows` all its rows. Both steps combine
+    rows before they shuffle, so one log may be copied or sent again any number of times.
     """
-    content = ["timestamp", "device_id", *FIELDS]
-    deliveries = logs.groupBy("log_id", "arrived_at", *content).agg(F.count("*").alias("copies"))
+    content = ["timestamp", "device_id", "features"]
+    nested = logs.withColumn("features", F.struct(*FIELDS))
+    deliveries = nested.groupBy("log_id", "arrived_at", *content).agg(F.count("*").alias("copies"))
     compacted = deliveries.groupBy(*content).agg(
         F.min("log_id").alias("log_id"),
         F.min_by("arrived_at", "log_id").alias("arrived_at"),
@@ -51,7 +53,7 @@ def compact_archive(logs: DataFrame, output: str) -> DataFrame:
     )
     archive = compacted.select(
         *_LOG_HEADER,
-        F.struct(*FIELDS).alias("features"),
+        "features",
         "deliveries",
         "stored_rows",
         utc_day("arrived_at").alias("arrival_day"),

@@ -107,7 +107,7 @@ def time_under_attack(messages: DataFrame) -> DataFrame:
 
 
 def outdated_updates(messages: DataFrame) -> DataFrame:
-    """The detections that replaced a card with a newer event time, and whether that hid an attack."""
+    """The detections that replaced a newer card, and whether that hid an attack."""
     cards = decode_device_detections(messages).select(
         "device_id", "offset", "status", F.unix_micros("event_time").alias("micros")
     )

@@ -3,19 +3,17 @@
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowguard.functions.costly import compile_apart
 from flowguard.functions.records import is_attack, is_complete, is_flagged
 from flowguard.models.detectors import Detector, LinearDetector, NetworkDetector
-from flowguard.models.matrix_network import MatrixNetwork
+from flowguard.models.matrices import Features, TermWeights, batch_function, in_lists, scaled_inputs
 from flowguard.operators.archive import once_per_log
 from flowguard.operators.augment import augment
 from flowguard.operators.unpivot import feature_name
 from flowguard.schema import MODEL_INPUTS
-from flowguard.session import task_count
 
 
 def top_contributions(logs: DataFrame, detector: LinearDetector, places: int = 3) -> DataFrame:
@@ -23,24 +21,28 @@ def top_contributions(logs: DataFrame, detector: LinearDetector, places: int = 3
 
     Ties go to the feature whose name sorts first.
     """
-    encoder, features = detector.encoder, sorted(MODEL_INPUTS)
-    entries = ", ".join(
-        f"struct(-({encoder.contribution_sql(name, detector.weights)}) AS negated, "
-        f"{number} AS feature_no)"
-        for number, name in enumerate(features)
-    )
-    strongest = compile_apart(F.expr(f"slice(sort_array(array({entries})), 1, {places})"))
-    flagged = detector.with_margin(logs).where(is_flagged())
-    explained = encoder.encode(flagged).withColumn("strongest", strongest)
+    names = sorted(MODEL_INPUTS)
+    weights, scaling = TermWeights(detector.weights), detector.scaler.scaling()
+
+    def strongest(features: Features) -> pa.Array:
+        inputs = scaled_inputs(features, scaling)
+        shares = np.vstack([weights.contribution(name, inputs) for name in names]).T
+        best = np.argsort(-shares, axis=1, kind="stable")[:, :places]
+        columns = [best.astype(np.int32).ravel(), np.take_along_axis(shares, best, axis=1).ravel()]
+        return in_lists(pa.StructArray.from_arrays(columns, ["feature_no", "share"]), best.shape[1])
+
+    entries = batch_function(strongest, "array<struct<feature_no int, share double>>")
+    explained = detector.with_margin(logs).where(is_flagged()).withColumn("entries", entries)
+    # For an inner explode Spark would add a filter that computes the entries a second time.
     return (
-        once_per_log(explained, "device_id", "margin", "strongest")
-        .select("log_id", "device_id", "margin", F.posexplode("strongest").alias("index", "entry"))
+        once_per_log(explained, "device_id", "margin", "entries")
+        .select("*", F.posexplode_outer("entries").alias("index", "entry"))
         .select(
             "log_id",
             (F.col("index") + 1).alias("place"),
             "device_id",
-            feature_name(features, "entry.feature_no").alias("feature"),
-            (0 - F.col("entry.negated")).alias("contribution"),
+            feature_name(names, "entry.feature_no").alias("feature"),
+            F.col("entry.share").alias("contribution"),
             "margin",
         )
     )
@@ -73,30 +75,27 @@ def permutation_importance(logs: DataFrame, detector: NetworkDetector, seed: int
     is a random log. One pass then measures all 41 inputs, each by exchanging only that input's
     share of the hidden units.
     """
-    network = MatrixNetwork(detector)
-    features = MODEL_INPUTS
+    network, scaling = detector.matrices(), detector.scaler.scaling()
 
-    def count_right(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count_right(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums, truth = network.unit_sums(batch), batch["is_attack"].to_numpy()
-            scrambled = []
-            for name in features:
-                own = network.contribution(name, batch[name])
-                margins = network.margins(sums + (np.roll(own, 1, axis=0) - own))
-                scrambled.append(np.sum((margins > 0) == truth))
-            right = np.sum((network.margins(sums) > 0) == truth)
-            yield pd.DataFrame(
-                {"feature": features, "logs": len(batch), "base": right, "scrambled": scrambled}
-            )
+            inputs, truth = scaled_inputs(batch, scaling), np.asarray(batch["is_attack"])
+            sums = network.hidden.sums(inputs)
+            base = np.sum((network.margins_of_sums(sums) > 0) == truth)
+            rows = []
+            for name in MODEL_INPUTS:
+                own = network.hidden.contribution(name, inputs)
+                margins = network.margins_of_sums(sums + (np.roll(own, 1, axis=1) - own))
+                right = np.sum((margins > 0) == truth)
+                rows.append({"feature": name, "logs": len(truth), "base": base, "scrambled": right})
+            yield pa.RecordBatch.from_pylist(rows)
 
-    mixed = (
+    counts = (
         logs.where(is_complete() & F.col("label").isNotNull())
-        .select(is_attack().alias("is_attack"), *features)
-        .repartition(task_count(logs.sparkSession))
+        .select(is_attack().alias("is_attack"), *MODEL_INPUTS)
+        .hint("rebalance")
         .sortWithinPartitions(F.rand(seed))
-    )
-    counts = detector.scaler.transform(mixed, "is_attack").mapInPandas(
-        count_right, "feature string, logs bigint, base bigint, scrambled bigint"
+        .mapInArrow(count_right, "feature string, logs bigint, base bigint, scrambled bigint")
     )
     base, scrambled = F.sum("base") / F.sum("logs"), F.sum("scrambled") / F.sum("logs")
     return counts.groupBy("feature").agg(

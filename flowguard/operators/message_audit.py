@@ -39,7 +39,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     inner = F.from_json(text, "features map<string, string>", READ_OPTIONS)["features"]
     members = (
         decode(messages, log_schema())
-        .where("readable")
+        .where(F.col("readable") & ~_is_as_declared(text))
         .select(
             "offset",
             "message",
@@ -57,6 +57,17 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     return _summarise(problems.withColumn("path", F.concat("prefix", "name")), "path", "problem")
 
 
+def _is_as_declared(text: Column) -> Column:
+    """Clears the usual message without parsing it again.
+
+    Every declared member has decoded to a value, and no comma is left over for a further one.
+    """
+    paths = ["timestamp", "device_id", *(f"features.`{name}`" for name in FIELDS)]
+    all_decoded = F.expr(" AND ".join(f"message.{path} IS NOT NULL" for path in paths))
+    commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+    return all_decoded & (commas == len(paths) - 1)
+
+
 def _findings(members: str, decoded: str, declared: Sequence[str], prefix: str) -> list[Column]:
     """For one JSON object, a struct per problem with the names of the members that have it."""
     sent, expected = F.map_keys(members), array_literal(declared, "string")

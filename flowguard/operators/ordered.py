@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flowguard.operators.search import count_cuts_below
-from flowguard.session import task_count
 from flowguard.sources.storage import materialize
+from flowguard.tasks import task_count
 
 MIN_SLICE_ROWS_SETTING = "spark.flowguard.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
@@ -95,11 +95,17 @@ def scan_groups(
     Without keys the whole table is one group. The rows are stored once and shuffled once, so
     pass only the columns that are needed.
     """
+    return scan_stored_groups(materialize(rows), keys, order, **outputs)
+
+
+def scan_stored_groups(
+    stored: DataFrame, keys: Sequence[str], order: Sequence[str], **outputs: Running | Previous
+) -> DataFrame:
+    """`scan_groups` for rows that are already cheap to read several times."""
     if not keys:
-        grouped = rows.withColumn("_all", F.lit(True))
-        return scan_groups(grouped, ["_all"], order, **outputs).drop("_all")
+        grouped = stored.withColumn("_all", F.lit(True))
+        return scan_stored_groups(grouped, ["_all"], order, **outputs).drop("_all")
 
-    stored = materialize(rows)
     cuts = _choose_cuts(stored, keys, order)
     sliced = count_cuts_below(
         stored,
@@ -134,7 +140,7 @@ def scan_groups(
         for name, out in outputs.items()
     )
     joined = scanned.select("*", part).join(F.broadcast(corrections), "_part", "left")
-    return joined.select(*rows.columns, *combined)
+    return joined.select(*stored.columns, *combined)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Statistics of the features: their quality, their spread and how they move over time."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from flowguard.functions.literals import lookup
 from flowguard.functions.records import finite, is_complete, record_class
 from flowguard.functions.times import utc_day
+from flowguard.models.base import collect_parameters
 from flowguard.models.scaler import Scaler, feature_statistics
 from flowguard.operators.ordered import Total, rank_values, value_at
 from flowguard.operators.unpivot import feature_name, feature_numbers, numeric_values, unpivot
 from flowguard.schema import COUNTERS, NORMAL_LABEL, NUMBER_FIELDS, NUMERIC, TEXT_FIELDS
-from flowguard.sources.storage import materialize
+from flowguard.sources.storage import materialize, small_table
+from flowguard.tasks import sum_over_batches
 
 # Drift compares histograms of scaled values with these cuts, plus a bin for missing numbers.
 DRIFT_CUTS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
@@ -100,42 +102,30 @@ def correlations(records: DataFrame) -> DataFrame:
     """Pearson's correlation of every pair of numeric features over the complete records.
 
     With the features standardised, a correlation is the mean of a product. Each task adds up all
-    products as one small matrix, and only those matrices are shuffled.
+    products as one small matrix, and only those matrices leave the tasks.
     """
     features = sorted(NUMERIC)
     complete = records.where(is_complete()).select(*features)
-    statistics = sorted(feature_statistics(complete).collect())
+    statistics = sorted(collect_parameters(feature_statistics(complete), "the statistics"))
+    record_count = statistics[0].value_count
     means = np.array([row.mean for row in statistics], dtype=float)
     # A constant feature has no correlation; NaN carries that through the sums.
     spreads = np.array([row.std or np.nan for row in statistics])
 
-    def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = np.zeros((len(features), len(features)))
-        for batch in batches:
-            standard = (np.column_stack(batch.columns) - means) / spreads
-            products += standard.T @ standard
-        yield pa.record_batch({"products": [products.ravel()]})
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        standard = (np.column_stack(batch.columns) - means) / spreads
+        return standard.T @ standard
 
-    no_products = records.sparkSession.range(1).select(
-        F.array_repeat(F.lit(0.0), len(features) ** 2).alias("products")
-    )
-    record_count = F.lit(statistics[0].value_count).cast("long")
-    correlation = finite(F.try_divide(F.sum("product"), record_count))
-    return (
-        complete.mapInArrow(sum_products, "products array<double>")
-        .unionByName(no_products)
-        .select(F.posexplode("products").alias("cell", "product"))
-        .withColumn("a", (F.col("cell") / len(features)).cast("int"))
-        .withColumn("b", F.col("cell") % len(features))
-        .where(F.col("a") < F.col("b"))
-        .groupBy(*(feature_name(features, side).alias(f"feature_{side}") for side in "ab"))
-        .agg(
-            record_count.alias("records"),
-            F.when(F.abs(correlation) > 1, F.signum(correlation))
-            .otherwise(correlation)
-            .alias("correlation"),
-        )
+    matrix = sum_over_batches(complete, products, (len(features), len(features)))
+    first, second = np.triu_indices(len(features), k=1)
+    pairs = small_table(
+        records.sparkSession,
+        feature_a=np.take(features, first).tolist(),
+        feature_b=np.take(features, second).tolist(),
+        records=[record_count] * len(first),
+        correlation=np.clip(matrix[first, second] / (record_count or np.nan), -1, 1),
     )
+    return pairs.withColumn("correlation", finite(F.col("correlation")))
 
 
 def class_quantiles(

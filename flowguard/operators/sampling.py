@@ -10,8 +10,8 @@ from flowguard.functions.costly import evaluate_once
 from flowguard.functions.draws import Draws
 from flowguard.functions.records import is_attack, record_class
 from flowguard.operators.search import count_cuts_below
-from flowguard.session import task_count
 from flowguard.sources.storage import write_table
+from flowguard.tasks import task_count
 
 # Above this mean a Poisson count is drawn from the normal curve instead of a table.
 _LARGEST_TABULATED_MEAN = 10_000

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.functions.records import attack_probability, status_of
-from flowguard.models.base import PREDICTION, Model
-from flowguard.schema import MODEL_INPUTS, NO_LABEL, require_columns
+from flowguard.models.base import Model
+from flowguard.schema import MODEL_INPUTS, NO_LABEL, PREDICTION, require_columns
 
 
 def score_records(records: DataFrame, model: Model) -> DataFrame:

@@ -11,6 +11,7 @@ from flowguard.sources.storage import scratch_folder
 from flowguard.sources.topics import FolderTopic
 from flowguard.streaming.landing import LogTable, LogValidator, VerdictTable
 from flowguard.streaming.runs import StreamRun, finish
+from flowguard.tasks import spread
 
 
 def load_connection_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +60,7 @@ def parse_status_messages(spark: SparkSession, folder: str) -> DataFrame:
 def replay_log_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The archive published as log messages again, ready for the scoring job."""
     topic = FolderTopic(spark, scratch_folder(spark, "replay"), beside=REPLAY_COLUMNS)
-    topic.send(replay_messages(Dataset(spark, folder).archive()))
+    topic.send(replay_messages(spread(Dataset(spark, folder).archive())))
     return topic.read().select("log_id", "device_id", "timestamp", F.col("payload").cast("string"))
 
 

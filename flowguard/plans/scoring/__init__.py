@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowguard.models.base import Model
 from flowguard.models.detectors import NetworkDetector
-from flowguard.models.matrix_network import MatrixNetwork
 from flowguard.models.plugin import PluginModel
 from flowguard.models.registry import ModelRegistry
 from flowguard.operators.archive import rescore_archive
@@ -27,7 +26,7 @@ def score_log_stream(spark: SparkSession, folder: str) -> DataFrame:
 def score_with_plugin_model(spark: SparkSession, folder: str) -> DataFrame:
     """The log stream scored by a Python model, here the stored network in NumPy."""
     network = NetworkDetector.load(spark, folder)
-    plugin = PluginModel(network.scaler, MatrixNetwork(network))
+    plugin = PluginModel(network.scaler, network.matrices())
     verdicts = score_whole_stream(Dataset(spark, folder), plugin)
     return verdicts.select("log_offset", "prediction", *VERDICT_FIELDS)
 

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from flowguard.models.clustering import cluster_records
 from flowguard.models.detectors import LinearDetector
 from flowguard.models.novelty import NoveltyModel
-from flowguard.models.registry import ModelRegistry
+from flowguard.models.registry import Fit, ModelRegistry
 from flowguard.models.traffic_kinds import TrafficClassifier
-from flowguard.models.training import Fit, balanced_training_mix, fit_linear, fit_network
+from flowguard.models.training import balanced_training_mix, fit_linear, fit_network
 from flowguard.models.tuning import cross_validate
 from flowguard.operators.archive import once_per_log
 from flowguard.operators.scoring import score_records, with_probability
@@ -16,6 +16,7 @@ from flowguard.sources.dataset import Dataset
 from flowguard.sources.storage import scratch_folder
 from flowguard.streaming.retraining import DailyRetraining
 from flowguard.streaming.runs import StreamRun, finish
+from flowguard.tasks import spread
 
 
 def train_and_deploy_detector(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,14 +31,14 @@ def train_and_deploy_detector(spark: SparkSession, folder: str) -> DataFrame:
 def fit_linear_detector(spark: SparkSession, folder: str) -> DataFrame:
     """The weights of a logistic regression fitted to convergence, as they were saved."""
     records = Dataset(spark, folder).connections()
-    fit = fit_linear(records, penalty=0.01, max_iterations=2000, tolerance=1e-8)
+    fit = fit_linear(records, penalty=0.01, tolerance=1e-8, category_terms=None)
     return spark.read.parquet(f"{_deploy(spark, fit).folder(0)}/{LinearDetector.table}")
 
 
 def train_neural_detector(spark: SparkSession, folder: str) -> DataFrame:
     """The archive scored by a newly trained network."""
     dataset = Dataset(spark, folder)
-    return _score_archive(dataset, fit_network(dataset.connections()))
+    return _score_archive(dataset, fit_network(spread(dataset.connections())))
 
 
 def train_on_balanced_augmented(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +52,8 @@ def tune_detector(spark: SparkSession, folder: str) -> DataFrame:
     """The held-out predictions of the best setting in a five-fold cross-validation."""
     work = scratch_folder(spark, "tuning")
     registry = ModelRegistry(spark, f"{work}/models")
-    return cross_validate(Dataset(spark, folder).connections(), registry, f"{work}/scores")
+    records = spread(Dataset(spark, folder).connections())
+    return cross_validate(records, "record_id", registry, f"{work}/scores")
 
 
 def classify_attack_types(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,8 +28,10 @@ NUMERIC = tuple(name for name in NUMBER_FIELDS if name not in BINARY)
 RATES = tuple(name for name in NUMERIC if name.endswith("_rate"))
 COUNTERS = tuple(name for name in NUMERIC if name not in RATES)
 
-# What a model is given, in this order.
-MODEL_INPUTS = (*NUMERIC, *BINARY, *CATEGORICAL)
+# What a model is given, in this order, and the column in which it answers.
+NUMBER_INPUTS = (*NUMERIC, *BINARY)
+MODEL_INPUTS = (*NUMBER_INPUTS, *CATEGORICAL)
+PREDICTION = "attack_prediction"
 
 NORMAL_LABEL = "normal"
 NO_LABEL = "N/A"

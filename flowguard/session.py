@@ -1,5 +1,7 @@
 """The Spark session of the command-line jobs."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
@@ -7,15 +9,13 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy INT96, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Noting the Python line behind every column takes longer than building the plan does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 
-def build_session(app_name: str) -> SparkSession:
-    """Start or join a session. Master, resources and folders come from `spark-submit`."""
-    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
-
-
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a shuffle should have to keep the cluster busy."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session. Master and resources come from `spark-submit` or `settings`."""
+    chosen = {**SESSION_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()

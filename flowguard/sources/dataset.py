@@ -1,11 +1,12 @@
 """A folder of input tables, each a Parquet file or folder called `<table>.parquet`."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowguard.schema import RECORD_DDL
 from flowguard.sources.topics import FolderTopic
+from flowguard.tasks import spread, tasks_to_spread_over
 
 LINES_DDL = "line_id bigint, file_name string, line string"
 CONNECTIONS_DDL = f"record_id bigint, {RECORD_DDL}"
@@ -38,7 +39,7 @@ class Dataset:
 
     def connection_lines(self) -> DataFrame:
         """The lines of CSV files of labelled records."""
-        return self.spark.read.schema(LINES_DDL).parquet(self.path("connection_lines"))
+        return spread(self.spark.read.schema(LINES_DDL).parquet(self.path("connection_lines")))
 
     def connections(self) -> DataFrame:
         """Typed, labelled training records."""
@@ -63,14 +64,18 @@ class Dataset:
 
     def log_topic(self) -> FolderTopic:
         """The live stream of log messages."""
-        return FolderTopic(self.spark, self.path("log_messages"), "log_offset")
+        return self._topic("log_messages", "log_offset")
 
     def status_topic(self) -> FolderTopic:
         """The live stream of verdict messages."""
-        return FolderTopic(self.spark, self.path("status_messages"), "status_offset")
+        return self._topic("status_messages", "status_offset")
 
     def log_messages(self) -> DataFrame:
         return self.log_topic().read()
 
     def status_messages(self) -> DataFrame:
         return self.status_topic().read()
+
+    def _topic(self, table: str, offset_column: str) -> FolderTopic:
+        topic = FolderTopic(self.spark, self.path(table), offset_column)
+        return replace(topic, tasks=tasks_to_spread_over(topic.read()))

@@ -72,8 +72,8 @@ class BatchTable:
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("batch", "long")
         if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(1).select(*nulls).limit(0)
+            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*schema.names)
 
@@ -98,6 +98,7 @@ class KeyedTable:
 
     Reading merges the changes into the last snapshot. A new snapshot is taken after every
     `snapshot_every` batches, which bounds the versions of a key that a reader has to merge.
+    Changes are filed under the snapshot they follow, so older ones are never even listed.
     """
 
     def __init__(
@@ -108,14 +109,17 @@ class KeyedTable:
         keys: Sequence[str],
         snapshot_every: int = 20,
     ):
+        self.spark = spark
         self.path = path
         self.keys = keys
         self.snapshot_every = snapshot_every
         self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
-        self._changes = BatchTable(spark, f"{path}/changes", f"{schema}, removed boolean")
+        self._change_schema = f"{schema}, removed boolean"
 
     def batches(self) -> list[int]:
-        return self._changes.batches()
+        """The batches that the current rows come from."""
+        snapshot = self._last_snapshot(before=None)
+        return snapshot + self._changes_after(snapshot).batches()
 
     def create(self, rows: DataFrame) -> None:
         """Give the table its initial rows, unless it already has them."""
@@ -138,26 +142,35 @@ class KeyedTable:
         )
         self._apply(per_key.where("differs").select("row.*", "removed"), batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a batch."""
-        snapshot, pending = self._parts(before)
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a batch.
+
+        `matching` has some of the key's columns, and narrows the result to the rows that agree
+        with one of its own. While it is small, the rest of the table is scanned but not shuffled.
+        """
+        snapshot = self._last_snapshot(before)
+        changes = self._changes_after(snapshot)
+        pending = _earlier(changes.batches(), before)
         rows = self._snapshots.read_batches(snapshot).withColumn("removed", F.lit(False))
-        rows = rows.unionByName(self._changes.read_batches(pending))
+        rows = rows.unionByName(changes.read_batches(pending))
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
         if len(snapshot) + len(pending) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         return rows.where(~F.col("removed")).select(*self._snapshots.schema.names)
 
-    def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        if self._changes.append(changes, batch_id):
-            _, pending = self._parts(before=None)
-            if len(pending) >= self.snapshot_every:
-                self._snapshots.append(self.read(), batch_id)
+    def _apply(self, rows: DataFrame, batch_id: int) -> None:
+        changes = self._changes_after(self._last_snapshot(before=batch_id))
+        if changes.append(rows, batch_id) and len(changes.batches()) >= self.snapshot_every:
+            self._snapshots.append(self.read(), batch_id)
+
+    def _last_snapshot(self, before: int | None) -> list[int]:
+        return _earlier(self._snapshots.batches(), before)[-1:]
 
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        snapshot = _earlier(self._snapshots.batches(), before)[-1:]
-        changes = _earlier(self._changes.batches(), before)
-        return snapshot, [batch for batch in changes if not snapshot or batch > snapshot[0]]
+    def _changes_after(self, snapshot: list[int]) -> BatchTable:
+        folder = f"{self.path}/changes/after={snapshot[0] if snapshot else INITIAL_BATCH}"
+        return BatchTable(self.spark, folder, self._change_schema)
 
 
 def _earlier(batch_ids: list[int], before: int | None) -> list[int]:

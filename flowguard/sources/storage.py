@@ -7,7 +7,8 @@ storage must rename atomically, as it must for Spark's own streaming checkpoints
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession, 'stage')}/rows")
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the length of a block. Parts on a lost executor are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def small_table(spark: SparkSession, **columns: Sequence) -> DataFrame:
     """A table of parameters, such as model weights, from one list per column."""
     return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))

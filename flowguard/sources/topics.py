@@ -41,7 +41,8 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic kept as Parquet files, with one writer. Each batch is published exactly once.
 
-    `beside` declares the columns kept beside the payload, such as "model string".
+    `beside` declares the columns kept beside the payload, such as "model string". With `tasks`,
+    the messages are dealt out to that many tasks, for files too few to keep the cores busy.
     """
 
     spark: SparkSession
@@ -49,6 +50,7 @@ class FolderTopic:
     offset_column: str = "log_offset"
     beside: str = ""
     options: Mapping[str, str] = field(default_factory=dict)
+    tasks: int | None = None
 
     def read(self) -> DataFrame:
         """All messages published so far."""
@@ -94,7 +96,8 @@ class FolderTopic:
 
     def _load(self, reader) -> DataFrame:
         files = reader.schema(self._schema()).option("recursiveFileLookup", True).parquet(self.path)
-        return files.withColumnRenamed(self.offset_column, "offset")
+        messages = files.withColumnRenamed(self.offset_column, "offset")
+        return messages.repartition(self.tasks, "offset") if self.tasks else messages
 
 
 @dataclass(frozen=True)
@@ -149,7 +152,7 @@ class KafkaTopic:
         if "key" in messages.columns:
             columns.append(F.col("key"))
         headers = [
-            F.struct(F.lit(name).alias("key"), F.encode(F.col(name), "UTF-8").alias("value"))
+            F.struct(F.lit(name).alias("key"), F.expr(f"binary(string(`{name}`)) AS value"))
             for name in messages.columns
             if name not in ("key", "payload")
         ]
@@ -162,14 +165,15 @@ def open_topic(spark: SparkSession, location: str, beside: str = "") -> Topic:
     """The topic at `kafka://host:9092,host2:9092/name`, or in a folder.
 
     A query string holds options for Spark's source, like `?maxOffsetsPerTrigger=1000000`. For a
-    folder it may also name the `offset_column`.
+    folder it may also give the `offset_column` and the number of `tasks`.
     """
     address, _, query = location.partition("?")
     options = dict(parse_qsl(query))
     url = urlsplit(address)
     if url.scheme != "kafka":
         offset_column = options.pop("offset_column", FolderTopic.offset_column)
-        return FolderTopic(spark, address, offset_column, beside, options)
+        tasks = int(options.pop("tasks", 0)) or None
+        return FolderTopic(spark, address, offset_column, beside, options, tasks)
     if not url.netloc or not url.path.strip("/"):
         raise ValueError(f"expected kafka://servers/topic, got {address}")
     return KafkaTopic(spark, url.netloc, url.path.strip("/"), options)

@@ -13,11 +13,12 @@ from flowguard.operators.messages import (
     decode_logs,
     verdict_payload,
 )
-from flowguard.operators.ordered import Previous, scan_groups
+from flowguard.operators.ordered import Previous, scan_stored_groups
 from flowguard.schema import VERDICT_FIELDS
 from flowguard.sources.result_tables import BatchTable, KeyedTable
+from flowguard.sources.storage import cached
 from flowguard.sources.topics import Topic
-from flowguard.streaming.runs import StreamRun, aggregate_with_news, cached
+from flowguard.streaming.runs import StreamRun, aggregate_with_news
 
 
 def start_deduplication(source: Topic, output: Topic, run: StreamRun) -> StreamingQuery:
@@ -64,34 +65,38 @@ class StatusChanges:
         return self.alerts.read()
 
     def _compare(self, messages: DataFrame, batch_id: int) -> None:
-        with cached(decode_device_detections(messages).select("offset", *VERDICT_FIELDS)) as batch:
-            devices = batch.groupBy("device_id").agg(
-                F.min("offset").alias("first_offset"),
-                F.max(F.struct("offset", "status")).alias("last"),
-            )
-            in_order = F.assert_true(
-                F.col("offset") < F.col("first_offset"), "a device's messages came out of order"
-            )
-            remembered = (
-                self.last_seen.read(before=batch_id)
-                .join(devices, "device_id")
-                .where(in_order.isNull())
-                .select("device_id", "offset", "status")
-            )
-            rows = batch.withColumn("is_new", F.lit(True))
-            compared = scan_groups(
-                rows.unionByName(remembered, allowMissingColumns=True),
-                ["device_id"],
-                ["offset"],
-                previous=Previous("status"),
-            )
-            changed = F.coalesce(F.col("status") != F.col("previous.status"), says_attack())
-            alerts = compared.where(F.col("is_new") & changed).withColumns(
-                {"status_offset": F.col("offset"), "previous_status": F.col("previous.status")}
-            )
-            self.alerts.append(alerts, batch_id)
+        detections = decode_device_detections(messages).select("offset", *VERDICT_FIELDS)
+        ends = F.min("offset").alias("first"), F.max(F.struct("offset", "status")).alias("last")
+        with cached(detections), cached(detections.groupBy("device_id").agg(*ends)) as devices:
+            if not devices.count():
+                return
+            with cached(self._remembered(devices, batch_id)) as remembered:
+                self.alerts.append(self._changes(remembered, detections), batch_id)
             self.last_seen.upsert(devices.select("device_id", "last.*"), batch_id)
 
+    def _remembered(self, devices: DataFrame, batch_id: int) -> DataFrame:
+        """The last detection that earlier batches brought of each of the devices."""
+        in_order = F.assert_true(
+            F.col("offset") < F.col("first"), "a device's messages came out of order"
+        )
+        return (
+            self.last_seen.read(before=batch_id, matching=devices.select("device_id"))
+            .join(devices, "device_id")
+            .where(in_order.isNull())
+            .select("device_id", "offset", "status")
+        )
+
+    @staticmethod
+    def _changes(remembered: DataFrame, detections: DataFrame) -> DataFrame:
+        both = detections.withColumn("is_new", F.lit(True)).unionByName(
+            remembered, allowMissingColumns=True
+        )
+        compared = scan_stored_groups(both, ["device_id"], ["offset"], previous=Previous("status"))
+        changed = F.coalesce(F.col("status") != F.col("previous.status"), says_attack())
+        return compared.where(F.col("is_new") & changed).withColumns(
+            {"status_offset": F.col("offset"), "previous_status": F.col("previous.status")}
+        )
+
 
 class AttackBursts:
     """Devices with many flagged logs within a sliding window of event time.

@@ -13,6 +13,7 @@ from flowguard.functions.times import card_time_text, event_time
 from flowguard.operators.messages import decode_detections, decode_device_detections
 from flowguard.operators.ordered import number_rows
 from flowguard.sources.result_tables import KeyedTable
+from flowguard.sources.storage import cached
 from flowguard.sources.topics import StartPosition, Topic
 from flowguard.streaming.runs import StreamRun
 
@@ -103,16 +104,18 @@ class DeviceStates:
 
     def merge(self, messages: DataFrame, batch_id: int) -> None:
         last = F.max(F.struct(F.col("offset").alias("status_offset"), *_CARD)).alias("last")
-        arrivals = decode_device_detections(messages).groupBy("device_id").agg(last)
-        stored = self.table.read(before=batch_id).select("device_id", "status_offset", "outcome")
         stored_offset = F.col("status_offset")
         outcome = F.when(F.col("outcome") != "inserted", "updated").otherwise("inserted")
-        changes = (
-            arrivals.join(stored, "device_id", "left")
-            .where(stored_offset.isNull() | (F.col("last.status_offset") > stored_offset))
-            .select("device_id", "last.*", outcome.alias("outcome"))
-        )
-        self.table.upsert(changes, batch_id)
+        with cached(decode_device_detections(messages).groupBy("device_id").agg(last)) as arrivals:
+            if not arrivals.count():
+                return
+            stored = self.table.read(before=batch_id, matching=arrivals.select("device_id"))
+            changes = (
+                arrivals.join(stored.drop(*_CARD), "device_id", "left")
+                .where(stored_offset.isNull() | (F.col("last.status_offset") > stored_offset))
+                .select("device_id", "last.*", outcome.alias("outcome"))
+            )
+            self.table.upsert(changes, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -8,8 +8,9 @@ from flowguard.functions.records import says_attack
 from flowguard.functions.times import MINUTE_MICROS, period_number
 from flowguard.operators.messages import decode_device_detections
 from flowguard.sources.result_tables import KeyedTable
+from flowguard.sources.storage import cached
 from flowguard.sources.topics import Topic
-from flowguard.streaming.runs import StreamRun, cached
+from flowguard.streaming.runs import StreamRun
 
 _KEY = ["device_id", "started_at", "original_label"]
 
@@ -42,7 +43,9 @@ class Incidents:
 
     def _merge_batch(self, messages: DataFrame, batch_id: int) -> None:
         with cached(self._stretches(messages)) as added:
-            stored = self.table.read(before=batch_id).join(added, "device_id", "left_semi")
+            if not added.count():
+                return
+            stored = self.table.read(before=batch_id, matching=added.select("device_id"))
             merged = self._join_stretches(stored.unionByName(added))
             self.table.replace(stored, merged, batch_id)
 

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowguard.functions.costly import compile_apart
+from flowguard.functions.costly import compile_apart, evaluate_once
 from flowguard.functions.records import is_complete, missing_features
 from flowguard.functions.times import event_time
 from flowguard.operators.messages import decode_logs, decode_verdicts
 from flowguard.schema import RECORD_DDL, VERDICT_DDL
 from flowguard.sources.result_tables import BatchTable
+from flowguard.sources.storage import cached
 from flowguard.sources.topics import Topic
-from flowguard.streaming.runs import StreamRun, cached
+from flowguard.streaming.runs import StreamRun
 
 FLAT_LOG_DDL = f"log_offset bigint, timestamp string, device_id string, {RECORD_DDL}"
 
@@ -80,4 +81,5 @@ def check_logs(messages: DataFrame) -> DataFrame:
         .when(~is_complete(), "incomplete")
     )
     missing = compile_apart(F.when(F.col("reason") == "incomplete", missing_features()))
-    return decode_logs(messages).withColumn("reason", reason).withColumn("missing_features", missing)
+    checked = decode_logs(messages).withColumn("reason", evaluate_once(reason))
+    return checked.withColumn("missing_features", missing)

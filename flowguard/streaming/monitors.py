@@ -11,8 +11,9 @@ from flowguard.models.scaler import Scaler, feature_statistics, pool_statistics
 from flowguard.operators.messages import decode_detections, decode_logs
 from flowguard.schema import NUMERIC, VERDICT_DDL
 from flowguard.sources.result_tables import BatchTable, KeyedTable
+from flowguard.sources.storage import cached
 from flowguard.sources.topics import Topic
-from flowguard.streaming.runs import StreamRun, aggregate_with_news, cached
+from flowguard.streaming.runs import StreamRun, aggregate_with_news
 
 
 class ClassTotals:
@@ -158,9 +159,10 @@ class RefreshedScaler:
 
     def _fold_in(self, messages: DataFrame, batch_id: int) -> None:
         added = feature_statistics(decode_logs(messages, NUMERIC))
-        pooled = pool_statistics(self.table.read_last(before=batch_id), added)
-        streamed = F.col("stream_count") + F.col("added_count")
-        self.table.append(pooled.withColumn("stream_count", streamed), batch_id)
+        parts = self.table.read_last(before=batch_id).unionByName(
+            added.withColumn("stream_count", F.col("value_count"))
+        )
+        self.table.append(pool_statistics(parts, stream_count=F.sum("stream_count")), batch_id)
 
 
 class HeavyTargets:

@@ -72,4 +72,5 @@ class DailyRetraining:
     def _fit_version(self, day: date) -> int:
         learned = self.logs.read().where((F.col("arrival_day") < day) & F.col("label").isNotNull())
         records = self.training.select(*FIELDS).unionByName(learned.select(*FIELDS))
-        return fit_linear(records).deploy(self.models, first_day=day.isoformat())
+        start = self.models.deployed().weights if self.models.versions() else None
+        return fit_linear(records, start=start).deploy(self.models, first_day=day.isoformat())

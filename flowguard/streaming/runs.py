@@ -101,16 +101,6 @@ def aggregate_with_news(rows: DataFrame, keys: Sequence[str], *aggregates: Colum
     return stamped.groupBy(*keys).agg(is_new.alias("is_new"), *aggregates)
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that is used several times. Lost parts are read from the source again."""
-    batch.persist()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A starting job copies the session's settings, so they need to hold only for that moment."""

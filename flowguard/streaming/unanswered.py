@@ -8,8 +8,9 @@ from flowguard.functions.times import MINUTE_MICROS, period_number
 from flowguard.operators.delivery import PAIR
 from flowguard.operators.messages import decode_detections
 from flowguard.sources.result_tables import BatchTable, KeyedTable
+from flowguard.sources.storage import cached
 from flowguard.sources.topics import Topic
-from flowguard.streaming.runs import StreamRun, cached
+from flowguard.streaming.runs import StreamRun
 
 _SLOT_KEY = [*PAIR, "slot"]
 
@@ -59,9 +60,8 @@ class UnansweredLogs:
             first, last = new_logs.agg(F.min(self._slot()), F.max(self._slot())).first()
             nearby = self.answers.read().where(F.col("slot").between(first, last))
             still_open = self._join(new_logs.distinct(), nearby, "left_anti")
-            settled = self._join(
-                self.unanswered.read(before=batch_id), self.answers.read_batch(batch_id), "left_semi"
-            )
+            waiting = self.unanswered.read(before=batch_id)
+            settled = self._join(waiting, self.answers.read_batch(batch_id), "left_semi")
             self.unanswered.replace(settled, still_open, batch_id)
 
     def _slot(self) -> Column:
