@@ -11,12 +11,19 @@ DAY_MICROS = 24 * HOUR_MICROS
 
 INVALID_TIME_TEXT = "Invalid Date"
 
-_ISO_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)\z"
+_ISO_CLOCK = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?"
+_USUAL_ZONE = r"(Z|[+-](0\d|1[0-7]):[0-5]\d)\z"
+# Spark parses no offset beyond 18 hours, so these are subtracted by hand.
+_FAR_ZONE = r"[+-](1[89]|2[0-3]):[0-5]\d\z"
 
 
 def event_time(text: Column) -> Column:
     """The instant named by ISO text with seconds and a zone; null for any other text."""
-    return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
+    clock = F.regexp_replace(text, _FAR_ZONE, "Z").try_cast("timestamp")
+    minutes_ahead = F.substring(text, -6, 6).try_cast("interval hour to minute").cast("long")
+    by_hand = F.timestamp_micros(F.unix_micros(clock) - minutes_ahead * MINUTE_MICROS)
+    parsed = F.when(text.rlike(_ISO_CLOCK + _USUAL_ZONE), text.try_cast("timestamp"))
+    return parsed.when(text.rlike(_ISO_CLOCK + _FAR_ZONE), by_hand)
 
 
 def event_micros(text: Column) -> Column:

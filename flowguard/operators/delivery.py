@@ -7,10 +7,17 @@ share such a pair. Both sides are therefore reduced to one row per pair before t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowguard.functions.times import HOUR_MICROS, event_micros, utc_hour
+from flowguard.functions.records import says_attack
+from flowguard.functions.times import (
+    HOUR_MICROS,
+    MINUTE_MICROS,
+    event_micros,
+    period_number,
+    utc_hour,
+)
 from flowguard.models.base import Model
 from flowguard.operators.archive import once_per_log
-from flowguard.operators.ordered import percentile, rank_values
+from flowguard.operators.ordered import Running, percentile, rank_values, scan_groups
 from flowguard.operators.scoring import score_records
 from flowguard.schema import VERDICT_DDL, VERDICT_FIELDS
 from flowguard.sources.result_tables import BatchTable
@@ -37,16 +44,90 @@ def audit_deliveries(logs: DataFrame, detections: DataFrame) -> DataFrame:
     return counts.where(F.col("logs") != F.col("detections")).withColumn("finding", finding)
 
 
+def conflicting_verdicts(detections: DataFrame) -> DataFrame:
+    """The pairs that were called an attack by some verdicts but not by all."""
+    return (
+        detections.dropna(subset=PAIR)
+        .groupBy(*PAIR)
+        .agg(
+            F.count("*").alias("detections"),
+            F.count_if(says_attack()).alias("attacks"),
+            F.max_by("status", "offset").alias("last_status"),
+        )
+        .where(F.col("attacks").between(1, F.col("detections") - 1))
+    )
+
+
+def verdict_outages(logs: DataFrame, detections: DataFrame, min_minutes: int = 30) -> DataFrame:
+    """Stretches of at least `min_minutes` in which logs arrived but no verdict at all did.
+
+    Time is taken in whole minutes; a minute with any verdict ends an outage.
+    """
+    minute = period_number(F.unix_micros("arrived_at"), MINUTE_MICROS).alias("minute")
+    minutes = (
+        once_per_log(logs, "arrived_at")
+        .unionByName(detections.select("arrived_at"), allowMissingColumns=True)
+        .groupBy(minute)
+        .agg(
+            F.count("log_id").alias("logs"),
+            F.bool_or(F.col("log_id").isNull()).alias("live"),
+            F.min("arrived_at").alias("first_log_at"),
+            F.max("arrived_at").alias("last_log_at"),
+        )
+    )
+    length = F.unix_micros("last_log_at") - F.unix_micros("first_log_at")
+    return (
+        scan_groups(minutes, [], ["minute"], live_minutes=Running(F.col("live").cast("int")))
+        .where(~F.col("live"))
+        .groupBy("live_minutes")
+        .agg(
+            F.min("first_log_at").alias("first_log_at"),
+            F.max("last_log_at").alias("last_log_at"),
+            F.sum("logs").alias("logs"),
+        )
+        .where(length >= min_minutes * MINUTE_MICROS)
+        .drop("live_minutes")
+    )
+
+
+def verdict_changes(logs: DataFrame, detections: DataFrame, model: Model) -> DataFrame:
+    """Per label, how many published verdicts would be different if the model had given them.
+
+    A pair's first log is scored, and compared with the pair's last verdict.
+    """
+    rescored = score_records(logs, model).select(*PAIR, "log_id", "label", "status")
+    pairs = (
+        rescored.unionByName(detections.select(*PAIR, "offset", "status"), allowMissingColumns=True)
+        .dropna(subset=PAIR)
+        .groupBy(*PAIR)
+        .agg(
+            F.min_by("label", "log_id").alias("label"),
+            F.min_by(says_attack(), "log_id").alias("now"),
+            F.max_by(says_attack(), "offset").alias("before"),
+        )
+        .dropna(subset=["now", "before"])
+    )
+    now, before = F.col("now"), F.col("before")
+    return pairs.groupBy("label").agg(
+        F.count("*").alias("verdicts"),
+        F.count_if(before).alias("flagged_before"),
+        F.count_if(now & ~before).alias("newly_flagged"),
+        F.count_if(before & ~now).alias("no_longer_flagged"),
+        F.avg((now != before).cast("int")).alias("changed_share"),
+    )
+
+
 def verdict_history(spark: SparkSession, path: str) -> BatchTable:
     """One verdict per pair; `origin` tells whether it came 'live' or from a 'backfill'."""
     return BatchTable(spark, path, f"{VERDICT_DDL}, origin string")
 
 
 def store_live_verdicts(detections: DataFrame, history: BatchTable) -> None:
-    """Start an empty history with the last detection of every pair."""
+    """Add the last detection of every pair that the history lacks."""
     last = F.max_by(F.struct("status", "original_label"), "offset").alias("last")
     live = detections.dropna(subset=PAIR).groupBy(*PAIR).agg(last)
-    history.append(live.select(*PAIR, "last.*", F.lit("live").alias("origin")), 0)
+    added = live.join(history.read(), PAIR, "left_anti").select(*PAIR, "last.*")
+    history.append(added.withColumn("origin", F.lit("live")), history.next_batch())
 
 
 def backfill_verdicts(logs: DataFrame, model: Model, history: BatchTable) -> None:

@@ -18,6 +18,7 @@ from flowguard.schema import FIELDS, VERDICT_FIELDS, log_schema, verdict_schema
 _PROBLEM = "_parse_problem"
 READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _PROBLEM}
 WRITE_OPTIONS = {"ignoreNullFields": "false"}
+_INFINITE_RATE = '_rate":"(?<sign>-?)Infinity"'
 
 
 def decode(messages: DataFrame, schema: StructType) -> DataFrame:
@@ -64,11 +65,16 @@ def decode_device_detections(messages: DataFrame) -> DataFrame:
 
 
 def log_payload(timestamp: Column, device_id: Column, features: Column) -> Column:
-    """UTF-8 log JSON with every member written out, nulls too."""
+    """UTF-8 log JSON with every member written out, nulls too.
+
+    Spark spells an infinite rate as text. A number too large for a double says the same to every
+    reader, so that is sent instead.
+    """
     log = F.struct(
         timestamp.alias("timestamp"), device_id.alias("device_id"), features.alias("features")
     )
-    return F.to_json(log, WRITE_OPTIONS).cast("binary")
+    text = F.to_json(log, WRITE_OPTIONS)
+    return F.regexp_replace(text, _INFINITE_RATE, '_rate":${sign}1e999').cast("binary")
 
 
 def verdict_payload() -> Column:

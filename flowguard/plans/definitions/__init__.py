@@ -48,6 +48,9 @@ def _decoded(name: str) -> str:
 SNIPPETS = {
     "fields": _names(FIELDS),
     "field_list": str(list(FIELDS)),
+    "numeric_list": str(list(NUMERIC)),
+    "number_list": str(list(NUMBER_FIELDS)),
+    "text_list": str(list(TEXT_FIELDS)),
     "each_numeric": _unnested(NUMERIC, "DOUBLE"),
     "each_number": _unnested(NUMBER_FIELDS, "DOUBLE"),
     "each_text": _unnested(TEXT_FIELDS, "VARCHAR"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowguard.models.detectors import Detector, LinearDetector, NetworkDetector
-from flowguard.operators import evaluation, explaining
+from flowguard.operators import delivery, evaluation, explaining
 from flowguard.operators.messages import decode_detections
 from flowguard.sources.dataset import Dataset
 
@@ -42,6 +42,13 @@ def compare_stored_models(spark: SparkSession, folder: str) -> DataFrame:
     return compared.withColumnsRenamed({"first_only": "linear_only", "second_only": "network_only"})
 
 
+def model_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per kind of traffic, how many published verdicts the stored network would overturn."""
+    dataset, network = Dataset(spark, folder), NetworkDetector.load(spark, folder)
+    detections = decode_detections(dataset.status_messages())
+    return delivery.verdict_changes(dataset.logs(), detections, network)
+
+
 def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the stored models' probabilities match how often logs really are attacks."""
     return evaluation.calibration(Dataset(spark, folder).logs(), _both_models(spark, folder))

@@ -10,5 +10,5 @@ WITH ranked AS (
 SELECT model, count(*) FILTER (is_attack) AS attacks, count(*) FILTER (NOT is_attack) AS normals,
        (avg(middle_rank) FILTER (is_attack) - (attacks + 1) / 2) / nullif(normals, 0) AS roc_auc,
        CASE WHEN normals > 0 THEN avg(attack_share) FILTER (is_attack) END AS average_precision
-FROM ranked
+FROM (VALUES ('linear'), ('network')) models(model) LEFT JOIN ranked USING (model)
 GROUP BY model

@@ -61,6 +61,16 @@ def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.audit_deliveries(Dataset(spark, folder).logs(), _detections(spark, folder))
 
 
+def conflicting_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The logs about which the published verdicts contradict each other."""
+    return delivery.conflicting_verdicts(_detections(spark, folder))
+
+
+def verdict_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches of half an hour or more in which logs arrived but no verdict did."""
+    return delivery.verdict_outages(Dataset(spark, folder).logs(), _detections(spark, folder))
+
+
 def detection_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Median, tail and worst time from a log to its verdict, per hour."""
     return delivery.hourly_delays(_detections(spark, folder))

@@ -44,9 +44,9 @@ def parse_log_messages(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_log_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The log messages that cannot be scored or attributed, each with its reason."""
     work = scratch_folder(spark, "quarantine")
-    validator = LogValidator(spark, f"{work}/sound", f"{work}/quarantine")
+    validator = LogValidator(spark, work)
     finish(validator.start(Dataset(spark, folder).log_topic(), StreamRun(f"{work}/progress")))
-    return validator.quarantine.read()
+    return validator.read()
 
 
 def parse_status_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,7 +38,7 @@ def hourly_attack_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Verdicts and attacked devices per hour of event time, without the mistimed ones."""
     output, run = _new_job(spark, "hourly")
     hours = HourlyAttacks(spark, output)
-    finish(*hours.start(Dataset(spark, folder).status_topic(), run))
+    finish(hours.start(Dataset(spark, folder).status_topic(), run))
     return hours.read()
 
 

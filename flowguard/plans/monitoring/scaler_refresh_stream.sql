@@ -7,6 +7,8 @@ FROM (
         SELECT false AS streamed, $each_numeric FROM connections
         UNION ALL
         SELECT true, $each_numeric FROM records
+        UNION ALL
+        SELECT NULL, unnest($numeric_list), NULL
     )
 )
 GROUP BY feature

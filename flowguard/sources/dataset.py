@@ -4,12 +4,12 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowguard.schema import RECORD_DDL
+from flowguard.schema import RECORD_DDL, require_columns
 from flowguard.sources.topics import FolderTopic
 from flowguard.tasks import spread, tasks_to_spread_over
 
 LINES_DDL = "line_id bigint, file_name string, line string"
-CONNECTIONS_DDL = f"record_id bigint, {RECORD_DDL}"
+ARCHIVE_COLUMNS = ("log_id", "arrived_at", "timestamp", "device_id", "features")
 ARCHIVE_DDL = (
     "log_id bigint, arrived_at timestamp, timestamp string, device_id string, "
     f"features struct<{RECORD_DDL}>"
@@ -18,8 +18,19 @@ STATES_DDL = "device_id string, status string, timestamp string, original_label
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Archived logs, with each log's record nested in `features`."""
-    return spark.read.schema(ARCHIVE_DDL).parquet(path)
+    """Archived logs, with each log's record nested in `features`.
+
+    The schema is taken from the files. A declared one would turn an absent feature into nulls,
+    and every log would pass as normal instead of the job failing.
+    """
+    archive = spark.read.parquet(path)
+    require_columns(archive, ARCHIVE_COLUMNS, f"the archive {path}")
+    return archive.select(*ARCHIVE_COLUMNS)
+
+
+def follow_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The log archive as a stream of the files added to it."""
+    return spark.readStream.schema(ARCHIVE_DDL).option("recursiveFileLookup", True).parquet(path)
 
 
 def flatten_logs(archive: DataFrame) -> DataFrame:
@@ -29,7 +40,7 @@ def flatten_logs(archive: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads the tables with their declared schemas, so that opening one costs no Spark job."""
+    """The tables that the ready-made queries read."""
 
     spark: SparkSession
     folder: str
@@ -43,7 +54,7 @@ class Dataset:
 
     def connections(self) -> DataFrame:
         """Typed, labelled training records."""
-        return self.spark.read.schema(CONNECTIONS_DDL).parquet(self.path("connections"))
+        return self.spark.read.parquet(self.path("connections")).drop("level")
 
     def archive(self) -> DataFrame:
         """The log archive as stored. Rows that share a `log_id` are copies."""
@@ -54,9 +65,7 @@ class Dataset:
         return flatten_logs(self.archive())
 
     def archive_stream(self) -> DataFrame:
-        """The log archive as a stream of the files added to it."""
-        reader = self.spark.readStream.schema(ARCHIVE_DDL).option("recursiveFileLookup", True)
-        return reader.parquet(self.path("device_logs"))
+        return follow_archive(self.spark, self.path("device_logs"))
 
     def device_states(self) -> DataFrame:
         """The status board as it was last saved."""

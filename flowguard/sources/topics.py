@@ -10,8 +10,9 @@ from dataclasses import dataclass, field
 from typing import Literal, Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from flowguard.sources.result_tables import BatchTable
 from flowguard.sources.storage import exists, make_folder, read_json, write_json
@@ -21,6 +22,9 @@ START_POSITIONS = ("earliest", "latest")
 
 
 class Topic(Protocol):
+    def read(self) -> DataFrame:
+        """All messages published so far."""
+
     def follow(self, progress: str, start: StartPosition = "earliest") -> DataFrame:
         """The messages as a stream. `start` counts only the first time for a `progress`."""
 
@@ -53,7 +57,6 @@ class FolderTopic:
     tasks: int | None = None
 
     def read(self) -> DataFrame:
-        """All messages published so far."""
         return self._load(self.spark.read)
 
     def follow(self, progress: str, start: StartPosition = "earliest") -> DataFrame:
@@ -62,8 +65,9 @@ class FolderTopic:
         return messages if skip_through is None else messages.where(F.col("offset") > skip_through)
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
-        stamped = messages.withColumn("arrived_at", F.current_timestamp())
-        self._table().append(stamped.withColumnRenamed("offset", self.offset_column), batch_id)
+        if "arrived_at" not in messages.columns:
+            messages = messages.withColumn("arrived_at", F.current_timestamp())
+        self._table().append(messages.withColumnRenamed("offset", self.offset_column), batch_id)
 
     def send(self, messages: DataFrame) -> None:
         self.create()
@@ -94,7 +98,7 @@ class FolderTopic:
     def _table(self) -> BatchTable:
         return BatchTable(self.spark, self.path, self._schema())
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         files = reader.schema(self._schema()).option("recursiveFileLookup", True).parquet(self.path)
         messages = files.withColumnRenamed(self.offset_column, "offset")
         return messages.repartition(self.tasks, "offset") if self.tasks else messages
@@ -112,6 +116,10 @@ class KafkaTopic:
     MAX_PARTITIONS = 65_536
     PRODUCER_OPTIONS = {"kafka.retries": "5", "kafka.retry.backoff.ms": "1000"}
 
+    def read(self) -> DataFrame:
+        reader = self.spark.read.format("kafka").options(**self.read_options("earliest"))
+        return self.from_records(reader.load())
+
     def follow(self, progress: str, start: StartPosition = "earliest") -> DataFrame:
         reader = self.spark.readStream.format("kafka").options(**self.read_options(start))
         return self.from_records(reader.load())

@@ -18,16 +18,23 @@ from flowguard.schema import VERDICT_FIELDS
 from flowguard.sources.result_tables import BatchTable, KeyedTable
 from flowguard.sources.storage import cached
 from flowguard.sources.topics import Topic
-from flowguard.streaming.runs import StreamRun, aggregate_with_news
+from flowguard.streaming.runs import StreamRun
 
 
 def start_deduplication(source: Topic, output: Topic, run: StreamRun) -> StreamingQuery:
     """Forward each distinct verdict once, under the offset at which it was first seen.
 
-    Repeats can be any time apart, so every verdict stays in the state store.
+    Repeats can be any time apart, so every verdict stays in the state store. Unlike
+    `dropDuplicates`, an aggregate combines repeats before the shuffle, so a verdict that fills a
+    third of the stream reaches its state as one row per task.
     """
-    verdicts = aggregate_with_news(
-        decode_detections(run.follow(source)), VERDICT_FIELDS, F.min("offset").alias("offset")
+    # On a stream the current time is the batch's, and stays the same if the batch runs again.
+    is_new = F.min("batch_time") == F.max("batch_time")
+    verdicts = (
+        decode_detections(run.follow(source))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*VERDICT_FIELDS)
+        .agg(is_new.alias("is_new"), F.min("offset").alias("offset"))
     )
     news = verdicts.where("is_new").select(
         "offset", F.col("device_id").alias("key"), verdict_payload().alias("payload")

@@ -49,17 +49,21 @@ class VerdictTable:
 class LogValidator:
     """Passes sound log messages on, decoded, and quarantines the others with their raw payload."""
 
-    def __init__(self, spark: SparkSession, sound_path: str, quarantine_path: str):
-        self.sound = BatchTable(spark, sound_path, FLAT_LOG_DDL)
+    def __init__(self, spark: SparkSession, path: str):
+        self.sound = BatchTable(spark, f"{path}/sound", FLAT_LOG_DDL)
         self.quarantine = BatchTable(
             spark,
-            quarantine_path,
+            f"{path}/quarantine",
             "log_offset bigint, reason string, missing_features string, payload binary",
         )
 
     def start(self, logs: Topic, run: StreamRun) -> StreamingQuery:
         return run.start(run.follow(logs), self._divide, [self.sound, self.quarantine])
 
+    def read(self) -> DataFrame:
+        """The refused messages."""
+        return self.quarantine.read()
+
     def _divide(self, messages: DataFrame, batch_id: int) -> None:
         refused = F.col("reason").isNotNull()
         checked = check_logs(messages).withColumnRenamed("offset", "log_offset")

@@ -13,7 +13,7 @@ from flowguard.schema import NUMERIC, VERDICT_DDL
 from flowguard.sources.result_tables import BatchTable, KeyedTable
 from flowguard.sources.storage import cached
 from flowguard.sources.topics import Topic
-from flowguard.streaming.runs import StreamRun, aggregate_with_news
+from flowguard.streaming.runs import StreamRun
 
 
 class ClassTotals:
@@ -79,60 +79,57 @@ class HourlyAttacks:
 
     A detection is set aside if its event time is too far from its own arrival. A watermark would
     judge it by other devices' clocks instead, and one wrong clock would silence the fleet.
+
+    To count devices exactly, the job notes each device when it is first attacked in an hour. A
+    batch reads those notes only for the hours that it covers.
     """
 
+    FIGURES = ("detections", "attacks", "attacked_devices")
+
     def __init__(self, spark: SparkSession, path: str, tolerance_micros: int = HOUR_MICROS):
         self.tolerance_micros = tolerance_micros
-        self.hours = KeyedTable(
-            spark,
-            f"{path}/hours",
-            "window_start timestamp, detections bigint, attacks bigint, attacked_devices bigint",
-            ["window_start"],
-        )
+        hour = "window_start timestamp"
+        figures = ", ".join(f"{name} bigint" for name in self.FIGURES)
+        self.hours = KeyedTable(spark, f"{path}/hours", f"{hour}, {figures}", ["window_start"])
+        self.attacked = BatchTable(spark, f"{path}/attacked", f"{hour}, device_id string")
         self.set_aside = BatchTable(
             spark, f"{path}/set_aside", f"offset bigint, arrived_at timestamp, {VERDICT_DDL}"
         )
 
-    def start(self, verdicts: Topic, run: StreamRun) -> list[StreamingQuery]:
-        """Start one query that counts and one that writes the detections set aside."""
-        lag = F.unix_micros("arrived_at") - F.unix_micros("event_time")
-        timely = (F.abs(lag) <= self.tolerance_micros).eqNullSafe(True)
-        detections = decode_detections(run.follow(verdicts))
-
-        # The state has a row per hour, with a null device, and one per hour and attacked device.
-        on_device = says_attack() & F.col("device_id").isNotNull()
-        keys = F.when(on_device, F.array(F.lit(None), "device_id"))
-        entries = detections.where(timely).select(
-            utc_hour("event_time").alias("window_start"),
-            F.explode_outer(keys).alias("attacked_device"),
-            "status",
-        )
-        counts = aggregate_with_news(
-            entries,
-            ["window_start", "attacked_device"],
-            F.count("*").alias("detections"),
-            F.count_if(says_attack()).alias("attacks"),
-        )
-        mistimed = detections.where(~timely)
-        return [
-            run.part("hours").start(counts, self._update_hours, [self.hours], "update"),
-            run.part("set_aside").start(mistimed, self.set_aside.append, [self.set_aside]),
-        ]
+    def start(self, verdicts: Topic, run: StreamRun) -> StreamingQuery:
+        outputs = [self.hours, self.attacked, self.set_aside]
+        return run.start(run.follow(verdicts), self._count, outputs)
 
     def read(self) -> DataFrame:
         return self.hours.read()
 
-    def _update_hours(self, counts: DataFrame, batch_id: int) -> None:
-        whole_hour = F.col("attacked_device").isNull()
-        touched = counts.groupBy("window_start").agg(
-            F.max(F.when(whole_hour, F.col("detections"))).alias("detections"),
-            F.max(F.when(whole_hour, F.col("attacks"))).alias("attacks"),
-            F.count_if(~whole_hour & F.col("is_new")).alias("new_devices"),
-        )
-        stored = self.hours.read(before=batch_id).select("window_start", "attacked_devices")
-        devices = F.zeroifnull("attacked_devices") + F.col("new_devices")
-        hours = touched.join(stored, "window_start", "left").withColumn("attacked_devices", devices)
-        self.hours.upsert(hours, batch_id)
+    def _count(self, messages: DataFrame, batch_id: int) -> None:
+        lag = F.unix_micros("arrived_at") - F.unix_micros("event_time")
+        is_timely = (F.abs(lag) <= self.tolerance_micros).eqNullSafe(True)
+        with cached(decode_detections(messages).drop("payload")) as detections:
+            self.set_aside.append(detections.where(~is_timely), batch_id)
+            timely = detections.where(is_timely).withColumn("window_start", utc_hour("event_time"))
+            self.attacked.append(self._newly_attacked(timely), batch_id)
+            counts = timely.groupBy("window_start").agg(
+                F.count("*").alias("detections"), F.count_if(says_attack()).alias("attacks")
+            )
+            devices = self.attacked.read_batch(batch_id).withColumn("attacked_devices", F.lit(1))
+            so_far = self.hours.read(before=batch_id, matching=counts.select("window_start"))
+            totals = (
+                so_far.unionByName(counts, allowMissingColumns=True)
+                .unionByName(devices, allowMissingColumns=True)
+                .groupBy("window_start")
+                .agg(*(F.sum(F.zeroifnull(name)).alias(name) for name in self.FIGURES))
+            )
+            self.hours.upsert(totals, batch_id)
+
+    def _newly_attacked(self, timely: DataFrame) -> DataFrame:
+        attacked = timely.where(says_attack()).select("window_start", "device_id").dropna()
+        hour = F.unix_micros("window_start")
+        covered = attacked.agg(F.min(hour), F.max(hour)).first()
+        first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in covered)
+        known = self.attacked.read().where(F.col("window_start").between(first, last))
+        return attacked.distinct().join(known, attacked.columns, "left_anti")
 
 
 class RefreshedScaler:

@@ -1,12 +1,12 @@
 """Starting and stopping streaming jobs."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Protocol, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flowguard.sources.result_tables import INITIAL_BATCH
@@ -21,6 +21,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Starting changes the session's settings for a moment, so jobs start one at a time.
+_STARTING = threading.Lock()
+
 
 class BatchOutput(Protocol):
     def batches(self) -> list[int]:
@@ -67,7 +70,7 @@ class StreamRun:
             )
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.progress)
-        with _defaults(spark, STATE_SETTINGS):
+        with _STARTING, _defaults(spark, STATE_SETTINGS):
             return writer.trigger(**pace).foreachBatch(write_batch).start()
 
 
@@ -80,25 +83,10 @@ def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
         query.stop()
 
 
-def finish(*queries: StreamingQuery) -> None:
-    """Wait until all jobs have ended. If one fails, stop the others and raise its error."""
-    try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
-    finally:
-        for query in queries:
-            query.stop()
-
-
-def aggregate_with_news(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """A streaming aggregate, for update mode, whose `is_new` marks a key's first batch.
-
-    Unlike `dropDuplicates`, an aggregate combines repeats before the shuffle, so a key that
-    fills a third of the stream reaches its state as one row per task.
-    """
-    stamped = rows.withColumn("_batch_time", F.current_timestamp())
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    return stamped.groupBy(*keys).agg(is_new.alias("is_new"), *aggregates)
+def finish(query: StreamingQuery) -> None:
+    """Wait until the job has ended, and raise its error if it failed."""
+    with running(query):
+        query.awaitTermination()
 
 
 @contextmanager

@@ -10,6 +10,7 @@ from flowguard.models.base import Model
 from flowguard.models.registry import ModelRegistry
 from flowguard.operators.messages import decode_logs, decode_verdicts, verdict_payload
 from flowguard.operators.scoring import score_records
+from flowguard.schema import VERDICT_FIELDS
 from flowguard.sources.topics import FolderTopic, StartPosition, Topic
 from flowguard.streaming.runs import StreamRun
 
@@ -48,6 +49,17 @@ def start_scoring(
     return run.start(messages, publish, [output])
 
 
+def start_trace(
+    verdicts: Topic, run: StreamRun, start: StartPosition = "latest", rows: int = 50
+) -> StreamingQuery:
+    """Print up to `rows` verdicts of each batch, to watch a running system."""
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        batch.select(F.lit(batch_id).alias("batch"), *VERDICT_FIELDS).show(rows, truncate=False)
+
+    return run.start(decode_verdicts(run.follow(verdicts, start)), show, [])
+
+
 def verdict_messages(log_messages: DataFrame, model: Model) -> DataFrame:
     """One verdict message per log message, under the log's offset and keyed by its device."""
     return score_records(decode_logs(log_messages), model).select(

@@ -1,0 +1,78 @@
+"""Sliced windows equal plain ones, however the rows are cut."""
+
+import bisect
+import random
+
+import numpy as np
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from flowguard import tasks
+from flowguard.operators.ordered import Next, Previous, Running, Total, number_rows, scan_groups
+from flowguard.operators.search import count_cuts_below
+from tests.rows import rows_of
+
+
+@pytest.fixture(scope="module")
+def skewed(spark):
+    rng = random.Random(1)
+    keys = ["hot"] * 6 + [None, None, "", "𝒳", "\uffff"]
+    rows = [
+        (rng.choice([*keys, f"rare{number}"]), rng.choice([None, -0.5, 1.0, 2.5]), number)
+        for number in range(900)
+    ]
+    return spark.createDataFrame(rows, "key string, rank double, id bigint")
+
+
+@pytest.mark.parametrize("keys", [["key"], []], ids=["per key", "whole table"])
+def test_scan_equals_a_plain_window(skewed, keys):
+    scanned = scan_groups(
+        skewed,
+        keys,
+        ["rank", "id"],
+        so_far=Running(F.col("id")),
+        total=Total(F.col("id")),
+        before=Previous("rank"),
+        after=Next("rank", "id"),
+    )
+    in_order = Window.partitionBy(*keys).orderBy("rank", "id")
+    plain = skewed.withColumns(
+        {
+            "so_far": F.sum("id").over(in_order),
+            "total": F.sum("id").over(Window.partitionBy(*keys)),
+            "before": F.lag(F.struct("rank")).over(in_order),
+            "after": F.lead(F.struct("rank", "id")).over(in_order),
+        }
+    )
+    assert rows_of(scanned, "id") == rows_of(plain, "id")
+
+
+def test_a_hot_key_is_divided_among_tasks(spark, skewed):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    numbered = number_rows(session.createDataFrame(skewed.toArrow()), ["key"], ["id"], "place")
+    rows = rows_of(numbered.withColumn("task", F.spark_partition_id()))
+    hot = [row["task"] for row in rows if row["key"] == "hot"]
+    assert max(map(hot.count, set(hot))) < len(hot) / 2
+
+
+@pytest.mark.parametrize("count", [0, 1, 6, 8])
+def test_cuts_are_counted_like_bisect(spark, count):
+    cuts = [2 * number for number in range(count)]
+    rows = rows_of(count_cuts_below(spark.range(-1, 18), "below", F.col("id"), cuts, "bigint"))
+    assert all(row["below"] == bisect.bisect_left(cuts, row["id"]) for row in rows)
+
+
+def test_sums_of_many_tasks_are_added_in_a_tree(spark, monkeypatch):
+    def count_and_sum(batch):
+        return np.array([len(batch), batch["id"].to_numpy().sum()])
+
+    monkeypatch.setattr(tasks, "MAX_PARTIAL_SUMS", 2)
+    total = tasks.sum_over_batches(spark.range(0, 100, 1, 7), count_and_sum, (2,))
+    assert total.tolist() == [100, 4950]
+
+
+def test_an_input_that_fills_the_cores_is_not_shuffled(spark):
+    wide = spark.range(0, 100, 1, spark.sparkContext.defaultParallelism)
+    assert tasks.spread(wide) is wide
