@@ -60,7 +60,8 @@ class FolderTopic:
         return self._load(self.spark.read)
 
     def follow(self, progress: str, start: StartPosition = "earliest") -> DataFrame:
-        messages = self._load(self.spark.readStream.options(**self.options))
+        stream = self._load(self.spark.readStream.options(**self.options))
+        messages = stream.select("offset", "arrived_at", "payload")
         skip_through = self._fix_start(progress, _checked(start))
         return messages if skip_through is None else messages.where(F.col("offset") > skip_through)
 

@@ -62,16 +62,23 @@ class StreamRun:
         raised to whoever waits for it.
         """
         spark = rows.sparkSession
-        is_new = not list_names(spark, f"{self.progress}/offsets")
-        if is_new and any(batch != INITIAL_BATCH for out in outputs for batch in out.batches()):
+        written = {batch_id for out in outputs for batch_id in out.batches()} - {INITIAL_BATCH}
+        if written and not list_names(spark, f"{self.progress}/offsets"):
             raise ValueError(
                 f"{self.progress} records no progress, but the output already has batches; "
                 "new batches would be taken for repeats of them"
             )
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            if mode != "append" and batch_id in written:
+                # The output will skip the rows, but an aggregate's state still has to take them.
+                batch.write.format("noop").mode("append").save()
+            write_batch(batch, batch_id)
+
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.progress)
         with _STARTING, _defaults(spark, STATE_SETTINGS):
-            return writer.trigger(**pace).foreachBatch(write_batch).start()
+            return writer.trigger(**pace).foreachBatch(process).start()
 
 
 @contextmanager
