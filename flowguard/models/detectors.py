@@ -21,7 +21,6 @@ from flowguard.functions.literals import double_sql, map_literal
 from flowguard.functions.records import finite
 from flowguard.models.base import ModelError, read_parameters, require_entries, require_finite
 from flowguard.models.matrices import (
-    ACTIVATIONS,
     BIAS,
     OUTPUT,
     OUTPUT_BIAS,
@@ -113,18 +112,16 @@ class LinearDetector(Detector):
 
 @dataclass(frozen=True)
 class NetworkDetector(Detector):
-    """One hidden layer. Each term has a weight per unit, and `output` weighs the units."""
+    """One layer of rectified units. Each term has a weight per unit; `output` weighs the units."""
 
     scaler: Scaler
     weights: Mapping[str, Sequence[float]]
-    activation: str = "relu"
 
     name = "network"
     table = "network_weights.parquet"
 
     def __post_init__(self):
         require_entries(self.weights, [BIAS, *NUMBER_INPUTS, OUTPUT, OUTPUT_BIAS], "the network")
-        require_entries(ACTIVATIONS, [self.activation], "the list of known activations")
         units = len(self.weights[OUTPUT] or ())
         for term, weights in self.weights.items():
             if not weights or len(weights) != (1 if term == OUTPUT_BIAS else units):
@@ -133,10 +130,8 @@ class NetworkDetector(Detector):
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        schema = "term string, weights array<double>, activation string"
-        rows = read_parameters(spark, f"{folder}/{cls.table}", schema)
-        activation = next((row.activation for row in rows if row.activation), cls.activation)
-        return cls(Scaler.load(spark, folder), {row.term: row.weights for row in rows}, activation)
+        rows = read_parameters(spark, f"{folder}/{cls.table}", "term string, weights array<double>")
+        return cls(Scaler.load(spark, folder), dict(rows))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.scaler.save(spark, folder)
@@ -145,11 +140,10 @@ class NetworkDetector(Detector):
             f"{folder}/{self.table}",
             term=list(self.weights),
             weights=[[float(weight) for weight in row] for row in self.weights.values()],
-            activation=[self.activation] * len(self.weights),
         )
 
     def matrices(self) -> MatrixNetwork:
-        return MatrixNetwork(self.weights, self.activation)
+        return MatrixNetwork(self.weights)
 
     def raw_margin(self) -> Column:
         network, scaling = self.matrices(), self.scaler.scaling()

@@ -1,31 +1,31 @@
 """Logistic regression by Newton's method, for several settings in the same passes over the data.
 
 Spark ML's solver rescales every input to unit variance. A penalty that is the same for all terms
-then becomes enormous for rare categories, and the solver needs hundreds of passes or more. Newton's
-method doesn't depend on the inputs' scale and converges in about ten.
+then becomes enormous for rare categories, and the solver crawls. Newton's method doesn't depend
+on the inputs' scale and converges in about ten passes, each a sum over the tasks.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import chain, zip_longest
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from flowguard.functions.records import is_attack
 from flowguard.models.base import ModelError
+from flowguard.models.blocks import FOLD, PLACES, TARGET, pack, scale, term_inputs, unpack
+from flowguard.models.categories import Categories, model_terms
 from flowguard.models.detectors import LinearDetector
-from flowguard.models.encoding import Categories, category_terms
-from flowguard.models.logistic_sums import Trial, measure, pack, part_sizes
-from flowguard.models.matrices import BIAS
+from flowguard.models.matrices import BIAS, Scaling
 from flowguard.models.registry import Fit
 from flowguard.models.scaler import Scaler
-from flowguard.schema import MODEL_INPUTS, NUMBER_INPUTS
 from flowguard.sources.storage import cached
-from flowguard.tasks import sum_over_batches
+from flowguard.tasks import ship_with_tasks, sum_over_batches
+
+ship_with_tasks(__name__)
 
 # Rarer terms than these are stepped as if they were independent. That may take more passes but
 # ends at the same minimum, and the matrix no longer grows with the vocabulary.
@@ -48,42 +48,36 @@ class Problem:
 
 
 def solve(
-    records: DataFrame,
-    categories: Categories,
-    problems: Sequence[Problem],
-    tolerance: float,
-    fold: Column | None = None,
+    records: DataFrame, categories: Categories, problems: Sequence[Problem], tolerance: float
 ) -> list[Fit]:
-    """Fit complete records until a further step would gain less than the share `tolerance`."""
-    by_rank = chain.from_iterable(zip_longest(*category_terms(categories)))
-    terms = [BIAS, *NUMBER_INPUTS, *filter(None, by_rank)]
-    dense = min(len(terms), DENSE_TERMS)
-    searches = [_Search(problem, terms, dense, tolerance) for problem in problems]
-
-    pack_batch = partial(pack, terms=pa.array(terms))
-    examples = records.select(
-        *MODEL_INPUTS,
-        is_attack().cast("int").alias("target"),
-        (F.lit(0) if fold is None else fold).alias("fold"),
-    )
-    packed = examples.mapInArrow(lambda batches: map(pack_batch, batches), "block binary")
-    with cached(packed) as blocks:
+    """Fit complete records until a further step would gain less than the share `tolerance`.
+
+    For problems that hold a fold out, the records need the column `fold`.
+    """
+    terms = model_terms(categories)
+    searches = [_Search(problem, terms, tolerance) for problem in problems]
+    with cached(pack(records.withColumn("target", is_attack().cast("int")), terms)) as blocks:
         while unfinished := [search for search in searches if not search.converged]:
             trials = [search.trial() for search in unfinished]
-            shape = (len(trials), sum(part_sizes(len(terms), dense)))
-            sums = sum_over_batches(blocks, partial(measure, trials=trials, dense=dense), shape)
+            shape = (len(trials), sum(_part_sizes(len(terms))))
+            sums = sum_over_batches(blocks, partial(_measure_all, trials=trials), shape)
             for search, own_sums in zip(unfinished, sums):
                 search.advance(own_sums)
     return [search.result() for search in searches]
 
 
+class _Trial(NamedTuple):
+    weights: np.ndarray
+    scaling: Scaling
+    held_out_fold: int | None
+
+
 class _Search:
     """The best weights of one problem so far, and the step to be tried from them."""
 
-    def __init__(self, problem: Problem, terms: Sequence[str], dense: int, tolerance: float):
+    def __init__(self, problem: Problem, terms: Sequence[str], tolerance: float):
         self.problem = problem
         self.terms = terms
-        self.dense = dense
         self.tolerance = tolerance
         self.penalties = np.array([0.0 if term == BIAS else problem.penalty for term in terms])
         self.weights = np.array([problem.start.get(term, 0.0) for term in terms])
@@ -92,10 +86,9 @@ class _Search:
         self.passes = 0
         self.converged = False
 
-    def trial(self) -> Trial:
-        scaling = self.problem.scaler.scaling()
-        means, divisors = np.array([scaling.get(name, (0, 1)) for name in NUMBER_INPUTS]).T
-        return Trial(self.weights + self.step, means, divisors, self.problem.held_out_fold)
+    def trial(self) -> _Trial:
+        problem = self.problem
+        return _Trial(self.weights + self.step, problem.scaler.scaling(), problem.held_out_fold)
 
     def advance(self, sums: np.ndarray) -> None:
         """Accept the trial and choose the next step, or halve a step that went too far."""
@@ -106,7 +99,7 @@ class _Search:
         if self.passes > MAX_PASSES:
             raise ModelError(f"the fit has not converged after {MAX_PASSES} passes")
 
-        ends = np.cumsum(part_sizes(len(self.terms), self.dense))
+        ends = np.cumsum(_part_sizes(len(self.terms)))
         (_, _, loss), gradient, curvature, rare_curvature = np.split(sums / records, ends[:-1])
         tried = self.weights + self.step
         objective = loss + self.penalties @ tried**2 / 2
@@ -115,13 +108,55 @@ class _Search:
             return
 
         self.weights, self.objective = tried, objective
+        dense = len(self.terms) - len(rare_curvature)
         gradient = gradient + self.penalties * tried
-        curvature = curvature.reshape(self.dense, -1) + np.diag(self.penalties[: self.dense])
-        dense_step = np.linalg.solve(curvature, gradient[: self.dense])
-        rare_step = gradient[self.dense :] / (rare_curvature + self.problem.penalty)
+        curvature = curvature.reshape(dense, dense) + np.diag(self.penalties[:dense])
+        dense_step = np.linalg.solve(curvature, gradient[:dense])
+        rare_step = gradient[dense:] / (rare_curvature + self.problem.penalty)
         self.step = -np.concatenate([dense_step, rare_step])
         self.converged = -gradient @ self.step / 2 <= self.tolerance * objective
 
     def result(self) -> Fit:
         detector = LinearDetector(self.problem.scaler, dict(zip(self.terms, self.weights.tolist())))
         return Fit(detector, self.passes, float(self.objective))
+
+
+def _part_sizes(terms: int) -> list[int]:
+    """The lengths of the parts that `_measure` returns side by side.
+
+    They are: records, attacks and loss; the gradient; the matrix of second derivatives among the
+    dense terms; and each rarer term's own second derivative.
+    """
+    dense = min(terms, DENSE_TERMS)
+    return [3, terms, dense * dense, terms - dense]
+
+
+def _measure_all(packed: pa.RecordBatch, trials: Sequence[_Trial]) -> np.ndarray:
+    return sum(np.array([_measure(block, trial) for trial in trials]) for block in unpack(packed))
+
+
+def _measure(block: np.ndarray, trial: _Trial) -> np.ndarray:
+    if trial.held_out_fold is not None:
+        block = np.compress(block[FOLD] != trial.held_out_fold, block, axis=1)
+    terms = len(trial.weights)
+    dense = min(terms, DENSE_TERMS)
+    inputs = term_inputs(scale(block, trial.scaling), dense)
+    places, target = block[PLACES].astype(int), block[TARGET]
+
+    def per_rare_term(values: np.ndarray) -> np.ndarray:
+        return np.bincount(places.ravel(), np.tile(values, len(places)), terms)[dense:terms]
+
+    rare_weights = np.concatenate([np.zeros(dense), trial.weights[dense:], [0]])
+    margins = trial.weights[:dense] @ inputs + rare_weights[places].sum(axis=0)
+    chances = (1 + np.tanh(margins / 2)) / 2
+    errors, curvatures = chances - target, chances * (1 - chances)
+    weighted = inputs * np.sqrt(curvatures)
+    return np.concatenate(
+        [
+            [len(target), target.sum(), np.sum(np.logaddexp(0, margins) - target * margins)],
+            inputs @ errors,
+            per_rare_term(errors),
+            (weighted @ weighted.T).ravel(),
+            per_rare_term(curvatures),
+        ]
+    )

@@ -25,12 +25,6 @@ BIAS = "bias"
 OUTPUT = "output"
 OUTPUT_BIAS = "output_bias"
 
-# Both let NaN through, which is how a missing number reaches the margin.
-ACTIVATIONS = {
-    "relu": lambda sums: np.maximum(sums, 0),
-    "sigmoid": lambda sums: (1 + np.tanh(sums / 2)) / 2,
-}
-
 Features = Mapping[str, pa.Array]
 Inputs = Mapping[str, np.ndarray | pa.Array | pd.Series]
 # The mean and the divisor of each numeric feature.
@@ -68,7 +62,7 @@ def in_lists(values: pa.Array, length: int) -> pa.Array:
 
 
 class TermWeights:
-    """Several weighted sums of a record's terms at once: one per hidden unit, or per label."""
+    """Several weighted sums of a record's terms at once, such as one per hidden unit."""
 
     def __init__(self, weights: Mapping[str, float | Sequence[float]]):
         self.bias = np.reshape(weights[BIAS], (-1, 1)).astype(float)
@@ -102,9 +96,8 @@ class TermWeights:
 class MatrixNetwork:
     """A network with one hidden layer. It is also an example of a user's own `Predictor`."""
 
-    def __init__(self, weights: Mapping[str, Sequence[float]], activation: str):
+    def __init__(self, weights: Mapping[str, Sequence[float]]):
         self.hidden = TermWeights(weights)
-        self.activation = activation
         self.output = list(weights[OUTPUT])
         self.output_bias = weights[OUTPUT_BIAS][0]
 
@@ -112,7 +105,8 @@ class MatrixNetwork:
         return self.margins_of_sums(self.hidden.sums(inputs))
 
     def margins_of_sums(self, unit_sums: np.ndarray) -> np.ndarray:
-        units = ACTIVATIONS[self.activation](unit_sums)
+        """NaN passes the units, which is how a missing number reaches the margin."""
+        units = np.maximum(unit_sums, 0)
         return sum((unit * weight for unit, weight in zip(units, self.output)), self.output_bias)
 
     def predict(self, inputs: pd.DataFrame) -> pd.DataFrame:

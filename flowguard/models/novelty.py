@@ -17,8 +17,7 @@ from flowguard.functions.costly import compile_apart, evaluate_once
 from flowguard.functions.literals import array_literal, double_lookup_sql
 from flowguard.functions.records import is_attack, is_complete
 from flowguard.models.base import ModelError, collect_parameters
-from flowguard.models.encoding import known_categories
-from flowguard.operators.unpivot import unpivot
+from flowguard.models.categories import known_categories
 from flowguard.schema import MODEL_INPUTS, NUMBER_FIELDS, RATES, require_columns
 from flowguard.sources.storage import read_json, write_json
 
@@ -38,7 +37,11 @@ class NoveltyModel:
         """Learn from the complete normal records; `unusual_share` of them exceed the threshold."""
         normal = records.where(is_complete() & ~is_attack())
         categories = known_categories(normal)
-        binned = unpivot(_with_bins(normal, categories), _BINS)
+        binned = (
+            _with_bins(normal, categories)
+            .select(compile_apart(F.array(*_BINS)).alias("bins"))
+            .select(F.posexplode_outer("bins").alias("feature_no", "value"))
+        )
         histograms = collect_parameters(binned.groupBy("feature_no", "value").count(), "the model")
         if not histograms:
             raise ModelError("there are no complete normal records to learn from")

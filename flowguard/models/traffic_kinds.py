@@ -1,21 +1,19 @@
 """A classifier that names the kind of traffic instead of only calling it an attack."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard.functions.costly import evaluate_once
 from flowguard.functions.literals import array_literal
 from flowguard.models.base import collect_parameters
-from flowguard.models.encoding import Encoder, known_categories
+from flowguard.models.descent import train_layers
 from flowguard.models.matrices import (
-    BIAS,
     Features,
     TermWeights,
     batch_function,
@@ -24,41 +22,28 @@ from flowguard.models.matrices import (
 )
 from flowguard.models.scaler import Scaler
 from flowguard.models.training import complete_records
-from flowguard.schema import MODEL_INPUTS, NUMERIC, require_columns
-from flowguard.sources.storage import cached, read_json, write_json
+from flowguard.schema import MODEL_INPUTS, require_columns
+from flowguard.sources.storage import read_json, write_json
 
 
 @dataclass(frozen=True)
 class TrafficClassifier:
-    """Multinomial logistic regression; each term has one weight per label seen in training."""
+    """A network with one output per label seen in training; see `descent.Layers`."""
 
     scaler: Scaler
     labels: Sequence[str]
-    weights: Mapping[str, Sequence[float]]
+    hidden: Mapping[str, Sequence[float]]
+    output: Sequence[Sequence[float]]
 
     @classmethod
-    def fit(cls, records: DataFrame, penalty: float = 0.001, max_iterations: int = 30) -> Self:
+    def fit(cls, records: DataFrame, units: int = 32, seed: int = 0) -> Self:
         labelled = complete_records(records).where(F.col("label").isNotNull())
-        # Most numbers of a record are 0. Left uncentred they stay so, and the vectors sparse.
-        uncentred = replace(Scaler.fit(labelled), means=dict.fromkeys(NUMERIC, 0.0))
-        encoder = Encoder(uncentred, known_categories(labelled))
-        distinct = collect_parameters(labelled.select("label").distinct(), "the list of labels")
-        labels = sorted(row.label for row in distinct)
-        if len(labels) == 1:
-            return cls(encoder.scaler, labels, dict.fromkeys([BIAS, *encoder.terms], [0.0]))
-
+        counts = dict(collect_parameters(labelled.groupBy("label").count(), "the list of labels"))
+        labels = sorted(counts, key=lambda label: (-counts[label], label))
         label_no = F.array_position(array_literal(labels, "string"), F.col("label")) - 1
-        with cached(encoder.vectors(labelled.withColumn("target", label_no), "target")) as examples:
-            regression = LogisticRegression(
-                featuresCol="inputs",
-                labelCol="target",
-                family="multinomial",
-                regParam=penalty,
-                maxIter=max_iterations,
-            ).fit(examples)
-        weights = dict(zip(encoder.terms, regression.coefficientMatrix.toArray().T.tolist()))
-        weights[BIAS] = regression.interceptVector.toArray().tolist()
-        return cls(encoder.scaler, labels, weights)
+        examples = labelled.withColumn("target", label_no)
+        layers = train_layers(examples, sum(counts.values()), len(labels), units, seed)
+        return cls(layers.scaler, labels, layers.hidden, layers.output.tolist())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -66,19 +51,21 @@ class TrafficClassifier:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.scaler.save(spark, folder)
-        document = {"labels": self.labels, "weights": self.weights}
+        document = {"labels": self.labels, "hidden": self.hidden, "output": self.output}
         write_json(spark, f"{folder}/classifier.json", document)
 
     def classify(self, records: DataFrame) -> DataFrame:
         """Add `predicted_label` and its probability, `confidence`; null for incomplete records."""
         require_columns(records, MODEL_INPUTS, "the model input")
-        labels = pa.array(self.labels)
-        weights, scaling = TermWeights(self.weights), self.scaler.scaling()
+        labels, scaling = pa.array(self.labels), self.scaler.scaling()
+        hidden = TermWeights(self.hidden)
+        *output, biases = np.array(self.output)
 
         def most_likely(features: Features) -> pa.Array:
-            sums = weights.sums(scaled_inputs(features, scaling))
-            confidence = 1 / sum(np.exp(sums - sums.max(axis=0)))
-            label = labels.take(pa.array(sums.argmax(axis=0), mask=np.isnan(confidence)))
+            units = np.maximum(hidden.sums(scaled_inputs(features, scaling)), 0)
+            scores = sum(map(np.outer, output, units), biases[:, None])
+            confidence = 1 / sum(np.exp(scores - scores.max(axis=0)))
+            label = labels.take(pa.array(scores.argmax(axis=0), mask=np.isnan(confidence)))
             columns = [label, nan_as_null(confidence)]
             return pa.StructArray.from_arrays(columns, ["predicted_label", "confidence"])
 

@@ -6,23 +6,22 @@ scored by the same code whether it was trained here or elsewhere.
 
 from collections.abc import Mapping
 
-import numpy as np
-from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.functions.records import is_attack, is_complete
 from flowguard.models import logistic
 from flowguard.models.base import ModelError
+from flowguard.models.categories import DEFAULT_CATEGORY_TERMS, known_categories
+from flowguard.models.descent import train_layers
 from flowguard.models.detectors import NetworkDetector
-from flowguard.models.encoding import DEFAULT_CATEGORY_TERMS, Encoder, known_categories
-from flowguard.models.matrices import BIAS, OUTPUT, OUTPUT_BIAS
+from flowguard.models.matrices import OUTPUT, OUTPUT_BIAS
 from flowguard.models.registry import Fit
 from flowguard.models.scaler import Scaler
 from flowguard.operators.augment import augment
 from flowguard.operators.sampling import draw_balanced
 from flowguard.schema import FIELDS, require_columns
-from flowguard.sources.storage import cached, materialize
+from flowguard.sources.storage import materialize
 
 DEFAULT_PENALTY = 0.001
 DEFAULT_TOLERANCE = 1e-4
@@ -52,33 +51,17 @@ def fit_linear(
     return logistic.solve(complete, categories, [problem], tolerance)[0]
 
 
-def fit_network(
-    records: DataFrame, units: int = 16, max_iterations: int = 40, seed: int = 0
-) -> Fit:
-    """Fit a scaler and a network with one hidden layer of sigmoid units."""
-    complete = complete_records(records).withColumn("target", is_attack().cast("double"))
-    encoder = Encoder(Scaler.fit(complete), known_categories(complete))
-    with cached(encoder.vectors(complete, "target")) as examples:
-        if examples.agg(F.min("target") == F.max("target")).first()[0]:
-            raise ModelError("the training records lack one of the two classes")
-        model = MultilayerPerceptronClassifier(
-            featuresCol="inputs",
-            labelCol="target",
-            layers=[len(encoder.terms), units, 2],
-            maxIter=max_iterations,
-            seed=seed,
-        ).fit(examples)
-
-    # Spark ML lists each layer input by input, the biases last, and has an output per class.
-    terms = [*encoder.terms, BIAS]
-    hidden, last = np.split(model.weights.toArray(), [len(terms) * units])
-    normal, attack = last.reshape(units + 1, 2).T
+def fit_network(records: DataFrame, units: int = 16, seed: int = 0) -> Fit:
+    """Fit a scaler and a network with one hidden layer."""
+    examples = complete_records(records).withColumn("target", is_attack().cast("int"))
+    count, attacks = examples.agg(F.count("*"), F.sum("target")).first()
+    if attacks in (0, count):
+        raise ModelError("the training records lack one of the two classes")
+    layers = train_layers(examples, count, classes=2, units=units, seed=seed)
+    normal, attack = layers.output.T
     *output, output_bias = (attack - normal).tolist()
-    weights = dict(zip(terms, hidden.reshape(len(terms), units).tolist()))
-    weights.update({OUTPUT: output, OUTPUT_BIAS: [output_bias]})
-    summary = model.summary()
-    network = NetworkDetector(encoder.scaler, weights, "sigmoid")
-    return Fit(network, summary.totalIterations, summary.objectiveHistory[-1])
+    weights = layers.hidden | {OUTPUT: output, OUTPUT_BIAS: [output_bias]}
+    return Fit(NetworkDetector(layers.scaler, weights), layers.passes, layers.loss)
 
 
 def balanced_training_mix(

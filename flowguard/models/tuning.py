@@ -11,8 +11,8 @@ from flowguard.functions.literals import lookup
 from flowguard.functions.records import attack_probability, class_name, is_attack
 from flowguard.models import logistic
 from flowguard.models.base import collect_parameters
+from flowguard.models.categories import known_categories
 from flowguard.models.detectors import LinearDetector
-from flowguard.models.encoding import known_categories
 from flowguard.models.matrices import Features, TermWeights, batch_function, in_lists, scaled_inputs
 from flowguard.models.registry import ModelRegistry
 from flowguard.models.scaler import Scaler, feature_statistics, pool_statistics
@@ -45,8 +45,7 @@ def cross_validate(
         for fold, scaler in scalers.items()
         for penalty in penalties
     ]
-    categories = known_categories(complete)
-    fits = logistic.solve(complete, categories, problems, DEFAULT_TOLERANCE, F.col("fold"))
+    fits = logistic.solve(complete, known_categories(complete), problems, DEFAULT_TOLERANCE)
     on_other_folds, on_all_records = fits[: -len(penalties)], fits[-len(penalties) :]
 
     settings = [f"logistic regression, L2 penalty {penalty}" for penalty in penalties]

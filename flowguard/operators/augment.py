@@ -73,7 +73,7 @@ def augment(
     changes = {
         name: F.coalesce(F.when(synthetic, value), F.col(name)) for name, value in numbers.items()
     }
-    changes["synthetic"] = compile_apart(synthetic)
+    changes["count"] = compile_apart(changes["count"])
     return swapped.withColumns(changes).select(*records.columns, "synthetic")
 
 

@@ -51,11 +51,11 @@ class StatusBoard:
 
     def read(self) -> DataFrame:
         """The cards with `card_no` (by first appearance), `severity` and `time_text`."""
-        return number_rows(self.table.read(), [], ["first_offset"], "card_no").withColumns(
-            {
-                "severity": F.lower("status"),
-                "time_text": card_time_text(event_time(F.col("timestamp"))),
-            }
+        return (
+            number_rows(self.table.read(), [], ["first_offset"], "card_no")
+            .withColumn("severity", F.lower("status"))
+            .withColumn("event_time", event_time(F.col("timestamp")))
+            .withColumn("time_text", card_time_text(F.col("event_time")))
         )
 
 

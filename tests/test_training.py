@@ -8,7 +8,7 @@ import pytest
 
 from flowguard.models import logistic
 from flowguard.models.base import ModelError
-from flowguard.models.encoding import known_categories
+from flowguard.models.categories import known_categories
 from flowguard.models.novelty import NoveltyModel
 from flowguard.models.registry import ModelRegistry
 from flowguard.models.traffic_kinds import TrafficClassifier
