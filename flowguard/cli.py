@@ -37,6 +37,24 @@ from flowguard.streaming.unanswered import UnansweredLogs
 
 Job = Callable[[SparkSession, Namespace], None]
 
+# The classes that can read the output of the streaming jobs with these names.
+READERS = {
+    "land-logs": landing.LogTable,
+    "quarantine": landing.LogValidator,
+    "class-totals": monitors.ClassTotals,
+    "scoring-metrics": monitors.ScoringMetrics,
+    "attack-bursts": alerts.AttackBursts,
+    "heavy-targets": monitors.HeavyTargets,
+    "refresh-scaler": monitors.RefreshedScaler,
+    "land-verdicts": landing.VerdictTable,
+    "newest-status": NewestStatus,
+    "device-states": DeviceStates,
+    "status-changes": alerts.StatusChanges,
+    "incidents": Incidents,
+    "hourly-attacks": monitors.HourlyAttacks,
+    "unanswered": UnansweredLogs,
+}
+
 OPTIONS = {
     "--files": {"required": True, "nargs": "+", "help": "headerless CSV files, or their folders"},
     "--records": {"required": True, "help": "Parquet table of labelled records"},
@@ -67,6 +85,7 @@ OPTIONS = {
     "--saved": {"help": "Parquet table of device states to begin with"},
     "--save": {"help": "write the result as Parquet instead of printing it"},
     "--rows": {"type": int, "default": 50, "help": "most rows to print"},
+    "writer": {"choices": list(READERS), "metavar": "job", "help": "%(choices)s"},
     "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "%(choices)s"},
 }
 STREAM = ("--progress", "--interval", "--drain")
@@ -299,6 +318,12 @@ def unanswered(spark: SparkSession, args: Namespace) -> None:
     finish(UnansweredLogs(spark, args.output).start(logs, verdicts, _run(args)))
 
 
+@job("writer", "--output", *REPORT)
+def show(spark: SparkSession, args: Namespace) -> None:
+    """Show the current result of a streaming job, running or not."""
+    _report(READERS[args.writer](spark, args.output).read(), args)
+
+
 @job("name", "--tables", *REPORT)
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of tables."""

@@ -51,29 +51,15 @@ def utc_midnight(day: date) -> Column:
 
 def iso_text(instant: Column) -> Column:
     """Like '2025-03-09T13:05:07.250000+00:00', without the fraction when it is zero."""
-    text = F.replace(_utc_clock(instant).cast("string"), F.lit(" "), F.lit("T"))
-    width = F.when(F.unix_micros(instant) % 1_000_000 == 0, 19).otherwise(26)
-    return F.concat(F.rpad(text, width, "0"), F.lit("+00:00"))
+    return F.replace(_utc_text(instant, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"), F.lit(".000000"))
 
 
 def card_time_text(instant: Column) -> Column:
     """Like '3/9/2025, 1:05:07 PM', in UTC, as a status card shows it."""
-    clock = _utc_clock(instant)
-    hour = F.hour(clock)
-    text = F.format_string(
-        "%d/%d/%d, %d:%02d:%02d %s",
-        F.month(clock),
-        F.dayofmonth(clock),
-        F.year(clock),
-        (hour + 11) % 12 + 1,
-        F.minute(clock),
-        F.second(clock),
-        F.when(hour < 12, "AM").otherwise("PM"),
-    )
-    return F.when(instant.isNotNull(), text).otherwise(INVALID_TIME_TEXT)
-
-
-def _utc_clock(instant: Column) -> Column:
-    """What a clock in UTC shows at the instant, as a timestamp without a zone."""
-    since_1970 = F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_1970
+    return F.coalesce(_utc_text(instant, "M/d/y, h:mm:ss a"), F.lit(INVALID_TIME_TEXT))
+
+
+def _utc_text(instant: Column, pattern: str) -> Column:
+    """`date_format` always uses the session's time zone, whereas the CSV writer takes any."""
+    options = {"timeZone": "UTC", "timestampFormat": pattern, "sep": "|"}
+    return F.when(instant.isNotNull(), F.to_csv(F.struct(instant), options))

@@ -18,6 +18,9 @@ from flowguard.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Few enough for the work on a block to stay in the processor's cache.
+BLOCK_RECORDS = 2_048
+
 ROWS = (*MODEL_INPUTS, "target", "fold")
 NUMBERS = slice(len(NUMBER_INPUTS))
 PLACES = slice(len(NUMBER_INPUTS), len(MODEL_INPUTS))
@@ -39,8 +42,9 @@ def pack(examples: DataFrame, terms: Sequence[str]) -> DataFrame:
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block = np.array([np.asarray(row_of(batch, name)) for name in ROWS], float)
-            yield pa.record_batch({"block": [block.tobytes()]})
+            matrix = np.array([np.asarray(row_of(batch, name)) for name in ROWS], float)
+            blocks = np.array_split(matrix, len(batch) // BLOCK_RECORDS + 1, axis=1)
+            yield pa.record_batch({"block": [block.tobytes() for block in blocks]})
 
     if "fold" not in examples.columns:
         examples = examples.withColumn("fold", F.lit(0))

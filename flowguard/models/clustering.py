@@ -24,7 +24,12 @@ def cluster_records(
         if training.isEmpty():
             raise ModelError("there are no complete records to cluster")
         k_means = KMeans(
-            k=clusters, featuresCol="point", predictionCol="cluster_no", maxIter=100, tol=1e-3
+            k=clusters,
+            featuresCol="point",
+            predictionCol="cluster_no",
+            maxIter=100,
+            tol=1e-3,
+            solver="block",
         )
         models = (k_means.setSeed(seed + attempt).fit(training) for attempt in range(attempts))
         best = min(models, key=lambda model: model.summary.trainingCost)

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from flowguard.functions.literals import lookup
+from flowguard.functions.literals import double_sql, lookup
 from flowguard.functions.records import finite, is_complete, record_class
 from flowguard.functions.times import utc_day
 from flowguard.models.base import collect_parameters
@@ -22,6 +22,9 @@ from flowguard.tasks import sum_over_batches
 DRIFT_CUTS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
 DRIFT_BINS = len(DRIFT_CUTS) + 2
 QUANTILE_PERCENTS = (1, 25, 50, 75, 95, 99)
+# A sketch of this size misplaces a quantile by less than 0.03% of the values, 99 times in 100.
+SKETCH_SIZE = 10_000
+SKETCH_BRANCHES = 64
 
 
 def field_quality(records: DataFrame) -> DataFrame:
@@ -128,30 +131,32 @@ def correlations(records: DataFrame) -> DataFrame:
     return pairs.withColumn("correlation", finite(F.col("correlation")))
 
 
-def class_quantiles(
-    records: DataFrame, percents: Sequence[int] = QUANTILE_PERCENTS, rank_error: float = 0.00025
-) -> DataFrame:
-    """Quantiles of each numeric feature per class, from mergeable sketches of bounded size."""
-    values = numeric_values(records.withColumn("record_class", record_class()), "record_class")
-    shares = [percent / 100 for percent in percents]
-    sketched = (
-        values.where(F.col("value").isNotNull())
+def class_quantiles(records: DataFrame, percents: Sequence[int] = QUANTILE_PERCENTS) -> DataFrame:
+    """Quantiles of each numeric feature per class, from KLL sketches of bounded size.
+
+    The tasks' sketches are merged in two steps, so that none has to merge those of all the others.
+    """
+    keys = {"record_class": record_class(), "branch": F.spark_partition_id() % SKETCH_BRANCHES}
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit([p / 100 for p in percents]))
+    return (
+        numeric_values(records.select("label", *NUMERIC).withColumns(keys), *keys)
+        .where(F.col("value").isNotNull())
+        .groupBy(*keys, "feature_no")
+        .agg(F.kll_sketch_agg_double("value", SKETCH_SIZE).alias("sketch"))
         .groupBy("record_class", "feature_no")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.percentile_approx("value", shares, int(1 / rank_error)).alias("estimates"),
+        .agg(F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+        .select(
+            "record_class",
+            feature_name().alias("feature"),
+            F.kll_sketch_get_n_double("sketch").alias("value_count"),
+            F.posexplode(quantiles).alias("index", "estimate"),
         )
-    )
-    return sketched.select("*", F.posexplode("estimates").alias("index", "estimate")).select(
-        "record_class",
-        feature_name().alias("feature"),
-        lookup(percents, "int", "index").alias("pct"),
-        "value_count",
-        "estimate",
+        .withColumn("pct", lookup(percents, "int", "index"))
+        .select("record_class", "feature", "pct", "value_count", "estimate")
     )
 
 
-def _value_counts(records: DataFrame, fields: Sequence[str]):
+def _value_counts(records: DataFrame, fields: Sequence[str]) -> GroupedData:
     """The rows per distinct value, grouped by field. Fields without rows are there too."""
     counts = unpivot(records, fields).groupBy("feature_no", "value").count()
     every_field = feature_numbers(records.sparkSession, fields).withColumn("count", F.lit(0))
@@ -166,20 +171,20 @@ def _rows_where(condition: Column) -> Column:
 
 def _histograms(records: DataFrame, scaler: Scaler, *keys: str) -> DataFrame:
     """Per key and feature: `rows`, the scaled `mean` and each bin's smoothed share."""
-    scaled = F.col("scaled")
-    cuts_reached = sum((scaled >= cut).cast("int") for cut in DRIFT_CUTS)
+    below_cuts = (f"WHEN scaled < {double_sql(cut)} THEN {no}" for no, cut in enumerate(DRIFT_CUTS))
+    top, missing = DRIFT_BINS - 2, DRIFT_BINS - 1
+    bin_no = f"CASE WHEN scaled IS NULL THEN {missing} {' '.join(below_cuts)} ELSE {top} END"
     bins = (
         numeric_values(records, *keys)
         .withColumn("scaled", scaler.scaled_value())
-        .groupBy(*keys, "feature_no", F.coalesce(cuts_reached, F.lit(DRIFT_BINS - 1)).alias("bin"))
-        .agg(F.count("*").alias("count"), F.sum(scaled).alias("total"))
-    )
-    shares = (
-        (_rows_where(F.col("bin") == number) + 0.5) / (F.sum("count") + 0.5 * DRIFT_BINS)
-        for number in range(DRIFT_BINS)
+        .groupBy(*keys, "feature_no", F.expr(bin_no).alias("bin"))
+        .agg(F.count("*").alias("count"), F.sum("scaled").alias("total"))
     )
+    counts = F.array(*(F.expr(f"sum(if(bin = {no}, `count`, 0))") for no in range(DRIFT_BINS)))
+    all_rows = F.sum("count")
+    shares = F.transform(counts, lambda rows: (rows + 0.5) / (all_rows + 0.5 * DRIFT_BINS))
     return bins.groupBy(*keys, "feature_no").agg(
-        F.sum("count").alias("rows"),
-        F.try_divide(F.sum("total"), _rows_where(F.col("total").isNotNull())).alias("mean"),
-        F.array(*shares).alias("shares"),
+        all_rows.alias("rows"),
+        F.try_divide(F.sum("total"), _rows_where(F.col("bin") != missing)).alias("mean"),
+        shares.alias("shares"),
     )

@@ -52,7 +52,7 @@ def tune_detector(spark: SparkSession, folder: str) -> DataFrame:
     """The held-out predictions of the best setting in a five-fold cross-validation."""
     work = scratch_folder(spark, "tuning")
     registry = ModelRegistry(spark, f"{work}/models")
-    records = spread(Dataset(spark, folder).connections())
+    records = spread(Dataset(spark, folder).connections(), min_gain=2)
     return cross_validate(records, "record_id", registry, f"{work}/scores")
 
 

@@ -82,13 +82,18 @@ def check_lines(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Typed records from lines without a fault. Cells that a short line lacks are null."""
     marks = ", ".join(f"'{mark}'" for mark in MISSING_MARKS)
-    fields = []
-    for position, (name, kind) in enumerate(zip(FIELDS, _TYPES)):
-        cell = f"get(cells, {position})"
-        value = cell if kind == "string" else f"{kind}(double({cell}))"
-        fields.append(F.expr(f"CASE WHEN {cell} NOT IN ({marks}) THEN {value} END AS `{name}`"))
+    # Without a fault, a cell of a number field that is no number must be a missing-value mark.
+    conversions = {
+        "string": f"if({{0}} IN ({marks}), NULL, {{0}})",
+        "double": "nanvl(try_cast({0} AS double), NULL)",
+        "int": "try_cast(try_cast({0} AS double) AS int)",
+    }
+    fields = (
+        F.expr(f"{conversions[kind].format(f'get(cells, {position})')} AS `{name}`")
+        for position, (name, kind) in enumerate(zip(FIELDS, _TYPES))
+    )
     split = lines.where(~_is_blank()).withColumn("cells", F.split("line", ","))
-    return split.select("line_id", compile_apart(F.col("file_name")).alias("file_name"), *fields)
+    return split.select(compile_apart(F.col("line_id")).alias("line_id"), "file_name", *fields)
 
 
 def load_records(lines: DataFrame, output: str) -> LoadReport:

@@ -9,8 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# An input is spread only if that multiplies its tasks by at least the first number.
-SPREAD_FACTORS = (4, 8)
+MAX_TASKS_PER_SPLIT = 8
 MAX_PARTIAL_SUMS = 64
 
 
@@ -20,17 +19,16 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def tasks_to_spread_over(scan: DataFrame) -> int | None:
-    """A task count for a scan that would leave most cores idle; none for any larger one."""
+def tasks_to_spread_over(scan: DataFrame, min_gain: int = 4) -> int | None:
+    """A task count for a scan that could use `min_gain` times more cores; none for a larger one."""
     splits = scan.rdd.getNumPartitions()
-    least, most = (splits * factor for factor in SPREAD_FACTORS)
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return min(most, cores) if 0 < least <= cores else None
+    return min(splits * MAX_TASKS_PER_SPLIT, cores) if 0 < splits * min_gain <= cores else None
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, min_gain: int = 4) -> DataFrame:
     """Deal a few files out to idle cores ahead of costly work. Large inputs are not shuffled."""
-    tasks = tasks_to_spread_over(scan)
+    tasks = tasks_to_spread_over(scan, min_gain)
     return scan.repartition(tasks) if tasks else scan
 
 

@@ -13,7 +13,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "flowguard tests",
         {
-            "spark.master": "local[*]",
+            # A second attempt per task, as on a cluster that can lose executors.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from flowguard import cli
@@ -66,8 +67,12 @@ def written(run_ahead, run, odd_tables, record_file, tmp_path_factory):
     folder = tmp_path_factory.mktemp("commands")
 
     def files_written(command):
-        work = folder / command.split()[0]
+        name = command.split()[0]
+        work = folder / name
         run(command.format(tables=odd_tables, files=record_file, work=work))
+        if name in cli.READERS:
+            run(f"show {name} --output {work}/out --save {work}/shown")
+            assert pq.read_table(work / "shown").num_rows
         return list((work / "out").rglob("part-*.parquet"))
 
     return run_ahead("command", files_written)

@@ -7,10 +7,12 @@ from datetime import timedelta
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowguard.models.detectors import NetworkDetector
 from flowguard.operators.explaining import permutation_importance, perturbation_effects
 from flowguard.operators.messages import decode_device_detections
+from flowguard.operators.profiling import SKETCH_SIZE, class_quantiles
 from flowguard.plans.evaluation import feature_importance, perturbation_robustness
 from flowguard.plans.fleet import approx_attacked_devices
 from flowguard.plans.monitoring import heavy_attack_targets
@@ -49,6 +51,15 @@ def test_quantiles_lie_within_their_rank_error(spark, tables):
         assert first <= last and first - slack <= wanted <= last + slack
 
 
+def test_quantiles_keep_their_rank_error_when_the_sketches_overflow(spark):
+    count = 30 * SKETCH_SIZE
+    ramp = spark.range(1, count + 1, 1, 4).selectExpr("'normal' AS label", "id AS duration")
+    others = dict.fromkeys(NUMERIC[1:], F.lit(None).cast("double"))
+    rows = rows_of(class_quantiles(ramp.withColumns(others)))
+    assert len(rows) == 6
+    assert all(abs(row["estimate"] - count * row["pct"] / 100) <= count / 1000 for row in rows)
+
+
 def test_attacked_devices_are_counted_per_day_and_week(spark, odd_tables):
     attacked = defaultdict(list)
     for row in rows_of(decode_device_detections(Dataset(spark, odd_tables).status_messages())):

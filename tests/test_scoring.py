@@ -6,6 +6,7 @@ from datetime import date
 
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException, StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -164,6 +165,21 @@ def test_a_verdict_is_json_of_four_fields_with_nulls_kept(spark, topics):
         start_scoring(logs, linear_detector(), verdicts, run.part("lost"), "earliest")
 
 
+def test_tasks_that_fail_once_neither_lose_nor_repeat_verdicts(spark, topics):
+    def predict(inputs):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor loss made up for the test")
+        return pd.DataFrame({PREDICTION: inputs["hot"]})
+
+    logs, verdicts, run = topics
+    payloads = [log_json(record(hot=offset % 2)) for offset in range(20)]
+    logs.publish(message_frame(spark, payloads).repartition(2), 0)
+    model = PluginModel(UNIT_SCALER, predictor(predict))
+    finish(start_scoring(logs, model, verdicts, run, "earliest"))
+    statuses = [row["status"] for row in rows_of(read_verdicts(verdicts), "log_offset")]
+    assert statuses == ["NORMAL", "ATTACK"] * 10
+
+
 def test_the_backlog_is_skipped_once_and_a_new_model_takes_over_in_place(spark, topics, tmp_path):
     logs, verdicts, run = topics
     registry = ModelRegistry(spark, f"{tmp_path}/models")

@@ -6,7 +6,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from flowguard.models import logistic
+from flowguard.models import descent, logistic
 from flowguard.models.base import ModelError
 from flowguard.models.categories import known_categories
 from flowguard.models.novelty import NoveltyModel
@@ -116,6 +116,18 @@ def test_terms_outside_the_matrix_reach_the_minimum_too(spark):
     assert fit.iterations < 20
 
 
+def test_averaged_networks_learn_what_no_line_separates_from_sorted_records(spark, monkeypatch):
+    monkeypatch.setattr(descent, "RECORDS_PER_TASK", (100, 1_000))
+    corners = [
+        record(),
+        record(land=1, logged_in=1),
+        record(land=1, label="smurf"),
+        record(logged_in=1, label="smurf"),
+    ]
+    network = fit_network(record_frame(spark, [c for c in corners for _ in range(200)])).detector
+    assert [margin(corner, network) > 0 for corner in corners] == [False, False, True, True]
+
+
 def test_the_most_frequent_categories_get_terms(spark):
     records = [record(service=name) for name in ("b", "b", "b", "a", "a", "c", None, None, None)]
     assert known_categories(record_frame(spark, records), most=4)["service"] == ["b", "a"]
