@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
 # A model travels with every task, so its size is checked when it is read.
-MAX_MODEL_ROWS = 100_000
+MAX_MODEL_ROWS = 1_000_000
 
 
 class ModelError(RuntimeError):

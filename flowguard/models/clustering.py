@@ -1,12 +1,11 @@
 """Behaviour patterns: k-means over the rates of connection records, without labels."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.functions.records import is_complete
-from flowguard.models.base import ModelError
 from flowguard.schema import RATES
 from flowguard.sources.storage import cached, write_table
 
@@ -22,7 +21,7 @@ def cluster_records(
     points = records.where(is_complete()).withColumn("point", array_to_vector(F.array(*RATES)))
     with cached(points.select("point")) as training:
         if training.isEmpty():
-            raise ModelError("there are no complete records to cluster")
+            return records.limit(0).withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
         k_means = KMeans(
             k=clusters,
             featuresCol="point",
@@ -32,7 +31,10 @@ def cluster_records(
             solver="block",
         )
         models = (k_means.setSeed(seed + attempt).fit(training) for attempt in range(attempts))
-        best = min(models, key=lambda model: model.summary.trainingCost)
+        best = min(models, key=lambda model: (-_filled(model), model.summary.trainingCost))
+        if _filled(best) < clusters:
+            # Copies of a few points crowded the others out of the choice of starting centres.
+            best = max(best, k_means.setInitSteps(clusters).fit(training), key=_filled)
 
     assigned = best.transform(points)
     means = assigned.groupBy("cluster_no").agg(
@@ -42,3 +44,7 @@ def cluster_records(
     return assigned.join(F.broadcast(write_table(means, means_path)), "cluster_no").select(
         *records.columns, "cluster_no", F.expr(f"sqrt({squares})").alias("distance")
     )
+
+
+def _filled(model: KMeansModel) -> int:
+    return sum(size > 0 for size in model.summary.clusterSizes)

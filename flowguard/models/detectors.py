@@ -25,6 +25,7 @@ from flowguard.models.matrices import (
     OUTPUT,
     OUTPUT_BIAS,
     MatrixNetwork,
+    TermWeights,
     batch_function,
     nan_as_null,
     scaled_inputs,
@@ -40,6 +41,9 @@ from flowguard.schema import (
 )
 from flowguard.sources.storage import exists, write_small_table
 
+# Spark searches a constant map entry by entry, so a larger linear model is scored in Arrow batches.
+MAX_EXPRESSION_TERMS = 500
+
 
 class Detector(ABC):
     """A scaler with weights. It flags a record whose margin is above 0."""
@@ -95,6 +99,12 @@ class LinearDetector(Detector):
         write_small_table(spark, f"{folder}/{self.table}", term=list(self.weights), weight=weights)
 
     def raw_margin(self) -> Column:
+        if len(self.weights) > MAX_EXPRESSION_TERMS:
+            weights, scaling = TermWeights(self.weights), self.scaler.scaling()
+            return batch_function(
+                lambda features: nan_as_null(weights.sums(scaled_inputs(features, scaling))[0]),
+                "double",
+            )
         numbers = [double_sql(self.weights[BIAS])]
         numbers += [
             f"(`{name}` - {double_sql(mean)}) * {double_sql(self.weights[name] / divisor)}"

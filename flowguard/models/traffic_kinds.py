@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from flowguard.functions.costly import evaluate_once
 from flowguard.functions.literals import array_literal
-from flowguard.models.base import collect_parameters
 from flowguard.models.descent import train_layers
 from flowguard.models.matrices import (
     Features,
@@ -28,7 +27,11 @@ from flowguard.sources.storage import read_json, write_json
 
 @dataclass(frozen=True)
 class TrafficClassifier:
-    """A network with one output per label seen in training; see `descent.Layers`."""
+    """A network with the layers of `descent.Layers` and one output for each of the `labels`.
+
+    If there were more than `most_labels` to learn, a last output stands for all the rarer ones. It
+    takes its share of the probability but is never the prediction.
+    """
 
     scaler: Scaler
     labels: Sequence[str]
@@ -36,13 +39,16 @@ class TrafficClassifier:
     output: Sequence[Sequence[float]]
 
     @classmethod
-    def fit(cls, records: DataFrame, units: int = 32, seed: int = 0) -> Self:
+    def fit(
+        cls, records: DataFrame, units: int = 32, most_labels: int = 250, seed: int = 0
+    ) -> Self:
         labelled = complete_records(records).where(F.col("label").isNotNull())
-        counts = dict(collect_parameters(labelled.groupBy("label").count(), "the list of labels"))
-        labels = sorted(counts, key=lambda label: (-counts[label], label))
-        label_no = F.array_position(array_literal(labels, "string"), F.col("label")) - 1
-        examples = labelled.withColumn("target", label_no)
-        layers = train_layers(examples, sum(counts.values()), len(labels), units, seed)
+        by_frequency = labelled.groupBy("label").count().orderBy(F.desc("count"), "label")
+        outputs = [row.label for row in by_frequency.take(most_labels + 1)]
+        labels = outputs[:most_labels]
+        place = F.array_position(array_literal(labels, "string"), F.col("label"))
+        examples = labelled.withColumn("target", F.pmod(place - 1, F.lit(len(labels) + 1)))
+        layers = train_layers(examples, examples.count(), len(outputs), units, seed)
         return cls(layers.scaler, labels, layers.hidden, layers.output.tolist())
 
     @classmethod
@@ -64,8 +70,10 @@ class TrafficClassifier:
         def most_likely(features: Features) -> pa.Array:
             units = np.maximum(hidden.sums(scaled_inputs(features, scaling)), 0)
             scores = sum(map(np.outer, output, units), biases[:, None])
-            confidence = 1 / sum(np.exp(scores - scores.max(axis=0)))
-            label = labels.take(pa.array(scores.argmax(axis=0), mask=np.isnan(confidence)))
+            odds = np.exp(scores - scores.max(axis=0))
+            confidence = odds[: len(labels)].max(axis=0) / sum(odds)
+            best = scores[: len(labels)].argmax(axis=0)
+            label = labels.take(pa.array(best, mask=np.isnan(confidence)))
             columns = [label, nan_as_null(confidence)]
             return pa.StructArray.from_arrays(columns, ["predicted_label", "confidence"])
 

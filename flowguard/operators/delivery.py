@@ -19,7 +19,7 @@ from flowguard.models.base import Model
 from flowguard.operators.archive import once_per_log
 from flowguard.operators.ordered import Running, percentile, rank_values, scan_groups
 from flowguard.operators.scoring import score_records
-from flowguard.schema import VERDICT_DDL, VERDICT_FIELDS
+from flowguard.schema import VERDICT_DDL
 from flowguard.sources.result_tables import BatchTable
 from flowguard.sources.storage import materialize
 
@@ -135,8 +135,9 @@ def backfill_verdicts(logs: DataFrame, model: Model, history: BatchTable) -> Non
     first_logs = logs.dropna(subset=PAIR).groupBy(*PAIR).agg(F.min("log_id").alias("log_id"))
     # Once stored, the ids have a known size: while they are few, no whole log is shuffled.
     wanted = materialize(first_logs.join(history.read(), PAIR, "left_anti").select("log_id"))
-    verdicts = score_records(logs.join(wanted, "log_id", "left_semi"), model)
-    added = once_per_log(verdicts, *VERDICT_FIELDS).withColumn("origin", F.lit("backfill"))
+    # Copies are dropped first, so that those of one log never meet in one task of the join.
+    unscored = logs.dropDuplicates(["log_id"]).join(wanted, "log_id", "left_semi")
+    added = score_records(unscored, model).withColumn("origin", F.lit("backfill"))
     history.append(added, history.next_batch())
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.functions.literals import array_literal
-from flowguard.models.base import collect_parameters
 from flowguard.operators.messages import READ_OPTIONS, decode, decode_logs
 from flowguard.operators.unpivot import feature_name, unpivot
 from flowguard.schema import CATEGORICAL, FIELDS, log_schema
@@ -14,7 +13,6 @@ from flowguard.schema import CATEGORICAL, FIELDS, log_schema
 
 def unseen_categories(messages: DataFrame, weights: DataFrame) -> DataFrame:
     """The categories in log messages for which a model's table of weights has no `term`."""
-    terms = [row.term for row in collect_parameters(weights.select("term"), "the model")]
     values = unpivot(decode_logs(messages, CATEGORICAL), CATEGORICAL, "offset", "device_id")
     seen = values.where(F.col("value").isNotNull()).select(
         feature_name(CATEGORICAL).alias("feature"),
@@ -22,7 +20,7 @@ def unseen_categories(messages: DataFrame, weights: DataFrame) -> DataFrame:
         "offset",
         "device_id",
     )
-    unseen = seen.where(~F.concat_ws("=", "feature", "category").isin(*terms))
+    unseen = seen.join(weights, F.concat_ws("=", "feature", "category") == F.col("term"), "anti")
     all_messages = messages.agg(F.count("*")).scalar()
     return _summarise(unseen, "feature", "category").withColumn(
         "message_share", F.col("messages") / all_messages

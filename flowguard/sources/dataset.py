@@ -3,29 +3,27 @@
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from flowguard.schema import RECORD_DDL, require_columns
 from flowguard.sources.topics import FolderTopic
 from flowguard.tasks import spread, tasks_to_spread_over
 
 LINES_DDL = "line_id bigint, file_name string, line string"
-ARCHIVE_COLUMNS = ("log_id", "arrived_at", "timestamp", "device_id", "features")
-ARCHIVE_DDL = (
-    "log_id bigint, arrived_at timestamp, timestamp string, device_id string, "
-    f"features struct<{RECORD_DDL}>"
-)
+LOG_HEADER_DDL = "log_id bigint, arrived_at timestamp, timestamp string, device_id string"
+ARCHIVE_DDL = f"{LOG_HEADER_DDL}, features struct<{RECORD_DDL}>"
 STATES_DDL = "device_id string, status string, timestamp string, original_label string"
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Archived logs, with each log's record nested in `features`.
 
-    The schema is taken from the files. A declared one would turn an absent feature into nulls,
-    and every log would pass as normal instead of the job failing.
+    The record's fields are taken from the files. Declaring them would turn an absent feature into
+    nulls, and every log would pass as normal instead of the job failing.
     """
-    archive = spark.read.parquet(path)
-    require_columns(archive, ARCHIVE_COLUMNS, f"the archive {path}")
-    return archive.select(*ARCHIVE_COLUMNS)
+    stored, header = spark.read.parquet(path), StructType.fromDDL(LOG_HEADER_DDL)
+    require_columns(stored, [*header.names, "features"], f"the archive {path}")
+    return spark.read.schema(header.add(stored.schema["features"])).parquet(path)
 
 
 def follow_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -11,7 +11,12 @@ from pyspark.errors import PythonException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from flowguard.models.base import ModelError
-from flowguard.models.detectors import LinearDetector, NetworkDetector, load_detector
+from flowguard.models.detectors import (
+    MAX_EXPRESSION_TERMS,
+    LinearDetector,
+    NetworkDetector,
+    load_detector,
+)
 from flowguard.models.plugin import PluginModel, load_predictor
 from flowguard.models.registry import ModelRegistry
 from flowguard.models.scaler import Scaler
@@ -76,6 +81,15 @@ def test_saved_detectors_give_the_margins_of_a_term_by_term_sum(spark, tmp_path,
     assert margins[: len(records)] == margins[len(records) :]
 
 
+def test_a_linear_model_with_many_categories_gives_the_same_margins(spark):
+    small = random_detectors()[0]
+    ports = {f"service=port {number}": number / 100 for number in range(MAX_EXPRESSION_TERMS)}
+    large = LinearDetector(small.scaler, small.weights | ports)
+    records = [record(service="port 77"), *ODD_RECORDS]
+    rows = rows_of(large.with_margin(record_frame(spark, records)), "record_id")
+    assert [row["margin"] for row in rows] == pytest.approx([margin(r, large) for r in records])
+
+
 def test_a_missing_number_leaves_no_margin_even_where_its_weight_is_zero(spark):
     records = record_frame(spark, [record(), *ODD_RECORDS[3:]])
     rows = rows_of(score_records(records, linear_detector(bias=1.0)), "record_id")

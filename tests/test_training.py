@@ -9,6 +9,7 @@ import pytest
 from flowguard.models import descent, logistic
 from flowguard.models.base import ModelError
 from flowguard.models.categories import known_categories
+from flowguard.models.clustering import cluster_records
 from flowguard.models.novelty import NoveltyModel
 from flowguard.models.registry import ModelRegistry
 from flowguard.models.traffic_kinds import TrafficClassifier
@@ -185,6 +186,14 @@ def test_kinds_of_traffic_are_named(spark, tables, connections, unseen_logs):
     assert fmean(fmean(right[label]) for label in common) >= 0.75
 
 
+def test_labels_without_an_output_lower_the_confidence_but_are_not_predicted(spark):
+    rare = [record(hot=9, label=f"rare {number}") for number in range(10)]
+    records = record_frame(spark, [record()] * 10 + rare)
+    rows = rows_of(TrafficClassifier.fit(records, most_labels=1).classify(records), "record_id")
+    assert {row["predicted_label"] for row in rows} == {"normal"}
+    assert rows[0]["confidence"] > 0.9 and rows[-1]["confidence"] < 0.1
+
+
 def test_a_single_kind_of_traffic_is_always_predicted(spark):
     records = record_frame(spark, [record(hot=1), record(service=None)])
     rows = rows_of(TrafficClassifier.fit(records).classify(records))
@@ -224,6 +233,14 @@ def test_clusters_are_tight_and_settled(spark, tables, connections):
     assert np.sum(own**2) <= 0.2 * np.sum((points - points.mean(axis=0)) ** 2)
 
 
+def test_eight_points_get_eight_clusters_however_unequal_their_copies(spark, tmp_path):
+    records = [record(serror_rate=rate) for rate in (0.01, 0.02, 0.03, 0.04)]
+    records += [record(serror_rate=rate) for rate in (0.0, 0.3, 10.0, 500.0)] * 500
+    rows = rows_of(cluster_records(record_frame(spark, records), f"{tmp_path}/means"))
+    assert len({row["cluster_no"] for row in rows}) == 8
+    assert spark.read.parquet(f"{tmp_path}/means").count() == 8
+
+
 def test_each_day_is_scored_by_a_model_that_knows_only_the_days_before(spark, tmp_path):
     known = record_frame(spark, [record()] * 50 + [record(hot=9, label="smurf")] * 50)
     new_attack = log_json(record(service="exploit", label="worm"))
