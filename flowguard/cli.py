@@ -22,7 +22,7 @@ from flowguard.models.tuning import cross_validate
 from flowguard.operators import archive, delivery
 from flowguard.operators.messages import decode_detections
 from flowguard.operators.publishing import TRACE_COLUMNS, PublishSettings, publish_records
-from flowguard.plans.catalog import ready_made_queries
+from flowguard.plans.catalog import describe_queries, ready_made_queries
 from flowguard.session import build_session
 from flowguard.sources.dataset import flatten_logs, follow_archive, read_archive
 from flowguard.sources.record_files import load_records, read_lines, validate_files
@@ -86,7 +86,7 @@ OPTIONS = {
     "--save": {"help": "write the result as Parquet instead of printing it"},
     "--rows": {"type": int, "default": 50, "help": "most rows to print"},
     "writer": {"choices": list(READERS), "metavar": "job", "help": "%(choices)s"},
-    "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "%(choices)s"},
+    "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "see below"},
 }
 STREAM = ("--progress", "--interval", "--drain")
 PUBLISHER = ("--files", "--logs", "--devices", "--synthetic-share", "--messages", "--seed")
@@ -339,6 +339,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=function)
         for option in options:
             command.add_argument(option, **OPTIONS[option])
+        if function is query:
+            command.formatter_class = argparse.RawDescriptionHelpFormatter
+            command.epilog = describe_queries()
     return parser
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flowguard.functions.records import says_attack
 from flowguard.functions.times import HOUR_MICROS, utc_day, utc_hour
-from flowguard.operators.ordered import Running, Total, scan_groups
+from flowguard.operators.ordered import Previous, Running, Total, scan_groups
 from flowguard.sources.storage import materialize
 
 # Sketches count exactly up to 2**14 devices, and beyond that with a standard error of 0.8%.
@@ -96,6 +96,36 @@ def surges(
     )
 
 
+def attack_sequences(detections: DataFrame, within_micros: int = HOUR_MICROS) -> DataFrame:
+    """How often one kind of attack was the next on a device after another, soon enough to matter.
+
+    Only neighbours in the device's own time are compared, among its labelled attack verdicts.
+    """
+    attacks = _attacks_on_devices(detections).dropna(subset=["event_time", "original_label"])
+    steps = scan_groups(
+        attacks.select(
+            "device_id", F.unix_micros("event_time").alias("micros"), "offset", "original_label"
+        ),
+        ["device_id"],
+        ["micros", "offset"],
+        before=Previous("original_label", "micros"),
+    ).select(
+        "device_id",
+        F.col("before.original_label").alias("first_label"),
+        F.col("original_label").alias("next_label"),
+        (F.col("micros") - F.col("before.micros")).alias("gap"),
+    )
+    return (
+        steps.where((F.col("first_label") != F.col("next_label")) & (F.col("gap") <= within_micros))
+        .groupBy("first_label", "next_label")
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.count_distinct("device_id").alias("devices"),
+            F.avg("gap").alias("mean_gap_micros"),
+        )
+    )
+
+
 def attack_reach(detections: DataFrame) -> DataFrame:
     """Per label and day, about how many devices it reached that day and in the week up to it.
 

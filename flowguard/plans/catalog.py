@@ -33,3 +33,8 @@ def ready_made_queries() -> dict[str, Query]:
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
     }
+
+
+def describe_queries() -> str:
+    """Each query's name and what it returns, as text for a terminal."""
+    return "\n".join(f"{name}\n    {query.__doc__}" for name, query in ready_made_queries().items())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowguard.operators import attacks, board_history, delivery
+from flowguard.operators import attacks, board_history, delivery, episodes
 from flowguard.operators.messages import decode_detections
 from flowguard.sources.dataset import Dataset
 from flowguard.sources.storage import scratch_folder, write_table
@@ -23,6 +23,16 @@ def attack_surges(spark: SparkSession, folder: str) -> DataFrame:
     return attacks.surges(_detections(spark, folder))
 
 
+def attack_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Which kind of attack follows which on the same device within an hour."""
+    return attacks.attack_sequences(_detections(spark, folder))
+
+
+def time_to_detect(spark: SparkSession, folder: str) -> DataFrame:
+    """Each real attack on a device, and how long it took until a verdict flagged it, if any did."""
+    return episodes.time_to_detect(Dataset(spark, folder).logs(), _detections(spark, folder))
+
+
 def approx_attacked_devices(spark: SparkSession, folder: str) -> DataFrame:
     """About how many devices each kind of attack reached, per day and over the trailing week."""
     return attacks.attack_reach(_detections(spark, folder))

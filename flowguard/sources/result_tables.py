@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowguard.sources.storage import commit_folder, exists, partition_values
+from flowguard.sources.storage import commit_folder, exists, folder_bytes, partition_values
 
 # The batch that holds what a table starts with, before any job has added to it.
 INITIAL_BATCH = -1
 
+# Bounds the versions of one key that a reader of a keyed table has to merge.
+MAX_PENDING_BATCHES = 200
+
 
 class BatchTable:
     """An append-only table; any Parquet reader can read its folder."""
@@ -93,12 +96,35 @@ class DailyTable(BatchTable):
         return self._read_folders(list(newest.values())).drop("batch")
 
 
+class SlottedTable(BatchTable):
+    """A table with a whole-number `slot` of time, in which a batch covers few slots.
+
+    Reading some slots opens only the batches that overlap them, however long the table's history.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, f"slot bigint, {schema}")
+        self._spans: dict[int, tuple[int, int]] = {}
+
+    def read_slots(self, first: int | None, last: int | None) -> DataFrame:
+        """The rows from the first slot to the last; none if these are None."""
+        batches = [] if first is None else self.batches()
+        if len(batches) > 1:
+            self._learn_spans([batch for batch in batches if batch not in self._spans])
+            batches = [b for b, (low, high) in self._spans.items() if low <= last and first <= high]
+        return self.read_batches(batches).where(F.col("slot").between(first, last)).drop("batch")
+
+    def _learn_spans(self, batch_ids: Sequence[int]) -> None:
+        spans = self.read_batches(batch_ids).groupBy("batch").agg(F.min("slot"), F.max("slot"))
+        self._spans.update({batch: (low, high) for batch, low, high in spans.collect()})
+
+
 class KeyedTable:
     """A table with one row per key, for which a batch writes only the rows it changes.
 
-    Reading merges the changes into the last snapshot. A new snapshot is taken after every
-    `snapshot_every` batches, which bounds the versions of a key that a reader has to merge.
-    Changes are filed under the snapshot they follow, so older ones are never even listed.
+    Reading merges the changes into the last snapshot. Changes are filed under the snapshot they
+    follow, so older ones are never even listed. Every `snapshot_every` batches a new snapshot is
+    taken if the changes have outgrown the last one, so small batches seldom rewrite a large table.
     """
 
     def __init__(
@@ -161,9 +187,15 @@ class KeyedTable:
         return rows.where(~F.col("removed")).select(*self._snapshots.schema.names)
 
     def _apply(self, rows: DataFrame, batch_id: int) -> None:
-        changes = self._changes_after(self._last_snapshot(before=batch_id))
-        if changes.append(rows, batch_id) and len(changes.batches()) >= self.snapshot_every:
-            self._snapshots.append(self.read(), batch_id)
+        snapshot = self._last_snapshot(before=batch_id)
+        changes = self._changes_after(snapshot)
+        if not changes.append(rows, batch_id):
+            return
+        pending = len(changes.batches())
+        if pending % self.snapshot_every == 0:
+            stored = sum(folder_bytes(self.spark, self._snapshots.folder(n)) for n in snapshot)
+            if pending >= MAX_PENDING_BATCHES or folder_bytes(self.spark, changes.path) >= stored:
+                self._snapshots.append(self.read(), batch_id)
 
     def _last_snapshot(self, before: int | None) -> list[int]:
         return _earlier(self._snapshots.batches(), before)[-1:]

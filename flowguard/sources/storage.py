@@ -65,6 +65,11 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     files.mkdirs(path)
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    files, path = _locate(spark, folder)
+    return files.getContentSummary(path).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if the folder doesn't exist."""
     files, path = _locate(spark, folder)
@@ -140,5 +145,5 @@ def _rename(spark: SparkSession, draft: str, location: str) -> None:
 
 def _locate(spark: SparkSession, location: str):
     """The Hadoop file system that serves a location, and the location's path in it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,11 +1,11 @@
 """Attack incidents: a device's attack verdicts, grouped until it has been quiet for a while."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowguard.functions.records import says_attack
-from flowguard.functions.times import MINUTE_MICROS, period_number
+from flowguard.operators.episodes import QUIET_MINUTES, quiet_slot, widen_to_episodes
 from flowguard.operators.messages import decode_device_detections
 from flowguard.sources.result_tables import KeyedTable
 from flowguard.sources.storage import cached
@@ -23,8 +23,8 @@ class Incidents:
     has a row per incident and label, which keeps the count of labels exact across merges.
     """
 
-    def __init__(self, spark: SparkSession, path: str, quiet_minutes: int = 5):
-        self.quiet_micros = quiet_minutes * MINUTE_MICROS
+    def __init__(self, spark: SparkSession, path: str, quiet_minutes: int = QUIET_MINUTES):
+        self.quiet_minutes = quiet_minutes
         schema = (
             "device_id string, started_at timestamp, original_label string, ended_at timestamp, "
             "attacks bigint"
@@ -46,19 +46,18 @@ class Incidents:
             if not added.count():
                 return
             stored = self.table.read(before=batch_id, matching=added.select("device_id"))
-            merged = self._join_stretches(stored.unionByName(added))
+            merged = (
+                widen_to_episodes(stored.unionByName(added), self.quiet_minutes)
+                .groupBy(*_KEY, "ended_at")
+                .agg(F.sum("attacks").alias("attacks"))
+            )
             self.table.replace(stored, merged, batch_id)
 
     def _stretches(self, messages: DataFrame) -> DataFrame:
-        """Attacks per device, label and slot of the quiet time's length; no slot spans incidents.
-
-        This bounds a device's rows by the time it covers, not by how much it sends.
-        """
-        slot = period_number(F.unix_micros("event_time"), self.quiet_micros).alias("slot")
         return (
             decode_device_detections(messages)
             .where(says_attack() & F.col("event_time").isNotNull())
-            .groupBy("device_id", "original_label", slot)
+            .groupBy("device_id", "original_label", quiet_slot(self.quiet_minutes))
             .agg(
                 F.min("event_time").alias("started_at"),
                 F.max("event_time").alias("ended_at"),
@@ -66,17 +65,3 @@ class Incidents:
             )
             .drop("slot")
         )
-
-    def _join_stretches(self, stretches: DataFrame) -> DataFrame:
-        by_start = Window.partitionBy("device_id").orderBy("started_at")
-        earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
-        quiet = F.unix_micros("started_at") - F.unix_micros(F.max("ended_at").over(earlier))
-        opening = F.when(quiet.isNull() | (quiet > self.quiet_micros), F.col("started_at"))
-        incident = Window.partitionBy("device_id", "started_at")
-        return (
-            stretches.withColumn("opening", opening)
-            .withColumn("started_at", F.max("opening").over(by_start))
-            .withColumn("ended_at", F.max("ended_at").over(incident))
-            .groupBy(*_KEY, "ended_at")
-            .agg(F.sum("attacks").alias("attacks"))
-        )

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowguard.functions.records import is_flagged, record_class, says_attack
-from flowguard.functions.times import HOUR_MICROS, utc_hour
+from flowguard.functions.times import HOUR_MICROS, period_number, utc_hour
 from flowguard.models.detectors import Detector
 from flowguard.models.scaler import Scaler, feature_statistics, pool_statistics
 from flowguard.operators.messages import decode_detections, decode_logs
 from flowguard.schema import NUMERIC, VERDICT_DDL
-from flowguard.sources.result_tables import BatchTable, KeyedTable
+from flowguard.sources.result_tables import BatchTable, KeyedTable, SlottedTable
 from flowguard.sources.storage import cached
 from flowguard.sources.topics import Topic
 from flowguard.streaming.runs import StreamRun
@@ -88,10 +88,11 @@ class HourlyAttacks:
 
     def __init__(self, spark: SparkSession, path: str, tolerance_micros: int = HOUR_MICROS):
         self.tolerance_micros = tolerance_micros
-        hour = "window_start timestamp"
         figures = ", ".join(f"{name} bigint" for name in self.FIGURES)
-        self.hours = KeyedTable(spark, f"{path}/hours", f"{hour}, {figures}", ["window_start"])
-        self.attacked = BatchTable(spark, f"{path}/attacked", f"{hour}, device_id string")
+        self.hours = KeyedTable(
+            spark, f"{path}/hours", f"window_start timestamp, {figures}", ["window_start"]
+        )
+        self.attacked = SlottedTable(spark, f"{path}/attacked", "device_id string")
         self.set_aside = BatchTable(
             spark, f"{path}/set_aside", f"offset bigint, arrived_at timestamp, {VERDICT_DDL}"
         )
@@ -113,7 +114,10 @@ class HourlyAttacks:
             counts = timely.groupBy("window_start").agg(
                 F.count("*").alias("detections"), F.count_if(says_attack()).alias("attacks")
             )
-            devices = self.attacked.read_batch(batch_id).withColumn("attacked_devices", F.lit(1))
+            devices = self.attacked.read_batch(batch_id).select(
+                F.timestamp_micros(F.col("slot") * HOUR_MICROS).alias("window_start"),
+                F.lit(1).alias("attacked_devices"),
+            )
             so_far = self.hours.read(before=batch_id, matching=counts.select("window_start"))
             totals = (
                 so_far.unionByName(counts, allowMissingColumns=True)
@@ -124,11 +128,9 @@ class HourlyAttacks:
             self.hours.upsert(totals, batch_id)
 
     def _newly_attacked(self, timely: DataFrame) -> DataFrame:
-        attacked = timely.where(says_attack()).select("window_start", "device_id").dropna()
-        hour = F.unix_micros("window_start")
-        covered = attacked.agg(F.min(hour), F.max(hour)).first()
-        first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in covered)
-        known = self.attacked.read().where(F.col("window_start").between(first, last))
+        hour = period_number(F.unix_micros("window_start"), HOUR_MICROS).alias("slot")
+        attacked = timely.where(says_attack()).select(hour, "device_id").dropna()
+        known = self.attacked.read_slots(*attacked.agg(F.min("slot"), F.max("slot")).first())
         return attacked.distinct().join(known, attacked.columns, "left_anti")
 
 

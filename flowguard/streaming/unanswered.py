@@ -1,13 +1,13 @@
 """Watching the log and verdict streams together for logs that get no verdict in time."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowguard.functions.times import MINUTE_MICROS, period_number
 from flowguard.operators.delivery import PAIR
 from flowguard.operators.messages import decode_detections
-from flowguard.sources.result_tables import BatchTable, KeyedTable
+from flowguard.sources.result_tables import KeyedTable, SlottedTable
 from flowguard.sources.storage import cached
 from flowguard.sources.topics import Topic
 from flowguard.streaming.runs import StreamRun
@@ -30,14 +30,14 @@ class UnansweredLogs:
         self.unanswered = KeyedTable(
             spark,
             f"{path}/unanswered",
-            "log_id bigint, device_id string, timestamp string, arrived_at timestamp",
-            ["log_id"],
+            "log_id bigint, device_id string, timestamp string, arrived_at timestamp, slot bigint",
+            # With the slot in the key, a filter on it is applied before the versions are merged.
+            ["log_id", "slot"],
         )
-        self.answers = BatchTable(
+        self.answers = SlottedTable(
             spark,
             f"{path}/answers",
-            "device_id string, timestamp string, slot bigint, "
-            "answered_until bigint, answered_from bigint",
+            "device_id string, timestamp string, answered_until bigint, answered_from bigint",
         )
 
     def start(self, log_stream: DataFrame, verdicts: Topic, run: StreamRun) -> StreamingQuery:
@@ -46,42 +46,46 @@ class UnansweredLogs:
         both = log_stream.select("log_id", *PAIR, "arrived_at").unionByName(
             detections, allowMissingColumns=True
         )
-        return run.start(both.dropna(subset=PAIR), self._match, [self.unanswered, self.answers])
+        slot = period_number(F.unix_micros("arrived_at"), self.wait_micros)
+        slotted = both.dropna(subset=PAIR).withColumn("slot", slot)
+        return run.start(slotted, self._match, [self.unanswered, self.answers])
 
     def read(self) -> DataFrame:
         """The logs without an answer so far, each with the `deadline` for one."""
         deadline = F.timestamp_micros(F.unix_micros("arrived_at") + self.wait_micros)
-        return self.unanswered.read().withColumn("deadline", deadline)
+        return self.unanswered.read().drop("slot").withColumn("deadline", deadline)
 
     def _match(self, both: DataFrame, batch_id: int) -> None:
+        is_log = F.col("log_id").isNotNull()
+        log_slot, verdict_slot = F.when(is_log, F.col("slot")), F.when(~is_log, F.col("slot"))
         with cached(both):
-            self.answers.append(self._answer_slots(both.where(F.col("log_id").isNull())), batch_id)
-            new_logs = both.where(F.col("log_id").isNotNull())
-            first, last = new_logs.agg(F.min(self._slot()), F.max(self._slot())).first()
-            nearby = self.answers.read().where(F.col("slot").between(first, last))
-            still_open = self._join(new_logs.distinct(), nearby, "left_anti")
-            waiting = self.unanswered.read(before=batch_id)
-            settled = self._join(waiting, self.answers.read_batch(batch_id), "left_semi")
-            self.unanswered.replace(settled, still_open, batch_id)
+            first_log, last_log, first_verdict, last_verdict = both.agg(
+                F.min(log_slot), F.max(log_slot), F.min(verdict_slot), F.max(verdict_slot)
+            ).first()
+            self.answers.append(self._answer_slots(both.where(~is_log)), batch_id)
 
-    def _slot(self) -> Column:
-        return period_number(F.unix_micros("arrived_at"), self.wait_micros)
+            nearby = self.answers.read_slots(first_log, last_log)
+            still_open = _join(both.where(is_log), nearby, "left_anti").dropDuplicates(["log_id"])
+            in_reach = F.col("slot").between(F.lit(first_verdict) - 1, last_verdict)
+            waiting = self.unanswered.read(before=batch_id).where(in_reach)
+            settled = _join(waiting, self.answers.read_batch(batch_id), "left_semi")
+            self.unanswered.replace(settled, still_open, batch_id)
 
     def _answer_slots(self, detections: DataFrame) -> DataFrame:
         """A verdict answers the logs of its own slot up to it, and the end of the slot before."""
         arrival, own_slot = F.unix_micros("arrived_at"), F.col("slots_back") == 0
         return (
             detections.withColumn("slots_back", F.explode(F.lit([0, 1])))
-            .groupBy(*PAIR, (self._slot() - F.col("slots_back")).alias("slot"))
+            .groupBy(*PAIR, (F.col("slot") - F.col("slots_back")).alias("slot"))
             .agg(
                 F.max(F.when(own_slot, arrival)).alias("answered_until"),
                 F.min(F.when(~own_slot, arrival - self.wait_micros)).alias("answered_from"),
             )
         )
 
-    def _join(self, logs: DataFrame, answers: DataFrame, how: str) -> DataFrame:
-        logs = logs.withColumn("slot", self._slot())
-        arrival = F.unix_micros("arrived_at")
-        in_time = (arrival <= F.col("answered_until")) | (arrival >= F.col("answered_from"))
-        same_key = [logs[name] == answers[name] for name in _SLOT_KEY]
-        return logs.join(answers, [*same_key, in_time], how).drop("slot")
+
+def _join(logs: DataFrame, answers: DataFrame, how: str) -> DataFrame:
+    arrival = F.unix_micros("arrived_at")
+    in_time = (arrival <= F.col("answered_until")) | (arrival >= F.col("answered_from"))
+    same_key = [logs[name] == answers[name] for name in _SLOT_KEY]
+    return logs.join(answers, [*same_key, in_time], how)

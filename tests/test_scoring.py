@@ -20,7 +20,7 @@ from flowguard.models.detectors import (
 from flowguard.models.plugin import PluginModel, load_predictor
 from flowguard.models.registry import ModelRegistry
 from flowguard.models.scaler import Scaler
-from flowguard.operators.archive import compact_archive, rescore_archive
+from flowguard.operators.archive import compact_archive, replay_messages, rescore_archive
 from flowguard.operators.delivery import backfill_verdicts, store_live_verdicts, verdict_history
 from flowguard.operators.messages import decode_detections
 from flowguard.operators.scoring import score_records
@@ -30,6 +30,7 @@ from flowguard.sources.topics import FolderTopic
 from flowguard.streaming.alerts import StatusChanges
 from flowguard.streaming.runs import StreamRun, finish
 from flowguard.streaming.scoring import VERDICT_COLUMNS, read_verdicts, start_scoring
+from tests.compare import assert_same_rows
 from tests.rows import (
     UNIT_SCALER,
     linear_detector,
@@ -216,6 +217,16 @@ def test_status_changes_refuse_a_device_whose_messages_come_out_of_order(spark,
         finish(changes.start(topic, run))
 
 
+def test_the_replayed_archive_gets_the_same_verdicts_as_in_batch(spark, odd_tables, topics):
+    logs, verdicts, run = topics
+    dataset, network = Dataset(spark, odd_tables), NetworkDetector.load(spark, odd_tables)
+    logs.send(replay_messages(dataset.archive()))
+    finish(start_scoring(logs, network, verdicts, run, "earliest"))
+    compared = ["device_id", "original_label", "status", "margin"]
+    in_batch = score_records(dataset.logs(), network).select(*compared)
+    assert_same_rows(read_verdicts(verdicts).select(*compared).toArrow(), in_batch.toArrow())
+
+
 def test_rescoring_one_day_leaves_the_others(spark, odd_tables, tmp_path):
     logs, day = Dataset(spark, odd_tables).logs(), date(2025, 3, 4)
     first = rows_of(rescore_archive(logs, linear_detector(bias=1.0), str(tmp_path)), "log_id")

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from flowguard.sources.record_files import load_records, read_lines, validate_files
-from flowguard.sources.result_tables import BatchTable, DailyTable, KeyedTable
+from flowguard.sources.result_tables import BatchTable, DailyTable, KeyedTable, SlottedTable
 from flowguard.sources.storage import commit_folder, scratch_folder, write_table
 from flowguard.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tests.rows import START, csv_line, record, rows_of
@@ -76,6 +76,26 @@ def test_a_keyed_table_acts_like_a_dictionary_across_snapshots(spark, tmp_path):
     assert stored(matching=keys) == {wanted: expected[wanted]}
 
 
+def test_small_batches_do_not_rewrite_a_large_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], snapshot_every=1)
+    table.create(spark.range(20_000))
+    table.upsert(spark.range(-1, 1), 0)
+    assert table.batches() == [-1, 0]
+    table.upsert(spark.range(30_000), 1)
+    assert table.batches() == [1]
+    assert table.read().count() == 30_001
+
+
+def test_a_slotted_table_opens_only_the_batches_it_needs(spark, tmp_path):
+    table = SlottedTable(spark, str(tmp_path), "id bigint")
+    for batch_id in range(3):
+        table.append(spark.range(10).withColumn("slot", F.col("id") + 10 * batch_id), batch_id)
+    wanted = table.read_slots(19, 21)
+    assert [row["slot"] for row in rows_of(wanted, "slot")] == [19, 20, 21]
+    assert {Path(file).parent.name for file in wanted.inputFiles()} == {"batch=1", "batch=2"}
+    assert table.read_slots(None, None).isEmpty()
+
+
 def test_sent_messages_get_offsets_after_the_earlier_ones(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path))
     for payload in (b"first", b"second"):
