@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowguard.models.base import collect_parameters
 from flowguard.models.blocks import TARGET, pack, scale, term_inputs, unpack
 from flowguard.models.categories import known_categories, model_terms
 from flowguard.models.matrices import Scaling
-from flowguard.models.scaler import Scaler
+from flowguard.models.scaler import Scaler, feature_statistics
 from flowguard.schema import MODEL_INPUTS
 from flowguard.sources.storage import cached
 from flowguard.tasks import ship_with_tasks, sum_over_batches, task_count
@@ -62,9 +63,11 @@ class _Shape:
         return weights[:cut].reshape(-1, self.units), weights[cut:].reshape(-1, self.classes)
 
 
-def train_layers(examples: DataFrame, records: int, classes: int, units: int, seed: int) -> Layers:
-    """Learn the `target`, a class number from 0, of `records` complete records."""
-    scaler, terms = Scaler.fit(examples), model_terms(known_categories(examples))
+def train_layers(examples: DataFrame, classes: int, units: int, seed: int) -> Layers:
+    """Learn the `target` of complete records, a class number from 0."""
+    statistics = collect_parameters(feature_statistics(examples), "the scaler")
+    scaler, records = Scaler.from_rows(statistics), statistics[0].value_count
+    terms = model_terms(known_categories(examples))
     shape = _Shape(len(terms), units, classes)
     weights = np.random.default_rng(seed).normal(0, 0.1, shape.size)
 

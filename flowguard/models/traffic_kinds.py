@@ -48,7 +48,7 @@ class TrafficClassifier:
         labels = outputs[:most_labels]
         place = F.array_position(array_literal(labels, "string"), F.col("label"))
         examples = labelled.withColumn("target", F.pmod(place - 1, F.lit(len(labels) + 1)))
-        layers = train_layers(examples, examples.count(), len(outputs), units, seed)
+        layers = train_layers(examples, len(outputs), units, seed)
         return cls(layers.scaler, labels, layers.hidden, layers.output.tolist())
 
     @classmethod

@@ -7,7 +7,6 @@ scored by the same code whether it was trained here or elsewhere.
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flowguard.functions.records import is_attack, is_complete
 from flowguard.models import logistic
@@ -54,10 +53,9 @@ def fit_linear(
 def fit_network(records: DataFrame, units: int = 16, seed: int = 0) -> Fit:
     """Fit a scaler and a network with one hidden layer."""
     examples = complete_records(records).withColumn("target", is_attack().cast("int"))
-    count, attacks = examples.agg(F.count("*"), F.sum("target")).first()
-    if attacks in (0, count):
+    if examples.where(is_attack()).isEmpty() != examples.where(~is_attack()).isEmpty():
         raise ModelError("the training records lack one of the two classes")
-    layers = train_layers(examples, count, classes=2, units=units, seed=seed)
+    layers = train_layers(examples, classes=2, units=units, seed=seed)
     normal, attack = layers.output.T
     *output, output_bias = (attack - normal).tolist()
     weights = layers.hidden | {OUTPUT: output, OUTPUT_BIAS: [output_bias]}

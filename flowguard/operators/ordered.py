@@ -115,9 +115,13 @@ def scan_stored_groups(
         f"struct<{stored.select(*keys, *order).schema.toDDL()}>",
     )
     slice_rows = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    scanned = sliced.withColumns({name: out.in_slice(slice_rows) for name, out in outputs.items()})
+    in_slices = {name: out.in_slice(slice_rows) for name, out in outputs.items()}
     if not cuts:
-        return scanned.drop("_slice")
+        return sliced.withColumns(in_slices).drop("_slice")
+
+    # Dealing the slices out in turn loads the tasks more evenly than hashing them would.
+    tasks = min(len(cuts) + 1, task_count(stored.sparkSession))
+    scanned = sliced.repartitionById(tasks, "_slice").withColumns(in_slices)
 
     part = F.struct(*keys, "_slice").alias("_part")
     slices = Window.partitionBy(*keys).orderBy("_slice")

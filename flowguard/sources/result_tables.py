@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flowguard.schema import require_columns
 from flowguard.sources.storage import commit_folder, exists, folder_bytes, partition_values
 
 # The batch that holds what a table starts with, before any job has added to it.
@@ -48,6 +49,7 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Add a batch, unless it is empty or already there. Tells whether it was added."""
+        require_columns(rows, self.schema.names, f"a batch for {self.path}")
 
         def write(draft: str) -> bool:
             rows.to(self.schema).write.partitionBy(*self.partition_by).parquet(draft)

@@ -1,14 +1,13 @@
 """The whole system: the log publisher, the scoring job and the status board, run together."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from flowguard.models.base import Model
 from flowguard.models.registry import ModelRegistry
 from flowguard.operators.publishing import PublishSettings, publish_records
 from flowguard.sources.topics import Topic
 from flowguard.streaming.board import StatusBoard
-from flowguard.streaming.runs import StreamRun, running
+from flowguard.streaming.runs import StreamRun, catch_up, running
 from flowguard.streaming.scoring import start_scoring
 
 POLL_INTERVAL = "100 milliseconds"
@@ -34,12 +33,6 @@ def launch(
         running(board.start(verdicts, run.part("board"))) as carding,
     ):
         sent = publish_records(lines, logs, settings)
-        _catch_up(scoring)
-        _catch_up(carding)
+        catch_up(scoring)
+        catch_up(carding)
     return sent
-
-
-def _catch_up(query: StreamingQuery) -> None:
-    """Wait twice, as the first wait can be ended by a poll that began before the last message."""
-    query.processAllAvailable()
-    query.processAllAvailable()

@@ -90,6 +90,15 @@ def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
         query.stop()
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running job has done all messages published so far.
+
+    It waits twice, as the first wait can be ended by a poll that began before the last message.
+    """
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def finish(query: StreamingQuery) -> None:
     """Wait until the job has ended, and raise its error if it failed."""
     with running(query):

@@ -48,10 +48,8 @@ def test_scan_equals_a_plain_window(skewed, keys):
     assert rows_of(scanned, "id") == rows_of(plain, "id")
 
 
-def test_a_hot_key_is_divided_among_tasks(spark, skewed):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    numbered = number_rows(session.createDataFrame(skewed.toArrow()), ["key"], ["id"], "place")
+def test_a_hot_key_is_divided_among_tasks(skewed):
+    numbered = number_rows(skewed, ["key"], ["id"], "place")
     rows = rows_of(numbered.withColumn("task", F.spark_partition_id()))
     hot = [row["task"] for row in rows if row["key"] == "hot"]
     assert max(map(hot.count, set(hot))) < len(hot) / 2

@@ -1,8 +1,10 @@
 """Properties of the physical plans that the jobs' speed on large inputs rests on."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowguard.operators.messages import decode_logs
+from flowguard.operators.ordered import number_rows
 from flowguard.plans import evaluation, fleet
 from flowguard.sources.dataset import Dataset
 from flowguard.sources.topics import FolderTopic
@@ -47,6 +49,14 @@ def test_a_filter_on_the_reason_does_not_parse_again(messages, plan_of):
     assert plan.count("from_json(StructField(timestamp") == 1
 
 
+def test_a_sliced_window_shuffles_its_rows_once(spark, plan_of):
+    rows = spark.range(1_000).withColumn("key", F.col("id") % 3)
+    plan = plan_of(number_rows(rows, ["key"], ["id"], "place"))
+    of_the_rows, _ = plan.split("BroadcastExchange")
+    assert of_the_rows.count("Exchange") == 1
+    assert "SinglePartition" not in plan
+
+
 def test_a_report_that_needs_no_features_does_not_read_them(spark, odd_tables, plan_of):
     assert "features" not in plan_of(fleet.delivery_audit(spark, odd_tables))
 

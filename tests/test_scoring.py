@@ -28,7 +28,7 @@ from flowguard.schema import MODEL_INPUTS, PREDICTION, SchemaError
 from flowguard.sources.dataset import Dataset, flatten_logs, read_archive
 from flowguard.sources.topics import FolderTopic
 from flowguard.streaming.alerts import StatusChanges
-from flowguard.streaming.runs import StreamRun, finish
+from flowguard.streaming.runs import StreamRun, catch_up, finish, running
 from flowguard.streaming.scoring import VERDICT_COLUMNS, read_verdicts, start_scoring
 from tests.compare import assert_same_rows
 from tests.rows import (
@@ -207,6 +207,19 @@ def test_the_backlog_is_skipped_once_and_a_new_model_takes_over_in_place(spark,
     assert verdicts.batches() == [1, 2]
 
 
+def test_a_running_job_picks_up_a_newly_deployed_model(spark, topics, tmp_path):
+    logs, verdicts, run = topics
+    registry = ModelRegistry(spark, f"{tmp_path}/models")
+    registry.deploy(linear_detector())
+    endless = StreamRun(run.progress, "100 milliseconds")
+    with running(start_scoring(logs, registry, verdicts, endless)) as job:
+        for offset, bias in enumerate([1.0, -1.0]):
+            registry.deploy(linear_detector(bias=bias))
+            logs.publish(message_frame(spark, [log_json(record())], offset), offset)
+            catch_up(job)
+    assert [row["margin"] for row in rows_of(read_verdicts(verdicts), "log_offset")] == [1, -1]
+
+
 def test_status_changes_refuse_a_device_whose_messages_come_out_of_order(spark, topics, tmp_path):
     topic, _, run = topics
     changes = StatusChanges(spark, f"{tmp_path}/changes")

@@ -3,6 +3,7 @@
 import random
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -19,6 +20,12 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert Path(scratch_folder(spark, "x")).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "x")
+
+
 def test_a_table_is_never_written_over(spark, tmp_path):
     (tmp_path / "precious").write_text("keep")
     with pytest.raises(AnalysisException):
