@@ -19,7 +19,11 @@ _SHOWN = ("status", "timestamp", "original_label", "severity")
 
 
 def device_status_board(spark: SparkSession, folder: str) -> DataFrame:
-    """One card per device with its last verdict, in the order the devices first appeared."""
+    """One card per device with its last verdict, in the order the devices first appeared.
+
+    The verdict that arrived last wins, whatever its timestamp, and a card never changes place.
+    `severity` and `time_text` are ready for display.
+    """
     work = scratch_folder(spark, "board")
     board = StatusBoard(spark, f"{work}/board")
     finish(board.start(Dataset(spark, folder).status_topic(), StreamRun(f"{work}/progress")))
@@ -28,7 +32,11 @@ def device_status_board(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def logs_to_status_board(spark: SparkSession, folder: str) -> DataFrame:
-    """From raw log messages to the board, as two jobs coupled by a verdict topic."""
+    """From raw log messages to the board, as two jobs coupled by a verdict topic.
+
+    Either job can stop and resume without the other. Unreadable logs name no device and end up on
+    one card of their own.
+    """
     work = scratch_folder(spark, "chain")
     run = StreamRun(f"{work}/progress")
     logs, verdicts = Dataset(spark, folder).log_topic(), FolderTopic(spark, f"{work}/verdicts")
@@ -40,7 +48,11 @@ def logs_to_status_board(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def records_to_status_board(spark: SparkSession, folder: str) -> DataFrame:
-    """From CSV files to the board, with the log message behind each card."""
+    """From CSV files to the board, with the log message behind each card.
+
+    It runs publisher, scoring and board at the same time, which makes it the quickest check that
+    the whole system works.
+    """
     work = scratch_folder(spark, "system")
     logs, verdicts = FolderTopic(spark, f"{work}/logs"), FolderTopic(spark, f"{work}/verdicts")
     board = StatusBoard(spark, f"{work}/board")
@@ -54,7 +66,11 @@ def records_to_status_board(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_device_states(spark: SparkSession, folder: str) -> DataFrame:
-    """The saved device states with the verdict stream merged in."""
+    """The saved device states with the verdict stream merged in.
+
+    It carries a board over from one deployment to the next. No device is ever removed, and
+    `outcome` tells whether it was 'kept', 'updated' or 'inserted'.
+    """
     dataset, work = Dataset(spark, folder), scratch_folder(spark, "states")
     states = DeviceStates(spark, f"{work}/states")
     states.create(dataset.device_states())
@@ -63,7 +79,11 @@ def upsert_device_states(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_status_by_event_time(spark: SparkSession, folder: str) -> DataFrame:
-    """Each device's newest status by its own clock."""
+    """Each device's newest status by its own clock.
+
+    Unlike on the board, a delayed verdict cannot hide a newer one. The price is that a clock set
+    far ahead pins its device's status.
+    """
     work = scratch_folder(spark, "newest")
     newest = NewestStatus(spark, f"{work}/newest")
     finish(newest.start(Dataset(spark, folder).status_topic(), StreamRun(f"{work}/progress")))
@@ -71,7 +91,11 @@ def latest_status_by_event_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def status_change_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The verdicts that changed their device's status."""
+    """The verdicts that changed their device's status.
+
+    These are the ones worth notifying someone of. A device's first verdict counts as a change only
+    if it is an attack.
+    """
     work = scratch_folder(spark, "changes")
     changes = StatusChanges(spark, work)
     finish(changes.start(Dataset(spark, folder).status_topic(), StreamRun(f"{work}/progress")))
@@ -79,7 +103,11 @@ def status_change_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_verdict_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The verdict stream with every verdict forwarded once."""
+    """The verdict stream with every verdict forwarded once.
+
+    Retries repeat verdicts. Two are the same if their four decoded fields are, however far apart
+    they arrive.
+    """
     work = scratch_folder(spark, "dedupe")
     source = Dataset(spark, folder).status_topic()
     forwarded = FolderTopic(spark, f"{work}/forwarded", source.offset_column)

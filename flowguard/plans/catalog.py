@@ -1,6 +1,7 @@
 """Finding the ready-made queries by name."""
 
 import inspect
+import textwrap
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,5 +37,8 @@ def ready_made_queries() -> dict[str, Query]:
 
 
 def describe_queries() -> str:
-    """Each query's name and what it returns, as text for a terminal."""
-    return "\n".join(f"{name}\n    {query.__doc__}" for name, query in ready_made_queries().items())
+    """Each query's name, what it returns and why, as text for a terminal."""
+    return "\n\n".join(
+        f"{name}\n{textwrap.indent(inspect.getdoc(query), '    ')}"
+        for name, query in ready_made_queries().items()
+    )

@@ -9,71 +9,118 @@ from flowguard.sources.dataset import Dataset
 
 
 def daily_detection_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Confusion counts, accuracy, precision and recall of each day's verdicts."""
+    """Confusion counts, accuracy, precision and recall of each day's verdicts.
+
+    Verdicts are held against the labels they carry, by day of arrival, to show a detector getting
+    worse. Those without a label are only counted.
+    """
     return evaluation.daily_quality(decode_detections(Dataset(spark, folder).status_messages()))
 
 
 def detection_rate_by_label(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each kind of traffic was flagged, and on how many devices it never was."""
+    """How often each kind of traffic was flagged, and on how many devices it never was.
+
+    One row per label. A good overall recall can hide a kind of attack, or a group of devices, that
+    the detector is blind to.
+    """
     return evaluation.detection_rates(decode_detections(Dataset(spark, folder).status_messages()))
 
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """Caught attacks against false alarms of the network, for thresholds from -6 to 6."""
+    """Caught attacks against false alarms of the network, for thresholds from -6 to 6.
+
+    One row per step of 0.25, over the complete, labelled logs. It shows what moving the threshold
+    away from 0 would gain and cost.
+    """
     network = NetworkDetector.load(spark, folder)
     return evaluation.sweep_thresholds(Dataset(spark, folder).logs(), network)
 
 
 def model_ranking_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """How well each stored model ranks attacks above normal traffic."""
+    """How well each stored model ranks attacks above normal traffic.
+
+    The exact area under the ROC curve and average precision compare the models without depending on
+    any threshold.
+    """
     return evaluation.compare_rankings(Dataset(spark, folder).logs(), _both_models(spark, folder))
 
 
 def alert_thresholds(spark: SparkSession, folder: str) -> DataFrame:
-    """Per protocol, the network's lowest threshold with at most one percent false alarms."""
+    """Per protocol, the network's lowest threshold with at most one percent false alarms.
+
+    Margins of normal traffic differ by protocol, so one threshold for all would spend the budget
+    unevenly. Each row also has the recall that its threshold gives.
+    """
     network = NetworkDetector.load(spark, folder)
     return evaluation.protocol_thresholds(Dataset(spark, folder).logs(), network)
 
 
 def compare_stored_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Per kind of traffic, where the linear model and the network disagree."""
+    """Per kind of traffic, where the linear model and the network disagree.
+
+    It shows whether the cheaper model could stand in for the other. Logs with a missing number are
+    counted as `unscored`.
+    """
     logs = Dataset(spark, folder).logs()
     compared = evaluation.compare_verdicts(logs, *_both_models(spark, folder))
     return compared.withColumnsRenamed({"first_only": "linear_only", "second_only": "network_only"})
 
 
 def model_change_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """Per kind of traffic, how many published verdicts the stored network would overturn."""
+    """Per kind of traffic, how many published verdicts the stored network would overturn.
+
+    Run it before replacing the detector that sent them. Only logs that got a verdict are compared.
+    """
     dataset, network = Dataset(spark, folder), NetworkDetector.load(spark, folder)
     detections = decode_detections(dataset.status_messages())
     return delivery.verdict_changes(dataset.logs(), detections, network)
 
 
 def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the stored models' probabilities match how often logs really are attacks."""
+    """Whether the stored models' probabilities match how often logs really are attacks.
+
+    One row per model and tenth of probability. Where `attack_share` is far from `mean_probability`,
+    a margin should not be read as a probability.
+    """
     return evaluation.calibration(Dataset(spark, folder).logs(), _both_models(spark, folder))
 
 
 def error_hotspots(spark: SparkSession, folder: str) -> DataFrame:
-    """The combinations of protocol, service and flag on which the network errs."""
+    """The combinations of protocol, service and flag on which the network errs.
+
+    One row per combination with a false alarm or a miss, with its share of all errors, to show
+    where more training records would help most.
+    """
     network = NetworkDetector.load(spark, folder)
     return evaluation.error_hotspots(Dataset(spark, folder).logs(), network)
 
 
 def explain_detections(spark: SparkSession, folder: str) -> DataFrame:
-    """The three strongest features of every log that the linear model flags."""
+    """The three strongest features of every log that the linear model flags.
+
+    They give a responder a first idea of what was suspicious. A feature's `contribution` is its
+    part of the log's margin.
+    """
     linear = LinearDetector.load(spark, folder)
     return explaining.top_contributions(Dataset(spark, folder).logs(), linear)
 
 
 def perturbation_robustness(spark: SparkSession, folder: str) -> DataFrame:
-    """Per kind of traffic, how often a slight perturbation changes the network's verdict."""
+    """Per kind of traffic, how often a slight perturbation changes the network's verdict.
+
+    An attack that small changes often hide, counted as `evaded`, is one that an attacker could hide
+    on purpose.
+    """
     records, network = Dataset(spark, folder).connections(), NetworkDetector.load(spark, folder)
     return explaining.perturbation_effects(records, "record_id", network)
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
-    """The accuracy that the network loses when each of its inputs is scrambled."""
+    """The accuracy that the network loses when each of its inputs is scrambled.
+
+    One row per input. Those with a large drop must be reported reliably, while those with none
+    could be left out.
+    """
     network = NetworkDetector.load(spark, folder)
     return explaining.permutation_importance(Dataset(spark, folder).logs(), network)
 

@@ -9,85 +9,149 @@ from flowguard.sources.storage import scratch_folder, write_table
 
 
 def device_attack_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Each device's share of attacks, its last attack and the most frequent kind."""
+    """Each device's share of attacks, its last attack and the most frequent kind.
+
+    One row per device over all its verdicts, for looking into a card. Times are by the device's own
+    clock.
+    """
     return attacks.summarise_devices(_detections(spark, folder))
 
 
 def top_attacked_devices(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten most attacked devices of every day, and where each stood the day before."""
+    """The ten most attacked devices of every day, and where each stood the day before.
+
+    `previous_place` comes from the whole ranking, so a device that is suddenly under attack stands
+    out from one that always is.
+    """
     return attacks.most_attacked(_detections(spark, folder))
 
 
 def attack_surges(spark: SparkSession, folder: str) -> DataFrame:
-    """Hours in which one kind of attack was flagged far more often than in the day before."""
+    """Hours in which one kind of attack was flagged far more often than in the day before.
+
+    These are waves across the fleet, which no single card shows. An hour is listed with at least
+    ten attacks and more than three times the hourly mean of the 24 before it.
+    """
     return attacks.surges(_detections(spark, folder))
 
 
 def attack_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Which kind of attack follows which on the same device within an hour."""
+    """Which kind of attack follows which on the same device within an hour.
+
+    One row per pair of different labels. It tells responders what to expect next, such as a flood
+    after a scan.
+    """
     return attacks.attack_sequences(_detections(spark, folder))
 
 
 def time_to_detect(spark: SparkSession, folder: str) -> DataFrame:
-    """Each real attack on a device, and how long it took until a verdict flagged it, if any did."""
+    """Each real attack on a device, and how long it took until a verdict flagged it, if any did.
+
+    One row per episode of attack-labelled logs at most five minutes apart. The delay runs from the
+    device's clock to the verdict's arrival.
+    """
     return episodes.time_to_detect(Dataset(spark, folder).logs(), _detections(spark, folder))
 
 
 def approx_attacked_devices(spark: SparkSession, folder: str) -> DataFrame:
-    """About how many devices each kind of attack reached, per day and over the trailing week."""
+    """About how many devices each kind of attack reached, per day and over the trailing week.
+
+    It tells a widespread attack from a persistent one on a few devices. The number of attacks is
+    exact.
+    """
     return attacks.attack_reach(_detections(spark, folder))
 
 
 def device_status_history(spark: SparkSession, folder: str) -> DataFrame:
-    """A written table of each device's periods of unchanged status."""
+    """A written table of each device's periods of unchanged status.
+
+    Look a moment up between `valid_from` and `valid_to` to learn a device's status then. Periods
+    follow the device's clock, and the last one is open.
+    """
     periods = board_history.status_periods(Dataset(spark, folder).status_messages())
     return write_table(periods, f"{scratch_folder(spark, 'history')}/periods")
 
 
 def fleet_status_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    """Hour by hour, how many devices the board knew and how many it showed as attacked."""
+    """Hour by hour, how many devices the board knew and how many it showed as attacked.
+
+    It replays the board from the saved states, to show what an operator would have seen at the end
+    of each hour with verdicts.
+    """
     dataset = Dataset(spark, folder)
     return board_history.fleet_timeline(dataset.status_messages(), dataset.device_states())
 
 
 def daily_time_under_attack(spark: SparkSession, folder: str) -> DataFrame:
-    """For how long the board showed each device as attacked, per day."""
+    """For how long the board showed each device as attacked, per day.
+
+    A status holds from its arrival until the next one's, and a stretch across midnight is divided
+    between its days. Unlike a count of verdicts, this doesn't favour talkative devices.
+    """
     return board_history.time_under_attack(Dataset(spark, folder).status_messages())
 
 
 def outdated_card_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """The late verdicts that overwrote a newer one on the board."""
+    """The late verdicts that overwrote a newer one on the board.
+
+    They measure the harm of letting the last arrival win. `hides_attack` marks those that took an
+    attack off the card.
+    """
     return board_history.outdated_updates(Dataset(spark, folder).status_messages())
 
 
 def silent_devices(spark: SparkSession, folder: str) -> DataFrame:
-    """The devices that have a card but no verdict for more than three days."""
+    """The devices that have a card but no verdict for more than three days.
+
+    Their cards are stale: the device was retired, or has been cut off. Silence is measured up to
+    the stream's last message.
+    """
     dataset = Dataset(spark, folder)
     return board_history.silent_devices(dataset.status_messages(), dataset.device_states())
 
 
 def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdicts that were lost, repeated or sent for no archived log."""
+    """Verdicts that were lost, repeated or sent for no archived log.
+
+    One row per device and timestamp whose numbers of logs and of verdicts differ. It tells what to
+    backfill and what to de-duplicate.
+    """
     return delivery.audit_deliveries(Dataset(spark, folder).logs(), _detections(spark, folder))
 
 
 def conflicting_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """The logs about which the published verdicts contradict each other."""
+    """The logs about which the published verdicts contradict each other.
+
+    One row per device and timestamp. For these, what the board shows depends on nothing but the
+    order of arrival.
+    """
     return delivery.conflicting_verdicts(_detections(spark, folder))
 
 
 def verdict_outages(spark: SparkSession, folder: str) -> DataFrame:
-    """The stretches of half an hour or more in which logs arrived but no verdict did."""
+    """The stretches of half an hour or more in which logs arrived but no verdict did.
+
+    During them the board looked calm because it was blind. Each row has the first and the last log
+    that arrived meanwhile.
+    """
     return delivery.verdict_outages(Dataset(spark, folder).logs(), _detections(spark, folder))
 
 
 def detection_delay(spark: SparkSession, folder: str) -> DataFrame:
-    """Median, tail and worst time from a log to its verdict, per hour."""
+    """Median, tail and worst time from a log to its verdict, per hour.
+
+    Percentiles are exact and by hour of arrival. Wrong device clocks are not filtered out, and show
+    in the tail.
+    """
     return delivery.hourly_delays(_detections(spark, folder))
 
 
 def device_clock_report(spark: SparkSession, folder: str) -> DataFrame:
-    """How far each device's clock lies from the arrival of its logs."""
+    """How far each device's clock lies from the arrival of its logs.
+
+    A large median lag means a wrong clock; a large maximum alone, a delayed upload. Both distort
+    every report by event time.
+    """
     return delivery.clock_report(Dataset(spark, folder).logs())
 
 

@@ -15,26 +15,42 @@ from flowguard.tasks import spread
 
 
 def load_connection_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed records of all CSV files that have no faulty line."""
+    """The typed records of all CSV files that have no faulty line.
+
+    A header, a glued line or a bad number means that a file cannot be trusted, so none of it is
+    loaded. Blank lines are skipped, short ones padded with nulls, and repeated ones kept.
+    """
     lines = Dataset(spark, folder).connection_lines()
     return load_records(lines, scratch_folder(spark, "load")).records.drop("line_id")
 
 
 def validate_connection_files(spark: SparkSession, folder: str) -> DataFrame:
-    """What is wrong with each CSV file; the faulty lines go to a quarantine."""
+    """What is wrong with each CSV file; the faulty lines go to a quarantine.
+
+    One row per file, with its counts of blank, short, long and badly numbered lines and the place
+    of its first fault, so that a refused file can be repaired.
+    """
     lines = Dataset(spark, folder).connection_lines()
     return validate_files(lines, f"{scratch_folder(spark, 'validate')}/quarantine")
 
 
 def publish_log_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Log messages of ten devices, drawn class-balanced from the CSV files, half perturbed."""
+    """Log messages of ten devices, drawn class-balanced from the CSV files, half perturbed.
+
+    This feeds the scoring job with labelled traffic. One row per message, about as many as there
+    are records, each with the `line_id` that it was drawn from.
+    """
     topic = FolderTopic(spark, scratch_folder(spark, "logs"), beside=TRACE_COLUMNS)
     publish_records(Dataset(spark, folder).connection_lines(), topic)
     return topic.read().select("line_id", "device_id", "synthetic", F.col("payload").cast("string"))
 
 
 def parse_log_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The log stream as a flat, typed table."""
+    """The log stream as a flat, typed table.
+
+    One row per message, so that later jobs need not parse JSON again. An unreadable message keeps
+    its offset and has nulls elsewhere.
+    """
     work = scratch_folder(spark, "log-table")
     table = LogTable(spark, f"{work}/logs")
     finish(table.start(Dataset(spark, folder).log_topic(), StreamRun(f"{work}/progress")))
@@ -42,7 +58,11 @@ def parse_log_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_log_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The log messages that cannot be scored or attributed, each with its reason."""
+    """The log messages that cannot be scored or attributed, each with its reason.
+
+    Scoring would let them pass unnoticed. The first reason that applies is given: 'empty',
+    'unreadable', 'no_device', 'no_event_time' or 'incomplete'. The payload is kept as it came.
+    """
     work = scratch_folder(spark, "quarantine")
     validator = LogValidator(spark, work)
     finish(validator.start(Dataset(spark, folder).log_topic(), StreamRun(f"{work}/progress")))
@@ -50,7 +70,11 @@ def quarantine_log_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_status_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The verdict stream as a typed history with event times."""
+    """The verdict stream as a typed history with event times.
+
+    One row per message, repeated and unreadable ones too. Unlike the text of `timestamp`,
+    `event_time` can be compared across time zones.
+    """
     work = scratch_folder(spark, "verdict-table")
     table = VerdictTable(spark, f"{work}/verdicts")
     finish(table.start(Dataset(spark, folder).status_topic(), StreamRun(f"{work}/progress")))
@@ -58,14 +82,22 @@ def parse_status_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replay_log_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive published as log messages again, ready for the scoring job."""
+    """The archive published as log messages again, ready for the scoring job.
+
+    Use it to try a new deployment on past traffic. One row per archived row, with its timestamp
+    rewritten in UTC and every field exactly as archived.
+    """
     topic = FolderTopic(spark, scratch_folder(spark, "replay"), beside=REPLAY_COLUMNS)
     topic.send(replay_messages(spread(Dataset(spark, folder).archive())))
     return topic.read().select("log_id", "device_id", "timestamp", F.col("payload").cast("string"))
 
 
 def compact_log_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive rewritten with each log once, and how often each was sent and stored."""
+    """The archive rewritten with each log once, and how often each was sent and stored.
+
+    Rows are the same log if device, timestamp text and all fields agree. The first delivery stands
+    for them, so that retries no longer inflate counts or storage.
+    """
     output = f"{scratch_folder(spark, 'compact')}/archive"
     return compact_archive(Dataset(spark, folder).logs(), output).select(
         "log_id",

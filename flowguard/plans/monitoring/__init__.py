@@ -19,7 +19,11 @@ from flowguard.streaming.unanswered import UnansweredLogs
 
 
 def class_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The totals of normal and attack logs on the live stream."""
+    """The totals of normal and attack logs on the live stream.
+
+    They show at a glance whether the expected mix arrives. Logs without a label count as attacks,
+    and are also given as `unlabelled`.
+    """
     output, run = _new_job(spark, "class-totals")
     totals = ClassTotals(spark, output)
     finish(totals.start(Dataset(spark, folder).log_topic(), run))
@@ -27,7 +31,11 @@ def class_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scoring_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Per hour, how many log messages came, could not be scored, and were flagged."""
+    """Per hour, how many log messages came, could not be scored, and were flagged.
+
+    A log that cannot be scored gets the verdict 'NORMAL', so only these figures tell a quiet hour
+    from a broken one.
+    """
     output, run = _new_job(spark, "metrics")
     metrics, network = ScoringMetrics(spark, output), NetworkDetector.load(spark, folder)
     finish(metrics.start(Dataset(spark, folder).log_topic(), network, run))
@@ -35,7 +43,11 @@ def scoring_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_attack_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdicts and attacked devices per hour of event time, without the mistimed ones."""
+    """Verdicts and attacked devices per hour of event time, without the mistimed ones.
+
+    A verdict whose event time is more than an hour from its arrival is written to a side table, so
+    that old hours stay settled and wrong clocks open no others.
+    """
     output, run = _new_job(spark, "hourly")
     hours = HourlyAttacks(spark, output)
     finish(hours.start(Dataset(spark, folder).status_topic(), run))
@@ -43,7 +55,11 @@ def hourly_attack_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attack_burst_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The devices with at least five flagged logs within ten minutes."""
+    """The devices with at least five flagged logs within ten minutes.
+
+    One flagged log is often a false alarm, but a burst seldom is. One row per device and window; a
+    window begins every five minutes of event time.
+    """
     output, run = _new_job(spark, "bursts")
     bursts, network = AttackBursts(spark, output), NetworkDetector.load(spark, folder)
     finish(bursts.start(Dataset(spark, folder).log_topic(), network, run))
@@ -51,7 +67,11 @@ def attack_burst_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attack_incidents_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Each device's attack verdicts as incidents that end after five quiet minutes."""
+    """Each device's attack verdicts as incidents that end after five quiet minutes.
+
+    A responder handles one incident instead of hundreds of verdicts. Open incidents are included,
+    and a late verdict can join two into one.
+    """
     output, run = _new_job(spark, "incidents")
     incidents = Incidents(spark, output)
     finish(incidents.start(Dataset(spark, folder).status_topic(), run))
@@ -59,7 +79,11 @@ def attack_incidents_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unanswered_logs_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The logs that got no verdict within ten minutes."""
+    """The logs that got no verdict within ten minutes.
+
+    They reveal a stalled or lossy scoring job while it happens. A verdict is matched by device and
+    timestamp text, and logs without either are left out.
+    """
     output, run = _new_job(spark, "unanswered")
     dataset, unanswered = Dataset(spark, folder), UnansweredLogs(spark, output)
     finish(unanswered.start(dataset.archive_stream(), dataset.status_topic(), run))
@@ -67,7 +91,10 @@ def unanswered_logs_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scaler_refresh_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The statistics of the training records with all live logs folded in."""
+    """The statistics of the training records with all live logs folded in.
+
+    The result equals one fit over both, but each batch reads only its own messages.
+    """
     output, run = _new_job(spark, "scaler")
     dataset, refreshed = Dataset(spark, folder), RefreshedScaler(spark, output)
     refreshed.create(dataset.connections())
@@ -76,7 +103,11 @@ def scaler_refresh_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def heavy_attack_targets(spark: SparkSession, folder: str) -> DataFrame:
-    """The pairs of device and service with at least half a percent of the flagged logs."""
+    """The pairs of device and service with at least half a percent of the flagged logs.
+
+    They are where blocking or rate limiting would help most. Counts may be low by up to 0.05% of
+    all flagged logs.
+    """
     output, run = _new_job(spark, "targets")
     targets, linear = HeavyTargets(spark, output), LinearDetector.load(spark, folder)
     finish(targets.start(Dataset(spark, folder).log_topic(), linear, run))

@@ -9,42 +9,74 @@ from flowguard.sources.dataset import Dataset
 
 
 def feature_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Nulls, impossible values, distinct values and extremes of each field of the archive."""
+    """Nulls, impossible values, distinct values and extremes of each field of the archive.
+
+    One row per field, over all archived rows. It finds broken sensors: a single missing number
+    keeps a log from being scored.
+    """
     return profiling.field_quality(Dataset(spark, folder).logs())
 
 
 def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """How far each day's numeric features have moved from the training records."""
+    """How far each day's numeric features have moved from the training records.
+
+    One row per arrival day and feature. A rising `stability_index` says that retraining is due,
+    before any label can.
+    """
     dataset = Dataset(spark, folder)
     return profiling.daily_drift(dataset.logs(), dataset.connections(), Scaler.load(spark, folder))
 
 
 def label_feature_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Each kind of traffic by its numeric features, and their distance from normal traffic."""
+    """Each kind of traffic by its numeric features, and their distance from normal traffic.
+
+    One row per label and feature, with mean, spread and exact median. `shift_from_normal`, in
+    standard deviations of normal traffic, shows what gives an attack away.
+    """
     return profiling.label_profiles(Dataset(spark, folder).connections())
 
 
 def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
-    """The correlation of every pair of numeric features in the training records."""
+    """The correlation of every pair of numeric features in the training records.
+
+    Pairs near 1 or -1 are redundant as model inputs. Only complete records count, and a constant
+    feature has no correlation.
+    """
     return profiling.correlations(Dataset(spark, folder).connections())
 
 
 def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated quantiles of each numeric feature, for normal and for attack logs."""
+    """Estimated quantiles of each numeric feature, for normal and for attack logs.
+
+    Byte counts are so skewed that their means say little. Every estimate is a value that occurs,
+    within 0.1% of the wanted rank.
+    """
     return profiling.class_quantiles(Dataset(spark, folder).logs())
 
 
 def traffic_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Archived traffic by protocol, service and flag, with what the linear model flags."""
+    """Archived traffic by protocol, service and flag, with what the linear model flags.
+
+    It gives an overview that can be drilled into: `depth` 0 is the grand total, and each further
+    depth groups by one more of the three.
+    """
     return archive.traffic_rollup(Dataset(spark, folder).logs(), LinearDetector.load(spark, folder))
 
 
 def unseen_categories(spark: SparkSession, folder: str) -> DataFrame:
-    """The protocols, services and flags in live traffic that the network has no weights for."""
+    """The protocols, services and flags in live traffic that the network has no weights for.
+
+    They add nothing to a margin, so a frequent one is a blind spot. One row per feature and value,
+    with how many messages and devices have it.
+    """
     weights = spark.read.schema("term string").parquet(f"{folder}/{NetworkDetector.table}")
     return message_audit.unseen_categories(Dataset(spark, folder).log_messages(), weights)
 
 
 def message_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Where the devices' JSON departs from the declared schema."""
+    """Where the devices' JSON departs from the declared schema.
+
+    Decoding passes over a renamed or retyped member in silence. One row per member and problem,
+    with the first offset that shows it.
+    """
     return message_audit.schema_drift(Dataset(spark, folder).log_messages())

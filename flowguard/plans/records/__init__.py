@@ -14,12 +14,20 @@ from flowguard.sources.storage import scratch_folder, write_table
 
 
 def category_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
-    """The protocols, services and flags of the training records, by first appearance."""
+    """The protocols, services and flags of the training records, by first appearance.
+
+    One row per feature and value, null included. These are the values that perturbation draws from,
+    and rare spellings among them point to dirty input.
+    """
     return list_categories(Dataset(spark, folder).connections(), "record_id")
 
 
 def split_by_class(spark: SparkSession, folder: str) -> DataFrame:
-    """The training records, written as a normal set and an attack set."""
+    """The training records, written as a normal set and an attack set.
+
+    Each set can be read on its own, for work that needs only one class. Anything not labelled
+    exactly 'normal' is an attack.
+    """
     output = f"{scratch_folder(spark, 'split')}/records"
     sets = split_classes(Dataset(spark, folder).connections(), output)
     return sets.select("record_id", "label", "record_class")
@@ -28,7 +36,11 @@ def split_by_class(spark: SparkSession, folder: str) -> DataFrame:
 def balanced_resample(
     spark: SparkSession, folder: str, size: int | None = None, seed: int = 0
 ) -> DataFrame:
-    """A written sample of the training records, with replacement, half of it attacks."""
+    """A written sample of the training records, with replacement, half of it attacks.
+
+    One row per draw, about `size` in all. It keeps the more common class from dominating what is
+    learned or published.
+    """
     drawn = draw_balanced(Dataset(spark, folder).connections(), "record_id", size, seed)
     sample = write_table(drawn, f"{scratch_folder(spark, 'resample')}/records")
     return sample.select("record_id", "copy_no", "label", record_class().alias("record_class"))
@@ -37,13 +49,21 @@ def balanced_resample(
 def augment_records(
     spark: SparkSession, folder: str, share: float = 0.5, seed: int = 0
 ) -> DataFrame:
-    """The training records, a share of them replaced by synthetic variants."""
+    """The training records, a share of them replaced by synthetic variants.
+
+    A variant has slightly different counters and rates, sometimes another category, and the same
+    label. It stands for traffic that is like the recorded one but not identical.
+    """
     augmented = augment(Dataset(spark, folder).connections(), ["record_id"], share, seed)
     return augmented.select("record_id", "synthetic", *FIELDS)
 
 
 def fit_scaler(spark: SparkSession, folder: str) -> DataFrame:
-    """The scaler of the training records, saved in the form that `Scaler.load` reads."""
+    """The scaler of the training records, saved in the form that `Scaler.load` reads.
+
+    One row per numeric feature with its mean and population standard deviation. Scaling puts byte
+    counts and rates on an equal footing before a model weighs them.
+    """
     statistics = feature_statistics(Dataset(spark, folder).connections())
     divisor = F.when(F.col("std") > 0, F.col("std")).otherwise(1.0)
     output = f"{scratch_folder(spark, 'scaler')}/{SCALER_TABLE}"
@@ -51,10 +71,18 @@ def fit_scaler(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scale_model_inputs(spark: SparkSession, folder: str) -> DataFrame:
-    """The 41 model inputs of every archived row, by the stored scaler."""
+    """The 41 model inputs of every archived row, by the stored scaler.
+
+    This is exactly what a model is given, for inspection or for use elsewhere. A missing number is
+    null in its own column only.
+    """
     return Scaler.load(spark, folder).transform(Dataset(spark, folder).logs(), "log_id")
 
 
 def running_class_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """For every archived log, the fleet's normal and attack logs up to it."""
+    """For every archived log, the fleet's normal and attack logs up to it.
+
+    It shows how the mix of traffic developed in arrival order. Stored copies count once, and logs
+    that were sent again count again.
+    """
     return archive.running_class_counts(Dataset(spark, folder).logs())

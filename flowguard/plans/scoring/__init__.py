@@ -18,13 +18,21 @@ from flowguard.streaming.scoring import VERDICT_COLUMNS, read_verdicts, start_sc
 
 
 def score_log_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The main job: one published verdict for every message of the log stream."""
+    """The main job: one published verdict for every message of the log stream.
+
+    A log is an 'ATTACK' if the stored network's margin is above 0. One that is unreadable or lacks
+    a number still gets its verdict, 'NORMAL', so the stream never stalls on bad data.
+    """
     verdicts = score_whole_stream(Dataset(spark, folder), NetworkDetector.load(spark, folder))
     return verdicts.select("log_offset", *VERDICT_FIELDS)
 
 
 def score_with_plugin_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The log stream scored by a Python model, here the stored network in NumPy."""
+    """The log stream scored by a Python model, here the stored network in NumPy.
+
+    It shows how a model from any other library is deployed: it gets the 41 inputs as a pandas frame
+    and returns `attack_prediction`. One row per message.
+    """
     network = NetworkDetector.load(spark, folder)
     plugin = PluginModel(network.scaler, network.matrices())
     verdicts = score_whole_stream(Dataset(spark, folder), plugin)
@@ -32,13 +40,21 @@ def score_with_plugin_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rescore_log_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """A verdict for every archived log, written by arrival day."""
+    """A verdict for every archived log, written by arrival day.
+
+    Run it after a change of model to see past traffic through the new one. Stored copies count
+    once; `rescore_archive` can also redo single days.
+    """
     network = NetworkDetector.load(spark, folder)
     return rescore_archive(Dataset(spark, folder).logs(), network, scratch_folder(spark, "rescore"))
 
 
 def backfill_missing_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """The verdict history, completed by scoring the archived logs that never got a verdict."""
+    """The verdict history, completed by scoring the archived logs that never got a verdict.
+
+    It repairs the gaps that an outage leaves. One row per device and timestamp; `origin` tells a
+    'live' verdict, which is never changed, from a 'backfill'.
+    """
     dataset = Dataset(spark, folder)
     history = verdict_history(spark, scratch_folder(spark, "history"))
     store_live_verdicts(decode_detections(dataset.status_messages()), history)

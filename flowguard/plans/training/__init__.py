@@ -20,7 +20,11 @@ from flowguard.tasks import spread
 
 
 def train_and_deploy_detector(spark: SparkSession, folder: str) -> DataFrame:
-    """The log stream scored by a detector that was just fitted, saved and loaded again."""
+    """The log stream scored by a detector that was just fitted, saved and loaded again.
+
+    This is the whole way from labelled records to live verdicts. One row per message; the stream
+    plays no part in training.
+    """
     dataset = Dataset(spark, folder)
     registry = _deploy(spark, fit_linear(dataset.connections()))
     return with_probability(score_whole_stream(dataset, registry)).select(
@@ -29,27 +33,43 @@ def train_and_deploy_detector(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_linear_detector(spark: SparkSession, folder: str) -> DataFrame:
-    """The weights of a logistic regression fitted to convergence, as they were saved."""
+    """The weights of a logistic regression fitted to convergence, as they were saved.
+
+    One row per term, with a term for every category in the complete records. The table and its
+    scaler can be deployed as they are.
+    """
     records = Dataset(spark, folder).connections()
     fit = fit_linear(records, penalty=0.01, tolerance=1e-8, category_terms=None)
     return spark.read.parquet(f"{_deploy(spark, fit).folder(0)}/{LinearDetector.table}")
 
 
 def train_neural_detector(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive scored by a newly trained network."""
+    """The archive scored by a newly trained network.
+
+    It has the same form as the stored network and can replace it. One row per log, scored by the
+    saved and reloaded model.
+    """
     dataset = Dataset(spark, folder)
     return _score_archive(dataset, fit_network(dataset.connections()))
 
 
 def train_on_balanced_augmented(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive scored by a detector trained on a class-balanced, half perturbed draw."""
+    """The archive scored by a detector trained on a class-balanced, half perturbed draw.
+
+    The detector learns from the same mix that the publisher sends. The archive itself is not
+    perturbed.
+    """
     dataset = Dataset(spark, folder)
     mix = balanced_training_mix(dataset.connections(), "record_id")
     return _score_archive(dataset, fit_linear(mix))
 
 
 def tune_detector(spark: SparkSession, folder: str) -> DataFrame:
-    """The held-out predictions of the best setting in a five-fold cross-validation."""
+    """The held-out predictions of the best setting in a five-fold cross-validation.
+
+    One row per complete record, predicted by a model that never saw it, so the rows give an honest
+    measure of the setting.
+    """
     work = scratch_folder(spark, "tuning")
     registry = ModelRegistry(spark, f"{work}/models")
     records = spread(Dataset(spark, folder).connections(), min_gain=2)
@@ -57,7 +77,11 @@ def tune_detector(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify_attack_types(spark: SparkSession, folder: str) -> DataFrame:
-    """The most likely kind of traffic of every archived log."""
+    """The most likely kind of traffic of every archived log.
+
+    Responding to a flood differs from responding to a scan. Logs with a missing number get no
+    prediction.
+    """
     dataset, saved = Dataset(spark, folder), scratch_folder(spark, "classifier")
     TrafficClassifier.fit(dataset.connections()).save(spark, saved)
     classified = TrafficClassifier.load(spark, saved).classify(dataset.logs())
@@ -65,7 +89,11 @@ def classify_attack_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def novelty_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How unusual every archived log is, compared with the normal training records."""
+    """How unusual every archived log is, compared with the normal training records.
+
+    Since it learns from no attack, it can catch kinds that no label covers yet. About one normal
+    training record in twenty exceeds the `threshold`.
+    """
     dataset, saved = Dataset(spark, folder), scratch_folder(spark, "novelty")
     NoveltyModel.fit(dataset.connections()).save(spark, saved)
     scored = NoveltyModel.load(spark, saved).score(dataset.logs())
@@ -73,14 +101,22 @@ def novelty_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    """The training records in eight behaviour patterns, found from their rates alone."""
+    """The training records in eight behaviour patterns, found from their rates alone.
+
+    One row per complete record. A label spread over several clusters covers several behaviours, and
+    a large `distance` marks an odd record.
+    """
     means_path = f"{scratch_folder(spark, 'clusters')}/means"
-    clustered = cluster_records(Dataset(spark, folder).connections(), means_path)
-    return clustered.select("record_id", "label", "cluster_no", "distance")
+    records = spread(Dataset(spark, folder).connections(), min_gain=2)
+    return cluster_records(records, means_path).select("record_id", "label", "cluster_no", "distance")
 
 
 def retrain_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The log stream scored day by day, by a detector that learns from each past day."""
+    """The log stream scored day by day, by a detector that learns from each past day.
+
+    New kinds of attack are picked up a day after they are first labelled. `model_version` tells
+    which model gave a verdict.
+    """
     dataset, work = Dataset(spark, folder), scratch_folder(spark, "retraining")
     job = DailyRetraining(spark, work, dataset.connections())
     finish(job.start(dataset.log_topic(), StreamRun(f"{work}/progress")))
