@@ -108,7 +108,8 @@ def cluster_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """
     means_path = f"{scratch_folder(spark, 'clusters')}/means"
     records = spread(Dataset(spark, folder).connections(), min_gain=2)
-    return cluster_records(records, means_path).select("record_id", "label", "cluster_no", "distance")
+    clustered = cluster_records(records, means_path)
+    return clustered.select("record_id", "label", "cluster_no", "distance")
 
 
 def retrain_daily_stream(spark: SparkSession, folder: str) -> DataFrame:

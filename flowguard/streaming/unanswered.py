@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flowguard.functions.times import MINUTE_MICROS, period_number
 from flowguard.operators.delivery import PAIR
 from flowguard.operators.messages import decode_detections
+from flowguard.operators.salting import SALT, salt_hot_keys
 from flowguard.sources.result_tables import KeyedTable, SlottedTable
 from flowguard.sources.storage import cached
 from flowguard.sources.topics import Topic
@@ -65,10 +66,11 @@ class UnansweredLogs:
             self.answers.append(self._answer_slots(both.where(~is_log)), batch_id)
 
             nearby = self.answers.read_slots(first_log, last_log)
-            still_open = _join(both.where(is_log), nearby, "left_anti").dropDuplicates(["log_id"])
+            logs, nearby = salt_hot_keys(both.where(is_log), nearby, _SLOT_KEY)
+            still_open = _join(logs, nearby, [*_SLOT_KEY, SALT], "left_anti").drop(SALT).distinct()
             in_reach = F.col("slot").between(F.lit(first_verdict) - 1, last_verdict)
             waiting = self.unanswered.read(before=batch_id).where(in_reach)
-            settled = _join(waiting, self.answers.read_batch(batch_id), "left_semi")
+            settled = _join(waiting, self.answers.read_batch(batch_id), _SLOT_KEY, "left_semi")
             self.unanswered.replace(settled, still_open, batch_id)
 
     def _answer_slots(self, detections: DataFrame) -> DataFrame:
@@ -84,8 +86,8 @@ class UnansweredLogs:
         )
 
 
-def _join(logs: DataFrame, answers: DataFrame, how: str) -> DataFrame:
+def _join(logs: DataFrame, answers: DataFrame, keys: list[str], how: str) -> DataFrame:
     arrival = F.unix_micros("arrived_at")
     in_time = (arrival <= F.col("answered_until")) | (arrival >= F.col("answered_from"))
-    same_key = [logs[name] == answers[name] for name in _SLOT_KEY]
+    same_key = [logs[name] == answers[name] for name in keys]
     return logs.join(answers, [*same_key, in_time], how)

@@ -1,4 +1,4 @@
-"""Sliced windows equal plain ones, however the rows are cut."""
+"""Work that is divided among tasks gives the same result as undivided work."""
 
 import bisect
 import random
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flowguard import tasks
 from flowguard.operators.ordered import Next, Previous, Running, Total, number_rows, scan_groups
+from flowguard.operators.salting import SALT, salt_hot_keys
 from flowguard.operators.search import count_cuts_below
 from tests.rows import rows_of
 
@@ -55,6 +56,14 @@ def test_a_hot_key_is_divided_among_tasks(skewed):
     assert max(map(hot.count, set(hot))) < len(hot) / 2
 
 
+def test_salting_divides_a_hot_key_and_keeps_every_match(skewed):
+    rows, partners = salt_hot_keys(skewed.repartition(8), skewed.select("key").distinct(), ["key"])
+    joined = rows_of(rows.join(partners, ["key", SALT]), "id")
+    expected = rows_of(skewed.dropna(subset="key"), "id")
+    assert [row["id"] for row in joined] == [row["id"] for row in expected]
+    assert len({row[SALT] for row in joined if row["key"] == "hot"}) == 8
+
+
 @pytest.mark.parametrize("count", [0, 1, 6, 8])
 def test_cuts_are_counted_like_bisect(spark, count):
     cuts = [2 * number for number in range(count)]
