@@ -23,7 +23,13 @@ def cluster_records(
         if training.isEmpty():
             return records.limit(0).withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
         k_means = KMeans(
-            k=clusters, featuresCol="point", predictionCol="cluster_no", maxIter=100, tol=1e-3
+            k=clusters,
+            featuresCol="point",
+            predictionCol="cluster_no",
+            maxIter=100,
+            tol=1e-3,
+            # The block solver fails if it is given fewer starting centres than clusters.
+            solver="row",
         )
         models = (k_means.setSeed(seed + attempt).fit(training) for attempt in range(attempts))
         best = min(models, key=lambda model: (-_filled(model), model.summary.trainingCost))

@@ -241,6 +241,13 @@ def test_eight_points_get_eight_clusters_however_unequal_their_copies(spark, tmp
     assert spark.read.parquet(f"{tmp_path}/means").count() == 8
 
 
+@pytest.mark.parametrize("points", [0, 1, 3])
+def test_fewer_points_than_clusters_get_one_each(spark, tmp_path, points):
+    records = [record(hot=None), *(record(serror_rate=number / 10) for number in range(points))]
+    rows = rows_of(cluster_records(record_frame(spark, records * 3), f"{tmp_path}/means"))
+    assert (len(rows), len({row["cluster_no"] for row in rows})) == (3 * points, points)
+
+
 def test_each_day_is_scored_by_a_model_that_knows_only_the_days_before(spark, tmp_path):
     known = record_frame(spark, [record()] * 50 + [record(hot=9, label="smurf")] * 50)
     new_attack = log_json(record(service="exploit", label="worm"))
