@@ -14,19 +14,35 @@ HOT_SHARE = 0.01
 
 
 def salt_hot_keys(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str]
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    scatter_by: Sequence[str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add `SALT` to both sides, to be joined on together with the keys.
 
-    The `rows` of a hot key get different salts, and its few `partners` are repeated for each of
-    them. `rows` is read once more to find those keys, so it should be cached or stored.
+    The `rows` of a hot key get different salts, drawn from the columns `scatter_by` (all, if not
+    given), and its few `partners` are repeated for each of them. The keys of `rows` are read once
+    more to find the hot ones, so they should be cached or stored.
     """
     key_hash = F.xxhash64(*keys)
     [hot] = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()
     salts = F.when(key_hash.isin(hot), task_count(rows.sparkSession)).otherwise(1)
     # The task number divides exact copies too. Unlike a random salt, it is the same on a retry.
-    scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    scatter = F.xxhash64(F.spark_partition_id(), *(scatter_by or rows.columns))
     return (
         rows.withColumn(SALT, F.pmod(scatter, salts)),
         partners.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
+
+
+def salted_join(
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    scatter_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """An inner or left join, many to few, in which no task gets all the rows of a hot key."""
+    rows, partners = salt_hot_keys(rows, partners, keys, scatter_by)
+    return rows.join(partners, [*keys, SALT], how).drop(SALT)
