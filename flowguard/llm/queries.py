@@ -1,0 +1,25 @@
+"""Ready-made corpus queries: functions of a session and a folder of `<table>.parquet`.
+
+| Table | Columns |
+|---|---|
+| `documents` | doc_id, text, lang, source, n_chars |
+| `labels` | doc_id, quality, toxic: 0 or 1, for some of the documents |
+| `embeddings` | vec_id, embedding, label |
+| `pages` | page_id, url, html |
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from flowguard.llm.near_duplicates import find_near_duplicates
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep.
+
+    Documents are linked if three quarters of all their five-word shingles occur in both.
+    """
+    return find_near_duplicates(read_table(spark, folder, "documents"))
