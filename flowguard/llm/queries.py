@@ -8,13 +8,32 @@
 | `pages` | page_id, url, html |
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import cycle
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from flowguard.llm.embedding_duplicates import VectorSearch
+from flowguard.llm.licenses import LicenseScanner, families
+from flowguard.llm.main_text import TextExtractor
+from flowguard.llm.mixing import MAX_SOURCES, Mix, Recipe
 from flowguard.llm.near_duplicates import find_near_duplicates
+from flowguard.llm.quality import MIN_SCORE, QualityClassifier
+from flowguard.llm.token_counts import LengthHistogram
+from flowguard.llm.tokenizer import PieceTokenizer
+from flowguard.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from flowguard.llm.urls import url_path
+from flowguard.operators.salting import salted_join
 
+SOURCE_WEIGHTS = (5, 2, 1)
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+URL_RULES = {
+    "org/": ALLOW,
+    "example.org/es/": BLOCK,
+    "example.org/en/1": BLOCK,
+    "com/fr/": ALLOW,
+    "com/de/": BLOCK,
+}
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,3 +42,104 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     Documents are linked if three quarters of all their five-word shingles occur in both.
     """
     return find_near_duplicates(read_table(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the standard mix takes of each document, and which shards they go to."""
+    docs = read_table(spark, folder, "documents")
+    return Mix(docs, standard_recipe(docs)).usage()
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links to others of its label at a cosine of 0.93 or more, and its group."""
+    return VectorSearch(threshold=0.93).duplicates(read_table(spark, folder, "embeddings"))
+
+
+def encoded_documents(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives back its text."""
+    return encode_and_verify(read_table(spark, folder, "documents"), PieceTokenizer.load(model))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to allow or block each page: by `URL_RULES`, else by its host's reputation."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    outcomes = page_outcomes(pages, read_table(spark, folder, "labels"))
+    return judge_urls(pages, outcomes, rule_table(spark, URL_RULES)).drop("url")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence families that each document declares, and the paragraphs in which it does."""
+    notices = LicenseScanner.default(spark).notices("text")
+    scanned = read_table(spark, folder, "documents").select("doc_id", notices.alias("notices"))
+    return scanned.select("doc_id", families("notices").alias("licenses"), "notices")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page as plain text, without the menus, adverts and comments around it."""
+    text = TextExtractor.default().main_text("html").alias("text")
+    pages = read_table(spark, folder, "pages").select("page_id", "url", text)
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_lengths(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """For each encoded length, its documents, its quantile and what a context that long keeps."""
+    docs = read_table(spark, folder, "documents")
+    return LengthHistogram(docs, PieceTokenizer.load(model).count("text")).by_length()
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being good. Those `held_out` show how well unseen ones fare."""
+    docs = read_table(spark, folder, "documents")
+    classifier = standard_classifier(docs, read_table(spark, folder, "labels"))
+    return docs.select("doc_id", classifier.assess("text").alias("assessment")).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "assessment.score",
+        (F.col("assessment.score") >= MIN_SCORE).cast("int").alias("predicted"),
+        "assessment.n_passages",
+        "assessment.key_passage",
+    )
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def standard_recipe(docs: DataFrame) -> Recipe:
+    """One and a half times the corpus, no source more than twice, weighted 5, 2, 1 in turn."""
+    sources = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    names = [name for (name,) in sources.take(MAX_SOURCES + 1)]
+    return Recipe(dict(zip(names, cycle(SOURCE_WEIGHTS))), scale=1.5, max_epochs=2)
+
+
+def standard_classifier(docs: DataFrame, labels: DataFrame) -> QualityClassifier:
+    """A quality classifier that has seen no label of a held-out document."""
+    return QualityClassifier.fit(docs, labels.where(~is_held_out()))
+
+
+def is_held_out() -> Column:
+    """True for a quarter of the ids; false for null."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def encode_and_verify(docs: DataFrame, tokenizer: PieceTokenizer) -> DataFrame:
+    """Each row's `doc_id`, `token_ids` and `n_tokens`, and whether it survives the `round_trip`."""
+    encoded = docs.select("doc_id", "text", tokenizer.encode("text").alias("token_ids"))
+    return encoded.select(
+        "doc_id",
+        "token_ids",
+        F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
+        tokenizer.decode("token_ids").eqNullSafe(F.col("text")).alias("round_trip"),
+    )
+
+
+def page_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `url` of each labelled page, and whether it is `bad`: of low quality, or toxic.
+
+    A page has the labels of the document that it shows, whose id ends its path.
+    """
+    doc_id = F.regexp_extract(url_path("url"), r"/([0-9]+)(/|\.html)?\z", 1).try_cast("long")
+    shown = pages.select("url", doc_id.alias("doc_id")).dropna()
+    flawed = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)
+    verdicts = labels.groupBy("doc_id").agg(F.bool_or(flawed).alias("bad"))
+    return salted_join(shown, verdicts, ["doc_id"]).select("url", "bad")
