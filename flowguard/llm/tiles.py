@@ -74,6 +74,7 @@ def _strays_against_all(members: DataFrame) -> DataFrame:
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumn("first_block", F.least(side, "partner"))
         .withColumn("second_block", F.greatest(side, "partner"))
+        .withColumn("side", F.when(side == F.col("partner"), F.col("node")).otherwise(side))
         .drop("root", "core", "core_blocks", "stray_blocks", "partner")
     )
 
