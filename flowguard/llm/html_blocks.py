@@ -17,29 +17,39 @@ FEATURE_NAMES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
-    "in_furniture",
-    "content_rank",
-    "outranked",
-    "is_prose",
-    "is_headline",
+    "region",
     "in_wordiest_box",
+    "is_paragraph",
+    "is_headline",
 )
 
+# A block's `region`: in an element marked as furniture, outside the content that the page marks, on
+# a page that marks none, or inside the marked content.
+FURNITURE, OUTSIDE, UNMARKED, CONTENT = range(4)
+
 # HTML elements, by the part that they play in a page's text.
 _BOXES = frozenset("article aside body center div footer form header main nav section td".split())
 _PROSE = frozenset(
     "blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary th".split()
 )
-_FURNITURE = frozenset("aside button dialog footer label menu nav select".split())
+_FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav select".split())
 _BLOCKS = (
     _BOXES
     | _PROSE
-    | _FURNITURE
+    | _FURNITURE_TAGS
     | frozenset("address details dl fieldset figure hgroup legend ol table tr ul".split())
 )
 _UNSEEN = frozenset("audio canvas datalist object svg template video".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_CLOSED_BY_SIBLING = frozenset("dd dt li td th tr".split())
+# Besides a paragraph, the open elements that the start of another one closes.
+_ENDS_OPEN = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # Words in class names, ids and roles that mark what surrounds an article, and the article itself.
 _FURNITURE_WORDS = frozenset(
@@ -136,9 +146,8 @@ class _Page:
             self.end_block()
         if tag in _VOID or tag not in _BLOCKS and tag != "a" and attributes.endswith("/"):
             return
-        around = self._open[self._open[-1].block_depth].tag
-        if tag in _BLOCKS and (around == "p" or around == tag and tag in _CLOSED_BY_SIBLING):
-            self.close(around)
+        while tag in _BLOCKS and self._block().tag in ("p", *_ENDS_OPEN.get(tag, ())):
+            self.close(self._block().tag)
         self._depths_of[tag].append(len(self._open))
         self._open.append(self._describe(tag, attributes))
 
@@ -156,13 +165,12 @@ class _Page:
 
     def end_block(self) -> None:
         if words := self._parts and "".join(self._parts).split():
-            block = self._open[self._open[-1].block_depth]
+            block = self._block()
             link_density = min(self._linked_words / len(words), 1.0)
-            aside, is_prose = block.in_furniture or block.in_form, block.tag in _PROSE
+            aside = block.in_furniture or block.in_form
+            kinds = block.tag in _PROSE and block.tag != "li", block.tag == "h1" and not aside
             self.texts.append(" ".join(words))
-            self._traits.append(
-                (len(words), link_density, aside, block.content_rank, is_prose, block.tag == "h1")
-            )
+            self._traits.append((len(words), link_density, aside, block.content_rank, *kinds))
             if not aside:
                 block.box.words += len(words) * (1 - link_density)
                 if block.box.words > self._wordiest.words:
@@ -175,12 +183,14 @@ class _Page:
         # A page begins and ends with a block of no words.
         padded = np.array([(0,) * 6, *self._traits, (0,) * 6], float)
         own, before, after = padded[1:-1], padded[:-2, :2], padded[2:, :2]
-        aside, rank, place = own[:, 2], own[:, 3], np.arange(len(own))
-        outranked = rank < (rank * (1 - aside)).max()
-        in_wordiest = (self._wordiest.first <= place) & (place < self._wordiest.end)
-        return np.column_stack(
-            [own[:, :2], before, after, aside, rank, outranked, own[:, 4:], in_wordiest]
-        )
+        aside, rank, place = own[:, 2] > 0, own[:, 3], np.arange(len(own))
+        in_wordiest = (self._wordiest.first <= place) & (place < self._wordiest.end) & ~aside
+        outside = rank < rank[~aside].max(initial=0)
+        region = np.select([aside, outside, rank == 0], [FURNITURE, OUTSIDE, UNMARKED], CONTENT)
+        return np.column_stack([own[:, :2], before, after, region, in_wordiest, own[:, 4:]])
+
+    def _block(self) -> _Element:
+        return self._open[self._open[-1].block_depth]
 
     def _describe(self, tag: str, attributes: str) -> _Element:
         outer = self._open[-1]
@@ -212,7 +222,7 @@ def _classify(block: _Element, attributes: dict[str, str]) -> None:
     if tag == "main" or attributes.get("role") == "main":
         block.in_furniture = block.in_form = False
         block.content_rank = max(block.content_rank, 1)
-    elif tag in _FURNITURE or is_page_header or not words.isdisjoint(_FURNITURE_WORDS):
+    elif tag in _FURNITURE_TAGS or is_page_header or not words.isdisjoint(_FURNITURE_WORDS):
         block.in_furniture = True
     elif tag == "form":
         block.in_form = True

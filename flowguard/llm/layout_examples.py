@@ -32,12 +32,14 @@ def example_pages(count: int = 240) -> list[str]:
 class _Layout:
     def __init__(self, chance: random.Random, style: str):
         self._chance, self._style = chance, style
+        self._clutter = chance.choice([0.2, 0.6, 0.9])
+        # Only markup can tell an article from surroundings that are as wordy as it is.
+        self._longest_other = 40 if style == "bare" else 160
 
     def page(self) -> str:
-        site_name = self._chance.choice(["<h1>{}</h1>", "<div>{}</div>"]).format(self._link(1, 3))
-        comments = self._several(
-            1, 4, lambda: f"<div><div>{self._other(1, 5)}</div><p>{self._other(3, 45)}</p></div>"
-        )
+        name = self._link(1, 3) if self._style == "bare" else self._other(1, 8)
+        site_name = self._chance.choice(["<h1>{}</h1>", "<div>{}</div>"]).format(name)
+        comments = self._several(1, 4, lambda: f"<div>{self._other(1, 5)}{self._remark()}</div>")
         form = f"<form><p>{self._other(3, 20)}</p><input><button>{self._other(1, 2)}</button></form>"
         above = [
             self._part("notice", f"<p>{self._other(8, 35)} {self._link(1, 2)}</p>"),
@@ -48,17 +50,17 @@ class _Layout:
         below = [
             self._part("comments", f"<h3>{self._other(1, 3)}</h3>{comments}"),
             form,
-            self._part("sidebar", f"<p>{self._other(2, 40)}</p>{self._links()}"),
+            self._part("sidebar", self._remark() + self._links()),
             self._advert(),
             self._part("footer", self._other(4, 25) + self._maybe(self._links())),
             f"<div>{self._other(2, 20)}</div>",
-            f"<div><p>{self._other(2, 25)}</p></div>",
+            f"<div>{self._remark()}</div>",
         ]
+        self._chance.shuffle(below)
         return "".join([*map(self._maybe, above), self._story(), *map(self._maybe, below)])
 
     def _story(self) -> str:
         headline = f"<h1>{self._text(1, 14)}</h1>"
-        # Only markup can tell a very short article from what surrounds it.
         lead = f"<p>{self._text(50, 90)}</p>" if self._style == "bare" else self._passage()
         body = lead + self._several(0, 9, self._passage)
         if self._chance.random() < 0.2:
@@ -75,7 +77,7 @@ class _Layout:
             f"<p>{text(1, 20)}</p>",
             f"<p>{text(1, 6)} {link}</p>",
             f"<p>{text(3, 40)} {link} {text(1, 30)}</p>",
-            f"<p>{text(5, 40)}</p><p>{link}</p><p>{text(5, 40)}</p>",
+            f"<p>{link}</p>",
             f"<h2>{text(1, 8)}</h2><p>{text(10, 80)}</p>",
             f"<ul>{self._several(2, 4, lambda: f'<li>{text(1, 15)}</li>')}</ul>",
             f"<blockquote>{text(4, 40)}</blockquote>",
@@ -83,13 +85,18 @@ class _Layout:
             f"<table><tr><td>{text(1, 3)}</td><td>{text(1, 3)}</td></tr></table>",
             self._links(),
         ]
-        return self._chance.choice(passages + [self._advert()] * (self._style != "bare"))
+        if self._style != "bare":
+            passages += [self._advert(), f"<section><p>{text(20, 200)}</p></section>"]
+        return self._chance.choice(passages)
 
     def _part(self, name: str, content: str) -> str:
         element, class_name = _PARTS[name]
         start = {"semantic": element, "named": f"div class={class_name}", "bare": "div"}[self._style]
         return f"<{start}>{content}</{start.split()[0]}>"
 
+    def _remark(self) -> str:
+        return f"<p>{self._other(2, self._longest_other)}</p>"
+
     def _advert(self) -> str:
         return self._part("advert", self._other(2, 18) + self._maybe(" " + self._link(1, 3)))
 
@@ -108,7 +115,7 @@ class _Layout:
         return " ".join([OTHER_WORD] * self._chance.randint(least, most))
 
     def _maybe(self, markup: str) -> str:
-        return markup if self._chance.random() < 0.6 else ""
+        return markup if self._chance.random() < self._clutter else ""
 
     def _several(self, least: int, most: int, make) -> str:
         return "".join(make() for _ in range(self._chance.randint(least, most)))
