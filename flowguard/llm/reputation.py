@@ -54,22 +54,28 @@ def host_posteriors(hosts: DataFrame) -> DataFrame:
 
 
 def prior_strength(evidence: DataFrame, parent: list[str]) -> float:
-    """The beta-binomial's moment estimate, from how much more than by chance siblings differ."""
-    pages, bad = F.col("labelled").cast("double"), F.col("bad").cast("double")
+    """Kleinman's moment estimate for the beta-binomial: how much more than by chance siblings differ.
+
+    A child's weight levels off with its size, so that one huge host does not decide alone.
+    """
+    pages, share = F.col("labelled"), F.col("bad") / F.col("labelled")
+    weight = pages / (pages + UNCOMPARED_STRENGTH)
+    total = F.sum(weight)
     families = (
         evidence.where(pages > 0)
         .groupBy(*parent)
         .agg(
-            (F.count("*") - 1).alias("freedom"),
-            (F.sum(bad) / F.sum(pages)).alias("share"),
-            (F.sum(bad * bad / pages) - F.sum(bad) ** 2 / F.sum(pages)).alias("scatter"),
-            (F.sum(pages) - F.sum(pages * pages) / F.sum(pages)).alias("reach"),
+            F.count("*").alias("children"),
+            (F.sum(weight * share) / total).alias("share"),
+            (F.sum(weight * share**2) - F.sum(weight * share) ** 2 / total).alias("scatter"),
+            (F.sum(weight / pages) - F.sum(weight**2 / pages) / total).alias("noise"),
+            (total - F.sum(weight**2) / total).alias("reach"),
         )
-        .where(F.col("freedom") > 0)
+        .where(F.col("children") > 1)
         .withColumn("variance", F.expr("share * (1 - share)"))
     )
     excess, room = families.agg(
-        F.expr("sum(scatter - variance * freedom)"), F.expr("sum(variance * (reach - freedom))")
+        F.expr("sum(scatter - variance * noise)"), F.expr("sum(variance * (reach - noise))")
     ).first()
     if room is None or room < 1e-9:
         return UNCOMPARED_STRENGTH
@@ -81,17 +87,23 @@ def posterior_mean() -> Column:
 
 
 def posterior_lower_bound(confidence: float) -> Column:
-    """The share that the true one exceeds with this probability, by Abramowitz and Stegun 26.5.22.
+    """The share of bad pages that the true one exceeds with this probability.
 
-    The formula needs both parameters to be 1 or more. Where one is not, the bound errs low.
+    It follows Abramowitz and Stegun 26.5.22, or for hosts with hardly any good page the limiting
+    gamma distribution (26.4.17). Where a parameter is too small for either, it errs low.
     """
     z = NormalDist().inv_cdf(confidence)
-    bend = (z * z - 3) / 6
-    a, b = (1 / (2 * F.greatest(name, F.lit(1.0)) - 1) for name in ("alpha", "beta"))
+    alpha, beta = F.col("alpha"), F.greatest("beta", F.lit(0.3))
+
+    bend, a, b = (z * z - 3) / 6, 1 / (2 * alpha - 1), 1 / (2 * beta - 1)
     h = 2 / (a + b)
     w = z * F.sqrt(h + bend) / h - (b - a) * (bend + 5 / 6 - 2 / (3 * h))
-    bound = F.col("alpha") / (F.col("alpha") + F.greatest("beta", F.lit(1.0)) * F.exp(2 * w))
-    return F.when(F.col("alpha") < 1, 0.0).otherwise(bound)
+    gamma_quantile = beta * (1 - 1 / (9 * beta) + z / F.sqrt(9 * beta)) ** 3
+    return (
+        F.when(alpha < 1, 0.0)
+        .when(beta < 2, F.exp(-gamma_quantile / (alpha + (beta - 1) / 2)))
+        .otherwise(alpha / (alpha + beta * F.exp(2 * w)))
+    )
 
 
 def _pool(evidence: DataFrame, parent: list[str], strength: float) -> DataFrame:
