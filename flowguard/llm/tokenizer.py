@@ -25,6 +25,13 @@ REMEMBERED_RUNS = 1 << 18
 _SEAM_BITS = 22
 
 
+def default_model_path() -> Path:
+    """The 32,000-piece model in the folder that the variable TOKENIZER_DIR names."""
+    if FOLDER_VARIABLE not in os.environ:
+        raise ValueError(f"name a model file, or set {FOLDER_VARIABLE}")
+    return Path(os.environ[FOLDER_VARIABLE], DEFAULT_MODEL)
+
+
 class PieceTokenizer:
     """A unigram or byte-pair SentencePiece model, which travels with the tasks.
 
@@ -43,10 +50,8 @@ class PieceTokenizer:
 
     @classmethod
     def load(cls, path: str | os.PathLike | None = None) -> "PieceTokenizer":
-        """Read a `.model` file, by default `DEFAULT_MODEL` in the folder that TOKENIZER_DIR names."""
-        if path is None and FOLDER_VARIABLE not in os.environ:
-            raise ValueError(f"name a model file, or set {FOLDER_VARIABLE}")
-        return cls(Path(path or Path(os.environ[FOLDER_VARIABLE], DEFAULT_MODEL)).read_bytes())
+        """Read a `.model` file, by default the one at `default_model_path`."""
+        return cls(Path(path or default_model_path()).read_bytes())
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text of any length: none for an empty text, null for null.
