@@ -5,7 +5,8 @@ element by element they would cost one JVM call and one plan node per value.
 """
 
 import json
-from collections.abc import Iterable, Mapping
+import zlib
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +27,18 @@ def lookup(values: Iterable, element_type: str, position: Column | str) -> Colum
     return F.get(array_literal(values, element_type), position)
 
 
+def position_among(texts: Sequence[str], text: Column) -> Column:
+    """A text's position in a list, counted from 0, or null; in constant time.
+
+    Spark searches a map entry by entry, so this is a hash table of many tiny ones.
+    """
+    slots: list[dict[str, int]] = [{} for _ in range(len(texts) + 1)]
+    for position, known in enumerate(texts):
+        slots[zlib.crc32(known.encode()) % len(slots)][known] = position
+    slot = (F.crc32(text.cast("binary")) % len(slots)).cast("int")
+    return F.try_element_at(lookup(slots, "map<string, int>", slot), text)
+
+
 def double_sql(value: float) -> str:
     return f"({float(value)!r}D)"
 

@@ -6,15 +6,26 @@ from typing import Protocol
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-# A model travels with every task, so its size is checked when it is read.
-MAX_MODEL_ROWS = 1_000_000
+from flowguard.sources.storage import cached, folder_bytes
+
+# A model that travels with the tasks may be this large. Its size is checked before it is collected.
+MAX_MODEL_BYTES = 256 << 20
+# What a row costs in memory beyond its text.
+ROW_BYTES = 100
+# Parquet files of up to this size are read without measuring their rows first.
+SMALL_TABLE_BYTES = 64 << 10
 
 
 class ModelError(RuntimeError):
     """A scaler or model cannot be fitted, loaded or used."""
 
 
+class ModelTooLarge(ModelError):
+    """A model is too large to be sent to every task."""
+
+
 class Model(Protocol):
     name: str
 
@@ -28,14 +39,22 @@ def read_parameters(spark: SparkSession, path: str, schema: str) -> list[Row]:
         table = spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         raise ModelError(f"cannot read {path}") from error
+    if folder_bytes(spark, path) <= SMALL_TABLE_BYTES:
+        return table.collect()
     return collect_parameters(table, path)
 
 
 def collect_parameters(table: DataFrame, what: str) -> list[Row]:
-    rows = table.take(MAX_MODEL_ROWS + 1)
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ModelError(f"{what} has more than {MAX_MODEL_ROWS} rows, too many for a model")
-    return rows
+    """All rows of a table whose size depends on the data, if it is small enough for a model."""
+    with cached(table):
+        [size] = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + ROW_BYTES)).first()
+        require_size(size or 0, what)
+        return table.collect()
+
+
+def require_size(size: int, what: str) -> None:
+    if size > MAX_MODEL_BYTES:
+        raise ModelTooLarge(f"{what} takes {size} bytes; a model may take {MAX_MODEL_BYTES}")
 
 
 def require_entries(present: Collection[str], needed: Iterable[str], what: str) -> None:

@@ -1,7 +1,8 @@
 """Training records as blocks: matrices that a task can use again and again without converting.
 
 A block has a column per record. Its rows are the numbers, then the places of the record's three
-categories among the model's terms, then its target and its fold.
+categories among the model's terms, then its target, its fold, and what terms outside the model add
+to its margin.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,20 +22,26 @@ ship_with_tasks(__name__)
 # Few enough for the work on a block to stay in the processor's cache.
 BLOCK_RECORDS = 2_048
 
-ROWS = (*MODEL_INPUTS, "target", "fold")
+ROWS = (*MODEL_INPUTS, "target", "fold", "joined_weight")
 NUMBERS = slice(len(NUMBER_INPUTS))
 PLACES = slice(len(NUMBER_INPUTS), len(MODEL_INPUTS))
-TARGET, FOLD = ROWS.index("target"), ROWS.index("fold")
+TARGET, FOLD, JOINED_WEIGHT = range(len(MODEL_INPUTS), len(ROWS))
 
+# The terms that every record has: the bias and the numbers.
+DENSE_INPUTS = 1 + len(NUMBER_INPUTS)
 
-def pack(examples: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """Complete records with a `target`, and perhaps a `fold`, as one row per block.
 
-    A category without a term gets the place after the last one.
+def pack(examples: DataFrame, terms: Sequence[str], classes: Sequence = (0, 1)) -> DataFrame:
+    """Complete records with a `target` among the `classes`, as one row per block.
+
+    A category without a term gets the place after the last one. An absent `fold` or
+    `joined_weight` is 0.
     """
-    known = pa.array(terms)
+    known, targets = pa.array(terms), pa.array(classes)
 
     def row_of(batch: pa.RecordBatch, name: str) -> pa.Array:
+        if name == "target":
+            return pc.index_in(batch[name], targets)
         if name not in CATEGORICAL:
             return batch[name]
         term = pc.binary_join_element_wise(name, batch[name].cast(pa.string()), "=")
@@ -46,9 +53,8 @@ def pack(examples: DataFrame, terms: Sequence[str]) -> DataFrame:
             blocks = np.array_split(matrix, len(batch) // BLOCK_RECORDS + 1, axis=1)
             yield pa.record_batch({"block": [block.tobytes() for block in blocks]})
 
-    if "fold" not in examples.columns:
-        examples = examples.withColumn("fold", F.lit(0))
-    return examples.select(*ROWS).mapInArrow(to_blocks, "block binary")
+    absent = {name: F.lit(0) for name in ROWS[FOLD:] if name not in examples.columns}
+    return examples.withColumns(absent).select(*ROWS).mapInArrow(to_blocks, "block binary")
 
 
 def unpack(packed: pa.RecordBatch) -> list[np.ndarray]:

@@ -4,25 +4,28 @@ from collections.abc import Mapping, Sequence
 from itertools import chain, zip_longest
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flowguard.models.base import collect_parameters
 from flowguard.models.matrices import BIAS
 from flowguard.operators.unpivot import unpivot
 from flowguard.schema import CATEGORICAL, NUMBER_INPUTS
 
-# Free text in a category field makes new values without end. Unless told otherwise a model gets
-# terms for this many of the most frequent ones; records with others still count, as unknown.
-DEFAULT_CATEGORY_TERMS = 2_000
-
 Categories = Mapping[str, Sequence[str]]
 
 
-def known_categories(records: DataFrame, most: int | None = DEFAULT_CATEGORY_TERMS) -> Categories:
-    """Each categorical feature's non-null values, the frequent ones first; `most` in all."""
-    counts = unpivot(records, CATEGORICAL).dropna().groupBy("feature_no", "value").count()
-    ranked = counts.orderBy(F.desc("count"), "feature_no", "value")
-    rows = collect_parameters(ranked.limit(most) if most else ranked, "the list of categories")
+def category_counts(records: DataFrame) -> DataFrame:
+    """The `count` of every non-null `value` of each categorical feature, by `feature_no`."""
+    return unpivot(records, CATEGORICAL).dropna().groupBy("feature_no", "value").count()
+
+
+def known_categories(records: DataFrame) -> Categories:
+    """All non-null values of each categorical feature, the frequent ones first."""
+    return collect_categories(category_counts(records))
+
+
+def collect_categories(counts: DataFrame) -> Categories:
+    rows = collect_parameters(counts, "the list of categories")
+    rows.sort(key=lambda row: (-row["count"], row.value))
     return {
         name: [row.value for row in rows if row.feature_no == number]
         for number, name in enumerate(CATEGORICAL)

@@ -2,13 +2,18 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from flowguard.functions.costly import compile_apart
+from flowguard.functions.literals import double_sql
 from flowguard.functions.records import is_complete
+from flowguard.models.base import ModelError, read_parameters
 from flowguard.schema import RATES
 from flowguard.sources.storage import cached, write_table
 
+_MEANS_DDL = "cluster_no int, " + ", ".join(f"mean_{name} double" for name in RATES)
+
 
 def cluster_records(
     records: DataFrame, means_path: str, clusters: int = 8, attempts: int = 2, seed: int = 0
@@ -47,5 +52,20 @@ def cluster_records(
     )
 
 
+def assign_clusters(records: DataFrame, means_path: str) -> DataFrame:
+    """The complete records with the nearest of the saved means: `cluster_no` and `distance`."""
+    means = read_parameters(records.sparkSession, means_path, _MEANS_DDL)
+    if not means:
+        raise ModelError(f"{means_path} holds no clusters")
+
+    def candidate(mean: Row) -> str:
+        squares = " + ".join(f"pow({n} - {double_sql(mean[f'mean_{n}'])}, 2)" for n in RATES)
+        return f"struct(sqrt({squares}) AS distance, {mean.cluster_no} AS cluster_no)"
+
+    nearest = compile_apart(F.expr(f"array_min(array({', '.join(map(candidate, means))}))"))
+    assigned = records.where(is_complete()).withColumn("_nearest", nearest)
+    return assigned.select(*records.columns, "_nearest.cluster_no", "_nearest.distance")
+
+
 def _filled(model: KMeansModel) -> int:
     return sum(size > 0 for size in model.summary.clusterSizes)

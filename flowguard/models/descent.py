@@ -1,15 +1,19 @@
 """Training a network with one hidden layer by parameter averaging.
 
 The records are shuffled once, so that every task holds a random share of them. In each pass the
-tasks start from the same weights and improve them on their shares with Adam, and the results are
-averaged (McDonald, Hall and Mann's iterative parameter mixing). A pass thus makes hundreds of
-updates. Spark ML's perceptron makes one per pass, and has no rectified units.
+tasks start from the same weights and improve them on their shares, and the results are averaged
+(McDonald, Hall and Mann's iterative parameter mixing). Spark ML's perceptron makes one update per
+pass, and has no rectified units.
+
+The schedule is the same at every size. In each pass a task goes round its share once, in
+`UPDATES_PER_PASS` equal strides. An update reads its stride and the `LOOK_AHEAD` records after it,
+so that none rests on too few, and touches only the categories that these have.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import cycle, islice
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,25 +21,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowguard.models.base import collect_parameters
-from flowguard.models.blocks import TARGET, pack, scale, term_inputs, unpack
+from flowguard.models.base import require_size
+from flowguard.models.blocks import DENSE_INPUTS, PLACES, TARGET, pack, scale, term_inputs, unpack
 from flowguard.models.categories import known_categories, model_terms
 from flowguard.models.matrices import Scaling
 from flowguard.models.scaler import Scaler, feature_statistics
 from flowguard.schema import MODEL_INPUTS
 from flowguard.sources.storage import cached
-from flowguard.tasks import ship_with_tasks, sum_over_batches, task_count
+from flowguard.tasks import ship_with_tasks, sum_over_tasks, task_count
 
 ship_with_tasks(__name__)
 
 # One for each pass.
 LEARNING_RATES = (0.01, 0.01, 0.005, 0.002, 0.001)
-PENALTY = 0.001
-RECORDS_PER_UPDATE = 256
-# A task with too few records for this many updates goes over them several times.
-MIN_UPDATES = 200
-# Fewer records make a poor share to learn from, and more make a task that is slow to repeat.
-RECORDS_PER_TASK = (20_000, 5_000_000)
+# A category is in few updates, so it moves further in each.
+CATEGORY_PACE = 10
+PENALTY = 0.0003
+UPDATES_PER_PASS = 200
+LOOK_AHEAD = 128
+# Fewer records make a poor share to learn from, and more one that is too large to hold.
+RECORDS_PER_TASK = (20_000, 500_000)
 
 
 class Layers(NamedTuple):
@@ -48,28 +53,19 @@ class Layers(NamedTuple):
     loss: float
 
 
-@dataclass(frozen=True)
-class _Shape:
-    terms: int
-    units: int
-    classes: int
-
-    @property
-    def size(self) -> int:
-        return self.terms * self.units + (self.units + 1) * self.classes
-
-    def layers(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cut = self.terms * self.units
-        return weights[:cut].reshape(-1, self.units), weights[cut:].reshape(-1, self.classes)
-
-
-def train_layers(examples: DataFrame, classes: int, units: int, seed: int) -> Layers:
-    """Learn the `target` of complete records, a class number from 0."""
-    statistics = collect_parameters(feature_statistics(examples), "the scaler")
+def train_layers(examples: DataFrame, classes: Sequence, units: int, seed: int) -> Layers:
+    """Learn the `target` of complete records, which is one of the `classes`."""
+    statistics = feature_statistics(examples).collect()
     scaler, records = Scaler.from_rows(statistics), statistics[0].value_count
     terms = model_terms(known_categories(examples))
-    shape = _Shape(len(terms), units, classes)
-    weights = np.random.default_rng(seed).normal(0, 0.1, shape.size)
+    require_size(8 * units * (len(terms) + len(classes)), "the network")
+    random = np.random.default_rng(seed)
+    # One further row, always zero, is what a null category finds.
+    hidden = np.zeros((len(terms) + 1, units))
+    hidden[:DENSE_INPUTS] = random.normal(0, 0.1, (DENSE_INPUTS, units))
+    output = random.normal(0, 0.1, (units + 1, len(classes)))
+    # Every unit starts out active, so that a category alone can teach it.
+    hidden[0] = np.abs(hidden[0])
 
     fewest, most = RECORDS_PER_TASK
     busy = min(records // fewest, task_count(examples.sparkSession))
@@ -78,47 +74,78 @@ def train_layers(examples: DataFrame, classes: int, units: int, seed: int) -> La
         .repartition(max(busy, math.ceil(records / most)))
         .sortWithinPartitions(F.rand(seed))
     )
-    with cached(pack(mixed, terms)) as blocks:
+    ends = np.cumsum([1, len(hidden), hidden.size, output.size])
+    with cached(pack(mixed, terms, classes)) as blocks:
         for rate in LEARNING_RATES:
-            improve = partial(_improve, weights, shape, scaler.scaling(), rate)
-            sums = sum_over_batches(blocks, improve, (2 + shape.size,))
-            loss, weights = sums[1] / sums[0], sums[2:] / sums[0]
-    hidden, output = shape.layers(weights)
+            improve = partial(_improve, hidden, output, scaler.scaling(), rate)
+            sums = sum_over_tasks(blocks, improve, (ends[-1],))
+            [loss], uses, hidden_sums, output_sums = np.split(sums, ends[:-1])
+            hidden = hidden_sums.reshape(hidden.shape) / np.maximum(uses, 1)[:, None]
+            output = output_sums.reshape(output.shape) / records
     by_term = dict(zip(terms, hidden.tolist()))
-    return Layers(scaler, by_term, output, len(LEARNING_RATES), float(loss))
+    return Layers(scaler, by_term, output, len(LEARNING_RATES), float(loss / records))
 
 
 def _improve(
-    weights: np.ndarray, shape: _Shape, scaling: Scaling, rate: float, packed: pa.RecordBatch
-) -> np.ndarray:
-    """1, the mean loss and the improved weights, all times the number of records."""
-    block = scale(np.hstack(unpack(packed)), scaling)
-    records = block.shape[1]
-    pieces = np.array_split(block, math.ceil(records / RECORDS_PER_UPDATE), axis=1)
-    mean, square, losses = 0.0, 0.0, []
-    for update, piece in enumerate(islice(cycle(pieces), max(len(pieces), MIN_UPDATES)), start=1):
-        loss, gradient = _loss_and_gradient(weights, shape, piece)
-        mean = 0.9 * mean + 0.1 * gradient
-        square = 0.999 * square + 0.001 * gradient**2
+    hidden: np.ndarray,
+    output: np.ndarray,
+    scaling: Scaling,
+    rate: float,
+    share: Iterator[pa.RecordBatch],
+) -> np.ndarray | int:
+    """One task's pass: its total loss, each term's uses, and both layers times their uses.
+
+    Weighing a category by its uses keeps the tasks that never saw it from diluting it.
+    """
+    blocks = [scale(block, scaling) for packed in share for block in unpack(packed)]
+    if not blocks:
+        return 0
+    block, hidden, output = np.hstack(blocks), hidden.copy(), output.copy()
+    records, total_loss = block.shape[1], 0.0
+    dense_layers = hidden[:DENSE_INPUTS], output
+    moments = [np.zeros((2, *layer.shape)) for layer in dense_layers]
+    category_squares = np.zeros(len(hidden))
+    cuts = np.linspace(0, records, UPDATES_PER_PASS + 1).astype(int)
+    for update, (start, end) in enumerate(pairwise(cuts), start=1):
+        part = block.take(np.arange(start, end + LOOK_AHEAD) % records, axis=1)
+        loss, dense_slopes, places, slopes = _loss_and_slopes(hidden, output, part)
+        total_loss += loss * (end - start)
+        # Adam for the dense layers, and AdaGrad for each category's row.
         unbiased_rate = rate * math.sqrt(1 - 0.999**update) / (1 - 0.9**update)
-        weights = weights - unbiased_rate * mean / (np.sqrt(square) + 1e-8)
-        losses.append(loss)
-    return records * np.concatenate([[1, np.mean(losses)], weights])
-
-
-def _loss_and_gradient(
-    weights: np.ndarray, shape: _Shape, block: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """Of the mean cross-entropy plus the penalty."""
-    hidden, output = shape.layers(weights)
-    inputs = term_inputs(block, shape.terms)
-    units = np.vstack([np.maximum(hidden.T @ inputs, 0), inputs[0]])
+        for layer, slope, (mean, square) in zip(dense_layers, dense_slopes, moments):
+            slope += PENALTY * layer
+            mean += 0.1 * (slope - mean)
+            square += 0.001 * (slope**2 - square)
+            layer -= unbiased_rate * mean / (np.sqrt(square) + 1e-8)
+        category_squares[places] += np.mean(slopes**2, axis=1)
+        paces = CATEGORY_PACE * rate / (np.sqrt(category_squares[places]) + 1e-6)
+        hidden[places] -= paces[:, None] * slopes
+        hidden[-1] = 0
+
+    uses = np.bincount(block[PLACES].astype(int).ravel(), minlength=len(hidden))
+    uses[:DENSE_INPUTS] = records
+    weighted = (hidden * uses[:, None]).ravel(), (output * records).ravel()
+    return np.concatenate([[total_loss], uses, *weighted])
+
+
+def _loss_and_slopes(
+    hidden: np.ndarray, output: np.ndarray, block: np.ndarray
+) -> tuple[float, tuple[np.ndarray, np.ndarray], np.ndarray, np.ndarray]:
+    """The mean cross-entropy; its slopes in the dense layers; the categories met, and theirs."""
+    inputs, places = term_inputs(block, DENSE_INPUTS), block[PLACES].astype(int)
+    sums = hidden[:DENSE_INPUTS].T @ inputs + hidden[places].sum(axis=0).T
+    units = np.vstack([np.maximum(sums, 0), inputs[0]])
     scores = output.T @ units
     scores -= scores.max(axis=0)
     log_chances = scores - np.log(np.exp(scores).sum(axis=0))
 
-    truth = np.arange(shape.classes)[:, None] == block[TARGET]
-    errors = (np.exp(log_chances) - truth) / block.shape[1]
-    unit_errors = (output[:-1] @ errors) * (units[:-1] > 0)
-    gradient = np.concatenate([(inputs @ unit_errors.T).ravel(), (units @ errors.T).ravel()])
-    return PENALTY * weights @ weights / 2 - log_chances[truth].mean(), gradient + PENALTY * weights
+    truth = block[TARGET].astype(int), np.arange(block.shape[1])
+    errors = np.exp(log_chances)
+    errors[truth] -= 1
+    errors /= block.shape[1]
+    unit_errors = ((output[:-1] @ errors) * (sums > 0)).T
+    met, which = np.unique(places, return_inverse=True)
+    category_slopes = np.zeros((len(met), hidden.shape[1]))
+    np.add.at(category_slopes, which.reshape(places.shape), unit_errors)
+    dense_slopes = inputs @ unit_errors, units @ errors.T
+    return -log_chances[truth].mean(), dense_slopes, met, category_slopes

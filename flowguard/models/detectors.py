@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard.functions.costly import evaluate_once
-from flowguard.functions.literals import double_sql, map_literal
+from flowguard.functions.literals import double_sql, lookup, position_among
 from flowguard.functions.records import finite
 from flowguard.models.base import ModelError, read_parameters, require_entries, require_finite
 from flowguard.models.matrices import (
@@ -39,9 +39,9 @@ from flowguard.schema import (
     PREDICTION,
     require_columns,
 )
-from flowguard.sources.storage import exists, write_small_table
+from flowguard.sources.storage import write_small_table
 
-# Spark searches a constant map entry by entry, so a larger linear model is scored in Arrow batches.
+# Long constants make a plan slow to build, so a larger linear model is scored in Arrow batches.
 MAX_EXPRESSION_TERMS = 500
 
 
@@ -113,10 +113,17 @@ class LinearDetector(Detector):
         numbers += [f"`{name}` * {double_sql(self.weights[name])}" for name in BINARY]
         return sum(map(self._category_weight, CATEGORICAL), F.expr(" + ".join(numbers)))
 
+    def contribution(self, feature: str) -> Column:
+        """What one feature of a complete record adds to its margin."""
+        if feature in CATEGORICAL:
+            return self._category_weight(feature)
+        mean, divisor = map(double_sql, self.scaler.scaling().get(feature, (0, 1)))
+        return F.expr(f"(`{feature}` - {mean}) / {divisor} * {double_sql(self.weights[feature])}")
+
     def _category_weight(self, feature: str) -> Column:
         prefix = f"{feature}="
         known = {t.removeprefix(prefix): w for t, w in self.weights.items() if t.startswith(prefix)}
-        weight = F.try_element_at(map_literal(known, "double"), F.col(feature))
+        weight = lookup(known.values(), "double", position_among(list(known), F.col(feature)))
         return F.coalesce(weight, F.lit(0.0))
 
 
@@ -161,16 +168,3 @@ class NetworkDetector(Detector):
             lambda features: nan_as_null(network.margins(scaled_inputs(features, scaling))),
             "double",
         )
-
-
-DETECTOR_KINDS = {kind.name: kind for kind in (NetworkDetector, LinearDetector)}
-
-
-def load_detector(spark: SparkSession, folder: str, kind: str | None = None) -> Detector:
-    """The detector stored in a folder. Where it holds both kinds, the network is the default."""
-    if kind:
-        return DETECTOR_KINDS[kind].load(spark, folder)
-    for candidate in DETECTOR_KINDS.values():
-        if exists(spark, f"{folder}/{candidate.table}"):
-            return candidate.load(spark, folder)
-    raise ModelError(f"{folder} holds no detector")

@@ -6,23 +6,35 @@ on the inputs' scale and converges in about ten passes, each a sum over the task
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flowguard.functions.records import is_attack
+from flowguard.functions.records import attack_probability, is_attack
 from flowguard.models.base import ModelError
-from flowguard.models.blocks import FOLD, PLACES, TARGET, pack, scale, term_inputs, unpack
-from flowguard.models.categories import Categories, model_terms
+from flowguard.models.blocks import (
+    FOLD,
+    JOINED_WEIGHT,
+    PLACES,
+    TARGET,
+    pack,
+    scale,
+    term_inputs,
+    unpack,
+)
+from flowguard.models.categories import Categories, category_counts, collect_categories, model_terms
 from flowguard.models.detectors import LinearDetector
 from flowguard.models.matrices import BIAS, Scaling
 from flowguard.models.registry import Fit
 from flowguard.models.scaler import Scaler
-from flowguard.sources.storage import cached
+from flowguard.models.wide import WideLinearDetector, category_term, with_joined_weight
+from flowguard.schema import CATEGORICAL
+from flowguard.sources.storage import cached, materialize
 from flowguard.tasks import ship_with_tasks, sum_over_batches
 
 ship_with_tasks(__name__)
@@ -35,12 +47,16 @@ MAX_PASSES = 200
 
 @dataclass(frozen=True)
 class Problem:
-    """Minimise the mean logistic loss plus `penalty` / 2 times the squared weights, bias aside."""
+    """Minimise the mean logistic loss plus `penalty` / 2 times the squared weights, bias aside.
+
+    A term that has a `prior` weight is instead drawn towards that, by `prior_penalty`.
+    """
 
     scaler: Scaler
     penalty: float
     held_out_fold: int | None = None
-    start: Mapping[str, float] = field(default_factory=dict)
+    prior: Mapping[str, float] = field(default_factory=dict)
+    prior_penalty: float = 0.0
 
     def __post_init__(self):
         if self.penalty <= 0:
@@ -66,6 +82,68 @@ def solve(
     return [search.result() for search in searches]
 
 
+def solve_wide(records: DataFrame, problem: Problem, tolerance: float) -> Fit:
+    """`solve` for one problem without a prior or a fold, however many categories there are."""
+    frequent = category_counts(records).orderBy(F.desc("count"), "value").limit(DENSE_TERMS)
+    terms = model_terms(collect_categories(frequent))
+    search, rare = _Search(problem, terms, tolerance), _JoinedTerms(records, terms, problem.penalty)
+    records = records.withColumn("target", is_attack().cast("int"))
+    while not search.converged:
+        trial = search.trial()
+        with cached(with_joined_weight(records, rare.tried())) as weighed:
+            measure = partial(_measure_all, trials=[trial])
+            [sums] = sum_over_batches(
+                pack(weighed, terms), measure, (1, sum(_part_sizes(len(terms))))
+            )
+            inline = LinearDetector(problem.scaler, dict(zip(terms, trial.weights.tolist())))
+            proposed, cost, gain = rare.propose(weighed, inline)
+        rare.settle(proposed if search.advance(sums, cost, gain) else None)
+    fit = search.result()
+    return replace(
+        fit, detector=WideLinearDetector(fit.detector, rare.table.select("term", "weight"))
+    )
+
+
+class _JoinedTerms:
+    """The `weight` and `step` of each rare term, as a table; both are 0 without a row."""
+
+    def __init__(self, records: DataFrame, other_terms: Sequence[str], penalty: float):
+        self.other_terms, self.penalty = other_terms, penalty
+        nothing = records.sparkSession.range(0)
+        self.table = nothing.selectExpr("'' AS term", "0D AS weight", "0D AS step")
+
+    def tried(self) -> DataFrame:
+        return self.table.selectExpr("term", "weight + step AS weight")
+
+    def propose(self, weighed: DataFrame, inline: LinearDetector) -> tuple[DataFrame, float, float]:
+        """The table if the trial is accepted, its part of the objective, and its step's gain."""
+        term = F.explode(F.array(*map(category_term, CATEGORICAL))).alias("term")
+        chance = attack_probability(inline.raw_margin() + F.col("joined_weight"))
+        records = weighed.count()
+        proposed = materialize(
+            weighed.withColumn("chance", chance)
+            .select(term, "chance", "target")
+            .where(~F.col("term").isin(self.other_terms))
+            .groupBy("term")
+            .agg(
+                (F.expr("sum(chance - target)") / records).alias("slope"),
+                (F.expr("sum(chance * (1 - chance))") / records + self.penalty).alias("curvature"),
+            )
+            .join(self.tried(), "term", "left")
+            .fillna(0.0)
+            .withColumn(
+                "step", -(F.col("slope") + self.penalty * F.col("weight")) / F.col("curvature")
+            )
+        )
+        totals = proposed.selectExpr("sum(weight * weight)", "sum(curvature * step * step)")
+        squares, gain = totals.first()
+        return proposed, self.penalty * (squares or 0) / 2, (gain or 0) / 2
+
+    def settle(self, accepted: DataFrame | None) -> None:
+        halved = self.table.withColumn("step", F.col("step") / 2)
+        self.table = halved if accepted is None else accepted
+
+
 class _Trial(NamedTuple):
     weights: np.ndarray
     scaling: Scaling
@@ -80,7 +158,8 @@ class _Search:
         self.terms = terms
         self.tolerance = tolerance
         self.penalties = np.array([0.0 if term == BIAS else problem.penalty for term in terms])
-        self.weights = np.array([problem.start.get(term, 0.0) for term in terms])
+        self.penalties[[term in problem.prior for term in terms]] = problem.prior_penalty
+        self.weights = self.prior = np.array([problem.prior.get(term, 0.0) for term in terms])
         self.step = np.zeros(len(terms))
         self.objective = np.inf
         self.passes = 0
@@ -90,10 +169,13 @@ class _Search:
         problem = self.problem
         return _Trial(self.weights + self.step, problem.scaler.scaling(), problem.held_out_fold)
 
-    def advance(self, sums: np.ndarray) -> None:
-        """Accept the trial and choose the next step, or halve a step that went too far."""
+    def advance(self, sums: np.ndarray, other_cost: float = 0.0, other_gain: float = 0.0) -> bool:
+        """Accept the trial and choose the next step, or halve a step that went too far.
+
+        Terms kept elsewhere add `other_cost` to the objective, and `other_gain` to the next step's.
+        """
         records, attacks = sums[:2]
-        if not 0 < attacks < records:
+        if not 0 < attacks < records and not self.problem.prior:
             raise ModelError("the training records lack one of the two classes")
         self.passes += 1
         if self.passes > MAX_PASSES:
@@ -102,19 +184,20 @@ class _Search:
         ends = np.cumsum(_part_sizes(len(self.terms)))
         (_, _, loss), gradient, curvature, rare_curvature = np.split(sums / records, ends[:-1])
         tried = self.weights + self.step
-        objective = loss + self.penalties @ tried**2 / 2
+        objective = loss + self.penalties @ (tried - self.prior) ** 2 / 2 + other_cost
         if not objective <= self.objective:
             self.step /= 2
-            return
+            return False
 
         self.weights, self.objective = tried, objective
         dense = len(self.terms) - len(rare_curvature)
-        gradient = gradient + self.penalties * tried
+        gradient = gradient + self.penalties * (tried - self.prior)
         curvature = curvature.reshape(dense, dense) + np.diag(self.penalties[:dense])
         dense_step = np.linalg.solve(curvature, gradient[:dense])
         rare_step = gradient[dense:] / (rare_curvature + self.problem.penalty)
         self.step = -np.concatenate([dense_step, rare_step])
-        self.converged = -gradient @ self.step / 2 <= self.tolerance * objective
+        self.converged = other_gain - gradient @ self.step / 2 <= self.tolerance * objective
+        return True
 
     def result(self) -> Fit:
         detector = LinearDetector(self.problem.scaler, dict(zip(self.terms, self.weights.tolist())))
@@ -148,6 +231,7 @@ def _measure(block: np.ndarray, trial: _Trial) -> np.ndarray:
 
     rare_weights = np.concatenate([np.zeros(dense), trial.weights[dense:], [0]])
     margins = trial.weights[:dense] @ inputs + rare_weights[places].sum(axis=0)
+    margins += block[JOINED_WEIGHT]
     chances = (1 + np.tanh(margins / 2)) / 2
     errors, curvatures = chances - target, chances * (1 - chances)
     weighted = inputs * np.sqrt(curvatures)

@@ -110,5 +110,18 @@ class MatrixNetwork:
         return sum((unit * weight for unit, weight in zip(units, self.output)), self.output_bias)
 
     def predict(self, inputs: pd.DataFrame) -> pd.DataFrame:
-        margins = self.margins(inputs)
-        return pd.DataFrame({PREDICTION: np.where(np.isnan(margins), np.nan, margins > 0)})
+        return _predictions(self.margins(inputs))
+
+
+class MatrixLinear:
+    """A linear model as a `Predictor`."""
+
+    def __init__(self, weights: Mapping[str, float]):
+        self.weights = TermWeights(weights)
+
+    def predict(self, inputs: pd.DataFrame) -> pd.DataFrame:
+        return _predictions(self.weights.sums(inputs)[0])
+
+
+def _predictions(margins: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({PREDICTION: np.where(np.isnan(margins), np.nan, margins > 0)})

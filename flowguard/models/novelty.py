@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard.functions.costly import compile_apart, evaluate_once
-from flowguard.functions.literals import array_literal, double_lookup_sql
+from flowguard.functions.literals import double_lookup_sql, position_among
 from flowguard.functions.records import is_attack, is_complete
-from flowguard.models.base import ModelError, collect_parameters
+from flowguard.models.base import ModelError
 from flowguard.models.categories import known_categories
 from flowguard.schema import MODEL_INPUTS, NUMBER_FIELDS, RATES, require_columns
 from flowguard.sources.storage import read_json, write_json
@@ -42,7 +42,7 @@ class NoveltyModel:
             .select(compile_apart(F.array(*_BINS)).alias("bins"))
             .select(F.posexplode_outer("bins").alias("feature_no", "value"))
         )
-        histograms = collect_parameters(binned.groupBy("feature_no", "value").count(), "the model")
+        histograms = binned.groupBy("feature_no", "value").count().collect()
         if not histograms:
             raise ModelError("there are no complete normal records to learn from")
 
@@ -86,6 +86,5 @@ def _with_bins(records: DataFrame, categories: Mapping[str, Sequence[str]]) -> D
         step = f"`{name}` * 10" if name in RATES else f"log2(`{name}` + 1.5D)"
         bins[name] = F.expr(f"if(`{name}` < 0, 0, int(least({step} + 1, {NUMBER_BINS - 1})))")
     for name, known in categories.items():
-        place = F.array_position(array_literal(known, "string"), F.col(name))
-        bins[name] = F.zeroifnull(place).cast("int")
+        bins[name] = F.coalesce(position_among(known, F.col(name)) + 1, F.lit(0))
     return records.withColumns({f"_bin_{name}": column for name, column in bins.items()})

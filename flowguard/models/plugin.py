@@ -1,17 +1,21 @@
 """Scoring with a Python model that the user supplies."""
 
 import importlib
+import inspect
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, Self
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard.functions.costly import evaluate_once
-from flowguard.models.base import ModelError
-from flowguard.models.matrices import Features, batch_function, scaled_inputs
+from flowguard.models.base import ModelError, require_size
+from flowguard.models.detectors import LinearDetector
+from flowguard.models.matrices import Features, MatrixLinear, batch_function, scaled_inputs
+from flowguard.models.registry import current_folder
 from flowguard.models.scaler import Scaler
 from flowguard.schema import MODEL_INPUTS, PREDICTION, require_columns
 
@@ -36,6 +40,18 @@ class PluginModel:
     def __post_init__(self):
         if not callable(getattr(self.predictor, "predict", None)):
             raise ModelError(f"{type(self.predictor).__name__} has no predict method")
+        require_size(len(cloudpickle.dumps(self.predictor)), "the pickled model")
+
+    @classmethod
+    def load(
+        cls, spark: SparkSession, factory: str, model_folder: str, scaler_folder: str | None = None
+    ) -> Self:
+        """The model that `factory` makes, with the scaler stored beside it or in its own folder.
+
+        A folder of numbered versions, as training saves them, stands for its deployed one.
+        """
+        scaler = Scaler.load(spark, current_folder(spark, scaler_folder or model_folder))
+        return cls(scaler, load_predictor(factory, current_folder(spark, model_folder)))
 
     def predict(self, records: DataFrame) -> DataFrame:
         require_columns(records, MODEL_INPUTS, "the model input")
@@ -54,10 +70,19 @@ class PluginModel:
         return predicted.withColumn(PREDICTION, evaluate_once(F.col(PREDICTION)))
 
 
-def load_predictor(factory: str) -> Predictor:
-    """Call a function or class named like 'package.module:name' to get the user's model."""
+def load_predictor(factory: str, folder: str | None = None) -> Predictor:
+    """Call a function or class named like 'package.module:name' to get the user's model.
+
+    If it has a parameter called `folder`, it is told where the model is stored.
+    """
     module, _, name = factory.partition(":")
     try:
-        return getattr(importlib.import_module(module), name)()
+        make = getattr(importlib.import_module(module), name)
+        return make(folder=folder) if "folder" in inspect.signature(make).parameters else make()
     except Exception as error:
         raise ModelError(f"cannot load the model {factory}: {error}") from error
+
+
+def stored_linear_predictor(folder: str) -> Predictor:
+    """An example of a factory: the linear weights in a folder, as a predictor."""
+    return MatrixLinear(LinearDetector.load(SparkSession.active(), folder).weights)

@@ -1,16 +1,40 @@
-"""A folder of numbered detector versions, of which the newest is the deployed one."""
+"""Stored detectors: alone in a folder, or as numbered versions of which the newest is deployed."""
 
 import logging
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from flowguard.models.base import ModelError
-from flowguard.models.detectors import Detector, load_detector
-from flowguard.sources.storage import commit_folder, partition_values, read_json, write_json
+from flowguard.models.base import ModelError, ModelTooLarge
+from flowguard.models.detectors import Detector, LinearDetector, NetworkDetector
+from flowguard.models.wide import WideLinearDetector
+from flowguard.sources.storage import commit_folder, exists, partition_values, read_json, write_json
 
 log = logging.getLogger(__name__)
 
+DETECTOR_KINDS = {kind.name: kind for kind in (NetworkDetector, LinearDetector)}
+
+
+def load_detector(spark: SparkSession, folder: str, kind: str | None = None) -> Detector:
+    """The detector stored in a folder. Where it holds both kinds, the network is the default."""
+    stored = (k for k in DETECTOR_KINDS.values() if exists(spark, f"{folder}/{k.table}"))
+    chosen = DETECTOR_KINDS[kind] if kind else next(stored, None)
+    if chosen is None:
+        raise ModelError(f"{folder} holds no detector")
+    try:
+        return chosen.load(spark, folder)
+    except ModelTooLarge:
+        if chosen is not LinearDetector:
+            raise
+        return WideLinearDetector.load(spark, folder)
+
+
+def current_folder(spark: SparkSession, location: str) -> str:
+    """The deployed version's folder if the location has versions, else the location itself."""
+    registry = ModelRegistry(spark, location)
+    versions = registry.versions()
+    return registry.folder(versions[-1]) if versions else location
+
 
 class ModelRegistry:
     """Versions never change, and each appears whole, so a running job can pick them up."""
@@ -26,21 +50,26 @@ class ModelRegistry:
     def folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
-    def deploy(self, detector: Detector, **notes) -> int:
-        """Save a detector as the next version, with notes on how it came about."""
+    def deploy(self, detector: Detector, version: int | None = None, **notes) -> int:
+        """Save a detector, by default as the next version, with notes on how it came about."""
 
         def write(draft: str) -> bool:
             detector.save(self.spark, draft)
             write_json(self.spark, f"{draft}/notes.json", notes)
             return True
 
-        version = max(self.versions(), default=-1) + 1
+        if version is None:
+            version = max(self.versions(), default=-1) + 1
         commit_folder(self.spark, self.folder(version), write)
         return version
 
+    def restore(self, version: int) -> int:
+        """Deploy an earlier version again, as the next one."""
+        return self.deploy(self.load(version), restored_from=version)
+
     def load(self, version: int) -> Detector:
         if version not in self._loaded:
-            self._loaded[version] = load_detector(self.spark, self.folder(version))
+            self._loaded = {version: load_detector(self.spark, self.folder(version))}
         return self._loaded[version]
 
     def notes(self, version: int) -> dict:

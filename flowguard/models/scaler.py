@@ -13,13 +13,7 @@ from pyspark.sql import functions as F
 
 from flowguard.functions.costly import compile_apart
 from flowguard.functions.literals import double_sql, lookup
-from flowguard.models.base import (
-    ModelError,
-    collect_parameters,
-    read_parameters,
-    require_entries,
-    require_finite,
-)
+from flowguard.models.base import ModelError, read_parameters, require_entries, require_finite
 from flowguard.operators.unpivot import feature_name, feature_numbers, numeric_values
 from flowguard.schema import BINARY, CATEGORICAL, MODEL_INPUTS, NUMERIC, require_columns
 from flowguard.sources.storage import write_small_table
@@ -43,7 +37,7 @@ class Scaler:
 
     @classmethod
     def from_statistics(cls, statistics: DataFrame) -> Self:
-        return cls.from_rows(collect_parameters(statistics, "the scaler"))
+        return cls.from_rows(statistics.collect())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard.functions.costly import evaluate_once
-from flowguard.functions.literals import array_literal
+from flowguard.models.base import collect_parameters
 from flowguard.models.descent import train_layers
 from flowguard.models.matrices import (
     Features,
@@ -24,14 +24,13 @@ from flowguard.models.training import complete_records
 from flowguard.schema import MODEL_INPUTS, require_columns
 from flowguard.sources.storage import read_json, write_json
 
+# A task holds this many scores, of records times labels, at a time.
+SCORES_AT_ONCE = 1 << 20
+
 
 @dataclass(frozen=True)
 class TrafficClassifier:
-    """A network with the layers of `descent.Layers` and one output for each of the `labels`.
-
-    If there were more than `most_labels` to learn, a last output stands for all the rarer ones. It
-    takes its share of the probability but is never the prediction.
-    """
+    """A network with the layers of `descent.Layers` and one output for each of the `labels`."""
 
     scaler: Scaler
     labels: Sequence[str]
@@ -39,16 +38,11 @@ class TrafficClassifier:
     output: Sequence[Sequence[float]]
 
     @classmethod
-    def fit(
-        cls, records: DataFrame, units: int = 32, most_labels: int = 250, seed: int = 0
-    ) -> Self:
+    def fit(cls, records: DataFrame, units: int = 32, seed: int = 0) -> Self:
         labelled = complete_records(records).where(F.col("label").isNotNull())
-        by_frequency = labelled.groupBy("label").count().orderBy(F.desc("count"), "label")
-        outputs = [row.label for row in by_frequency.take(most_labels + 1)]
-        labels = outputs[:most_labels]
-        place = F.array_position(array_literal(labels, "string"), F.col("label"))
-        examples = labelled.withColumn("target", F.pmod(place - 1, F.lit(len(labels) + 1)))
-        layers = train_layers(examples, len(outputs), units, seed)
+        distinct = collect_parameters(labelled.select("label").distinct(), "the list of labels")
+        labels = sorted(row.label for row in distinct)
+        layers = train_layers(labelled.withColumn("target", F.col("label")), labels, units, seed)
         return cls(layers.scaler, labels, layers.hidden, layers.output.tolist())
 
     @classmethod
@@ -67,12 +61,16 @@ class TrafficClassifier:
         hidden = TermWeights(self.hidden)
         *output, biases = np.array(self.output)
 
+        def best_of(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            scores = sum(map(np.outer, output, units), biases[:, None])
+            return scores.argmax(axis=0), 1 / sum(np.exp(scores - scores.max(axis=0)))
+
         def most_likely(features: Features) -> pa.Array:
             units = np.maximum(hidden.sums(scaled_inputs(features, scaling)), 0)
-            scores = sum(map(np.outer, output, units), biases[:, None])
-            odds = np.exp(scores - scores.max(axis=0))
-            confidence = odds[: len(labels)].max(axis=0) / sum(odds)
-            best = scores[: len(labels)].argmax(axis=0)
+            parts = np.array_split(
+                units, units.shape[1] * len(labels) // SCORES_AT_ONCE + 1, axis=1
+            )
+            best, confidence = map(np.concatenate, zip(*map(best_of, parts)))
             label = labels.take(pa.array(best, mask=np.isnan(confidence)))
             columns = [label, nan_as_null(confidence)]
             return pa.StructArray.from_arrays(columns, ["predicted_label", "confidence"])

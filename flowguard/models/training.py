@@ -4,16 +4,16 @@ The fitted weights are returned as the same detectors that the scoring jobs load
 scored by the same code whether it was trained here or elsewhere.
 """
 
-from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from flowguard.functions.records import is_attack, is_complete
 from flowguard.models import logistic
-from flowguard.models.base import ModelError
-from flowguard.models.categories import DEFAULT_CATEGORY_TERMS, known_categories
+from flowguard.models.base import ModelError, ModelTooLarge
+from flowguard.models.categories import known_categories
 from flowguard.models.descent import train_layers
-from flowguard.models.detectors import NetworkDetector
+from flowguard.models.detectors import LinearDetector, NetworkDetector
 from flowguard.models.matrices import OUTPUT, OUTPUT_BIAS
 from flowguard.models.registry import Fit
 from flowguard.models.scaler import Scaler
@@ -25,6 +25,9 @@ from flowguard.sources.storage import materialize
 DEFAULT_PENALTY = 0.001
 DEFAULT_TOLERANCE = 1e-4
 
+# In an update, how firmly an earlier weight holds: about as if this many records vouched for it.
+PRIOR_RECORDS = 20
+
 
 def complete_records(records: DataFrame) -> DataFrame:
     """The labelled records that a model can learn from."""
@@ -33,21 +36,36 @@ def complete_records(records: DataFrame) -> DataFrame:
 
 
 def fit_linear(
+    records: DataFrame, penalty: float = DEFAULT_PENALTY, tolerance: float = DEFAULT_TOLERANCE
+) -> Fit:
+    """Fit a scaler and a logistic regression with an L2 penalty and a term for every category."""
+    complete = complete_records(records)
+    problem = logistic.Problem(Scaler.fit(complete), penalty)
+    try:
+        categories = known_categories(complete)
+    except ModelTooLarge:
+        return logistic.solve_wide(complete, problem, tolerance)
+    return logistic.solve(complete, categories, [problem], tolerance)[0]
+
+
+def update_linear(
+    earlier: LinearDetector,
     records: DataFrame,
     penalty: float = DEFAULT_PENALTY,
     tolerance: float = DEFAULT_TOLERANCE,
-    category_terms: int | None = DEFAULT_CATEGORY_TERMS,
-    start: Mapping[str, float] | None = None,
 ) -> Fit:
-    """Fit a scaler and a logistic regression with an L2 penalty.
+    """Learn from further records without reading the earlier ones again.
 
-    With `category_terms=None` every category gets a term. Earlier weights as the `start` save
-    passes, but don't change the minimum.
+    The earlier weights are the prior, and the scaler stays, so that they keep their meaning. New
+    categories get terms, and with no complete record nothing changes.
     """
     complete = complete_records(records)
-    problem = logistic.Problem(Scaler.fit(complete), penalty, start=start or {})
-    categories = known_categories(complete, category_terms)
-    return logistic.solve(complete, categories, [problem], tolerance)[0]
+    if not (count := complete.count()):
+        return Fit(earlier, 0, 0.0)
+    firmness = penalty + PRIOR_RECORDS / count
+    problem = logistic.Problem(earlier.scaler, penalty, None, earlier.weights, firmness)
+    [fit] = logistic.solve(complete, known_categories(complete), [problem], tolerance)
+    return replace(fit, detector=replace(earlier, weights=earlier.weights | fit.detector.weights))
 
 
 def fit_network(records: DataFrame, units: int = 16, seed: int = 0) -> Fit:
@@ -55,7 +73,7 @@ def fit_network(records: DataFrame, units: int = 16, seed: int = 0) -> Fit:
     examples = complete_records(records).withColumn("target", is_attack().cast("int"))
     if examples.where(is_attack()).isEmpty() != examples.where(~is_attack()).isEmpty():
         raise ModelError("the training records lack one of the two classes")
-    layers = train_layers(examples, classes=2, units=units, seed=seed)
+    layers = train_layers(examples, classes=(0, 1), units=units, seed=seed)
     normal, attack = layers.output.T
     *output, output_bias = (attack - normal).tolist()
     weights = layers.hidden | {OUTPUT: output, OUTPUT_BIAS: [output_bias]}

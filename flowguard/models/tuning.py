@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from flowguard.functions.literals import lookup
 from flowguard.functions.records import attack_probability, class_name, is_attack
 from flowguard.models import logistic
-from flowguard.models.base import collect_parameters
 from flowguard.models.categories import known_categories
 from flowguard.models.detectors import LinearDetector
 from flowguard.models.matrices import Features, TermWeights, batch_function, in_lists, scaled_inputs
@@ -86,7 +85,7 @@ def _scalers_without_each_fold(records: DataFrame, folds: int) -> dict[int | Non
         .withColumn("left_out", F.explode(F.lit(choices)))
         .where(~F.col("fold").eqNullSafe(F.col("left_out")))
     )
-    rows = collect_parameters(pool_statistics(parts, ["left_out"]), "the scalers")
+    rows = pool_statistics(parts, ["left_out"]).collect()
     return {fold: Scaler.from_rows(r for r in rows if r.left_out == fold) for fold in choices}
 
 

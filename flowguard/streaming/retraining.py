@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flowguard.functions.literals import position_among
 from flowguard.functions.times import utc_day
-from flowguard.models.registry import ModelRegistry
-from flowguard.models.training import fit_linear
+from flowguard.models.detectors import Detector
+from flowguard.models.registry import Fit, ModelRegistry
+from flowguard.models.training import fit_linear, update_linear
 from flowguard.operators.messages import decode_logs
 from flowguard.operators.scoring import score_records, with_probability
-from flowguard.schema import FIELDS
 from flowguard.sources.result_tables import BatchTable
 from flowguard.sources.topics import Topic
 from flowguard.streaming.landing import FLAT_LOG_DDL
@@ -20,11 +21,12 @@ from flowguard.streaming.runs import StreamRun
 
 
 class DailyRetraining:
-    """Scores the log stream by arrival day, with one model version per day.
+    """Scores the log stream by arrival day, with one model per day.
 
-    A day is known to be over when the next one's first message comes. Its labelled logs then join
-    the training records, and the next version is fitted. Each version notes its first day, so a
-    restarted job fits nothing twice, and no log is scored by a model that saw its day's labels.
+    When a day's first message comes, its model is made from that of the day before, updated with
+    the labelled logs of earlier days that that one has not seen. So each log is learnt once, and
+    none is scored by a model that saw its day's labels. A day's model is the version of `models`
+    named by its date, like 20250303; a day that comes late leaves the later ones as they are.
     """
 
     def __init__(self, spark: SparkSession, path: str, training: DataFrame):
@@ -36,7 +38,7 @@ class DailyRetraining:
         self.verdicts = BatchTable(
             spark,
             f"{path}/verdicts",
-            "log_offset bigint, arrival_day date, model_version int, device_id string, "
+            "log_offset bigint, arrival_day date, model_day int, device_id string, "
             "timestamp string, label string, attack_probability double, status string",
         )
 
@@ -44,7 +46,11 @@ class DailyRetraining:
         return run.start(run.follow(logs), self._score_batch, [self.logs, self.verdicts])
 
     def read(self) -> DataFrame:
-        return self.verdicts.read()
+        """The verdicts, with `model_version`: how many earlier days have messages by now."""
+        days = [str(version) for version in self.models.versions()]
+        version = position_among(days, F.col("model_day").cast("string"))
+        numbered = self.verdicts.read().withColumn("model_day", version)
+        return numbered.withColumnRenamed("model_day", "model_version")
 
     def _score_batch(self, messages: DataFrame, batch_id: int) -> None:
         decoded = decode_logs(messages).withColumnRenamed("offset", "log_offset")
@@ -52,25 +58,33 @@ class DailyRetraining:
         batch = self.logs.read_batch(batch_id)
         verdicts = []
         for day in sorted(batch.agg(F.collect_set("arrival_day")).first()[0]):
-            version = self._version_for(day)
             of_day = batch.where(F.col("arrival_day") == day)
-            scored = with_probability(score_records(of_day, self.models.load(version)))
-            verdicts.append(scored.withColumn("model_version", F.lit(version)))
+            scored = with_probability(score_records(of_day, self._model_for(day, batch_id)))
+            verdicts.append(scored.withColumn("model_day", F.lit(_version_of(day))))
         if verdicts:
             self.verdicts.append(reduce(DataFrame.unionByName, verdicts), batch_id)
 
-    def _version_for(self, day: date) -> int:
-        """The newest version that began on or before the day; a new one for a new day."""
-        versions = self.models.versions()
-        if not versions or day > self._first_day(versions[-1]):
-            return self._fit_version(day)
-        return next((v for v in reversed(versions) if self._first_day(v) <= day), versions[0])
+    def _model_for(self, day: date, batch_id: int) -> Detector:
+        version = _version_of(day)
+        if version not in self.models.versions():
+            fit = self._fit(day, batch_id)
+            fit.deploy(self.models, version=version, day=day.isoformat(), batch=batch_id)
+        return self.models.load(version)
+
+    def _fit(self, day: date, batch_id: int) -> Fit:
+        earlier = [version for version in self.models.versions() if version < _version_of(day)]
+        if not earlier:
+            return fit_linear(self.training)
+        # That model has seen the batches before its own, and of its own the earlier days.
+        notes = self.models.notes(earlier[-1])
+        since = [batch for batch in self.logs.batches() if notes["batch"] <= batch <= batch_id]
+        arrival_day = F.col("arrival_day")
+        unseen = (F.col("batch") > notes["batch"]) | (
+            arrival_day >= date.fromisoformat(notes["day"])
+        )
+        logs = self.logs.read_batches(since).where(unseen & (arrival_day < day))
+        return update_linear(self.models.load(earlier[-1]), logs.dropna(subset="label"))
 
-    def _first_day(self, version: int) -> date:
-        return date.fromisoformat(self.models.notes(version)["first_day"])
 
-    def _fit_version(self, day: date) -> int:
-        learned = self.logs.read().where((F.col("arrival_day") < day) & F.col("label").isNotNull())
-        records = self.training.select(*FIELDS).unionByName(learned.select(*FIELDS))
-        start = self.models.deployed().weights if self.models.versions() else None
-        return fit_linear(records, start=start).deploy(self.models, first_day=day.isoformat())
+def _version_of(day: date) -> int:
+    return day.year * 10_000 + day.month * 100 + day.day

@@ -1,5 +1,6 @@
 """Dividing work among tasks, and adding up what they return."""
 
+import math
 import sys
 from collections.abc import Callable, Iterator
 
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 
 MAX_TASKS_PER_SPLIT = 8
 MAX_PARTIAL_SUMS = 64
+MAX_PARTIAL_BYTES = 256 << 20
+
+TaskMeasure = Callable[[Iterator[pa.RecordBatch]], np.ndarray]
 
 
 def task_count(spark: SparkSession) -> int:
@@ -40,27 +44,34 @@ def ship_with_tasks(module_name: str) -> None:
 def sum_over_batches(
     rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Add up the arrays of a fixed shape that `measure` makes of each batch of rows.
+    """Add up the arrays of a fixed shape that `measure` makes of each batch of rows."""
+    return sum_over_tasks(rows, lambda batches: sum(map(measure, batches)), shape)
+
+
+def sum_over_tasks(rows: DataFrame, measure: TaskMeasure, shape: tuple[int, ...]) -> np.ndarray:
+    """Add up the arrays of a fixed shape that `measure` makes of each task's batches.
 
-    The sum is a tree: however many tasks there are, at most `MAX_PARTIAL_SUMS` arrays come back.
+    The sum is a tree: however many tasks there are, only `MAX_PARTIAL_SUMS` arrays come back, and
+    fewer if these would exceed `MAX_PARTIAL_BYTES`.
     """
 
-    def per_task(term: Callable[[pa.RecordBatch], np.ndarray]):
+    def per_task(term: TaskMeasure):
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield pa.record_batch({"sum": [sum(map(term, batches), np.zeros(shape)).tobytes()]})
+            yield pa.record_batch({"sum": [(np.zeros(shape) + term(batches)).tobytes()]})
 
         return add
 
-    def total(sums: pa.RecordBatch | pa.Table) -> np.ndarray:
-        arrays = (np.frombuffer(cell.as_py()).reshape(shape) for cell in sums["sum"])
-        return sum(arrays, np.zeros(shape))
+    def total(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        cells = (cell.as_buffer() for batch in batches for cell in batch["sum"])
+        return sum((np.frombuffer(cell).reshape(shape) for cell in cells), np.zeros(shape))
 
     sums = rows.mapInArrow(per_task(measure), "sum binary")
-    if rows.rdd.getNumPartitions() > MAX_PARTIAL_SUMS:
+    partial_sums = min(MAX_PARTIAL_SUMS, math.ceil(MAX_PARTIAL_BYTES / (8 * math.prod(shape))))
+    if rows.rdd.getNumPartitions() > partial_sums:
         # By task number, so that a task that runs again sends its sum to the same place.
         sums = (
             sums.withColumn("task", F.spark_partition_id())
-            .repartition(MAX_PARTIAL_SUMS, "task")
+            .repartition(partial_sums, "task")
             .mapInArrow(per_task(total), "sum binary")
         )
-    return total(sums.toArrow())
+    return total(sums.toArrow().to_batches())

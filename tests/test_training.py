@@ -1,26 +1,27 @@
 """Fitted models: optimality, accuracy on logs they never saw, and what they must not see."""
 
 from collections import Counter
+from dataclasses import replace
 from statistics import fmean
 
 import numpy as np
 import pytest
 
-from flowguard.models import descent, logistic
+from flowguard.models import base, descent, logistic
 from flowguard.models.base import ModelError
-from flowguard.models.categories import known_categories
-from flowguard.models.clustering import cluster_records
+from flowguard.models.clustering import assign_clusters, cluster_records
 from flowguard.models.novelty import NoveltyModel
 from flowguard.models.registry import ModelRegistry
 from flowguard.models.traffic_kinds import TrafficClassifier
-from flowguard.models.training import fit_linear, fit_network
+from flowguard.models.training import fit_linear, fit_network, update_linear
 from flowguard.models.tuning import cross_validate
+from flowguard.models.wide import WideLinearDetector
 from flowguard.operators.messages import decode_logs
 from flowguard.plans import training
 from flowguard.schema import NUMERIC, RATES
 from flowguard.sources.dataset import Dataset
 from flowguard.sources.topics import FolderTopic
-from flowguard.streaming.retraining import DailyRetraining
+from flowguard.streaming import retraining
 from flowguard.streaming.runs import StreamRun, finish
 from tests.rows import (
     at,
@@ -111,7 +112,7 @@ def test_terms_outside_the_matrix_reach_the_minimum_too(spark):
         for number, values in enumerate(random_records(1_500))
     ]
     records += [record(flag=f"flag {number}", label="smurf") for number in range(60)]
-    fit = fit_linear(record_frame(spark, records), 0.01, tolerance=1e-8, category_terms=None)
+    fit = fit_linear(record_frame(spark, records), 0.01, tolerance=1e-8)
     assert len(fit.detector.weights) > logistic.DENSE_TERMS
     assert np.abs(gradient(records, fit.detector.weights, 0.01)).max() < 1e-4
     assert fit.iterations < 20
@@ -129,9 +130,36 @@ def test_averaged_networks_learn_what_no_line_separates_from_sorted_records(spar
     assert [margin(corner, network) > 0 for corner in corners] == [False, False, True, True]
 
 
-def test_the_most_frequent_categories_get_terms(spark):
-    records = [record(service=name) for name in ("b", "b", "b", "a", "a", "c", None, None, None)]
-    assert known_categories(record_frame(spark, records), most=4)["service"] == ["b", "a"]
+@pytest.mark.parametrize("fit", [fit_linear, fit_network])
+def test_six_thousand_services_that_decide_the_class_are_all_learnt(spark, fit):
+    records = [
+        record(service=f"port {number}", label="smurf" if number % 2 else "normal")
+        for number in range(6_000)
+    ]
+    frame = record_frame(spark, records * 3)
+    scored = fit(frame).detector.with_margin(frame)
+    assert scored.where("(margin > 0) <> (label = 'smurf')").count() == 0
+
+
+def test_a_vocabulary_beyond_the_size_limit_is_joined_with_equal_results(
+    spark, tmp_path, monkeypatch
+):
+    records = [
+        values | {"service": f"port {number % 600}" if number else None}
+        for number, values in enumerate(random_records(1_200))
+    ]
+    frame = record_frame(spark, records).coalesce(1)
+    inline = fit_linear(frame, 0.05, tolerance=1e-7).detector
+    monkeypatch.setattr(base, "MAX_MODEL_BYTES", 50_000)
+    monkeypatch.setattr(base, "SMALL_TABLE_BYTES", 2_000)
+    registry = ModelRegistry(spark, str(tmp_path))
+    fit_linear(frame, 0.05, tolerance=1e-7).deploy(registry)
+
+    saved = dict(spark.read.parquet(f"{registry.folder(0)}/{inline.table}").collect())
+    assert saved == pytest.approx(inline.weights, abs=1e-3)
+    assert isinstance(registry.deployed(), WideLinearDetector)
+    margins = [row["margin"] for row in rows_of(registry.deployed().predict(frame), "record_id")]
+    assert margins == pytest.approx([margin(r, replace(inline, weights=saved)) for r in records])
 
 
 @pytest.mark.parametrize("fit", [fit_linear, fit_network])
@@ -186,12 +214,11 @@ def test_kinds_of_traffic_are_named(spark, tables, connections, unseen_logs):
     assert fmean(fmean(right[label]) for label in common) >= 0.75
 
 
-def test_labels_without_an_output_lower_the_confidence_but_are_not_predicted(spark):
-    rare = [record(hot=9, label=f"rare {number}") for number in range(10)]
-    records = record_frame(spark, [record()] * 10 + rare)
-    rows = rows_of(TrafficClassifier.fit(records, most_labels=1).classify(records), "record_id")
-    assert {row["predicted_label"] for row in rows} == {"normal"}
-    assert rows[0]["confidence"] > 0.9 and rows[-1]["confidence"] < 0.1
+def test_four_hundred_labels_can_all_be_predicted(spark):
+    kinds = [record(service=f"port {number}", label=f"kind {number}") for number in range(400)]
+    records = record_frame(spark, kinds * 5)
+    classified = TrafficClassifier.fit(records).classify(records)
+    assert classified.where("predicted_label = label").count() >= 0.99 * 2_000
 
 
 def test_a_single_kind_of_traffic_is_always_predicted(spark):
@@ -218,6 +245,14 @@ def test_novelty_is_learned_from_normal_records_alone(spark):
     assert 0.04 <= model.score(normal).where("unusual").count() / normal.count() <= 0.06
 
 
+def test_a_rare_normal_service_is_less_novel_than_an_unknown_one(spark):
+    known = [record(service=f"port {number:04d}") for number in range(3_000)]
+    model = NoveltyModel.fit(record_frame(spark, known))
+    probes = record_frame(spark, [known[0], known[-1], record(service="new")])
+    first, last, new = (row["novelty"] for row in rows_of(model.score(probes), "record_id"))
+    assert first == last < new
+
+
 def test_clusters_are_tight_and_settled(spark, tables, connections):
     complete = sorted(filter(is_complete, connections), key=lambda values: values["record_id"])
     rows = rows_of(training.cluster_traffic(spark, tables), "record_id")
@@ -238,7 +273,9 @@ def test_eight_points_get_eight_clusters_however_unequal_their_copies(spark, tmp
     records += [record(serror_rate=rate) for rate in (0.0, 0.3, 10.0, 500.0)] * 500
     rows = rows_of(cluster_records(record_frame(spark, records), f"{tmp_path}/means"))
     assert len({row["cluster_no"] for row in rows}) == 8
-    assert spark.read.parquet(f"{tmp_path}/means").count() == 8
+    again = rows_of(assign_clusters(record_frame(spark, records), f"{tmp_path}/means"), "record_id")
+    rows.sort(key=lambda row: row["record_id"])
+    assert [row["cluster_no"] for row in again] == [row["cluster_no"] for row in rows]
 
 
 @pytest.mark.parametrize("points", [0, 1, 3])
@@ -248,14 +285,27 @@ def test_fewer_points_than_clusters_get_one_each(spark, tmp_path, points):
     assert (len(rows), len({row["cluster_no"] for row in rows})) == (3 * points, points)
 
 
-def test_each_day_is_scored_by_a_model_that_knows_only_the_days_before(spark, tmp_path):
+def test_each_day_is_scored_by_a_model_that_knows_only_the_days_before(
+    spark, tmp_path, monkeypatch
+):
+    def update_and_count(earlier, records):
+        learnt.append(records.count())
+        return update_linear(earlier, records)
+
+    learnt = []
+    monkeypatch.setattr(retraining, "update_linear", update_and_count)
     known = record_frame(spark, [record()] * 50 + [record(hot=9, label="smurf")] * 50)
-    new_attack = log_json(record(service="exploit", label="worm"))
+    payloads = [log_json(record(service="exploit", label="worm"))] * 39 + [log_json(record())]
     logs, run = FolderTopic(spark, f"{tmp_path}/logs"), StreamRun(f"{tmp_path}/progress")
-    for wave, day in enumerate([0, 2, 0]):
-        logs.publish(message_frame(spark, [new_attack] * 40, 40 * wave, at(days=day)), wave)
-        job = DailyRetraining(spark, f"{tmp_path}/job", known)
+    for wave, day in enumerate([0, 2, 1, 0, 3]):
+        logs.publish(message_frame(spark, payloads, 40 * wave, at(days=day)).coalesce(1), wave)
+        job = retraining.DailyRetraining(spark, f"{tmp_path}/job", known)
         finish(job.start(logs, run))
-    verdicts = [(row["model_version"], row["status"]) for row in rows_of(job.read(), "log_offset")]
-    assert verdicts == [(0, "NORMAL")] * 40 + [(1, "ATTACK")] * 40 + [(0, "NORMAL")] * 40
-    assert job.models.versions() == [0, 1]
+
+    rows = rows_of(job.read(), "log_offset")
+    assert [row["model_version"] for row in rows[::40]] == [0, 2, 1, 0, 3]
+    assert [row["status"] == "ATTACK" for row in rows[::40]] == [False, True, True, False, True]
+    assert {row["status"] for row in rows[39::40]} == {"NORMAL"}
+    assert job.models.versions() == [20250303, 20250304, 20250305, 20250306]
+    # The last day's model learns all that came since the one before it, and nothing older.
+    assert learnt == [40, 40, 120]
