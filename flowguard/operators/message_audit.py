@@ -55,6 +55,12 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     return _summarise(problems.withColumn("path", F.concat("prefix", "name")), "path", "problem")
 
 
+def _last_value(members: Column | str, name: Column) -> Column:
+    """The value of the last of a JSON object's members with a name. A map would give the first."""
+    namesakes = F.filter(F.map_entries(members), lambda member: member["key"] == name)
+    return F.try_element_at(namesakes, F.lit(-1))["value"]
+
+
 def _is_as_declared(text: Column) -> Column:
     """Clears the usual message without parsing it again.
 
@@ -72,7 +78,7 @@ def _findings(members: str, decoded: str, declared: Sequence[str], prefix: str)
     undecoded = ", ".join(f"if({decoded}.`{name}` IS NULL, '{name}', NULL)" for name in declared)
     mistyped = F.filter(
         F.expr(f"array_compact(array({undecoded}))"),
-        lambda name: F.try_element_at(members, name).isNotNull(),
+        lambda name: _last_value(members, name).isNotNull(),
     )
     names = {
         "unknown": F.array_except(sent, expected),

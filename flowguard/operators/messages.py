@@ -1,15 +1,15 @@
 """The JSON of log and verdict messages, in both directions, for batches and streams alike.
 
-A payload is readable if it is UTF-8 text that begins with a whole JSON object. Decoding never
-drops a message: all fields of an unreadable one are null, and so is each single field that is
-absent or doesn't fit its type.
+A payload is readable if it is UTF-8 text that begins with a whole JSON object; bare NaN is allowed.
+Decoding never drops a message: all fields of an unreadable one are null, and so is each single
+field that is absent or doesn't fit its type. Of a repeated name the last counts.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from flowguard.functions.costly import evaluate_once
 from flowguard.functions.times import event_time
@@ -19,19 +19,34 @@ _PROBLEM = "_parse_problem"
 READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _PROBLEM}
 WRITE_OPTIONS = {"ignoreNullFields": "false"}
 _INFINITE_RATE = '_rate":"(?<sign>-?)Infinity"'
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# Put in front of every name and text, this tells "7" from 7 once both are read as text.
+TEXT_MARK = "~"
 
 
-def decode(messages: DataFrame, schema: StructType) -> DataFrame:
+def decode(messages: DataFrame, schema: StructType, lenient: bool = False) -> DataFrame:
     """Add `message`, the payload decoded with the schema, and `readable`.
 
     Spark reports a mistyped field and broken JSON alike, and salvages what it can from both. So
     the few payloads with a problem are parsed again without fields, which only bad syntax fails.
+
+    Spark also takes infinity, bare or quoted, for a number, and keeps an earlier value when the
+    last of a repeated name does not fit. Unless that is wanted (`lenient`), the few payloads to
+    which it could apply get a strict second pass.
     """
     text = F.col("payload").cast("string")
     parsed = F.from_json(text, StructType(list(schema)).add(_PROBLEM, "string"), READ_OPTIONS)
-    syntax = F.from_json(text, StructType().add(_PROBLEM, "string"), READ_OPTIONS)
-    well_formed = F.col("_parsed")[_PROBLEM].isNull() | syntax[_PROBLEM].isNull()
-    message = F.when(F.is_valid_utf8(text) & well_formed, F.col("_parsed"))
+    is_suspect = F.col("_parsed")[_PROBLEM].isNotNull()
+    checked, second_pass = text, F.col("_parsed")
+    if not lenient:
+        # Every spelling of infinity has this letter. Outside of text, no other word does.
+        is_suspect |= text.contains("I") | text.contains(r"\u0049")
+        checked = F.replace(text, F.lit("I"), F.lit("X"))
+        strictly = F.expr(f"marked -> {_strict_sql('_parsed', 'marked', schema, _PROBLEM)}")
+        second_pass = F.call_function("transform", F.array(_marked_payload()), strictly)[0]
+    syntax = F.from_json(checked, StructType().add(_PROBLEM, "string"), READ_OPTIONS)
+    readable = F.when(~is_suspect, F.col("_parsed")).when(syntax[_PROBLEM].isNull(), second_pass)
+    message = F.when(F.is_valid_utf8(text), readable)
     return (
         messages.withColumn("_parsed", parsed)
         .withColumn("message", evaluate_once(message))
@@ -40,9 +55,46 @@ def decode(messages: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def decode_logs(messages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+def members_as_text(fields: Sequence[str]) -> Column:
+    """A readable log's values for some fields, as text. A string begins with `TEXT_MARK`."""
+    features = F.from_json(_marked_payload(), _as_text_ddl(["features"]))[f"{TEXT_MARK}features"]
+    members = F.array(F.from_json(features, _as_text_ddl(fields)))
+    return F.transform(members, lambda held: F.array(*(held[TEXT_MARK + n] for n in fields)))[0]
+
+
+def _marked_payload() -> Column:
+    return F.regexp_replace(F.col("payload").cast("string"), _JSON_STRING, f'"{TEXT_MARK}$1"')
+
+
+def _as_text_ddl(names: Sequence[str]) -> str:
+    return ", ".join(f"`{TEXT_MARK}{name}` string" for name in names)
+
+
+def _strict_sql(parsed: str, marked: str, schema: StructType, *kept: str) -> str:
+    """SQL for the struct `parsed`, with its numbers and objects read again from marked JSON."""
+    members = f"members_{parsed.count('.')}"
+
+    def value(field: StructField) -> str:
+        loose, last = f"{parsed}.`{field.name}`", f"{members}.`{TEXT_MARK}{field.name}`"
+        if isinstance(field.dataType, StructType):
+            return f"if(startswith({last}, '{{'), {_strict_sql(loose, last, field.dataType)}, NULL)"
+        if isinstance(field.dataType, IntegerType | DoubleType):
+            # Only a bare NaN, or a number too large for a double, comes back quoted but unmarked.
+            return f"""try_cast(btrim({last}, '"') AS {field.dataType.simpleString()})"""
+        return loose
+
+    fields = [f"'{field.name}', {value(field)}" for field in schema]
+    fields += [f"'{name}', {parsed}.{name}" for name in kept]
+    struct = f"named_struct({', '.join(fields)})"
+    as_text = f"from_json({marked}, '{_as_text_ddl(schema.names)}')"
+    return f"transform(array({as_text}), {members} -> {struct})[0]"
+
+
+def decode_logs(
+    messages: DataFrame, fields: Sequence[str] = FIELDS, lenient: bool = False
+) -> DataFrame:
     """Add `readable`, `timestamp`, `device_id` and the record's `fields` to log messages."""
-    decoded = decode(messages, log_schema(fields))
+    decoded = decode(messages, log_schema(fields), lenient)
     flat = decoded.select("*", "message.timestamp", "message.device_id", "message.features.*")
     return flat.drop("message")
 

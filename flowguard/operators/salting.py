@@ -2,15 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.tasks import task_count
 
 SALT = "_salt"
 
-# A key with this share of the rows is hot, so there are at most a hundred of them.
-HOT_SHARE = 0.01
+# A key is hot if it has more rows than a task should. Within these bounds on its share of all
+# rows, there are a hundred to ten thousand hot keys at most.
+HOT_SHARES = (0.0001, 0.01)
+
+# A stored table of up to this many bytes is sent to every task instead of being joined by shuffle.
+BROADCAST_BYTES = 8 << 20
+
+
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The `xxhash64` of every hot key, and perhaps of some others. Takes one scan of the keys."""
+    share = min(max(1 / task_count(rows.sparkSession), HOT_SHARES[0]), HOT_SHARES[1])
+    return rows.select(F.xxhash64(*keys).alias("key")).freqItems(["key"], share).first()[0]
+
+
+def has_key_hash(keys: Sequence[str], hashes: Sequence[int]) -> Column:
+    """Like `isin`, but without a call into the JVM for each value."""
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    return F.expr(f"{key_hash} IN ({', '.join(f'{n}L' for n in hashes)})" if hashes else "false")
 
 
 def salt_hot_keys(
@@ -25,9 +41,8 @@ def salt_hot_keys(
     given), and its few `partners` are repeated for each of them. The keys of `rows` are read once
     more to find the hot ones, so they should be cached or stored.
     """
-    key_hash = F.xxhash64(*keys)
-    [hot] = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()
-    salts = F.when(key_hash.isin(hot), task_count(rows.sparkSession)).otherwise(1)
+    is_hot = has_key_hash(keys, hot_key_hashes(rows, keys))
+    salts = F.when(is_hot, task_count(rows.sparkSession)).otherwise(1)
     # The task number divides exact copies too. Unlike a random salt, it is the same on a retry.
     scatter = F.xxhash64(F.spark_partition_id(), *(scatter_by or rows.columns))
     return (
@@ -43,6 +58,14 @@ def salted_join(
     how: str = "inner",
     scatter_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """An inner or left join, many to few, in which no task gets all the rows of a hot key."""
+    """A join of many to few, not right or full, in which no task gets all the rows of a hot key."""
     rows, partners = salt_hot_keys(rows, partners, keys, scatter_by)
     return rows.join(partners, [*keys, SALT], how).drop(SALT)
+
+
+def join_stored(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A `salted_join` with stored partners, or a broadcast one if they are measured to be small."""
+    [size] = partners.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if (size or 0) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(partners), list(keys), how)
+    return salted_join(rows, partners, keys, how)

@@ -9,12 +9,13 @@ import logging
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard.functions.costly import compile_apart, evaluate_once
 from flowguard.functions.literals import array_literal, lookup
 from flowguard.operators.ordered import number_rows
+from flowguard.operators.salting import join_stored
 from flowguard.schema import FIELDS, field_type
 from flowguard.sources.storage import materialize, write_table
 
@@ -27,6 +28,7 @@ MISSING_MARKS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 
 _TYPES = [field_type(name).simpleString() for name in FIELDS]
 _DECIMAL = r"\A *+[+-]?+(\d++(\.\d*+)?+|\.\d++)([eE][+-]?+\d++)?+ *+\z"
+_DECIMAL_PARTS = r"\A[ +-]*+(\d*+)\.?(\d*+)[eE]?([+-]?\d*+)"
 _MARK = "|".join(map(re.escape, MISSING_MARKS))
 _PLAIN_CELLS = {"int": rf"\d{{1,9}}+|{_MARK}", "double": rf"\d++\.\d++|{_MARK}", "string": "[^,]*+"}
 _PLAIN_LINE = r"\A" + "".join(f"(?:{_PLAIN_CELLS[kind]})," for kind in _TYPES) + r"[^,]*+\z"
@@ -99,15 +101,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def load_records(lines: DataFrame, output: str) -> LoadReport:
     """Write the records of the accepted files, and the names of the refused ones.
 
-    The tables are `<output>/records` and `<output>/refused_files`. Because the second is written
-    first, Spark knows its size and broadcasts it only while it is small.
+    The tables are `<output>/records` and `<output>/refused_files`.
     """
     faults = check_lines(lines).where(F.col("fault").isNotNull())
     refused = faults.groupBy("file_name").agg(F.count("*").alias("faulty_lines"))
-    refused = write_table(refused, f"{output}/refused_files")
-    accepted = lines.join(refused, "file_name", "left_anti")
-    records = write_table(parse_lines(accepted), f"{output}/records")
-    report = LoadReport(records, records.count(), refused, refused.count())
+    refused, files_refused = _write_and_count(refused, f"{output}/refused_files")
+    accepted = join_stored(lines, refused, ["file_name"], "left_anti") if files_refused else lines
+    records, loaded = _write_and_count(parse_lines(accepted), f"{output}/records")
+    report = LoadReport(records, loaded, refused, files_refused)
     log.info("loaded %d records into %s/records", report.records_loaded, output)
     if report.files_refused:
         log.warning("refused %d files, listed in %s/refused_files", report.files_refused, output)
@@ -128,7 +129,7 @@ def validate_files(lines: DataFrame, quarantine: str) -> DataFrame:
             (F.count("fault") == 0).alias("accepted"),
         )
     )
-    of_refused_files = checked.join(files.where(~F.col("accepted")), "file_name", "left_semi")
+    of_refused_files = join_stored(checked, files.where("NOT accepted"), ["file_name"], "left_semi")
     numbered = number_rows(of_refused_files, ["file_name"], ["line_id"], "position")
     faulty = numbered.where(is_faulty).select(
         "file_name", "position", F.col("fault").alias("reason"), "bad_field", "line"
@@ -145,13 +146,25 @@ def validate_files(lines: DataFrame, quarantine: str) -> DataFrame:
     return report.select(*(name for name in report.columns if name != "accepted"), "accepted")
 
 
+def _write_and_count(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
+    written = Observation()
+    return write_table(rows.observe(written, F.count("*").alias("rows")), path), written.get["rows"]
+
+
 def _is_blank() -> Column:
     return F.trim("line") == ""
 
 
 def _cell_fits(cell: Column, kind: Column) -> Column:
-    number = cell.try_cast("double")
-    is_whole = (number == F.rint(number)) & number.between(-(2**31), 2**31 - 1)
+    is_whole = _is_whole(cell) & cell.try_cast("double").between(-(2**31), 2**31 - 1)
     is_checked = kind.isin("int", "double") & ~cell.isin(*MISSING_MARKS)
     is_number = cell.rlike(_DECIMAL) & ((kind == "double") | is_whole)
     return F.when(is_checked, is_number).otherwise(True)
+
+
+def _is_whole(decimal: Column) -> Column:
+    """Decided by the digits and the exponent, since a double would round a tiny fraction away."""
+    whole, fraction, exponent = (F.regexp_extract(decimal, _DECIMAL_PARTS, n) for n in (1, 2, 3))
+    significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    before_point = F.length(whole) + F.zeroifnull(exponent.try_cast("double"))
+    return (significant == 0) | (significant <= before_point)

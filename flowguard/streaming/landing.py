@@ -18,13 +18,16 @@ FLAT_LOG_DDL = f"log_offset bigint, timestamp string, device_id string, {RECORD_
 
 
 class LogTable:
-    """Every log message as a flat row; an unreadable one keeps its offset, with nulls."""
+    """Every log message as a flat row; an unreadable one keeps its offset, with nulls.
+
+    The table is a record of what was sent, so it is decoded leniently and keeps infinite rates.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = BatchTable(spark, path, FLAT_LOG_DDL)
 
     def start(self, logs: Topic, run: StreamRun) -> StreamingQuery:
-        rows = decode_logs(run.follow(logs)).withColumnRenamed("offset", "log_offset")
+        rows = decode_logs(run.follow(logs), lenient=True).withColumnRenamed("offset", "log_offset")
         return run.start(rows.drop("payload"), self.table.append, [self.table])
 
     def read(self) -> DataFrame:

@@ -22,9 +22,16 @@ def corrupt(rng, text, insertions):
     return text
 
 
+def only_nan(word):
+    if word != "NaN":
+        raise ValueError(f"{word} is not JSON")
+    return math.nan
+
+
 def decode_by_the_rules(payload):
+    decoder = json.JSONDecoder(parse_constant=only_nan)
     try:
-        log, _ = json.JSONDecoder().raw_decode(payload.decode().lstrip(" \t\r\n"))
+        log, _ = decoder.raw_decode(payload.decode().lstrip(" \t\r\n"))
     except ValueError:
         log = None
     readable = isinstance(log, dict)
@@ -69,6 +76,10 @@ def test_corrupted_messages_decode_by_the_rules(spark):
     rng = random.Random(0)
     insertions = [*(bytes([byte]) for byte in b'{}[]":,.-+eE01 \n\\/\'x\0\xc3'), b"", b"9" * 12]
     misfits = [None, True, "7", "", "NaN", math.nan, 7.5, -(2**31), [1], {"hot": 1}]
+    misfits += [math.inf, -math.inf, "Infinity", "-INF"]
+    insertions += [
+        b'"hot":"7",', b'"hot":3,', b'"features":3,', b', "features":3', b', "duration":[]'
+    ]
     payloads = [
         corrupt(rng, log_json(random_record(rng) | {rng.choice(FIELDS[4:-1]): misfit}), insertions)
         for misfit in rng.choices(misfits, k=CASES)

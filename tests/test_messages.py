@@ -11,6 +11,7 @@ from flowguard.functions.times import card_time_text, event_time, iso_text
 from flowguard.operators.message_audit import schema_drift
 from flowguard.operators.messages import decode_logs, decode_verdicts
 from flowguard.plans.ingest import replay_log_archive
+from flowguard.streaming.landing import check_logs
 from tests.rows import log_json, message_frame, parse_log, read_table, record, rows_of
 
 
@@ -76,6 +77,33 @@ def test_features_must_be_an_object(spark):
     assert [(row["device_id"], row["hot"]) for row in rows] == [("d", None)] * len(texts)
 
 
+def test_infinity_and_repeated_names_are_decoded_refused_and_reported(spark):
+    # What ends the record; `hot` and `serror_rate`, strictly and leniently; the mistyped path.
+    cases = [
+        ('"serror_rate":"Infinity"}', (1, None), (1, math.inf), "features.serror_rate"),
+        ('"serror_rate":"-INF"}', (1, None), (1, -math.inf), "features.serror_rate"),
+        ('"serror_rate":"\\u0049nfinity"}', (1, None), (1, math.inf), "features.serror_rate"),
+        ('"serror_rate":Infinity}', (None, None), (1, math.inf), None),
+        ('"hot":"7"}', (None, 0), (1, 0), "features.hot"),
+        ('"hot":null}', (None, 0), (None, 0), None),
+        ('"hot":2},"features":3', (None, None), (2, 0), "features"),
+        ('"hot":"7","hot":2}', (2, 0), (2, 0), None),
+        ('"label":"Infinity \\" INF"}} Infinity', (1, 0), (1, 0), None),
+        ('"label":"I","serror_rate":1e999}', (1, math.inf), (1, math.inf), None),
+    ]
+    start = log_json(record(hot=1))[:-2]
+    messages = message_frame(spark, [start + f",{case[0]}}}".encode() for case in cases])
+    for lenient in (False, True):
+        rows = rows_of(decode_logs(messages, lenient=lenient), "offset")
+        assert [(r["hot"], r["serror_rate"]) for r in rows] == [case[1 + lenient] for case in cases]
+    reasons = [row["reason"] for row in rows_of(check_logs(messages), "offset")]
+    assert reasons == [
+        *["incomplete"] * 3, "unreadable", *["incomplete"] * 3, None, None, "incomplete"
+    ]
+    drift = {row["path"]: row["messages"] for row in rows_of(schema_drift(messages))}
+    assert drift == Counter(case[3] for case in cases if case[3])
+
+
 def test_drift_is_found_in_otherwise_sound_messages(spark):
     payloads = [
         log_json(record()),
