@@ -4,14 +4,24 @@ A batch is one folder, `batch=N`, committed by a rename. Readers never see half
 batch that Spark runs again after a failure finds its folder and adds nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowguard.schema import require_columns
-from flowguard.sources.storage import commit_folder, exists, folder_bytes, partition_values
+from flowguard.sources.storage import (
+    commit_folder,
+    exists,
+    folder_bytes,
+    make_folder,
+    partition_values,
+    read_json,
+    write_json,
+)
 
 # The batch that holds what a table starts with, before any job has added to it.
 INITIAL_BATCH = -1
@@ -30,10 +40,23 @@ class BatchTable:
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
+        self._newest: list[int] | None = None
 
     def batches(self) -> list[int]:
         return sorted(map(int, partition_values(self.spark, self.path, "batch")))
 
+    def last_batch(self, before: int | None = None) -> list[int]:
+        """The newest batch, if there is one, or the newest before the one being written.
+
+        The table's one writer lists the folder once and then remembers what it adds, so a batch
+        costs the same however many came before it.
+        """
+        if before is None:
+            return self.batches()[-1:]
+        if self._newest is None:
+            self._newest = self.batches()[-2:]
+        return _earlier(self._newest, before)[-1:] or _earlier(self.batches(), before)[-1:]
+
     def next_batch(self) -> int:
         return max(self.batches(), default=INITIAL_BATCH) + 1
 
@@ -53,11 +76,13 @@ class BatchTable:
 
         def write(draft: str) -> bool:
             rows.to(self.schema).write.partitionBy(*self.partition_by).parquet(draft)
-            return not self.spark.read.schema(self.schema).parquet(draft).isEmpty()
+            return self._seal(draft, batch_id)
 
-        return not self.has_batch(batch_id) and commit_folder(
-            self.spark, self.folder(batch_id), write
-        )
+        if self.has_batch(batch_id) or not commit_folder(self.spark, self.folder(batch_id), write):
+            return False
+        if self._newest is not None:
+            self._newest = sorted([*self._newest, batch_id])[-2:]
+        return True
 
     def read(self) -> DataFrame:
         return self.read_batches(self.batches()).drop("batch")
@@ -72,7 +97,11 @@ class BatchTable:
 
     def read_last(self, before: int | None = None) -> DataFrame:
         """The newest batch, for tables in which each batch restates the whole result."""
-        return self.read_batches(_earlier(self.batches(), before)[-1:]).drop("batch")
+        return self.read_batches(self.last_batch(before)).drop("batch")
+
+    def _seal(self, draft: str, batch_id: int) -> bool:
+        """Finish a written batch, and tell whether it is worth keeping."""
+        return not self.spark.read.schema(self.schema).parquet(draft).isEmpty()
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("batch", "long")
@@ -97,28 +126,73 @@ class DailyTable(BatchTable):
         }
         return self._read_folders(list(newest.values())).drop("batch")
 
+    def drop_days(self, days: Sequence[date]) -> None:
+        """Take days out of the table, all at once, by a batch in which they are empty."""
+
+        def write(draft: str) -> bool:
+            for day in days:
+                make_folder(self.spark, f"{draft}/arrival_day={day}")
+            return bool(days)
+
+        commit_folder(self.spark, self.folder(self.next_batch()), write)
+
+
+class _Span(NamedTuple):
+    """The slots that a run of `count` batches covers."""
+
+    first_batch: int
+    last_batch: int
+    count: int
+    low: int
+    high: int
+
 
 class SlottedTable(BatchTable):
     """A table with a whole-number `slot` of time, in which a batch covers few slots.
 
     Reading some slots opens only the batches that overlap them, however long the table's history.
+    For that each batch stores an index of the spans so far, in which equally long runs of earlier
+    batches are merged. Its size is logarithmic, and a run's last batch has the finer index of it.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         super().__init__(spark, path, f"slot bigint, {schema}")
-        self._spans: dict[int, tuple[int, int]] = {}
-
-    def read_slots(self, first: int | None, last: int | None) -> DataFrame:
-        """The rows from the first slot to the last; none if these are None."""
-        batches = [] if first is None else self.batches()
-        if len(batches) > 1:
-            self._learn_spans([batch for batch in batches if batch not in self._spans])
-            batches = [b for b, (low, high) in self._spans.items() if low <= last and first <= high]
+
+    def read_slots(
+        self, first: int | None, last: int | None, before: int | None = None
+    ) -> DataFrame:
+        """The rows from the first slot to the last, in the batches `before` one; none for None."""
+        newest = [] if first is None else self.last_batch(before)
+        batches = [batch for top in newest for batch in self._overlapping(top, first, last)]
         return self.read_batches(batches).where(F.col("slot").between(first, last)).drop("batch")
 
-    def _learn_spans(self, batch_ids: Sequence[int]) -> None:
-        spans = self.read_batches(batch_ids).groupBy("batch").agg(F.min("slot"), F.max("slot"))
-        self._spans.update({batch: (low, high) for batch, low, high in spans.collect()})
+    def _overlapping(
+        self, top: int, first: int, last: int, bottom: int = INITIAL_BATCH
+    ) -> Iterator[int]:
+        for span in self._index(top):
+            if span.first_batch >= bottom and span.low <= last and first <= span.high:
+                if span.count == 1:
+                    yield span.last_batch
+                else:
+                    yield from self._overlapping(span.last_batch, first, last, span.first_batch)
+
+    def _index(self, batch_id: int) -> list[_Span]:
+        stored = read_json(self.spark, f"{self.folder(batch_id)}/_index.json")
+        return [_Span(*span) for span in stored["spans"]]
+
+    def _seal(self, draft: str, batch_id: int) -> bool:
+        slots = self.spark.read.schema("slot bigint").parquet(draft)
+        low, high = slots.agg(F.min("slot"), F.max("slot")).first()
+        if low is None:
+            return False
+        spans = [span for previous in self.last_batch(batch_id) for span in self._index(previous)]
+        while len(spans) > 1 and spans[-2].count == spans[-1].count:
+            older, newer = spans[-2:]
+            covered = min(older.low, newer.low), max(older.high, newer.high)
+            spans[-2:] = [_Span(older.first_batch, newer.last_batch, 2 * older.count, *covered)]
+        spans.append(_Span(batch_id, batch_id, 1, low, high))
+        write_json(self.spark, f"{draft}/_index.json", {"spans": spans})
+        return True
 
 
 class KeyedTable:
@@ -127,6 +201,7 @@ class KeyedTable:
     Reading merges the changes into the last snapshot. Changes are filed under the snapshot they
     follow, so older ones are never even listed. Every `snapshot_every` batches a new snapshot is
     taken if the changes have outgrown the last one, so small batches seldom rewrite a large table.
+    With `sorted_by`, a snapshot is laid out so that a filter on these columns skips most of it.
     """
 
     def __init__(
@@ -136,17 +211,19 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         snapshot_every: int = 20,
+        sorted_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.keys = keys
         self.snapshot_every = snapshot_every
+        self.sorted_by = sorted_by
         self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
         self._change_schema = f"{schema}, removed boolean"
 
     def batches(self) -> list[int]:
         """The batches that the current rows come from."""
-        snapshot = self._last_snapshot(before=None)
+        snapshot = self._snapshots.last_batch()
         return snapshot + self._changes_after(snapshot).batches()
 
     def create(self, rows: DataFrame) -> None:
@@ -176,7 +253,7 @@ class KeyedTable:
         `matching` has some of the key's columns, and narrows the result to the rows that agree
         with one of its own. While it is small, the rest of the table is scanned but not shuffled.
         """
-        snapshot = self._last_snapshot(before)
+        snapshot = self._snapshots.last_batch(before)
         changes = self._changes_after(snapshot)
         pending = _earlier(changes.batches(), before)
         rows = self._snapshots.read_batches(snapshot).withColumn("removed", F.lit(False))
@@ -189,7 +266,7 @@ class KeyedTable:
         return rows.where(~F.col("removed")).select(*self._snapshots.schema.names)
 
     def _apply(self, rows: DataFrame, batch_id: int) -> None:
-        snapshot = self._last_snapshot(before=batch_id)
+        snapshot = self._snapshots.last_batch(before=batch_id)
         changes = self._changes_after(snapshot)
         if not changes.append(rows, batch_id):
             return
@@ -197,10 +274,8 @@ class KeyedTable:
         if pending % self.snapshot_every == 0:
             stored = sum(folder_bytes(self.spark, self._snapshots.folder(n)) for n in snapshot)
             if pending >= MAX_PENDING_BATCHES or folder_bytes(self.spark, changes.path) >= stored:
-                self._snapshots.append(self.read(), batch_id)
-
-    def _last_snapshot(self, before: int | None) -> list[int]:
-        return _earlier(self._snapshots.batches(), before)[-1:]
+                rows = self.read().orderBy(*self.sorted_by) if self.sorted_by else self.read()
+                self._snapshots.append(rows, batch_id)
 
     def _changes_after(self, snapshot: list[int]) -> BatchTable:
         folder = f"{self.path}/changes/after={snapshot[0] if snapshot else INITIAL_BATCH}"

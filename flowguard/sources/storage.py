@@ -75,7 +75,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     files, path = _locate(spark, folder)
     if not files.exists(path):
         return []
-    return [entry.getPath().getName() for entry in files.listStatus(path)]
+    # Joined in the JVM, since a call for each entry would take longer than the listing does.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(path))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return [entry.rpartition("/")[2] for entry in joined.split("\0") if entry]
 
 
 def partition_values(spark: SparkSession, folder: str, name: str) -> list[str]:

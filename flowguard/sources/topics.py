@@ -1,8 +1,13 @@
 """Message topics: the durable streams that couple the jobs.
 
-Whatever carries a topic, jobs read its messages as `offset` (a unique position), `arrived_at`
-and `payload`. They publish `offset` and `payload`, optionally with a `key` that keeps related
-messages in order. Any further columns travel beside the payload.
+Whatever carries a topic, jobs read its messages as `offset` (a unique number), `arrival` (their
+place in the order of arrival), `arrived_at` and `payload`. They publish `offset` and `payload`,
+optionally with a `key` that keeps related messages together. Any further columns travel beside the
+payload.
+
+Offsets order messages only within a partition, so `arrival` compares by the broker's time, then the
+partition, then the offset in it. A folder has one partition and needs no time. A job that answers
+messages publishes their `arrival` with its answers, which then keep the order of what they answer.
 """
 
 from collections.abc import Mapping
@@ -10,7 +15,7 @@ from dataclasses import dataclass, field
 from typing import Literal, Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -20,6 +25,9 @@ from flowguard.sources.storage import exists, make_folder, read_json, write_json
 StartPosition = Literal["earliest", "latest"]
 START_POSITIONS = ("earliest", "latest")
 
+ARRIVAL_TYPE = "struct<micros: bigint, partition: int, offset: bigint>"
+MESSAGE_COLUMNS = ("offset", "arrival", "arrived_at", "payload")
+
 
 class Topic(Protocol):
     def read(self) -> DataFrame:
@@ -57,17 +65,22 @@ class FolderTopic:
     tasks: int | None = None
 
     def read(self) -> DataFrame:
-        return self._load(self.spark.read)
+        return self._messages(self._files(self.spark.read))
 
     def follow(self, progress: str, start: StartPosition = "earliest") -> DataFrame:
-        stream = self._load(self.spark.readStream.options(**self.options))
-        messages = stream.select("offset", "arrived_at", "payload")
-        skip_through = self._fix_start(progress, _checked(start))
-        return messages if skip_through is None else messages.where(F.col("offset") > skip_through)
+        files = self._files(self.spark.readStream.options(**self.options))
+        if backlog := self._fix_start(progress, _checked(start)):
+            in_old_batch = _batch_of_file() <= F.lit(backlog["last_batch"]).cast("long")
+            files = files.where(
+                ~F.coalesce(in_old_batch, _file_hash().isin(backlog["other_files"]))
+            )
+        return self._messages(files).select(*MESSAGE_COLUMNS)
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
-        if "arrived_at" not in messages.columns:
-            messages = messages.withColumn("arrived_at", F.current_timestamp())
+        defaults = {"arrived_at": F.current_timestamp(), "arrival": F.lit(None).cast(ARRIVAL_TYPE)}
+        messages = messages.withColumns(
+            {n: c for n, c in defaults.items() if n not in messages.columns}
+        )
         self._table().append(messages.withColumnRenamed("offset", self.offset_column), batch_id)
 
     def send(self, messages: DataFrame) -> None:
@@ -84,24 +97,36 @@ class FolderTopic:
     def end_offset(self) -> int | None:
         return self.read().agg(F.max("offset")).first()[0]
 
-    def _fix_start(self, progress: str, start: StartPosition) -> int | None:
-        """File sources have no start position, so the first start records its own."""
-        record = f"{progress}/start-{self.offset_column}.json"
+    def _fix_start(self, progress: str, start: StartPosition) -> dict:
+        """File sources have no start position, so the first start records which files to skip."""
+        record = f"{progress}/backlog-{self.offset_column}.json"
         if not exists(self.spark, record):
-            skip_through = self.end_offset() if start == "latest" else None
-            write_json(self.spark, record, {"skip_through": skip_through})
-        return read_json(self.spark, record)["skip_through"]
+            write_json(self.spark, record, self._backlog() if start == "latest" else {})
+        return read_json(self.spark, record)
+
+    def _backlog(self) -> dict:
+        """What is there now: the numbered batches up to one, and any files outside of batches."""
+        loose = self._files(self.spark.read).where(_batch_of_file().isNull())
+        return {
+            "last_batch": max(self.batches(), default=None),
+            "other_files": [file for (file,) in loose.select(_file_hash()).distinct().collect()],
+        }
 
     def _schema(self) -> str:
         message = f"`{self.offset_column}` bigint, arrived_at timestamp, payload binary"
+        message += f", arrival {ARRIVAL_TYPE}"
         return f"{message}, {self.beside}" if self.beside else message
 
     def _table(self) -> BatchTable:
         return BatchTable(self.spark, self.path, self._schema())
 
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        files = reader.schema(self._schema()).option("recursiveFileLookup", True).parquet(self.path)
+    def _files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return reader.schema(self._schema()).option("recursiveFileLookup", True).parquet(self.path)
+
+    def _messages(self, files: DataFrame) -> DataFrame:
+        in_offset_order = _arrival(F.lit(0), F.lit(0), F.col("offset"))
         messages = files.withColumnRenamed(self.offset_column, "offset")
+        messages = messages.withColumn("arrival", F.coalesce("arrival", in_offset_order))
         return messages.repartition(self.tasks, "offset") if self.tasks else messages
 
 
@@ -138,7 +163,7 @@ class KafkaTopic:
         return []
 
     def read_options(self, start: StartPosition) -> dict[str, str]:
-        own = {"subscribe": self.name, "startingOffsets": _checked(start)}
+        own = {"subscribe": self.name, "startingOffsets": _checked(start), "includeHeaders": "true"}
         return {"kafka.bootstrap.servers": self.servers, **own, **self.options}
 
     def write_options(self) -> dict[str, str]:
@@ -147,9 +172,14 @@ class KafkaTopic:
 
     @classmethod
     def from_records(cls, records: DataFrame) -> DataFrame:
-        """Kafka records as messages, whose offsets are unique and rise within a partition."""
+        """Kafka records as messages. Their `arrival` is their own, unless a header carries one."""
+        arrival = _arrival(F.unix_micros("timestamp"), F.col("partition"), F.col("offset"))
+        if "headers" in records.columns:
+            header = F.get(F.filter("headers", lambda header: header["key"] == "arrival"), 0)
+            arrival = F.coalesce(F.from_json(header["value"].cast("string"), ARRIVAL_TYPE), arrival)
         return records.select(
             (F.col("offset") * cls.MAX_PARTITIONS + F.col("partition")).alias("offset"),
+            arrival.alias("arrival"),
             F.col("timestamp").alias("arrived_at"),
             F.col("value").alias("payload"),
         )
@@ -158,6 +188,8 @@ class KafkaTopic:
     def to_records(messages: DataFrame) -> DataFrame:
         """Messages as Kafka records; the columns beside the payload become headers."""
         columns = [F.col("payload").alias("value")]
+        if "arrival" in messages.columns:
+            messages = messages.withColumn("arrival", F.to_json("arrival"))
         if "key" in messages.columns:
             columns.append(F.col("key"))
         headers = [
@@ -188,6 +220,18 @@ def open_topic(spark: SparkSession, location: str, beside: str = "") -> Topic:
     return KafkaTopic(spark, url.netloc, url.path.strip("/"), options)
 
 
+def _arrival(micros: Column, partition: Column, offset: Column) -> Column:
+    return F.struct(micros, partition, offset).cast(ARRIVAL_TYPE)
+
+
+def _batch_of_file() -> Column:
+    return F.regexp_extract("_metadata.file_path", r"/batch=(-?[0-9]+)/[^/]*\z", 1).try_cast("long")
+
+
+def _file_hash() -> Column:
+    return F.xxhash64("_metadata.file_path")
+
+
 def _checked(start: str) -> str:
     if start not in START_POSITIONS:
         raise ValueError(f"the start position must be one of {START_POSITIONS}, got {start!r}")

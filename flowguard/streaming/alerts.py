@@ -1,6 +1,6 @@
 """Jobs that boil the streams down to what someone should look at."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,13 +13,16 @@ from flowguard.operators.messages import (
     decode_logs,
     verdict_payload,
 )
-from flowguard.operators.ordered import Previous, scan_stored_groups
-from flowguard.schema import VERDICT_FIELDS
-from flowguard.sources.result_tables import BatchTable, KeyedTable
+from flowguard.operators.ordered import Previous, scan_groups
+from flowguard.operators.salting import salted_join
+from flowguard.schema import VERDICT_DDL, VERDICT_FIELDS
+from flowguard.sources.result_tables import KeyedTable, SlottedTable
 from flowguard.sources.storage import cached
-from flowguard.sources.topics import Topic
+from flowguard.sources.topics import ARRIVAL_TYPE, Topic
 from flowguard.streaming.runs import StreamRun
 
+_LAST_SEEN_TYPE = f"struct<arrival: {ARRIVAL_TYPE}, status: string>"
+
 
 def start_deduplication(source: Topic, output: Topic, run: StreamRun) -> StreamingQuery:
     """Forward each distinct verdict once, under the offset at which it was first seen.
@@ -34,10 +37,10 @@ def start_deduplication(source: Topic, output: Topic, run: StreamRun) -> Streami
         decode_detections(run.follow(source))
         .withColumn("batch_time", F.current_timestamp())
         .groupBy(*VERDICT_FIELDS)
-        .agg(is_new.alias("is_new"), F.min("offset").alias("offset"))
+        .agg(is_new.alias("is_new"), F.min(F.struct("arrival", "offset")).alias("first"))
     )
     news = verdicts.where("is_new").select(
-        "offset", F.col("device_id").alias("key"), verdict_payload().alias("payload")
+        "first.*", F.col("device_id").alias("key"), verdict_payload().alias("payload")
     )
     output.create()
     return run.start(news, output.publish, [output], "update")
@@ -46,65 +49,109 @@ def start_deduplication(source: Topic, output: Topic, run: StreamRun) -> Streami
 class StatusChanges:
     """An alert whenever a device's status differs from its last one, or begins as an attack.
 
-    A batch is compared within itself by a sliced window, not row by row in a state function, which
-    would give all of the busiest device's messages to one task.
+    Batches may bring the detections in any order, as when one partition is read ahead of another.
+    If a detection arrived before some that were compared already, those are compared again, which
+    can add an alert or withdraw one. An alert that stands is never written twice.
+
+    A batch is compared by a sliced window, not row by row in a state function, which would give all
+    of the busiest device's messages to one task. Detections without a device are ignored, or with
+    `unnamed_device` taken for those of one further device.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.alerts = BatchTable(
+    def __init__(self, spark: SparkSession, path: str, unnamed_device: bool = False):
+        self.decode = decode_detections if unnamed_device else decode_device_detections
+        # Unlike a null id, a struct that holds one is equal to itself in a join.
+        device = "device struct<device_id: string>"
+        detection = f"{device}, arrival {ARRIVAL_TYPE}, status_offset bigint, {VERDICT_DDL}"
+        self.detections = SlottedTable(spark, f"{path}/detections", detection)
+        # Every detection that is its device's first or differs from the one before.
+        self.turns = KeyedTable(
             spark,
-            f"{path}/alerts",
-            "status_offset bigint, device_id string, previous_status string, status string, "
-            "timestamp string, original_label string",
+            f"{path}/turns",
+            f"slot bigint, {detection}, previous_status string",
+            ["slot", "device", "status_offset"],
+            sorted_by=["slot", "status_offset"],
         )
         self.last_seen = KeyedTable(
-            spark,
-            f"{path}/last_seen",
-            "device_id string, offset bigint, status string",
-            ["device_id"],
+            spark, f"{path}/last_seen", f"{device}, last {_LAST_SEEN_TYPE}", ["device"]
         )
 
     def start(self, verdicts: Topic, run: StreamRun) -> StreamingQuery:
-        """Each device's messages must come in offset order; the job fails if they don't."""
-        return run.start(run.follow(verdicts), self._compare, [self.alerts, self.last_seen])
+        outputs = [self.detections, self.turns, self.last_seen]
+        return run.start(run.follow(verdicts), self._compare, outputs)
 
     def read(self) -> DataFrame:
-        return self.alerts.read()
+        alerts = self.turns.read().where(F.col("previous_status").isNotNull() | says_attack())
+        return alerts.select(
+            "status_offset", "device_id", "previous_status", "status", "timestamp", "original_label"
+        )
 
     def _compare(self, messages: DataFrame, batch_id: int) -> None:
-        detections = decode_device_detections(messages).select("offset", *VERDICT_FIELDS)
-        ends = F.min("offset").alias("first"), F.max(F.struct("offset", "status")).alias("last")
-        with cached(detections), cached(detections.groupBy("device_id").agg(*ends)) as devices:
-            if not devices.count():
-                return
-            with cached(self._remembered(devices, batch_id)) as remembered:
-                self.alerts.append(self._changes(remembered, detections), batch_id)
-            self.last_seen.upsert(devices.select("device_id", "last.*"), batch_id)
-
-    def _remembered(self, devices: DataFrame, batch_id: int) -> DataFrame:
-        """The last detection that earlier batches brought of each of the devices."""
-        in_order = F.assert_true(
-            F.col("offset") < F.col("first"), "a device's messages came out of order"
-        )
-        return (
-            self.last_seen.read(before=batch_id, matching=devices.select("device_id"))
-            .join(devices, "device_id")
-            .where(in_order.isNull())
-            .select("device_id", "offset", "status")
-        )
+        placed = {
+            "slot": _slot(F.col("arrival")),
+            "device": F.struct("device_id"),
+            "status_offset": F.col("offset"),
+        }
+        self.detections.append(self.decode(messages).withColumns(placed), batch_id)
+        if not self.detections.has_batch(batch_id):
+            return
+        new = self.detections.read_batch(batch_id)
+        with cached(self._devices(new, batch_id)) as devices:
+            again, old_turns = self._overtaken(devices, batch_id)
+            turns = _turns(_statuses_before(devices, old_turns), new.unionByName(again))
+            self.turns.replace(old_turns, turns, batch_id)
+            self.last_seen.upsert(
+                devices.withColumn("last", F.greatest("last", "newest")), batch_id
+            )
 
-    @staticmethod
-    def _changes(remembered: DataFrame, detections: DataFrame) -> DataFrame:
-        both = detections.withColumn("is_new", F.lit(True)).unionByName(
-            remembered, allowMissingColumns=True
+    def _devices(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """Each device's `first` and `newest` in the batch, and its `last` in earlier ones."""
+        newest = F.max(F.struct("arrival", "status")).alias("newest")
+        devices = new.groupBy("device").agg(F.min("arrival").alias("first"), newest)
+        seen = self.last_seen.read(before=batch_id, matching=devices.select("device"))
+        return devices.join(seen, "device", "left")
+
+    def _overtaken(self, devices: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The stored detections and turns that arrived after their device's first new one."""
+        late = devices.where(F.col("last.arrival") > F.col("first"))
+        span = F.min(_slot(F.col("first"))), F.max(_slot(F.col("last.arrival")))
+        low, high = late.agg(*span).first()
+        stored = (
+            self.detections.read_slots(low, high, before=batch_id),
+            self.turns.read(before=batch_id).where(F.col("slot").between(low, high)),
         )
-        compared = scan_stored_groups(both, ["device_id"], ["offset"], previous=Previous("status"))
-        changed = F.coalesce(F.col("status") != F.col("previous.status"), says_attack())
-        return compared.where(F.col("is_new") & changed).withColumns(
-            {"status_offset": F.col("offset"), "previous_status": F.col("previous.status")}
+        if low is None:
+            return stored
+        return tuple(
+            salted_join(rows, late.select("device", "first"), ["device"])
+            .where(F.col("arrival") > F.col("first"))
+            .drop("first")
+            for rows in stored
         )
 
 
+def _slot(arrival: Column) -> Column:
+    """A number that never falls along the order of arrival."""
+    return F.when(arrival["micros"] == 0, arrival["offset"]).otherwise(arrival["micros"])
+
+
+def _statuses_before(devices: DataFrame, old_turns: DataFrame) -> DataFrame:
+    """Each device's status just before its first new detection; null if it had none."""
+    next_turn = F.min(F.struct("arrival", "previous_status")).alias("turn")
+    status = F.nvl2("turn", "turn.previous_status", "last.status").alias("status")
+    with_turns = devices.join(old_turns.groupBy("device").agg(next_turn), "device", "left")
+    return with_turns.select("device", status)
+
+
+def _turns(statuses_before: DataFrame, detections: DataFrame) -> DataFrame:
+    # The statuses have no arrival, so they sort first.
+    rows = detections.unionByName(statuses_before, allowMissingColumns=True)
+    compared = scan_groups(rows, ["device"], ["arrival"], previous=Previous("status"))
+    changed = ~F.col("status").eqNullSafe(F.col("previous.status"))
+    turns = compared.where(F.col("arrival").isNotNull() & changed)
+    return turns.withColumn("previous_status", F.col("previous.status")).drop("previous")
+
+
 class AttackBursts:
     """Devices with many flagged logs within a sliding window of event time.
 

@@ -10,12 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowguard.functions.records import says_attack
 from flowguard.functions.times import card_time_text, event_time
-from flowguard.operators.messages import decode_detections, decode_device_detections
+from flowguard.operators.messages import decode_device_detections, decode_verdicts
 from flowguard.operators.ordered import number_rows
 from flowguard.sources.result_tables import KeyedTable
 from flowguard.sources.storage import cached
-from flowguard.sources.topics import StartPosition, Topic
+from flowguard.sources.topics import ARRIVAL_TYPE, StartPosition, Topic
 from flowguard.streaming.runs import StreamRun
+from flowguard.streaming.trace import VerdictTrace, trace_line
 
 _CARD = ("status", "timestamp", "original_label")
 _CARD_DDL = "status string, timestamp string, original_label string"
@@ -29,30 +30,46 @@ class StatusBoard:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = (
-            f"device_id string, first_offset bigint, offset bigint, {_CARD_DDL}, "
-            "messages bigint, attacks bigint"
+            f"device_id string, first_arrival {ARRIVAL_TYPE}, arrival {ARRIVAL_TYPE}, "
+            f"offset bigint, {_CARD_DDL}, messages bigint, attacks bigint"
         )
         self.table = KeyedTable(spark, path, schema, ["device_id"])
 
     def start(
-        self, verdicts: Topic, run: StreamRun, start: StartPosition = "earliest"
+        self,
+        verdicts: Topic,
+        run: StreamRun,
+        start: StartPosition = "earliest",
+        trace: VerdictTrace | None = None,
     ) -> StreamingQuery:
+        """With a `trace`, every message that the board receives is noted there too."""
+        received = decode_verdicts(run.follow(verdicts, start))
         cards = (
-            decode_detections(run.follow(verdicts, start))
+            received.where(F.col("status").isNotNull())
             .groupBy("device_id")
             .agg(
-                F.min("offset").alias("first_offset"),
-                F.max(F.struct("offset", *_CARD)).alias("last"),
+                F.min("arrival").alias("first_arrival"),
+                F.max(F.struct("arrival", "offset", *_CARD)).alias("last"),
                 F.count("*").alias("messages"),
                 F.count_if(says_attack()).alias("attacks"),
             )
+            .select("*", "last.*")
         )
-        return run.start(cards.select("*", "last.*"), self.table.upsert, [self.table], "update")
+        if not trace:
+            return run.start(cards, self.table.upsert, [self.table], "update")
+
+        def write_both(rows: DataFrame, batch_id: int) -> None:
+            with cached(rows):
+                trace.add_lines(rows.where(F.col("line").isNotNull()), batch_id)
+                self.table.upsert(rows.where(F.col("line").isNull()), batch_id)
+
+        both = cards.unionByName(received.select("offset", trace_line()), allowMissingColumns=True)
+        return run.start(both, write_both, [self.table, trace.table], "update")
 
     def read(self) -> DataFrame:
         """The cards with `card_no` (by first appearance), `severity` and `time_text`."""
         return (
-            number_rows(self.table.read(), [], ["first_offset"], "card_no")
+            number_rows(self.table.read(), [], ["first_arrival"], "card_no")
             .withColumn("severity", F.lower("status"))
             .withColumn("event_time", event_time(F.col("timestamp")))
             .withColumn("time_text", card_time_text(F.col("event_time")))
@@ -62,7 +79,7 @@ class StatusBoard:
 class NewestStatus:
     """Each device's newest detection by its own clock; a late one never displaces it.
 
-    Ties go to the later offset, and detections without an event time rank below all others.
+    Ties go to the later arrival, and detections without an event time rank below all others.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -73,11 +90,11 @@ class NewestStatus:
         self.table = KeyedTable(spark, path, schema, ["device_id"])
 
     def start(self, verdicts: Topic, run: StreamRun) -> StreamingQuery:
-        offset = F.col("offset").alias("status_offset")
+        place = "event_time", "arrival", F.col("offset").alias("status_offset")
         newest = (
             decode_device_detections(run.follow(verdicts))
             .groupBy("device_id")
-            .agg(F.max(F.struct("event_time", offset, "status", "original_label")).alias("newest"))
+            .agg(F.max(F.struct(*place, "status", "original_label")).alias("newest"))
         )
         return run.start(newest.select("*", "newest.*"), self.table.upsert, [self.table], "update")
 
@@ -93,18 +110,22 @@ class DeviceStates:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"device_id string, {_CARD_DDL}, status_offset bigint, outcome string"
-        self.table = KeyedTable(spark, path, schema, ["device_id"])
+        self.table = KeyedTable(spark, path, f"{schema}, arrival {ARRIVAL_TYPE}", ["device_id"])
 
     def create(self, saved_states: DataFrame) -> None:
-        untouched = {"status_offset": F.lit(None).cast("long"), "outcome": F.lit("kept")}
+        untouched = {
+            "status_offset": F.lit(None).cast("long"),
+            "arrival": F.lit(None).cast(ARRIVAL_TYPE),
+            "outcome": F.lit("kept"),
+        }
         self.table.create(saved_states.withColumns(untouched))
 
     def start(self, verdicts: Topic, run: StreamRun) -> StreamingQuery:
         return run.start(run.follow(verdicts), self.merge, [self.table])
 
     def merge(self, messages: DataFrame, batch_id: int) -> None:
-        last = F.max(F.struct(F.col("offset").alias("status_offset"), *_CARD)).alias("last")
-        stored_offset = F.col("status_offset")
+        offset = F.col("offset").alias("status_offset")
+        last = F.max(F.struct("arrival", offset, *_CARD)).alias("last")
         outcome = F.when(F.col("outcome") != "inserted", "updated").otherwise("inserted")
         with cached(decode_device_detections(messages).groupBy("device_id").agg(last)) as arrivals:
             if not arrivals.count():
@@ -112,10 +133,10 @@ class DeviceStates:
             stored = self.table.read(before=batch_id, matching=arrivals.select("device_id"))
             changes = (
                 arrivals.join(stored.drop(*_CARD), "device_id", "left")
-                .where(stored_offset.isNull() | (F.col("last.status_offset") > stored_offset))
+                .where(F.col("arrival").isNull() | (F.col("last.arrival") > F.col("arrival")))
                 .select("device_id", "last.*", outcome.alias("outcome"))
             )
             self.table.upsert(changes, batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("arrival")

@@ -1,25 +1,33 @@
 """Attack incidents: a device's attack verdicts, grouped until it has been quiet for a while."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from itertools import pairwise
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowguard.functions.records import says_attack
-from flowguard.operators.episodes import QUIET_MINUTES, quiet_slot, widen_to_episodes
+from flowguard.functions.times import DAY_MICROS, MINUTE_MICROS, period_number
+from flowguard.operators.episodes import QUIET_MINUTES, attack_stretches, widen_to_episodes
 from flowguard.operators.messages import decode_device_detections
 from flowguard.sources.result_tables import KeyedTable
 from flowguard.sources.storage import cached
 from flowguard.sources.topics import Topic
 from flowguard.streaming.runs import StreamRun
 
-_KEY = ["device_id", "started_at", "original_label"]
+# With the slots in the key, a filter on them is applied in the scan, before versions are merged.
+_KEY = ["device_id", "first_slot", "last_slot", "original_label"]
+
+# A batch's times are summed up in this many ranges at most; wrong clocks can put them years apart.
+MAX_RANGES = 32
 
 
 class Incidents:
     """Keeps the incidents current, however late a verdict comes.
 
     A late verdict can join two incidents, which Spark's session windows cannot take back once
-    emitted. So each batch is merged with the stored incidents of its devices instead. The table
+    emitted. So each batch is merged with the stored incidents next to it instead. The table
     has a row per incident and label, which keeps the count of labels exact across merges.
     """
 
@@ -27,9 +35,9 @@ class Incidents:
         self.quiet_minutes = quiet_minutes
         schema = (
             "device_id string, started_at timestamp, original_label string, ended_at timestamp, "
-            "attacks bigint"
+            "attacks bigint, first_slot bigint, last_slot bigint"
         )
-        self.table = KeyedTable(spark, path, schema, _KEY)
+        self.table = KeyedTable(spark, path, schema, _KEY, sorted_by=["last_slot", "device_id"])
 
     def start(self, verdicts: Topic, run: StreamRun) -> StreamingQuery:
         return run.start(run.follow(verdicts), self._merge_batch, [self.table])
@@ -43,25 +51,52 @@ class Incidents:
 
     def _merge_batch(self, messages: DataFrame, batch_id: int) -> None:
         with cached(self._stretches(messages)) as added:
-            if not added.count():
+            if not (ranges := _slot_ranges(added)):
                 return
-            stored = self.table.read(before=batch_id, matching=added.select("device_id"))
-            merged = (
-                widen_to_episodes(stored.unionByName(added), self.quiet_minutes)
-                .groupBy(*_KEY, "ended_at")
-                .agg(F.sum("attacks").alias("attacks"))
-            )
-            self.table.replace(stored, merged, batch_id)
+            with cached(self._neighbours(added, ranges, batch_id)) as stored:
+                merged = (
+                    widen_to_episodes(stored.unionByName(added), self.quiet_minutes)
+                    .groupBy("device_id", "started_at", "ended_at", "original_label")
+                    .agg(F.sum("attacks").alias("attacks"))
+                )
+                self.table.replace(stored, merged.withColumns(self._slots()), batch_id)
 
-    def _stretches(self, messages: DataFrame) -> DataFrame:
+    def _neighbours(
+        self, added: DataFrame, ranges: list[tuple[int, int]], batch_id: int
+    ) -> DataFrame:
+        """The stored incidents that come within one slot of a new stretch of their device."""
+        first, last = F.col("first_slot"), F.col("last_slot")
+        in_range = reduce(or_, ((last >= low - 1) & (first <= high + 1) for low, high in ranges))
+        touched = added.select("device_id", first.alias("slot"))
         return (
-            decode_device_detections(messages)
-            .where(says_attack() & F.col("event_time").isNotNull())
-            .groupBy("device_id", "original_label", quiet_slot(self.quiet_minutes))
-            .agg(
-                F.min("event_time").alias("started_at"),
-                F.max("event_time").alias("ended_at"),
-                F.count("*").alias("attacks"),
-            )
+            self.table.read(before=batch_id, matching=added.select("device_id"))
+            .where(in_range)
+            .withColumn("slot", F.explode(F.sequence(first - 1, last + 1)))
+            .join(touched, ["device_id", "slot"], "left_semi")
             .drop("slot")
+            .distinct()
         )
+
+    def _slots(self) -> dict[str, Column]:
+        length = self.quiet_minutes * MINUTE_MICROS
+        ends = {"first_slot": "started_at", "last_slot": "ended_at"}
+        return {name: period_number(F.unix_micros(time), length) for name, time in ends.items()}
+
+    def _stretches(self, messages: DataFrame) -> DataFrame:
+        detections = decode_device_detections(messages)
+        return attack_stretches(detections, self.quiet_minutes).withColumns(self._slots())
+
+
+def _slot_ranges(stretches: DataFrame) -> list[tuple[int, int]]:
+    """Ranges that hold all the stretches' slots, split at the widest gaps between their days."""
+    day = period_number(F.unix_micros("started_at"), DAY_MICROS)
+    # One row for each day, of which four-digit years have under four million.
+    days = sorted(
+        r[1:] for r in stretches.groupBy(day).agg(F.min("first_slot"), F.max("last_slot")).collect()
+    )
+    if not days:
+        return []
+    gaps = [(before[1], after[0]) for before, after in pairwise(days)]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
+    ends = sorted([days[0][0], days[-1][1], *(end for gap in widest for end in gap)])
+    return list(zip(ends[::2], ends[1::2]))

@@ -1,13 +1,15 @@
 """The whole system: the log publisher, the scoring job and the status board, run together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowguard.models.base import Model
 from flowguard.models.registry import ModelRegistry
 from flowguard.operators.publishing import PublishSettings, publish_records
-from flowguard.sources.topics import Topic
+from flowguard.sources.topics import FolderTopic, Topic
+from flowguard.streaming.alerts import StatusChanges
 from flowguard.streaming.board import StatusBoard
-from flowguard.streaming.runs import StreamRun, catch_up, running
+from flowguard.streaming.runs import StreamRun, catch_up, finish, running
 from flowguard.streaming.scoring import start_scoring
 
 POLL_INTERVAL = "100 milliseconds"
@@ -36,3 +38,41 @@ def launch(
         catch_up(scoring)
         catch_up(carding)
     return sent
+
+
+class FleetMonitor:
+    """Scoring, the status board and the status alerts, with all their tables in one folder.
+
+    The board and the alerts read nothing but the published verdicts, and follow the order in which
+    the logs arrived, whichever partition is read ahead.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.verdicts = FolderTopic(spark, f"{path}/verdicts")
+        self.board = StatusBoard(spark, f"{path}/board")
+        self.alerts = StatusChanges(spark, f"{path}/alerts", unnamed_device=True)
+        self._run = StreamRun(f"{path}/progress")
+
+    def catch_up(self, logs: Topic, model: Model | ModelRegistry) -> None:
+        """Take every partition from where it last stopped to its end, through all three jobs."""
+        finish(start_scoring(logs, model, self.verdicts, self._run.part("scoring"), "earliest"))
+        with running(self.board.start(self.verdicts, self._run.part("board"))) as carding:
+            finish(self.alerts.start(self.verdicts, self._run.part("alerts")))
+            finish(carding)
+
+    def read(self) -> DataFrame:
+        """Each device's card, where in the log topic it came from, and its number of `alerts`."""
+        alerts = self.alerts.read().groupBy("device_id").count().toDF("alerted", "alerts")
+        cards = self.board.read().join(
+            alerts, F.col("device_id").eqNullSafe(F.col("alerted")), "left"
+        )
+        return cards.select(
+            "device_id",
+            "card_no",
+            F.col("arrival.partition").alias("partition_no"),
+            F.col("arrival.offset").alias("partition_offset"),
+            "status",
+            "timestamp",
+            "original_label",
+            F.zeroifnull("alerts").alias("alerts"),
+        )

@@ -110,7 +110,7 @@ class HourlyAttacks:
         with cached(decode_detections(messages).drop("payload")) as detections:
             self.set_aside.append(detections.where(~is_timely), batch_id)
             timely = detections.where(is_timely).withColumn("window_start", utc_hour("event_time"))
-            self.attacked.append(self._newly_attacked(timely), batch_id)
+            self.attacked.append(self._newly_attacked(timely, batch_id), batch_id)
             counts = timely.groupBy("window_start").agg(
                 F.count("*").alias("detections"), F.count_if(says_attack()).alias("attacks")
             )
@@ -127,10 +127,11 @@ class HourlyAttacks:
             )
             self.hours.upsert(totals, batch_id)
 
-    def _newly_attacked(self, timely: DataFrame) -> DataFrame:
+    def _newly_attacked(self, timely: DataFrame, batch_id: int) -> DataFrame:
         hour = period_number(F.unix_micros("window_start"), HOUR_MICROS).alias("slot")
         attacked = timely.where(says_attack()).select(hour, "device_id").dropna()
-        known = self.attacked.read_slots(*attacked.agg(F.min("slot"), F.max("slot")).first())
+        first, last = attacked.agg(F.min("slot"), F.max("slot")).first()
+        known = self.attacked.read_slots(first, last, before=batch_id)
         return attacked.distinct().join(known, attacked.columns, "left_anti")
 
 

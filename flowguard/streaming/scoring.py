@@ -1,6 +1,7 @@
 """The scoring job: one verdict for every log message."""
 
 import logging
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from flowguard.models.base import Model
 from flowguard.models.registry import ModelRegistry
 from flowguard.operators.messages import decode_logs, decode_verdicts, verdict_payload
 from flowguard.operators.scoring import score_records
-from flowguard.schema import VERDICT_FIELDS
+from flowguard.sources.storage import cached
 from flowguard.sources.topics import FolderTopic, StartPosition, Topic
 from flowguard.streaming.runs import StreamRun
+from flowguard.streaming.trace import VerdictTrace
 
 log = logging.getLogger(__name__)
 
@@ -26,12 +28,13 @@ def start_scoring(
     output: Topic,
     run: StreamRun,
     start: StartPosition = "latest",
+    trace: VerdictTrace | None = None,
 ) -> StreamingQuery:
     """Score the log messages of `source` and publish the verdicts to `output`.
 
     The job shuffles nothing and keeps no state. Given a registry, it scores each batch with the
-    version deployed at that time. The model is loaded and checked before the first message is
-    read, so a bad one stops the job from starting.
+    version deployed at that time. The model is loaded and checked before the first message is read,
+    so a bad one stops the job from starting. With a `trace`, every verdict is noted there too.
     """
     current_model = model.deployed if isinstance(model, ModelRegistry) else lambda: model
     first_model = current_model()
@@ -40,30 +43,29 @@ def start_scoring(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         try:
-            output.publish(verdict_messages(batch, current_model()), batch_id)
+            verdicts = verdict_messages(batch, current_model())
+            with cached(verdicts) if trace else nullcontext():
+                output.publish(verdicts, batch_id)
+                if trace:
+                    trace.add_messages(verdicts, batch_id)
         except Exception:
             log.error("batch %d failed; it will run again when the job is restarted", batch_id)
             raise
 
     output.create()
-    return run.start(messages, publish, [output])
+    return run.start(messages, publish, [output, trace.table] if trace else [output])
 
 
-def start_trace(
-    verdicts: Topic, run: StreamRun, start: StartPosition = "latest", rows: int = 50
-) -> StreamingQuery:
-    """Print up to `rows` verdicts of each batch, to watch a running system."""
-
-    def show(batch: DataFrame, batch_id: int) -> None:
-        batch.select(F.lit(batch_id).alias("batch"), *VERDICT_FIELDS).show(rows, truncate=False)
-
-    return run.start(decode_verdicts(run.follow(verdicts, start)), show, [])
+def verdict_messages(log_messages: DataFrame, model: Model) -> DataFrame:
+    """One verdict message per log message."""
+    return as_verdict_messages(score_records(decode_logs(log_messages), model), model)
 
 
-def verdict_messages(log_messages: DataFrame, model: Model) -> DataFrame:
-    """One verdict message per log message, under the log's offset and keyed by its device."""
-    return score_records(decode_logs(log_messages), model).select(
+def as_verdict_messages(scored: DataFrame, model: Model) -> DataFrame:
+    """Scored logs as messages with their log's offset and arrival, keyed by its device."""
+    return scored.select(
         "offset",
+        "arrival",
         F.col("device_id").alias("key"),
         verdict_payload().alias("payload"),
         F.lit(model.name).alias("model"),

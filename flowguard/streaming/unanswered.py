@@ -34,6 +34,7 @@ class UnansweredLogs:
             "log_id bigint, device_id string, timestamp string, arrived_at timestamp, slot bigint",
             # With the slot in the key, a filter on it is applied before the versions are merged.
             ["log_id", "slot"],
+            sorted_by=["slot", "log_id"],
         )
         self.answers = SlottedTable(
             spark,
@@ -65,12 +66,11 @@ class UnansweredLogs:
             ).first()
             self.answers.append(self._answer_slots(both.where(~is_log)), batch_id)
 
-            nearby = self.answers.read_slots(first_log, last_log)
-            logs, nearby = salt_hot_keys(both.where(is_log), nearby, _SLOT_KEY)
-            still_open = _join(logs, nearby, [*_SLOT_KEY, SALT], "left_anti").drop(SALT).distinct()
+            nearby = self.answers.read_slots(first_log, last_log, before=batch_id + 1)
+            still_open = _join(both.where(is_log), nearby, "left_anti").distinct()
             in_reach = F.col("slot").between(F.lit(first_verdict) - 1, last_verdict)
             waiting = self.unanswered.read(before=batch_id).where(in_reach)
-            settled = _join(waiting, self.answers.read_batch(batch_id), _SLOT_KEY, "left_semi")
+            settled = _join(waiting, self.answers.read_batch(batch_id), "left_semi")
             self.unanswered.replace(settled, still_open, batch_id)
 
     def _answer_slots(self, detections: DataFrame) -> DataFrame:
@@ -86,8 +86,9 @@ class UnansweredLogs:
         )
 
 
-def _join(logs: DataFrame, answers: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _join(logs: DataFrame, answers: DataFrame, how: str) -> DataFrame:
+    logs, answers = salt_hot_keys(logs, answers, _SLOT_KEY)
     arrival = F.unix_micros("arrived_at")
     in_time = (arrival <= F.col("answered_until")) | (arrival >= F.col("answered_from"))
-    same_key = [logs[name] == answers[name] for name in keys]
-    return logs.join(answers, [*same_key, in_time], how)
+    same_key = [logs[name] == answers[name] for name in (*_SLOT_KEY, SALT)]
+    return logs.join(answers, [*same_key, in_time], how).drop(SALT)

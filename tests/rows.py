@@ -32,6 +32,7 @@ TERMS = ["bias", *NUMBER_INPUTS, *(f"{n}={v}" for n, vs in CATEGORIES.items() fo
 UNIT_SCALER = Scaler(dict.fromkeys(NUMERIC, 0.0), dict.fromkeys(NUMERIC, 1.0))
 
 INSTANT = pa.timestamp("us", "UTC")
+ARRIVAL = pa.struct({"micros": pa.int64(), "partition": pa.int32(), "offset": pa.int64()})
 RECORD_COLUMNS = [
     (name, pa.string() if name in TEXT_FIELDS else pa.float64() if name in RATES else pa.int32())
     for name in FIELDS
@@ -97,11 +98,27 @@ def record_frame(spark, records):
     return spark.createDataFrame(record_table(records))
 
 
+def log_frame(spark, *logs):
+    """Flat archived logs, each from its arrival, device, timestamp and the values that differ."""
+    header = {
+        "log_id": pa.int64(), "arrived_at": INSTANT, "device_id": "string", "timestamp": "string"
+    }
+    rows = [dict(zip(header, (n, *log))) | record(**log[-1]) for n, log in enumerate(logs)]
+    schema = pa.schema([*header.items(), *RECORD_COLUMNS])
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+
+
 def message_frame(spark, payloads, first_offset=0, arrived_at=START):
+    return timed_messages(spark, [(arrived_at, payload) for payload in payloads], first_offset)
+
+
+def timed_messages(spark, messages, first_offset=0):
+    offsets = range(first_offset, first_offset + len(messages))
     columns = {
-        "offset": pa.array(range(first_offset, first_offset + len(payloads)), pa.int64()),
-        "arrived_at": pa.array([arrived_at] * len(payloads), INSTANT),
-        "payload": pa.array(payloads, pa.binary()),
+        "offset": pa.array(offsets, pa.int64()),
+        "arrival": pa.array([(0, 0, offset) for offset in offsets], ARRIVAL),
+        "arrived_at": pa.array([arrived_at for arrived_at, _ in messages], INSTANT),
+        "payload": pa.array([payload for _, payload in messages], pa.binary()),
     }
     return spark.createDataFrame(pa.table(columns))
 

@@ -7,7 +7,7 @@ from datetime import date
 import pandas as pd
 import pytest
 from pyspark import TaskContext
-from pyspark.errors import PythonException, StreamingQueryException
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from flowguard.models.base import ModelError
@@ -15,11 +15,11 @@ from flowguard.models.detectors import (
     MAX_EXPRESSION_TERMS,
     LinearDetector,
     NetworkDetector,
-    load_detector,
 )
 from flowguard.models.plugin import PluginModel, load_predictor
-from flowguard.models.registry import ModelRegistry
+from flowguard.models.registry import ModelRegistry, load_detector
 from flowguard.models.scaler import Scaler
+from flowguard.operators import archive
 from flowguard.operators.archive import compact_archive, replay_messages, rescore_archive
 from flowguard.operators.delivery import backfill_verdicts, store_live_verdicts, verdict_history
 from flowguard.operators.messages import decode_detections
@@ -27,7 +27,6 @@ from flowguard.operators.scoring import score_records
 from flowguard.schema import MODEL_INPUTS, PREDICTION, SchemaError
 from flowguard.sources.dataset import Dataset, flatten_logs, read_archive
 from flowguard.sources.topics import FolderTopic
-from flowguard.streaming.alerts import StatusChanges
 from flowguard.streaming.runs import StreamRun, catch_up, finish, running
 from flowguard.streaming.scoring import VERDICT_COLUMNS, read_verdicts, start_scoring
 from tests.compare import assert_same_rows
@@ -42,7 +41,6 @@ from tests.rows import (
     record,
     record_frame,
     rows_of,
-    verdict_json,
 )
 
 ODD_RECORDS = [
@@ -220,16 +218,6 @@ def test_a_running_job_picks_up_a_newly_deployed_model(spark, topics, tmp_path):
     assert [row["margin"] for row in rows_of(read_verdicts(verdicts), "log_offset")] == [1, -1]
 
 
-def test_status_changes_refuse_a_device_whose_messages_come_out_of_order(spark, topics, tmp_path):
-    topic, _, run = topics
-    changes = StatusChanges(spark, f"{tmp_path}/changes")
-    topic.publish(message_frame(spark, [verdict_json("d", None)], 5), 0)
-    finish(changes.start(topic, run))
-    topic.publish(message_frame(spark, [verdict_json("d", None, "NORMAL")], 4), 1)
-    with pytest.raises(StreamingQueryException, match="out of order"):
-        finish(changes.start(topic, run))
-
-
 def test_the_replayed_archive_gets_the_same_verdicts_as_in_batch(spark, odd_tables, topics):
     logs, verdicts, run = topics
     dataset, network = Dataset(spark, odd_tables), NetworkDetector.load(spark, odd_tables)
@@ -263,3 +251,13 @@ def test_compacting_again_removes_nothing(spark, odd_tables, tmp_path):
     once = compact_archive(Dataset(spark, odd_tables).logs(), f"{tmp_path}/once")
     twice = compact_archive(flatten_logs(read_archive(spark, f"{tmp_path}/once")), f"{tmp_path}/2")
     assert rows_of(twice.select("log_id"), "log_id") == rows_of(once.select("log_id"), "log_id")
+
+
+def test_crowded_pairs_are_compacted_like_any_other(spark, odd_tables, monkeypatch):
+    def compacted():
+        logs = archive.compacted_logs(Dataset(spark, odd_tables).logs())
+        return rows_of(logs.select("log_id", "deliveries", "stored_rows"), "log_id")
+
+    ordinary = compacted()
+    monkeypatch.setattr(archive, "CROWDED_PAIR_ROWS", 0)
+    assert compacted() == ordinary

@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from flowguard.sources.record_files import load_records, read_lines, validate_files
+from flowguard.sources import result_tables
+from flowguard.sources.record_files import check_lines, load_records, read_lines, validate_files
 from flowguard.sources.result_tables import BatchTable, DailyTable, KeyedTable, SlottedTable
 from flowguard.sources.storage import commit_folder, scratch_folder, write_table
 from flowguard.sources.topics import FolderTopic, KafkaTopic, open_topic
@@ -95,14 +96,30 @@ def test_small_batches_do_not_rewrite_a_large_keyed_table(spark, tmp_path):
 
 def test_a_slotted_table_opens_only_the_batches_it_needs(spark, tmp_path):
     table = SlottedTable(spark, str(tmp_path), "id bigint")
-    for batch_id in range(3):
-        table.append(spark.range(10).withColumn("slot", F.col("id") + 10 * batch_id), batch_id)
+    for batch_id, first in zip([0, 1, 2, 4, 5, 6, 9], [0, 10, 20, 30, 40, 15, 50]):
+        table.append(spark.range(0, 10, 1, 1).withColumn("slot", F.col("id") + first), batch_id)
     wanted = table.read_slots(19, 21)
-    assert [row["slot"] for row in rows_of(wanted, "slot")] == [19, 20, 21]
-    assert {Path(file).parent.name for file in wanted.inputFiles()} == {"batch=1", "batch=2"}
+    assert [row["slot"] for row in rows_of(wanted, "slot")] == [19, 19, 20, 20, 21, 21]
+    assert {Path(file).parent.name[6:] for file in wanted.inputFiles()} == {"1", "2", "6"}
+    assert (table.read_slots(0, 99).count(), table.read_slots(0, 99, before=4).count()) == (70, 30)
     assert table.read_slots(None, None).isEmpty()
 
 
+def test_a_running_writer_does_not_list_its_earlier_batches(spark, tmp_path, monkeypatch):
+    def write_batch(batch_id):
+        assert totals.read_last(before=batch_id).count() == bool(batch_id)
+        assert slots.read_slots(0, 9, before=batch_id).count() == batch_id
+        for table in (totals, slots):
+            table.append(spark.range(0, 1, 1, 1).withColumn("slot", F.lit(batch_id)), batch_id)
+
+    totals = BatchTable(spark, f"{tmp_path}/totals", "id bigint")
+    slots = SlottedTable(spark, f"{tmp_path}/slots", "id bigint")
+    write_batch(0)
+    monkeypatch.setattr(result_tables, "partition_values", None)
+    write_batch(1)
+    write_batch(2)
+
+
 def test_sent_messages_get_offsets_after_the_earlier_ones(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path))
     for payload in (b"first", b"second"):
@@ -120,6 +137,7 @@ def test_topics_are_opened_by_location(spark):
         "kafka.bootstrap.servers": "a:9092,b:9092",
         "subscribe": "logs",
         "startingOffsets": "latest",
+        "includeHeaders": "true",
         "minPartitions": "64",
     }
     assert kafka.write_options()["topic"] == "logs"
@@ -161,3 +179,13 @@ def test_record_files_load_whole_or_not_at_all(spark, tmp_path):
     [faulty] = rows_of(spark.read.parquet(f"{tmp_path}/quarantine"))
     assert (faulty["position"], faulty["reason"], faulty["bad_field"]) == (3, "bad_number", "hot")
     assert faulty["line"] == csv_line(record(hot="x"))
+
+
+def test_an_int_is_whole_by_its_digits_not_by_rounding(spark):
+    whole = ["7.000", "70e-1", ".5e1", "1.25E+2", "0e-400", "-0.0", " +2147483647.0 "]
+    broken = ["7.00000000000000001", "1e-400", "75e-1", "2147483647.0000000001", "1e400"]
+    lines = spark.createDataFrame(
+        [(csv_line(record(hot=c)),) for c in whole + broken], "line string"
+    )
+    faults = [row.bad_field for row in check_lines(lines).collect()]
+    assert faults == [None] * len(whole) + ["hot"] * len(broken)
