@@ -1,5 +1,6 @@
 """Synthetic variants of connection records: slightly different numbers, the same label."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from flowguard.operators.ordered import number_rows
 from flowguard.operators.unpivot import feature_name, unpivot
 from flowguard.schema import CATEGORICAL, FIELDS, RATES, require_columns
 from flowguard.sources.storage import materialize
+from flowguard.tasks import task_count
 
 # How far a synthetic record may depart from its original.
 JITTERED_COUNTERS = ("duration", "src_bytes", "dst_bytes", "count", "srv_count")
@@ -127,10 +129,14 @@ def _look_up_inline(records: DataFrame, vocabulary: DataFrame, draws: Draws) ->
 def _look_up_by_join(records: DataFrame, vocabulary: DataFrame, draws: Draws) -> DataFrame:
     numbered = materialize(number_rows(vocabulary, ["feature_no"], ["value"], "place"))
     for number, name in enumerate(CATEGORICAL):
-        values = numbered.where(F.col("feature_no") == number).select(
-            (F.col("place") - 1).alias("_entry"), F.col("value").alias(f"_new_{name}")
-        )
+        values = numbered.where(F.col("feature_no") == number)
+        # The picks of a feature with few values would meet in as few tasks, so these are repeated.
+        salts = math.ceil(task_count(records.sparkSession) / values.count())
+        values = values.select(
+            F.explode(F.sequence((F.col("place") - 1) * salts, F.col("place") * salts - 1)), "value"
+        ).toDF("_entry", f"_new_{name}")
+        picked = F.col(f"_pick_{name}") * salts + draws.integer("salt", 0, salts)
         # Most rows keep their value. Scattered negative keys stop them from meeting in one task.
-        entry = F.coalesce(f"_pick_{name}", draws.integer("scatter", -(2**31), 0))
+        entry = F.coalesce(picked, draws.integer("scatter", -(2**31), 0))
         records = records.withColumn("_entry", entry).join(values, "_entry", "left").drop("_entry")
     return records

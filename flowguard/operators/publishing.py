@@ -1,28 +1,30 @@
 """The log publisher: labelled records become the messages that a fleet of devices would send."""
 
 import logging
+import math
+import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flowguard.functions.draws import Draws
-from flowguard.functions.records import device_name, is_attack
+from flowguard.functions.records import device_name, is_attack, record_class
 from flowguard.functions.times import iso_text
-from flowguard.operators.augment import JITTERED_COUNTERS, augment
+from flowguard.operators.augment import augment
 from flowguard.operators.messages import log_payload
-from flowguard.operators.sampling import draw_balanced
+from flowguard.operators.sampling import draw_balanced, draw_sequence
 from flowguard.schema import FIELDS
 from flowguard.sources.record_files import load_records
 from flowguard.sources.storage import scratch_folder
 from flowguard.sources.topics import Topic
+from flowguard.tasks import task_count
 
 log = logging.getLogger(__name__)
 
 # What a folder topic can keep beside each payload to trace it back to its record.
 TRACE_COLUMNS = "line_id bigint, device_id string, synthetic boolean"
-
-_LARGEST_INT = 2**31 - 1
+SEQUENCE_COLUMNS = "record_id bigint, record_class string, device_id string, synthetic boolean"
 
 
 @dataclass(frozen=True)
@@ -39,30 +41,73 @@ class PublishSettings:
             raise ValueError(f"at least one device is needed, got {self.devices}")
 
 
-def draw_logs(records: DataFrame, key: str, settings: PublishSettings) -> DataFrame:
-    """Draw the classes evenly, perturb a share of the draws and give each a `device_id`."""
-    draw_key = [key, "copy_no"]
-    drawn = draw_balanced(records, key, settings.messages, settings.seed)
-    logs = augment(drawn, draw_key, settings.synthetic_share, settings.seed, records)
-    device_no = Draws(settings.seed, draw_key).integer("device", 1, settings.devices + 1)
-    # A log's counters have 32 bits. A larger one would be decoded as null, and not be scored.
-    counters = {
-        name: F.when(F.col(name) > _LARGEST_INT, _LARGEST_INT).otherwise(F.col(name))
-        for name in JITTERED_COUNTERS
-    }
-    return logs.withColumns({**counters, "device_id": device_name(device_no)})
-
-
 def publish_records(
     lines: DataFrame, topic: Topic, settings: PublishSettings = PublishSettings()
 ) -> dict[str, int]:
-    """Publish logs made from the accepted record files; returns how many of each class."""
-    records = load_records(lines, scratch_folder(lines.sparkSession, "records")).records
+    """Publish logs made from the accepted record files; returns how many of each class.
+
+    The messages leave in random order, whatever that of the files. Their times rise evenly from the
+    start of this call to the moment at which sending begins.
+    """
+    began, tasks = _now_micros(), task_count(lines.sparkSession)
+    loaded = load_records(lines, scratch_folder(lines.sparkSession, "records"))
+    key = ["line_id", "copy_no"]
+    drawn = draw_balanced(loaded.records, "line_id", settings.messages, settings.seed)
+    draws = Draws(settings.seed, key)
+    shuffled = (
+        _as_logs(drawn, key, loaded.records, settings)
+        .repartitionById(tasks, draws.integer("task", 0, tasks).cast("int"))
+        .sortWithinPartitions(draws.uniform("turn"))
+    )
+    expected = (settings.messages or loaded.records_loaded) / tasks
+    place_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    progress = F.least(place_in_task / (expected + 6 * math.sqrt(expected) + 6), F.lit(1))
+    since_start = (F.spark_partition_id() + progress) / tasks * (_now_micros() - began)
+    return _send(shuffled, began + since_start.cast("long"), topic, "line_id")
+
+
+def publish_sequence(
+    records: DataFrame,
+    topic: Topic,
+    settings: PublishSettings = PublishSettings(),
+    delay_seconds: float = 0.5,
+) -> dict[str, int]:
+    """Publish exactly as many logs as asked for, timed as if a fleet sent them a delay apart.
+
+    `records` need a unique `record_id`. Nothing waits: the times run ahead from the start of this
+    call. Returns how many messages of each class were sent.
+    """
+    began, tasks = _now_micros(), task_count(records.sparkSession)
+    size = settings.messages or records.count()
+    drawn = draw_sequence(records, "record_id", size, settings.seed)
+    in_order = (
+        _as_logs(drawn, ["draw_no"], records, settings)
+        .repartitionById(tasks, F.expr(f"int(draw_no * {tasks} div {size})"))
+        .sortWithinPartitions("draw_no")
+    )
+    micros = began + F.col("draw_no") * round(delay_seconds * 1e6)
+    return _send(in_order, micros, topic, "record_id", record_class().alias("record_class"))
+
+
+def _as_logs(
+    drawn: DataFrame, key: list[str], records: DataFrame, settings: PublishSettings
+) -> DataFrame:
+    """Perturb a share of the draws and give each a `device_id`."""
+    logs = augment(drawn, key, settings.synthetic_share, settings.seed, records)
+    device_no = Draws(settings.seed, key).integer("device", 1, settings.devices + 1)
+    return logs.withColumn("device_id", device_name(device_no))
+
+
+def _send(logs: DataFrame, micros: Column, topic: Topic, *beside: Column | str) -> dict[str, int]:
     sent = Observation()
-    logs = draw_logs(records, "line_id", settings).observe(
+    logs = logs.withColumn("sent_at", F.timestamp_micros(micros)).observe(
         sent, F.count_if(~is_attack()).alias("normal"), F.count_if(is_attack()).alias("attack")
     )
-    payload = log_payload(iso_text(F.current_timestamp()), F.col("device_id"), F.struct(*FIELDS))
-    topic.send(logs.select("line_id", "device_id", "synthetic", payload.alias("payload")))
+    payload = log_payload(iso_text(F.col("sent_at")), F.col("device_id"), F.struct(*FIELDS))
+    topic.send(logs.select(*beside, "device_id", "synthetic", payload.alias("payload")))
     log.info("sent %(normal)d normal and %(attack)d attack messages", sent.get)
     return sent.get
+
+
+def _now_micros() -> int:
+    return time.time_ns() // 1000

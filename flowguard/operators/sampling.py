@@ -3,18 +3,18 @@
 import itertools
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.functions.costly import evaluate_once
 from flowguard.functions.draws import Draws
 from flowguard.functions.records import is_attack, record_class
+from flowguard.operators.ordered import number_rows
+from flowguard.operators.salting import salted_join
 from flowguard.operators.search import count_cuts_below
 from flowguard.sources.storage import write_table
 from flowguard.tasks import task_count
 
-# Above this mean a Poisson count is drawn from the normal curve instead of a table.
-_LARGEST_TABULATED_MEAN = 10_000
 _COPIES_PER_CHUNK = 100
 
 
@@ -32,11 +32,7 @@ def draw_balanced(
     record, and `size` defaults to the number of records. Each record decides by a Poisson count
     how often it is drawn, so the records are neither numbered nor shuffled.
     """
-    if size is not None and size <= 0:
-        raise ValueError(f"the sample size must be positive, got {size}")
-    normals, attacks = records.agg(F.count_if(~is_attack()), F.count_if(is_attack())).first()
-    if not normals or not attacks:
-        raise ValueError(f"both classes are needed, got {normals} normal and {attacks} attack")
+    normals, attacks = _class_sizes(records, size)
     per_class = (size or normals + attacks) / 2
     draws = Draws(seed, [key])
     counted = _with_poisson(records, "_if_normal", per_class / normals, draws)
@@ -54,18 +50,33 @@ def draw_balanced(
     return chunks.select(*records.columns, F.explode(F.sequence("_first", last)).alias("copy_no"))
 
 
+def draw_sequence(records: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
+    """Exactly `size` independent draws of a class and a record of it, by `draw_no` from 0."""
+    normals, attacks = _class_sizes(records, size)
+    draws = Draws(seed, ["draw_no"])
+    attack = draws.chance("class", 0.5)
+    place = F.when(attack, draws.integer("attack", 1, attacks + 1))
+    picks = records.sparkSession.range(size).toDF("draw_no").withColumns(
+        {"_attack": attack, "_place": place.otherwise(draws.integer("normal", 1, normals + 1))}
+    )
+    numbered = number_rows(records.withColumn("_attack", is_attack()), ["_attack"], [key], "_place")
+    return salted_join(picks, numbered, ["_attack", "_place"]).select(*records.columns, "draw_no")
+
+
+def _class_sizes(records: DataFrame, sample_size: int | None) -> tuple[int, int]:
+    normals, attacks = records.agg(F.count_if(~is_attack()), F.count_if(is_attack())).first()
+    if not normals or not attacks:
+        raise ValueError(f"both classes are needed, got {normals} normal and {attacks} attack")
+    if sample_size is not None and sample_size <= 0:
+        raise ValueError(f"the sample size must be positive, got {sample_size}")
+    return normals, attacks
+
+
 def _with_poisson(rows: DataFrame, name: str, mean: float, draws: Draws) -> DataFrame:
-    if mean > _LARGEST_TABULATED_MEAN:
-        count = F.rint(mean + math.sqrt(mean) * _standard_normal(draws))
-        return rows.withColumn(name, count.cast("int"))
+    """Look a uniform draw up in the distribution, whose table grows with the root of the mean."""
     reach = 8 * math.sqrt(mean) + 15
     counts = range(max(0, int(mean - reach)), int(mean + reach))
     chances = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in counts)
     cumulative = list(itertools.accumulate(chances))
     searched = count_cuts_below(rows, name, draws.uniform("copies"), cumulative, "double")
     return searched.withColumn(name, F.col(name) + counts.start)
-
-
-def _standard_normal(draws: Draws) -> Column:
-    radius = F.sqrt(-2 * F.log(1 - draws.uniform("radius")))
-    return radius * F.cos(draws.uniform("angle", 0, 2 * math.pi))

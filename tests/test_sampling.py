@@ -3,23 +3,37 @@
 import json
 import math
 from collections import Counter
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from itertools import accumulate, pairwise
 from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
-from flowguard.models.detectors import NetworkDetector
+from flowguard.models.detectors import LinearDetector, NetworkDetector
 from flowguard.operators import augment as augmenting
 from flowguard.operators.augment import JITTERED_COUNTERS, augment
+from flowguard.operators.publishing import PublishSettings, publish_records
 from flowguard.operators.sampling import draw_balanced
-from flowguard.plans.board import records_to_status_board
-from flowguard.plans.ingest import publish_log_messages
+from flowguard.plans.board import launch_with_own_model, records_to_status_board
+from flowguard.plans.ingest import publish_log_messages, publish_timed_sequence
 from flowguard.plans.records import augment_records, balanced_resample
 from flowguard.schema import CATEGORICAL, FIELDS, RATES
 from flowguard.sources.dataset import Dataset
 from flowguard.sources.record_files import load_records
-from tests.rows import is_near, margin, random_records, read_table, record, record_frame, rows_of
+from flowguard.sources.topics import FolderTopic
+from tests.rows import (
+    csv_line,
+    is_near,
+    margin,
+    parse_log,
+    random_records,
+    read_table,
+    record,
+    record_frame,
+    rows_of,
+)
+from tests.test_corruption import decode_by_the_rules
 
 
 def assert_is_variant(variant, original, vocabulary):
@@ -146,7 +160,7 @@ def test_the_launched_system_shows_the_verdict_on_each_last_log(spark, odd_table
     cards = rows_of(records_to_status_board(spark, odd_tables))
 
     def is_flagged(row):
-        return (margin(json.loads(row["payload"])["features"], network) or 0) > 0
+        return (margin(decode_by_the_rules(row["payload"].encode()), network) or 0) > 0
 
     assert len(cards) == 10 and not spark.streams.active
     for card in cards:
@@ -154,3 +168,50 @@ def test_the_launched_system_shows_the_verdict_on_each_last_log(spark, odd_table
         assert (card["messages"], card["attacks"]) == (len(sent), sum(map(is_flagged, sent)))
         assert card["status"] == ("ATTACK" if is_flagged(card) else "NORMAL")
         assert card["original_label"] == json.loads(card["payload"])["features"]["label"]
+
+
+def test_sorted_records_are_sent_in_random_order_each_at_its_own_time(spark, tmp_path):
+    records = [record(src_bytes=2**31 - 1)] * 1_000 + [record(label="smurf")] * 1_000
+    lines = [(number, "sorted.csv", csv_line(values)) for number, values in enumerate(records)]
+    lines = spark.createDataFrame(lines, "line_id bigint, file_name string, line string")
+    topic = FolderTopic(spark, str(tmp_path))
+    publish_records(lines, topic, PublishSettings(synthetic_share=1))
+    sent = [json.loads(row["payload"]) for row in rows_of(topic.read(), "offset")]
+    changes = sum(a["features"]["label"] != b["features"]["label"] for a, b in pairwise(sent))
+    assert is_near(changes, len(sent) / 2)
+    times = [datetime.fromisoformat(log["timestamp"]) for log in sent]
+    assert all(earlier < later for earlier, later in pairwise(times))
+    assert max(log["features"]["src_bytes"] for log in sent) > 2**31
+
+
+def test_a_timed_sequence_has_independent_draws_half_a_second_apart(spark, tables):
+    originals = {row["record_id"]: row for row in read_table(tables, "connections").to_pylist()}
+    size, vocabulary = len(originals), vocabulary_of(originals.values())
+    rows = rows_of(publish_timed_sequence(spark, tables), "message_no")
+    began = datetime.fromisoformat(rows[0]["timestamp"])
+    assert [(row["message_no"], row["timestamp"]) for row in rows] == [
+        (n + 1, (began + timedelta(seconds=n / 2)).isoformat()) for n in range(size)
+    ]
+    normal = [originals[row["record_id"]]["label"] == "normal" for row in rows]
+    assert [row["normal_count"] for row in rows] == list(accumulate(normal))
+    assert is_near(sum(normal), size / 2)
+    assert is_near(sum(a != b for a, b in pairwise(normal)), size / 2)
+    assert is_near(sum(a["record_id"] < b["record_id"] for a, b in pairwise(rows)), size / 2)
+    assert is_near(sum(a["device_id"] == b["device_id"] for a, b in pairwise(rows)), size / 10)
+    for row in rows:
+        features, original = parse_log(row["payload"])["features"], originals[row["record_id"]]
+        if row["synthetic"]:
+            assert_is_variant(features, original, vocabulary)
+        else:
+            assert_is_copy(features, original)
+
+
+def test_a_users_model_runs_in_the_whole_system(spark, odd_tables):
+    linear = LinearDetector.load(spark, odd_tables)
+    rows = rows_of(launch_with_own_model(spark, odd_tables), "message_no")
+    last = {row["device_id"]: row["message_no"] for row in rows}
+    for number, row in enumerate(rows, start=1):
+        expected = margin(decode_by_the_rules(row["payload"].encode()), linear)
+        assert row["prediction"] == (None if expected is None else expected > 0)
+        assert row["status"] == ("ATTACK" if row["prediction"] else "NORMAL")
+        assert (row["message_no"], row["on_board"]) == (number, last[row["device_id"]] == number)
