@@ -16,6 +16,7 @@ from flowguard.models.base import Model
 from flowguard.models.detectors import Detector
 from flowguard.operators.messages import log_payload
 from flowguard.operators.ordered import Running, scan_groups
+from flowguard.operators.salting import has_key_hash, hot_key_hashes
 from flowguard.operators.scoring import score_records
 from flowguard.schema import CATEGORICAL, FIELDS, require_columns
 from flowguard.sources.result_tables import DailyTable
@@ -25,40 +26,63 @@ from flowguard.sources.storage import write_table
 REPLAY_COLUMNS = "log_id bigint, device_id string, timestamp string"
 
 _LOG_HEADER = ("log_id", "arrived_at", "device_id", "timestamp")
+_PAIR = ("device_id", "timestamp")
+
+# Up to this many rows with one device and timestamp may meet in one task.
+CROWDED_PAIR_ROWS = 100_000
 
 
 def once_per_log(rows: DataFrame, *columns: str) -> DataFrame:
     """`log_id` and some columns, without stored copies.
 
     Call this after scoring: copies are few, and scoring them costs far less than shuffling whole
-    records would.
+    records would. Since copies are exact, whole rows are compared, which needs no sort.
     """
-    return rows.select("log_id", *columns).dropDuplicates(["log_id"])
+    return rows.select("log_id", *columns).distinct()
 
 
 def compact_archive(logs: DataFrame, output: str) -> DataFrame:
-    """Write the archive by arrival day with each log once, as its first delivery.
+    """Write the `compacted_logs` by arrival day."""
+    return write_table(compacted_logs(logs), output, ["arrival_day"])
+
+
+def compacted_logs(logs: DataFrame) -> DataFrame:
+    """The archive with each log once, as its first delivery.
 
-    `deliveries` counts the log's distinct ids and `stored_rows` all its rows. Both steps combine
-    rows before they shuffle, so one log may be copied or sent again any number of times.
+    `deliveries` counts the log's distinct ids and `stored_rows` all its rows. Ordinary rows are
+    shuffled once, by device and timestamp. Those of a pair too frequent for one task are combined
+    before each of two shuffles instead, so a log may be copied or sent any number of times.
     """
-    content = ["timestamp", "device_id", "features"]
-    nested = logs.withColumn("features", F.struct(*FIELDS))
-    deliveries = nested.groupBy("log_id", "arrived_at", *content).agg(F.count("*").alias("copies"))
-    compacted = deliveries.groupBy(*content).agg(
-        F.min("log_id").alias("log_id"),
-        F.min_by("arrived_at", "log_id").alias("arrived_at"),
-        F.count("*").alias("deliveries"),
-        F.sum("copies").alias("stored_rows"),
+    nested = logs.select(*_LOG_HEADER, F.struct(*FIELDS).alias("features"))
+    is_hot = has_key_hash(_PAIR, _crowded_pairs(logs))
+    compacted = _first_deliveries(nested.where(~is_hot).repartition(*_PAIR)).union(
+        _first_deliveries(nested.where(is_hot))
     )
-    archive = compacted.select(
+    return compacted.select(
         *_LOG_HEADER,
         "features",
         "deliveries",
         "stored_rows",
         utc_day("arrived_at").alias("arrival_day"),
     )
-    return write_table(archive, output, ["arrival_day"])
+
+
+def _crowded_pairs(logs: DataFrame) -> list[int]:
+    """The hashes of the pairs that have more rows than a task should. Reads only their columns."""
+    candidates = logs.where(has_key_hash(_PAIR, hot_key_hashes(logs, _PAIR)))
+    counts = candidates.groupBy(F.xxhash64(*_PAIR)).count()
+    return [pair for pair, _ in counts.where(F.col("count") > CROWDED_PAIR_ROWS).collect()]
+
+
+def _first_deliveries(nested: DataFrame) -> DataFrame:
+    content = [*_PAIR, "features"]
+    deliveries = nested.groupBy("log_id", "arrived_at", *content).agg(F.count("*").alias("copies"))
+    return deliveries.groupBy(*content).agg(
+        F.min("log_id").alias("log_id"),
+        F.min_by("arrived_at", "log_id").alias("arrived_at"),
+        F.count("*").alias("deliveries"),
+        F.sum("copies").alias("stored_rows"),
+    )
 
 
 def replay_messages(archive: DataFrame) -> DataFrame:
@@ -95,11 +119,15 @@ def rescore_archive(
         span = utc_midnight(min(days)), utc_midnight(max(days) + timedelta(days=1))
         logs = logs.where(F.col("arrived_at").between(*span) & F.col("arrival_day").isin(*days))
     table = rescored_table(logs.sparkSession, output)
-    verdicts = once_per_log(score_records(logs, model), *table.schema.names[1:])
-    table.append(verdicts, table.next_batch())
+    table.append(daily_verdicts(logs, model, table.schema.names[1:]), table.next_batch())
     return table.read()
 
 
+def daily_verdicts(logs: DataFrame, model: Model, columns: Sequence[str]) -> DataFrame:
+    """Each log's verdict once, gathered by `arrival_day` so that a task writes few files."""
+    return once_per_log(score_records(logs, model), *columns).hint("rebalance", "arrival_day")
+
+
 def running_class_counts(logs: DataFrame) -> DataFrame:
     """For every delivery, how many normal and attack logs the fleet had sent up to it."""
     classes = once_per_log(logs.withColumn("is_attack", is_attack()), "is_attack")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flowguard.functions.records import says_attack
 from flowguard.functions.times import HOUR_MICROS, utc_day, utc_hour
 from flowguard.operators.ordered import Previous, Running, Total, scan_groups
+from flowguard.schema import NO_LABEL, NORMAL_LABEL
 from flowguard.sources.storage import materialize
 
 # Sketches count exactly up to 2**14 devices, and beyond that with a standard error of 0.8%.
@@ -99,9 +100,11 @@ def surges(
 def attack_sequences(detections: DataFrame, within_micros: int = HOUR_MICROS) -> DataFrame:
     """How often one kind of attack was the next on a device after another, soon enough to matter.
 
-    Only neighbours in the device's own time are compared, among its labelled attack verdicts.
+    Only neighbours in the device's own time are compared, among the attack verdicts whose label
+    names a kind of attack. False alarms and unlabelled verdicts neither count nor separate others.
     """
-    attacks = _attacks_on_devices(detections).dropna(subset=["event_time", "original_label"])
+    is_real = ~F.col("original_label").isin(NORMAL_LABEL, NO_LABEL)
+    attacks = _attacks_on_devices(detections).where(is_real & F.col("event_time").isNotNull())
     steps = scan_groups(
         attacks.select(
             "device_id", F.unix_micros("event_time").alias("micros"), "offset", "original_label"

@@ -4,7 +4,7 @@ Nothing but `device_id` and the text of `timestamp` ties a verdict to a log, and
 share such a pair. Both sides are therefore reduced to one row per pair before they meet.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard.functions.records import says_attack
@@ -18,8 +18,9 @@ from flowguard.functions.times import (
 from flowguard.models.base import Model
 from flowguard.operators.archive import once_per_log
 from flowguard.operators.ordered import Running, percentile, rank_values, scan_groups
+from flowguard.operators.prefilter import might_be_among
 from flowguard.operators.scoring import score_records
-from flowguard.schema import VERDICT_DDL
+from flowguard.schema import FIELDS, VERDICT_DDL
 from flowguard.sources.result_tables import BatchTable
 from flowguard.sources.storage import materialize
 
@@ -44,18 +45,36 @@ def audit_deliveries(logs: DataFrame, detections: DataFrame) -> DataFrame:
     return counts.where(F.col("logs") != F.col("detections")).withColumn("finding", finding)
 
 
-def conflicting_verdicts(detections: DataFrame) -> DataFrame:
-    """The pairs that were called an attack by some verdicts but not by all."""
-    return (
+def conflicting_verdicts(logs: DataFrame, detections: DataFrame) -> DataFrame:
+    """The pairs that were called an attack by some verdicts but not by all.
+
+    That is a 'contradiction' only if one log has the pair, however often it was sent. With several
+    different logs the `finding` is 'ambiguous', since each verdict may be right about its own, and
+    with none it is 'orphan'.
+    """
+    disputed = materialize(
         detections.dropna(subset=PAIR)
         .groupBy(*PAIR)
         .agg(
             F.count("*").alias("detections"),
             F.count_if(says_attack()).alias("attacks"),
-            F.max_by("status", "offset").alias("last_status"),
+            F.max_by("status", "arrival").alias("last_status"),
         )
         .where(F.col("attacks").between(1, F.col("detections") - 1))
     )
+    contents = (
+        logs.where(might_be_among(F.struct(*PAIR), disputed.select(F.struct(*PAIR))))
+        .groupBy(*PAIR)
+        .agg(F.count_distinct(_content()).alias("logs"))
+    )
+    finding = F.when(F.col("logs") == 1, "contradiction").when(F.col("logs") > 1, "ambiguous")
+    found = disputed.join(contents, PAIR, "left").fillna(0, "logs")
+    return found.withColumn("finding", finding.otherwise("orphan"))
+
+
+def _content() -> Column:
+    """A hash of a log's record. A hash skips nulls, so where they are is hashed too."""
+    return F.expr(f"xxhash64({', '.join(f'`{name}`, isnull(`{name}`)' for name in FIELDS)})")
 
 
 def verdict_outages(logs: DataFrame, detections: DataFrame, min_minutes: int = 30) -> DataFrame:
@@ -93,19 +112,22 @@ def verdict_outages(logs: DataFrame, detections: DataFrame, min_minutes: int = 3
 def verdict_changes(logs: DataFrame, detections: DataFrame, model: Model) -> DataFrame:
     """Per label, how many published verdicts would be different if the model had given them.
 
-    A pair's first log is scored, and compared with the pair's last verdict.
+    A log is compared with the last verdict about its pair. Where different logs share a pair, it
+    is unknown which of them a verdict was about, so these are left out.
     """
-    rescored = score_records(logs, model).select(*PAIR, "log_id", "label", "status")
+    rescored = score_records(logs, model).withColumn("content", _content())
     pairs = (
-        rescored.unionByName(detections.select(*PAIR, "offset", "status"), allowMissingColumns=True)
+        rescored.select(*PAIR, "log_id", "content", "label", "status")
+        .unionByName(detections.select(*PAIR, "arrival", "status"), allowMissingColumns=True)
         .dropna(subset=PAIR)
         .groupBy(*PAIR)
         .agg(
+            (F.min("content") == F.max("content")).alias("has_one_log"),
             F.min_by("label", "log_id").alias("label"),
             F.min_by(says_attack(), "log_id").alias("now"),
-            F.max_by(says_attack(), "offset").alias("before"),
+            F.max_by(says_attack(), "arrival").alias("before"),
         )
-        .dropna(subset=["now", "before"])
+        .where(F.col("has_one_log") & F.col("before").isNotNull())
     )
     now, before = F.col("now"), F.col("before")
     return pairs.groupBy("label").agg(
@@ -124,7 +146,7 @@ def verdict_history(spark: SparkSession, path: str) -> BatchTable:
 
 def store_live_verdicts(detections: DataFrame, history: BatchTable) -> None:
     """Add the last detection of every pair that the history lacks."""
-    last = F.max_by(F.struct("status", "original_label"), "offset").alias("last")
+    last = F.max_by(F.struct("status", "original_label"), "arrival").alias("last")
     live = detections.dropna(subset=PAIR).groupBy(*PAIR).agg(last)
     added = live.join(history.read(), PAIR, "left_anti").select(*PAIR, "last.*")
     history.append(added.withColumn("origin", F.lit("live")), history.next_batch())
@@ -132,13 +154,17 @@ def store_live_verdicts(detections: DataFrame, history: BatchTable) -> None:
 
 def backfill_verdicts(logs: DataFrame, model: Model, history: BatchTable) -> None:
     """Score the first log of every pair that the history lacks, and add these verdicts to it."""
+    added = score_records(logs_without_verdict(logs, history.read()), model)
+    history.append(added.withColumn("origin", F.lit("backfill")), history.next_batch())
+
+
+def logs_without_verdict(logs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The first log of every pair that has no verdict. Only such logs are shuffled whole."""
     first_logs = logs.dropna(subset=PAIR).groupBy(*PAIR).agg(F.min("log_id").alias("log_id"))
-    # Once stored, the ids have a known size: while they are few, no whole log is shuffled.
-    wanted = materialize(first_logs.join(history.read(), PAIR, "left_anti").select("log_id"))
-    # Copies are dropped first, so that those of one log never meet in one task of the join.
-    unscored = logs.dropDuplicates(["log_id"]).join(wanted, "log_id", "left_semi")
-    added = score_records(unscored, model).withColumn("origin", F.lit("backfill"))
-    history.append(added, history.next_batch())
+    wanted = materialize(first_logs.join(verdicts, PAIR, "left_anti").select("log_id"))
+    # Copies are dropped before the exact join, so that those of one log never meet in one task.
+    likely = logs.where(might_be_among(F.col("log_id"), wanted)).distinct()
+    return likely.join(wanted, "log_id")
 
 
 def hourly_delays(detections: DataFrame) -> DataFrame:

@@ -1,16 +1,17 @@
 """Episodes: a device's events, grouped until it has been quiet for a while.
 
 Events are first reduced to stretches, one per slot of the quiet time's length. No slot can hold two
-episodes, and a device's rows are then bounded by the time it covers, not by how much it sends. So
-a plain window over the device is safe.
+episodes, and a device's rows are then bounded by the time it covers, not by how much it sends.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flowguard.functions.records import is_attack, says_attack
-from flowguard.functions.times import MINUTE_MICROS, event_time, period_number
+from flowguard.functions.times import DAY_MICROS, MINUTE_MICROS, event_time, period_number
 from flowguard.operators.delivery import PAIR
+from flowguard.operators.salting import salted_join
+from flowguard.sources.storage import materialize
 
 QUIET_MINUTES = 5
 
@@ -20,51 +21,107 @@ def quiet_slot(quiet_minutes: int) -> Column:
     return period_number(F.unix_micros("event_time"), quiet_minutes * MINUTE_MICROS).alias("slot")
 
 
+def attack_stretches(detections: DataFrame, quiet_minutes: int) -> DataFrame:
+    """The attack verdicts that have a device and an event time, per device, label and slot."""
+    return (
+        detections.where(says_attack())
+        .dropna(subset=["device_id", "event_time"])
+        .groupBy("device_id", "original_label", quiet_slot(quiet_minutes))
+        .agg(
+            F.min("event_time").alias("started_at"),
+            F.max("event_time").alias("ended_at"),
+            F.count("*").alias("attacks"),
+        )
+        .drop("slot")
+    )
+
+
+def find_incidents(detections: DataFrame, quiet_minutes: int = QUIET_MINUTES) -> DataFrame:
+    """The episodes of attack verdicts: `device_id`, `started_at` and `ended_at`."""
+    episodes = widen_to_episodes(attack_stretches(detections, quiet_minutes), quiet_minutes)
+    return episodes.select("device_id", "started_at", "ended_at").distinct()
+
+
 def widen_to_episodes(stretches: DataFrame, quiet_minutes: int) -> DataFrame:
-    """Replace each stretch's `started_at` and `ended_at` by those of its device's episode."""
-    by_start = Window.partitionBy("device_id").orderBy("started_at")
-    earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
-    quiet = F.unix_micros("started_at") - F.unix_micros(F.max("ended_at").over(earlier))
-    opens = quiet.isNull() | (quiet > quiet_minutes * MINUTE_MICROS)
-    episode = Window.partitionBy("device_id", "started_at")
+    """Replace each stretch's `started_at` and `ended_at` by those of its device's episode.
+
+    Stretches are first joined within each day. Only the chains that come near the day's ends, or go
+    beyond them, are then compared across days, so no task gets all of a device's stretches.
+    """
+    quiet, in_day = quiet_minutes * MINUTE_MICROS, ["device_id", "day"]
+    start, end = F.unix_micros("started_at"), F.unix_micros("ended_at")
+    chained = _chain(stretches.withColumn("day", period_number(start, DAY_MICROS)), in_day, quiet)
+    chained = materialize(chained)
+    days = chained.groupBy(*in_day).agg(
+        F.max("started_at").alias("last_start"), F.max("ended_at").alias("last_end")
+    )
+    # What reaches into a day from before it swallows the chains up to its end, and the one at it.
+    earlier_days = _before(Window.partitionBy("device_id").orderBy("day"))
+    days = days.withColumn("reach", F.max(F.unix_micros("last_end")).over(earlier_days) + quiet)
+    is_swallowed = (start <= F.col("reach")).eqNullSafe(True)
+    edge = F.when(is_swallowed, 0).when(F.col("started_at") == F.col("last_start"), 1)
+    marked = chained.join(days, in_day).withColumn("edge", edge)
+    edges = (
+        marked.dropna(subset="edge")
+        .groupBy(*in_day, "edge")
+        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"))
+    )
+    across = _chain(edges, ["device_id"], quiet).select(
+        *in_day, "edge", start.alias("wide_start"), end.alias("wide_end")
+    )
+    widened = {
+        "started_at": F.coalesce(F.timestamp_micros("wide_start"), "started_at"),
+        "ended_at": F.coalesce(F.timestamp_micros("wide_end"), "ended_at"),
+    }
+    joined = marked.join(across, [*in_day, "edge"], "left")
+    return joined.withColumns(widened).select(*stretches.columns)
+
+
+def _chain(stretches: DataFrame, keys: list[str], quiet_micros: int) -> DataFrame:
+    by_start = Window.partitionBy(*keys).orderBy("started_at")
+    quiet = F.unix_micros("started_at") - F.unix_micros(F.max("ended_at").over(_before(by_start)))
+    opens = quiet.isNull() | (quiet > quiet_micros)
     return (
         stretches.withColumn("opening", F.when(opens, F.col("started_at")))
         .withColumn("started_at", F.max("opening").over(by_start))
-        .withColumn("ended_at", F.max("ended_at").over(episode))
+        .withColumn("ended_at", F.max("ended_at").over(Window.partitionBy(*keys, "started_at")))
         .drop("opening")
     )
 
 
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def time_to_detect(
     logs: DataFrame, detections: DataFrame, quiet_minutes: int = QUIET_MINUTES
 ) -> DataFrame:
     """Each episode of logs labelled as attacks, and when a verdict first flagged one of them.
 
     An attack is noticed as soon as any of its logs is flagged, so this, more than the share of
-    flagged logs, is what responders experience. `detected_at` is null for a missed episode.
+    flagged logs, is what responders experience. The device's clock only groups the logs; the delay
+    runs on the server's, from `first_log_at` to `detected_at`, which is null for a missed episode.
+    An alarm that came before its log was about some other log, and is ignored.
     """
-    attacks = logs.where(is_attack() & F.col("label").isNotNull()).select(*PAIR)
-    alarms = detections.where(says_attack()).select(*PAIR, F.col("arrived_at").alias("alarm_at"))
+    attacks = logs.where(is_attack() & F.col("label").isNotNull())
+    attacks = attacks.groupBy(*PAIR).agg(F.min("arrived_at").alias("log_at"))
+    alarms = materialize(detections.where(says_attack()).select(*PAIR, "arrived_at"))
+    answered = salted_join(alarms, attacks, PAIR).where(F.col("arrived_at") >= F.col("log_at"))
     stretches = (
-        attacks.unionByName(alarms, allowMissingColumns=True)
-        .groupBy(*PAIR)
-        .agg(
-            F.bool_or(F.col("alarm_at").isNull()).alias("has_attack"),
-            F.min("alarm_at").alias("alarm_at"),
-        )
-        .where("has_attack")
+        attacks.unionByName(answered, allowMissingColumns=True)
         .withColumn("event_time", event_time(F.col("timestamp")))
         .dropna(subset=["device_id", "event_time"])
         .groupBy("device_id", quiet_slot(quiet_minutes))
         .agg(
             F.min("event_time").alias("started_at"),
             F.max("event_time").alias("ended_at"),
-            F.min("alarm_at").alias("alarm_at"),
+            F.min("log_at").alias("log_at"),
+            F.min("arrived_at").alias("alarm_at"),
         )
     )
     return (
         widen_to_episodes(stretches, quiet_minutes)
         .groupBy("device_id", "started_at", "ended_at")
-        .agg(F.min("alarm_at").alias("detected_at"))
-        .withColumn("delay_micros", F.unix_micros("detected_at") - F.unix_micros("started_at"))
+        .agg(F.min("log_at").alias("first_log_at"), F.min("alarm_at").alias("detected_at"))
+        .withColumn("delay_micros", F.unix_micros("detected_at") - F.unix_micros("first_log_at"))
     )

@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowguard.functions.costly import compile_apart
 from flowguard.functions.records import is_attack, is_complete, is_flagged
 from flowguard.models.detectors import Detector, LinearDetector, NetworkDetector
-from flowguard.models.matrices import Features, TermWeights, batch_function, in_lists, scaled_inputs
+from flowguard.models.matrices import scaled_inputs
 from flowguard.operators.archive import once_per_log
 from flowguard.operators.augment import augment
 from flowguard.operators.unpivot import feature_name
@@ -22,16 +23,12 @@ def top_contributions(logs: DataFrame, detector: LinearDetector, places: int = 3
     Ties go to the feature whose name sorts first.
     """
     names = sorted(MODEL_INPUTS)
-    weights, scaling = TermWeights(detector.weights), detector.scaler.scaling()
-
-    def strongest(features: Features) -> pa.Array:
-        inputs = scaled_inputs(features, scaling)
-        shares = np.vstack([weights.contribution(name, inputs) for name in names]).T
-        best = np.argsort(-shares, axis=1, kind="stable")[:, :places]
-        columns = [best.astype(np.int32).ravel(), np.take_along_axis(shares, best, axis=1).ravel()]
-        return in_lists(pa.StructArray.from_arrays(columns, ["feature_no", "share"]), best.shape[1])
-
-    entries = batch_function(strongest, "array<struct<feature_no int, share double>>")
+    # Sorting by the negated share puts the largest first, and ties in the order of the names.
+    shares = (
+        F.struct((-detector.contribution(name)).alias("negated"), F.lit(n).alias("feature_no"))
+        for n, name in enumerate(names)
+    )
+    entries = F.slice(F.sort_array(compile_apart(F.array(*shares))), 1, places)
     explained = detector.with_margin(logs).where(is_flagged()).withColumn("entries", entries)
     # For an inner explode Spark would add a filter that computes the entries a second time.
     return (
@@ -42,7 +39,7 @@ def top_contributions(logs: DataFrame, detector: LinearDetector, places: int = 3
             (F.col("index") + 1).alias("place"),
             "device_id",
             feature_name(names, "entry.feature_no").alias("feature"),
-            F.col("entry.share").alias("contribution"),
+            (0 - F.col("entry.negated")).alias("contribution"),
             "margin",
         )
     )

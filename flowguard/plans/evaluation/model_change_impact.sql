@@ -6,8 +6,8 @@ WITH published AS (
 ),
 rescored AS (
     SELECT device_id, timestamp, label, status = 'ATTACK' AS is_flagged
-    FROM scored
-    QUALIFY row_number() OVER (PARTITION BY device_id, timestamp ORDER BY log_id) = 1
+    FROM (SELECT DISTINCT device_id, timestamp, $fields, status FROM scored)
+    QUALIFY count(*) OVER (PARTITION BY device_id, timestamp) = 1
 )
 SELECT label, count(*) AS verdicts, count(*) FILTER (was_flagged) AS flagged_before,
        count(*) FILTER (is_flagged AND NOT was_flagged) AS newly_flagged,

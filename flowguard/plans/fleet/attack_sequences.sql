@@ -5,7 +5,7 @@ FROM (
     SELECT device_id, lag(original_label) OVER in_time AS first_label, original_label AS next_label,
            epoch_us(event_time) - epoch_us(lag(event_time) OVER in_time) AS gap
     FROM device_detections
-    WHERE status = 'ATTACK' AND event_time IS NOT NULL AND original_label IS NOT NULL
+    WHERE status = 'ATTACK' AND event_time IS NOT NULL AND original_label NOT IN ('normal', 'N/A')
     WINDOW in_time AS (PARTITION BY device_id ORDER BY event_time, status_offset)
 )
 WHERE first_label <> next_label AND gap <= 3_600_000_000

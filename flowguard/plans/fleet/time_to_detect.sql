@@ -1,19 +1,22 @@
 -- uses: detections, archived_records
-WITH alarms AS (
-    SELECT device_id, timestamp, min(arrived_at) AS alarm_at
-    FROM detections
-    WHERE status = 'ATTACK'
-    GROUP BY device_id, timestamp
+WITH answered AS (
+    SELECT device_id, $event_time AS event_time, arrived_at AS log_at,
+           (SELECT min(alarm.arrived_at)
+            FROM detections alarm
+            WHERE alarm.status = 'ATTACK' AND alarm.device_id = log.device_id
+              AND alarm.timestamp = log.timestamp AND alarm.arrived_at >= log.arrived_at) AS alarm_at
+    FROM records log
+    WHERE label <> 'normal'
 ),
 attacks AS (
     SELECT *, event_time - lag(event_time) OVER in_time > INTERVAL 5 MINUTES AS after_quiet
-    FROM (SELECT device_id, timestamp, $event_time AS event_time FROM records WHERE label <> 'normal')
-    LEFT JOIN alarms USING (device_id, timestamp)
+    FROM answered
     WHERE device_id IS NOT NULL AND event_time IS NOT NULL
     WINDOW in_time AS (PARTITION BY device_id ORDER BY event_time)
 )
 SELECT device_id, min(event_time) AS started_at, max(event_time) AS ended_at,
-       min(alarm_at) AS detected_at, epoch_us(detected_at) - epoch_us(started_at) AS delay_micros
+       min(log_at) AS first_log_at, min(alarm_at) AS detected_at,
+       epoch_us(detected_at) - epoch_us(first_log_at) AS delay_micros
 FROM (
     SELECT *, count(*) FILTER (after_quiet) OVER (PARTITION BY device_id ORDER BY event_time) AS episode
     FROM attacks

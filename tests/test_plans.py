@@ -3,8 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from flowguard.functions.times import utc_day
+from flowguard.operators.archive import compacted_logs, daily_verdicts
+from flowguard.operators.delivery import logs_without_verdict
 from flowguard.operators.messages import decode_logs
 from flowguard.operators.ordered import number_rows
+from flowguard.operators.prefilter import might_be_among
 from flowguard.plans import evaluation, fleet
 from flowguard.sources.dataset import Dataset
 from flowguard.sources.topics import FolderTopic
@@ -29,6 +33,14 @@ def messages(spark, odd_tables):
     return FolderTopic(spark, Dataset(spark, odd_tables).path("log_messages")).read()
 
 
+@pytest.fixture
+def logs(spark, odd_tables):
+    """The archive in a session that broadcasts nothing, as if every table were large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return Dataset(session, odd_tables).logs()
+
+
 def test_scoring_parses_once_and_shuffles_nothing(messages, plan_of):
     plan = plan_of(verdict_messages(messages, NETWORK))
     assert (plan.count("from_json(StructField(timestamp"), plan.count("ArrowEvalPython")) == (1, 1)
@@ -65,3 +77,30 @@ def test_a_report_that_needs_no_features_does_not_read_them(spark, odd_tables, p
 def test_both_models_share_one_scan(spark, odd_tables, plan_of, query):
     plan = plan_of(query(spark, odd_tables))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
+def test_a_backfill_thins_the_archive_before_it_shuffles_whole_logs(logs, plan_of):
+    plan = plan_of(logs_without_verdict(logs, logs.where("log_id % 10 > 0")))
+    above_the_filter, _ = plan.split("Subquery", 1)
+    assert "Filter" in above_the_filter.rsplit("Exchange", 1)[1]
+    assert "FileScan" not in above_the_filter and "SortAggregate" not in plan
+
+
+def test_a_prefilter_passes_all_wanted_keys_and_few_others(spark):
+    passed = spark.range(100_000).where(might_be_among(F.col("id"), spark.range(0, 100_000, 20)))
+    assert passed.where("id % 20 = 0").count() == 5_000
+    assert passed.count() < 6_000
+
+
+def test_compaction_shuffles_ordinary_rows_once(logs, plan_of):
+    assert plan_of(compacted_logs(logs)).count("Exchange") == 1
+
+
+def test_rescoring_sorts_nothing_and_gathers_each_day(logs, plan_of):
+    dated = logs.withColumn("arrival_day", utc_day("arrived_at"))
+    plan = plan_of(daily_verdicts(dated, NETWORK, ["arrival_day", "device_id", "status"]))
+    assert "Sort" not in plan and "hashpartitioning(arrival_day" in plan
+
+
+def test_explanations_stay_in_the_jvm(spark, odd_tables, plan_of):
+    assert "Python" not in plan_of(evaluation.explain_detections(spark, odd_tables))
