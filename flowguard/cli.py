@@ -13,15 +13,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from flowguard.models.base import Model
-from flowguard.models.detectors import DETECTOR_KINDS, Detector, load_detector
-from flowguard.models.plugin import PluginModel, load_predictor
-from flowguard.models.registry import ModelRegistry
-from flowguard.models.scaler import Scaler
+from flowguard.models.clustering import assign_clusters, cluster_records
+from flowguard.models.detectors import Detector
+from flowguard.models.novelty import NoveltyModel
+from flowguard.models.plugin import PluginModel
+from flowguard.models.promotion import promote_if_better
+from flowguard.models.registry import DETECTOR_KINDS, ModelRegistry, current_folder, load_detector
+from flowguard.models.traffic_kinds import TrafficClassifier
 from flowguard.models.training import balanced_training_mix, fit_linear, fit_network
 from flowguard.models.tuning import cross_validate
-from flowguard.operators import archive, delivery
+from flowguard.operators import archive, delivery, publishing, sampling
+from flowguard.operators.episodes import find_incidents
+from flowguard.operators.evidence import export_evidence
 from flowguard.operators.messages import decode_detections
 from flowguard.operators.publishing import TRACE_COLUMNS, PublishSettings, publish_records
+from flowguard.operators.retention import RetainedArchive
+from flowguard.operators.signatures import match_signatures, mine_signatures
 from flowguard.plans.catalog import describe_queries, ready_made_queries
 from flowguard.session import build_session
 from flowguard.sources.dataset import flatten_logs, follow_archive, read_archive
@@ -30,9 +37,11 @@ from flowguard.sources.topics import START_POSITIONS, open_topic
 from flowguard.streaming import alerts, landing, launcher, monitors
 from flowguard.streaming.board import DeviceStates, NewestStatus, StatusBoard
 from flowguard.streaming.incidents import Incidents
+from flowguard.streaming.repair import LogRepair
 from flowguard.streaming.retraining import DailyRetraining
 from flowguard.streaming.runs import StreamRun, finish
-from flowguard.streaming.scoring import VERDICT_COLUMNS, start_scoring, start_trace
+from flowguard.streaming.scoring import VERDICT_COLUMNS, start_scoring
+from flowguard.streaming.trace import VerdictTrace
 from flowguard.streaming.unanswered import UnansweredLogs
 
 Job = Callable[[SparkSession, Namespace], None]
@@ -53,6 +62,20 @@ READERS = {
     "incidents": Incidents,
     "hourly-attacks": monitors.HourlyAttacks,
     "unanswered": UnansweredLogs,
+    "trace": VerdictTrace,
+    "repair": LogRepair,
+    "monitor": launcher.FleetMonitor,
+    "expire": RetainedArchive,
+}
+
+# How to apply to logs what the commands with these names have saved.
+ANNOTATORS: dict[str, Callable[[DataFrame, str], DataFrame]] = {
+    "train-classifier": (
+        lambda logs, at: TrafficClassifier.load(logs.sparkSession, at).classify(logs)
+    ),
+    "train-novelty": lambda logs, at: NoveltyModel.load(logs.sparkSession, at).score(logs),
+    "cluster": assign_clusters,
+    "mine": lambda logs, at: match_signatures(logs, logs.sparkSession.read.parquet(at)),
 }
 
 OPTIONS = {
@@ -71,6 +94,12 @@ OPTIONS = {
     "--drain": {"action": "store_true", "help": "end once the waiting messages are done"},
     "--kind": {"choices": list(DETECTOR_KINDS), "help": "kind of detector"},
     "--plugin": {"help": "package.module:factory of a Python model, used with the stored scaler"},
+    "--scaler": {"help": "folder of the plug-in's scaler, if that is not the model's"},
+    "--trace": {"help": "folder in which to note every verdict"},
+    "--preview": {"type": int, "default": 0, "help": "lines of each batch to print as well"},
+    "--delay": {"type": float, "default": 0.5, "help": "seconds between the messages' times"},
+    "--retention-days": {"type": int, "default": 7, "help": "days whose logs are kept whole"},
+    "--version": {"type": int, "required": True, "help": "number of a saved version"},
     "--devices": {"type": int, "default": PublishSettings.devices, "help": "size of the fleet"},
     "--synthetic-share": {
         "type": float,
@@ -86,11 +115,13 @@ OPTIONS = {
     "--save": {"help": "write the result as Parquet instead of printing it"},
     "--rows": {"type": int, "default": 50, "help": "most rows to print"},
     "writer": {"choices": list(READERS), "metavar": "job", "help": "%(choices)s"},
+    "trainer": {"choices": list(ANNOTATORS), "metavar": "job", "help": "%(choices)s"},
     "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "see below"},
 }
 STREAM = ("--progress", "--interval", "--drain")
-PUBLISHER = ("--files", "--logs", "--devices", "--synthetic-share", "--messages", "--seed")
+PUBLISHER = ("--logs", "--devices", "--synthetic-share", "--messages", "--seed")
 DETECTOR = ("--model", "--kind")
+MODEL = (*DETECTOR, "--plugin", "--scaler")
 REPORT = ("--save", "--rows")
 
 _JOBS: dict[Job, Sequence[str]] = {}
@@ -106,29 +137,34 @@ def job(*options: str) -> Callable[[Job], Job]:
     return register
 
 
-@job(*PUBLISHER)
+@job("--files", *PUBLISHER)
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Turn record files into the log messages of a fleet of devices."""
     topic = open_topic(spark, args.logs, TRACE_COLUMNS)
     publish_records(read_lines(spark, *args.files), topic, _publish_settings(args))
 
 
-@job("--logs", "--verdicts", *DETECTOR, "--plugin", "--start", *STREAM)
+@job("--records", *PUBLISHER, "--delay")
+def publish_sequence(spark: SparkSession, args: Namespace) -> None:
+    """Send an exact number of logs drawn from labelled records, timed a fixed delay apart."""
+    records = spark.read.parquet(args.records)
+    topic = open_topic(spark, args.logs, publishing.SEQUENCE_COLUMNS)
+    publishing.publish_sequence(records, topic, _publish_settings(args), args.delay)
+
+
+@job("--logs", "--verdicts", *MODEL, "--start", "--trace", *STREAM)
 def score(spark: SparkSession, args: Namespace) -> None:
     """Publish a verdict for every log message."""
-    if args.plugin:
-        model = PluginModel(Scaler.load(spark, args.model), load_predictor(args.plugin))
-    else:
-        model = _model(spark, args)
-    verdicts = open_topic(spark, args.verdicts, VERDICT_COLUMNS)
-    finish(start_scoring(open_topic(spark, args.logs), model, verdicts, _run(args), args.start))
+    logs, verdicts = open_topic(spark, args.logs), open_topic(spark, args.verdicts, VERDICT_COLUMNS)
+    model, traced = _model(spark, args), _trace(spark, args)
+    finish(start_scoring(logs, model, verdicts, _run(args), args.start, traced))
 
 
-@job("--verdicts", "--board", "--start", *STREAM)
+@job("--verdicts", "--board", "--start", "--trace", *STREAM)
 def board(spark: SparkSession, args: Namespace) -> None:
     """Keep one card per device with its last verdict."""
-    verdicts = open_topic(spark, args.verdicts)
-    finish(StatusBoard(spark, args.board).start(verdicts, _run(args), args.start))
+    verdicts, traced = open_topic(spark, args.verdicts), _trace(spark, args)
+    finish(StatusBoard(spark, args.board).start(verdicts, _run(args), args.start, traced))
 
 
 @job("--board", *REPORT)
@@ -138,13 +174,28 @@ def cards(spark: SparkSession, args: Namespace) -> None:
     _report(StatusBoard(spark, args.board).read().select(*shown).orderBy("card_no"), args)
 
 
-@job("--verdicts", "--start", "--rows", *STREAM)
+@job("--verdicts", "--output", "--start", "--preview", *STREAM)
 def trace(spark: SparkSession, args: Namespace) -> None:
-    """Print verdicts as they come."""
-    finish(start_trace(open_topic(spark, args.verdicts), _run(args), args.start, args.rows))
+    """Write a line for every verdict of a topic."""
+    verdicts = open_topic(spark, args.verdicts)
+    finish(VerdictTrace(spark, args.output).start(verdicts, _run(args), args.start, args.preview))
 
 
-@job(*PUBLISHER, *DETECTOR, "--verdicts", "--board", "--progress")
+@job("--logs", *MODEL, "--output")
+def monitor(spark: SparkSession, args: Namespace) -> None:
+    """Score the logs that came since the last run, and bring a board and its alerts up to date."""
+    logs = open_topic(spark, args.logs)
+    launcher.FleetMonitor(spark, args.output).catch_up(logs, _model(spark, args))
+
+
+@job("--logs", "--verdicts", *DETECTOR, "--output", *STREAM)
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Mend the logs that lack a number, and publish corrected verdicts about them."""
+    logs, verdicts = open_topic(spark, args.logs), open_topic(spark, args.verdicts, VERDICT_COLUMNS)
+    finish(LogRepair(spark, args.output).start(logs, _detector(spark, args), verdicts, _run(args)))
+
+
+@job("--files", *PUBLISHER, *MODEL, "--verdicts", "--board", "--progress")
 def launch(spark: SparkSession, args: Namespace) -> None:
     """Run publish, score and board together until the board has every message."""
     launcher.launch(
@@ -187,6 +238,62 @@ def tune(spark: SparkSession, args: Namespace) -> None:
     cross_validate(spark.read.parquet(args.records), args.key, registry, args.output)
 
 
+@job("--records", "--archive", "--model")
+def promote(spark: SparkSession, args: Namespace) -> None:
+    """Train a candidate, and deploy it if it beats the deployed version on the latest days."""
+    records = spark.read.parquet(args.records)
+    promote_if_better(records, _archived(spark, args), ModelRegistry(spark, args.model))
+
+
+@job("--model", "--version")
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Deploy an earlier version of the detector again."""
+    ModelRegistry(spark, args.model).restore(args.version)
+
+
+@job("--records", "--output")
+def train_classifier(spark: SparkSession, args: Namespace) -> None:
+    """Fit and save a classifier of the kinds of traffic."""
+    TrafficClassifier.fit(spark.read.parquet(args.records)).save(spark, args.output)
+
+
+@job("--records", "--output")
+def train_novelty(spark: SparkSession, args: Namespace) -> None:
+    """Fit and save a model of what normal traffic looks like."""
+    NoveltyModel.fit(spark.read.parquet(args.records)).save(spark, args.output)
+
+
+@job("--records", "--output", "--seed")
+def cluster(spark: SparkSession, args: Namespace) -> None:
+    """Find eight patterns of behaviour, and save their means."""
+    cluster_records(spark.read.parquet(args.records), args.output, seed=args.seed)
+
+
+@job("--records", "--archive", "--output")
+def mine(spark: SparkSession, args: Namespace) -> None:
+    """Save short rules that pick out attacks, with how they fare on the archive."""
+    mine_signatures(spark.read.parquet(args.records), _archived(spark, args), args.output)
+
+
+@job("trainer", "--archive", "--model", *REPORT)
+def annotate(spark: SparkSession, args: Namespace) -> None:
+    """Apply a saved classifier, novelty model, set of cluster means or of signatures to logs."""
+    _report(ANNOTATORS[args.trainer](_archived(spark, args), args.model), args)
+
+
+@job("--records", "--output")
+def split(spark: SparkSession, args: Namespace) -> None:
+    """Write the records as a normal set and an attack set."""
+    sampling.split_classes(spark.read.parquet(args.records), args.output)
+
+
+@job("--records", "--output", "--key", "--seed")
+def resample(spark: SparkSession, args: Namespace) -> None:
+    """Write a sample of the records, drawn with replacement, of which half are attacks."""
+    drawn = sampling.draw_balanced(spark.read.parquet(args.records), args.key, seed=args.seed)
+    drawn.write.parquet(args.output)
+
+
 @job("--archive", *DETECTOR, "--output", "--days")
 def rescore(spark: SparkSession, args: Namespace) -> None:
     """Score the archive, or some days of it, into a verdict table."""
@@ -215,6 +322,21 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     archive.compact_archive(_archived(spark, args), args.output)
 
 
+@job("--archive", "--output", "--retention-days")
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Keep the archive by day in the output, and there fold old days into totals."""
+    retained = RetainedArchive(spark, args.output)
+    retained.create(read_archive(spark, args.archive))
+    retained.expire(args.retention_days)
+
+
+@job("--archive", "--verdicts", "--output")
+def evidence(spark: SparkSession, args: Namespace) -> None:
+    """Write a case file of logs for every attack incident."""
+    detections = decode_detections(open_topic(spark, args.verdicts).read())
+    export_evidence(find_incidents(detections), _archived(spark, args), args.output)
+
+
 @job("--logs", "--output", *STREAM)
 def land_logs(spark: SparkSession, args: Namespace) -> None:
     """Keep the log stream as a flat, typed table."""
@@ -361,13 +483,18 @@ def _publish_settings(args: Namespace) -> PublishSettings:
 
 
 def _model(spark: SparkSession, args: Namespace) -> Model | ModelRegistry:
+    if args.plugin:
+        return PluginModel.load(spark, args.plugin, args.model, args.scaler)
     registry = ModelRegistry(spark, args.model)
-    return registry if registry.versions() else load_detector(spark, args.model, args.kind)
+    return registry if registry.versions() else _detector(spark, args)
 
 
 def _detector(spark: SparkSession, args: Namespace) -> Detector:
-    model = _model(spark, args)
-    return model.deployed() if isinstance(model, ModelRegistry) else model
+    return load_detector(spark, current_folder(spark, args.model), args.kind)
+
+
+def _trace(spark: SparkSession, args: Namespace) -> VerdictTrace | None:
+    return VerdictTrace(spark, args.trace) if args.trace else None
 
 
 def _archived(spark: SparkSession, args: Namespace) -> DataFrame:

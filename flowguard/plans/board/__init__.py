@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard.models.detectors import NetworkDetector
+from flowguard.models.plugin import PluginModel
 from flowguard.operators.messages import decode_verdicts
+from flowguard.operators.ordered import number_rows
 from flowguard.schema import VERDICT_FIELDS
 from flowguard.sources.dataset import Dataset
 from flowguard.sources.storage import scratch_folder
@@ -13,7 +15,8 @@ from flowguard.streaming.alerts import StatusChanges, start_deduplication
 from flowguard.streaming.board import DeviceStates, NewestStatus, StatusBoard
 from flowguard.streaming.launcher import launch
 from flowguard.streaming.runs import StreamRun, finish
-from flowguard.streaming.scoring import start_scoring
+from flowguard.streaming.scoring import VERDICT_COLUMNS, start_scoring
+from flowguard.streaming.trace import VerdictTrace
 
 _SHOWN = ("status", "timestamp", "original_label", "severity")
 
@@ -65,6 +68,64 @@ def records_to_status_board(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def launch_with_own_model(
+    spark: SparkSession,
+    folder: str,
+    factory: str = "flowguard.models.plugin:stored_linear_predictor",
+    output: str | None = None,
+) -> DataFrame:
+    """The whole system run with a user's model, by default the stored linear one as a plug-in.
+
+    One row per published message, in their order, with the model's `prediction`, the published
+    `status`, and whether the final board shows it.
+    """
+    work = output or scratch_folder(spark, "own-model")
+    logs = FolderTopic(spark, f"{work}/logs")
+    verdicts = FolderTopic(spark, f"{work}/verdicts", beside=VERDICT_COLUMNS)
+    board, lines = StatusBoard(spark, f"{work}/board"), Dataset(spark, folder).connection_lines()
+    launch(
+        lines, PluginModel.load(spark, factory, folder), logs, verdicts, board, f"{work}/progress"
+    )
+    answers = decode_verdicts(verdicts.read()).select("offset", "prediction", *VERDICT_FIELDS)
+    return (
+        number_rows(answers, [], ["offset"], "message_no")
+        .join(logs.read(), "offset")
+        .join(board.table.read().select("offset", "messages"), "offset", "left")
+        .select(
+            "message_no",
+            F.col("payload").cast("string"),
+            "device_id",
+            "timestamp",
+            "original_label",
+            "prediction",
+            "status",
+            F.col("messages").isNotNull().alias("on_board"),
+        )
+    )
+
+
+def trace_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """A line for every verdict where it is 'scored', and another where the board has 'received' it.
+
+    Searching the two traces tells what was said about a log, in which batch, and whether it
+    arrived.
+    """
+    work = scratch_folder(spark, "trace")
+    run = StreamRun(f"{work}/progress")
+    logs, verdicts = Dataset(spark, folder).log_topic(), FolderTopic(spark, f"{work}/verdicts")
+    network, board = NetworkDetector.load(spark, folder), StatusBoard(spark, f"{work}/board")
+    traces = {stage: VerdictTrace(spark, f"{work}/{stage}") for stage in ("scored", "received")}
+    finish(
+        start_scoring(logs, network, verdicts, run.part("scoring"), "earliest", traces["scored"])
+    )
+    finish(board.start(verdicts, run.part("board"), trace=traces["received"]))
+    scored, received = (
+        trace.read().select("log_offset", F.lit(stage).alias("stage"), "batch_no", "line")
+        for stage, trace in traces.items()
+    )
+    return scored.union(received)
+
+
 def upsert_device_states(spark: SparkSession, folder: str) -> DataFrame:
     """The saved device states with the verdict stream merged in.
 

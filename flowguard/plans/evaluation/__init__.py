@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowguard.functions.records import is_flagged
 from flowguard.models.detectors import Detector, LinearDetector, NetworkDetector
 from flowguard.operators import delivery, evaluation, explaining
 from flowguard.operators.messages import decode_detections
+from flowguard.operators.precedents import nearest_records
 from flowguard.sources.dataset import Dataset
 
 
@@ -69,7 +71,8 @@ def compare_stored_models(spark: SparkSession, folder: str) -> DataFrame:
 def model_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Per kind of traffic, how many published verdicts the stored network would overturn.
 
-    Run it before replacing the detector that sent them. Only logs that got a verdict are compared.
+    Run it before replacing the detector that sent them. A log is compared if it got a verdict and
+    no different log has its device and timestamp.
     """
     dataset, network = Dataset(spark, folder), NetworkDetector.load(spark, folder)
     detections = decode_detections(dataset.status_messages())
@@ -105,6 +108,17 @@ def explain_detections(spark: SparkSession, folder: str) -> DataFrame:
     return explaining.top_contributions(Dataset(spark, folder).logs(), linear)
 
 
+def nearest_known_records(spark: SparkSession, folder: str) -> DataFrame:
+    """A precedent for every alarm: the labelled record most like each log that the network flags.
+
+    A small `distance` to a known attack supports the alarm, and a normal neighbour casts doubt on
+    it. The search is approximate, but the distance to the named record is exact.
+    """
+    dataset, network = Dataset(spark, folder), NetworkDetector.load(spark, folder)
+    flagged = network.with_margin(dataset.logs()).where(is_flagged())
+    return nearest_records(flagged, dataset.connections(), network.scaler)
+
+
 def perturbation_robustness(spark: SparkSession, folder: str) -> DataFrame:
     """Per kind of traffic, how often a slight perturbation changes the network's verdict.
 

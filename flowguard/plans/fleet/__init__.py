@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowguard.operators import attacks, board_history, delivery, episodes
+from flowguard.operators.evidence import export_evidence
 from flowguard.operators.messages import decode_detections
 from flowguard.sources.dataset import Dataset
 from flowguard.sources.storage import scratch_folder, write_table
@@ -38,17 +39,30 @@ def attack_surges(spark: SparkSession, folder: str) -> DataFrame:
 def attack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Which kind of attack follows which on the same device within an hour.
 
-    One row per pair of different labels. It tells responders what to expect next, such as a flood
-    after a scan.
+    One row per pair of different attack labels; false alarms in between are passed over. It tells
+    responders what to expect next, such as a flood after a scan.
     """
     return attacks.attack_sequences(_detections(spark, folder))
 
 
+def export_incident_evidence(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """A case file for every incident: its device's logs from ten minutes before to ten after.
+
+    One row per incident with the figures of its evidence. The logs themselves are written beside
+    that list, for whoever investigates.
+    """
+    incidents = episodes.find_incidents(_detections(spark, folder))
+    output = output or scratch_folder(spark, "evidence")
+    return export_evidence(incidents, Dataset(spark, folder).logs(), output)
+
+
 def time_to_detect(spark: SparkSession, folder: str) -> DataFrame:
     """Each real attack on a device, and how long it took until a verdict flagged it, if any did.
 
     One row per episode of attack-labelled logs at most five minutes apart. The delay runs from the
-    device's clock to the verdict's arrival.
+    arrival of its first log to that of the verdict, so a wrong device clock does not change it.
     """
     return episodes.time_to_detect(Dataset(spark, folder).logs(), _detections(spark, folder))
 
@@ -122,10 +136,11 @@ def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
 def conflicting_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The logs about which the published verdicts contradict each other.
 
-    One row per device and timestamp. For these, what the board shows depends on nothing but the
-    order of arrival.
+    One row per device and timestamp. The `finding` is a 'contradiction' if these name one log, so
+    that what the board shows depends on nothing but the order of arrival. It is 'ambiguous' if
+    different logs share them, and 'orphan' if the archive has none.
     """
-    return delivery.conflicting_verdicts(_detections(spark, folder))
+    return delivery.conflicting_verdicts(Dataset(spark, folder).logs(), _detections(spark, folder))
 
 
 def verdict_outages(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard.operators.archive import REPLAY_COLUMNS, compact_archive, replay_messages
-from flowguard.operators.publishing import TRACE_COLUMNS, publish_records
+from flowguard.operators.ordered import Running, scan_stored_groups
+from flowguard.operators.publishing import (
+    SEQUENCE_COLUMNS,
+    TRACE_COLUMNS,
+    publish_records,
+    publish_sequence,
+)
+from flowguard.operators.retention import RetainedArchive
 from flowguard.sources.dataset import Dataset
 from flowguard.sources.record_files import load_records, validate_files
 from flowguard.sources.storage import scratch_folder
@@ -45,6 +52,30 @@ def publish_log_messages(spark: SparkSession, folder: str) -> DataFrame:
     return topic.read().select("line_id", "device_id", "synthetic", F.col("payload").cast("string"))
 
 
+def publish_timed_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    """The training records as a live fleet would send them: in random order, half a second apart.
+
+    One row per message, exactly as many as there are records, with the running count of each class.
+    """
+    topic = FolderTopic(spark, scratch_folder(spark, "sequence"), beside=SEQUENCE_COLUMNS)
+    publish_sequence(Dataset(spark, folder).connections(), topic)
+    counts = {
+        f"{name}_count": Running((F.col("record_class") == name).cast("int"))
+        for name in ("normal", "attack")
+    }
+    payload = F.col("payload").cast("string")
+    return scan_stored_groups(topic.read(), [], ["offset"], **counts).select(
+        (F.col("normal_count") + F.col("attack_count")).alias("message_no"),
+        "record_id",
+        "record_class",
+        "device_id",
+        "synthetic",
+        F.get_json_object(payload, "$.timestamp").alias("timestamp"),
+        *counts,
+        payload,
+    )
+
+
 def parse_log_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The log stream as a flat, typed table.
 
@@ -108,3 +139,17 @@ def compact_log_archive(spark: SparkSession, folder: str) -> DataFrame:
         "deliveries",
         "stored_rows",
     )
+
+
+def expire_old_logs(
+    spark: SparkSession, folder: str, retention_days: int = 7, output: str | None = None
+) -> DataFrame:
+    """Logs and bytes per day, device and label, after old logs were folded into daily totals.
+
+    The archive stops growing, yet no count is lost. `tier` tells whether a day is only a 'summary'
+    by now or still has its logs in 'detail'.
+    """
+    archive = RetainedArchive(spark, output or scratch_folder(spark, "retention"))
+    archive.create(Dataset(spark, folder).archive())
+    archive.expire(retention_days)
+    return archive.read()

@@ -22,19 +22,23 @@ def category_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return list_categories(Dataset(spark, folder).connections(), "record_id")
 
 
-def split_by_class(spark: SparkSession, folder: str) -> DataFrame:
+def split_by_class(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The training records, written as a normal set and an attack set.
 
     Each set can be read on its own, for work that needs only one class. Anything not labelled
     exactly 'normal' is an attack.
     """
-    output = f"{scratch_folder(spark, 'split')}/records"
+    output = output or f"{scratch_folder(spark, 'split')}/records"
     sets = split_classes(Dataset(spark, folder).connections(), output)
     return sets.select("record_id", "label", "record_class")
 
 
 def balanced_resample(
-    spark: SparkSession, folder: str, size: int | None = None, seed: int = 0
+    spark: SparkSession,
+    folder: str,
+    size: int | None = None,
+    seed: int = 0,
+    output: str | None = None,
 ) -> DataFrame:
     """A written sample of the training records, with replacement, half of it attacks.
 
@@ -42,7 +46,7 @@ def balanced_resample(
     learned or published.
     """
     drawn = draw_balanced(Dataset(spark, folder).connections(), "record_id", size, seed)
-    sample = write_table(drawn, f"{scratch_folder(spark, 'resample')}/records")
+    sample = write_table(drawn, output or f"{scratch_folder(spark, 'resample')}/records")
     return sample.select("record_id", "copy_no", "label", record_class().alias("record_class"))
 
 

@@ -1,6 +1,7 @@
 """Scoring logs with the stored network, live and from the archive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowguard.models.base import Model
 from flowguard.models.detectors import NetworkDetector
@@ -13,6 +14,7 @@ from flowguard.schema import VERDICT_FIELDS
 from flowguard.sources.dataset import Dataset
 from flowguard.sources.storage import scratch_folder
 from flowguard.sources.topics import FolderTopic
+from flowguard.streaming.repair import LogRepair
 from flowguard.streaming.runs import StreamRun, finish
 from flowguard.streaming.scoring import VERDICT_COLUMNS, read_verdicts, start_scoring
 
@@ -39,6 +41,34 @@ def score_with_plugin_model(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.select("log_offset", "prediction", *VERDICT_FIELDS)
 
 
+def repair_incomplete_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrected verdicts for the messages that lack a number, which scoring lets pass as normal.
+
+    One row per mended message, with how many numbers were `recovered` from a wrong type and how
+    many had to be `filled` with a typical value.
+    """
+    work = scratch_folder(spark, "repair")
+    corrected = FolderTopic(spark, f"{work}/verdicts", beside=VERDICT_COLUMNS)
+    repair, network = LogRepair(spark, f"{work}/mended"), NetworkDetector.load(spark, folder)
+    logs = Dataset(spark, folder).log_topic()
+    finish(repair.start(logs, network, corrected, StreamRun(f"{work}/progress")))
+    mended = repair.read().select("offset", F.size("recovered"), F.size("filled"))
+    return (
+        read_verdicts(corrected)
+        .join(mended.toDF("log_offset", "recovered", "filled"), "log_offset")
+        .select(
+            "log_offset",
+            "device_id",
+            "timestamp",
+            "original_label",
+            "recovered",
+            "filled",
+            "margin",
+            "status",
+        )
+    )
+
+
 def rescore_log_archive(spark: SparkSession, folder: str) -> DataFrame:
     """A verdict for every archived log, written by arrival day.
 

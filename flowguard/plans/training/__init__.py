@@ -1,16 +1,21 @@
-"""Fitting models on the training records, saving them, and scoring with the saved ones."""
+"""Fitting models on the training records, saving them, and scoring with the saved ones.
+
+What a query saves lasts if it is given an `output` folder, and otherwise ends with the application.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowguard.models.clustering import cluster_records
-from flowguard.models.detectors import LinearDetector
+from flowguard.models.detectors import LinearDetector, NetworkDetector
 from flowguard.models.novelty import NoveltyModel
+from flowguard.models.promotion import promote_if_better
 from flowguard.models.registry import Fit, ModelRegistry
 from flowguard.models.traffic_kinds import TrafficClassifier
 from flowguard.models.training import balanced_training_mix, fit_linear, fit_network
 from flowguard.models.tuning import cross_validate
 from flowguard.operators.archive import once_per_log
 from flowguard.operators.scoring import score_records, with_probability
+from flowguard.operators.signatures import mine_signatures
 from flowguard.plans.scoring import score_whole_stream
 from flowguard.sources.dataset import Dataset
 from flowguard.sources.storage import scratch_folder
@@ -39,7 +44,7 @@ def fit_linear_detector(spark: SparkSession, folder: str) -> DataFrame:
     scaler can be deployed as they are.
     """
     records = Dataset(spark, folder).connections()
-    fit = fit_linear(records, penalty=0.01, tolerance=1e-8, category_terms=None)
+    fit = fit_linear(records, penalty=0.01, tolerance=1e-8)
     return spark.read.parquet(f"{_deploy(spark, fit).folder(0)}/{LinearDetector.table}")
 
 
@@ -76,37 +81,37 @@ def tune_detector(spark: SparkSession, folder: str) -> DataFrame:
     return cross_validate(records, "record_id", registry, f"{work}/scores")
 
 
-def classify_attack_types(spark: SparkSession, folder: str) -> DataFrame:
+def classify_attack_types(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The most likely kind of traffic of every archived log.
 
     Responding to a flood differs from responding to a scan. Logs with a missing number get no
     prediction.
     """
-    dataset, saved = Dataset(spark, folder), scratch_folder(spark, "classifier")
+    dataset, saved = Dataset(spark, folder), output or scratch_folder(spark, "classifier")
     TrafficClassifier.fit(dataset.connections()).save(spark, saved)
     classified = TrafficClassifier.load(spark, saved).classify(dataset.logs())
     return once_per_log(classified, "label", "predicted_label", "confidence")
 
 
-def novelty_scores(spark: SparkSession, folder: str) -> DataFrame:
+def novelty_scores(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """How unusual every archived log is, compared with the normal training records.
 
     Since it learns from no attack, it can catch kinds that no label covers yet. About one normal
     training record in twenty exceeds the `threshold`.
     """
-    dataset, saved = Dataset(spark, folder), scratch_folder(spark, "novelty")
+    dataset, saved = Dataset(spark, folder), output or scratch_folder(spark, "novelty")
     NoveltyModel.fit(dataset.connections()).save(spark, saved)
     scored = NoveltyModel.load(spark, saved).score(dataset.logs())
     return once_per_log(scored, "label", "novelty", "threshold", "unusual")
 
 
-def cluster_traffic(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_traffic(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The training records in eight behaviour patterns, found from their rates alone.
 
     One row per complete record. A label spread over several clusters covers several behaviours, and
     a large `distance` marks an odd record.
     """
-    means_path = f"{scratch_folder(spark, 'clusters')}/means"
+    means_path = f"{output or scratch_folder(spark, 'clusters')}/means"
     records = spread(Dataset(spark, folder).connections(), min_gain=2)
     clustered = cluster_records(records, means_path)
     return clustered.select("record_id", "label", "cluster_no", "distance")
@@ -124,6 +129,32 @@ def retrain_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
     return job.read().drop("device_id", "timestamp")
 
 
+def promote_better_detector(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """The last three days' logs, judged by the stored network and by a newly trained rival.
+
+    The rival has learnt from the records and the older logs. It is `promoted` to the deployed
+    version only if it recalls the two classes better, and the earlier version stays restorable.
+    """
+    dataset = Dataset(spark, folder)
+    registry = ModelRegistry(spark, output or scratch_folder(spark, "models"))
+    if not registry.versions():
+        registry.deploy(NetworkDetector.load(spark, folder))
+    return promote_if_better(dataset.connections(), dataset.logs(), registry)
+
+
+def mine_attack_signatures(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """The shortest rules, of up to three conditions, whose matches are nine tenths attacks.
+
+    Each is simple enough for a firewall. `log_precision` shows how it holds up on the archive.
+    """
+    dataset, output = Dataset(spark, folder), output or scratch_folder(spark, "signatures")
+    return mine_signatures(dataset.connections(), dataset.logs(), f"{output}/signatures")
+
+
 def _deploy(spark: SparkSession, fit: Fit) -> ModelRegistry:
     registry = ModelRegistry(spark, scratch_folder(spark, "models"))
     fit.deploy(registry)

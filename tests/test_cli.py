@@ -6,8 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from flowguard import cli
+from flowguard.plans.catalog import ready_made_queries
 from flowguard.sources.topics import FolderTopic
 from flowguard.streaming.board import StatusBoard
+from flowguard.streaming.scoring import read_verdicts
+from tests.compare import assert_same_rows, defined_result
 from tests.rows import csv_line, random_records, rows_of
 
 LOGS = "--logs {tables}/log_messages.parquet"
@@ -15,35 +18,58 @@ VERDICTS = "--verdicts {tables}/status_messages.parquet?offset_column=status_off
 ARCHIVE = "--archive {tables}/device_logs.parquet"
 RECORDS = "--records {tables}/connections.parquet"
 STREAM = "--output {work}/out --progress {work}/progress --drain"
-
-COMMANDS = [
-    f"retrain {LOGS} {RECORDS} {STREAM}",
-    "launch --files {files} --model {tables} --logs {work}/logs --verdicts {work}/verdicts "
-    "--board {work}/out --progress {work}/progress",
-    f"train {RECORDS} --model {{work}}/out --kind network --balanced",
-    f"tune {RECORDS} --model {{work}}/out --output {{work}}/scores",
-    "validate --files {files} --output {work}/faulty --save {work}/out",
-    f"rescore {ARCHIVE} --model {{tables}} --output {{work}}/out --days 2025-03-04",
-    f"backfill {ARCHIVE} {VERDICTS} --model {{tables}} --kind linear --output {{work}}/out",
-    f"replay {ARCHIVE} --logs {{work}}/out",
-    f"compact {ARCHIVE} --output {{work}}/out",
-    f"land-logs {LOGS} {STREAM}",
-    f"quarantine {LOGS} {STREAM}",
-    f"class-totals {LOGS} {STREAM}",
-    f"scoring-metrics {LOGS} --model {{tables}} {STREAM}",
-    f"attack-bursts {LOGS} --model {{tables}} {STREAM}",
-    f"heavy-targets {LOGS} --model {{tables}} {STREAM}",
-    f"refresh-scaler {LOGS} {RECORDS} {STREAM}",
-    f"land-verdicts {VERDICTS} {STREAM}",
-    f"newest-status {VERDICTS} {STREAM}",
-    f"device-states {VERDICTS} --saved {{tables}}/device_states.parquet {STREAM}",
-    f"status-changes {VERDICTS} {STREAM}",
-    f"incidents {VERDICTS} {STREAM}",
-    f"hourly-attacks {VERDICTS} {STREAM}",
-    f"dedupe {VERDICTS} {STREAM}",
-    f"unanswered {ARCHIVE} {VERDICTS} {STREAM}",
-    "query silent_devices --tables {tables} --save {work}/out",
-]
+PLUGIN = "--plugin flowguard.models.plugin:stored_linear_predictor"
+
+# Commands whose output holds the result of a query that has a definition.
+DEFINED = {
+    f"rescore {ARCHIVE} --model {{tables}} --output {{work}}/out": "rescore_log_archive",
+    f"backfill {ARCHIVE} {VERDICTS} --model {{tables}} --output {{work}}/out": (
+        "backfill_missing_verdicts"
+    ),
+    f"expire {ARCHIVE} --output {{work}}/out": "expire_old_logs",
+    f"split {RECORDS} --output {{work}}/out": "split_by_class",
+    f"land-logs {LOGS} {STREAM}": "parse_log_messages",
+    f"quarantine {LOGS} {STREAM}": "quarantine_log_messages",
+    f"class-totals {LOGS} {STREAM}": "class_counts_stream",
+    f"scoring-metrics {LOGS} --model {{tables}} {STREAM}": "scoring_metrics_stream",
+    f"attack-bursts {LOGS} --model {{tables}} {STREAM}": "attack_burst_alerts",
+    f"refresh-scaler {LOGS} {RECORDS} {STREAM}": "scaler_refresh_stream",
+    f"land-verdicts {VERDICTS} {STREAM}": "parse_status_messages",
+    f"newest-status {VERDICTS} {STREAM}": "latest_status_by_event_time",
+    f"device-states {VERDICTS} --saved {{tables}}/device_states.parquet {STREAM}": (
+        "upsert_device_states"
+    ),
+    f"status-changes {VERDICTS} {STREAM}": "status_change_alerts",
+    f"incidents {VERDICTS} {STREAM}": "attack_incidents_stream",
+    f"hourly-attacks {VERDICTS} {STREAM}": "hourly_attack_windows",
+    f"unanswered {ARCHIVE} {VERDICTS} {STREAM}": "unanswered_logs_stream",
+    "query silent_devices --tables {tables} --save {work}/out": "silent_devices",
+}
+
+# The other commands, and a column of their output in which they must give several values.
+VARIED = {
+    f"retrain {LOGS} {RECORDS} --output {{work}} --progress {{work}}/progress --drain": (
+        "verdicts/status"
+    ),
+    f"launch --files {{files}} --model {{tables}} {PLUGIN} --logs {{work}}/logs "
+    "--verdicts {work}/out --board {work}/board --progress {work}/progress": "out/prediction",
+    f"monitor {LOGS} --model {{tables}} --output {{work}}/out": "shown/alerts",
+    f"train {RECORDS} --model {{work}} --kind network --balanced": (
+        "version=0/network_weights.parquet/weights"
+    ),
+    f"tune {RECORDS} --model {{work}}/models --output {{work}}/out": "out/roc_auc",
+    f"train-classifier {RECORDS} --output {{work}}/out": "shown/predicted_label",
+    f"train-novelty {RECORDS} --output {{work}}/out": "shown/unusual",
+    f"cluster {RECORDS} --output {{work}}/out": "shown/cluster_no",
+    f"mine {RECORDS} {ARCHIVE} --output {{work}}/out": "shown/signatures",
+    f"evidence {ARCHIVE} {VERDICTS} --output {{work}}": "incidents/logs_during",
+    f"resample {RECORDS} --output {{work}}/out": "out/copy_no",
+    f"publish-sequence {RECORDS} --logs {{work}}/out --messages 50": "out/record_class",
+    f"replay {ARCHIVE} --logs {{work}}/out": "out/payload",
+    f"repair {LOGS} --verdicts {{work}}/verdicts --model {{tables}} {STREAM}": "shown/filled",
+    f"heavy-targets {LOGS} --model {{tables}} {STREAM}": "shown/attacks",
+    f"dedupe {VERDICTS} {STREAM}": "out/payload",
+}
 
 
 @pytest.fixture(scope="module")
@@ -66,16 +92,18 @@ def record_file(tmp_path_factory):
 def written(run_ahead, run, odd_tables, record_file, tmp_path_factory):
     folder = tmp_path_factory.mktemp("commands")
 
-    def files_written(command):
+    def run_and_show(command):
         name = command.split()[0]
         work = folder / name
         run(command.format(tables=odd_tables, files=record_file, work=work))
         if name in cli.READERS:
             run(f"show {name} --output {work}/out --save {work}/shown")
-            assert pq.read_table(work / "shown").num_rows
-        return list((work / "out").rglob("part-*.parquet"))
+        if name in cli.ANNOTATORS:
+            archive = ARCHIVE.format(tables=odd_tables)
+            run(f"annotate {name} {archive} --model {work}/out --save {work}/shown")
+        return work
 
-    return run_ahead("command", files_written)
+    return run_ahead("command", run_and_show)
 
 
 def test_from_record_files_to_cards(spark, run, record_file, tmp_path, capsys):
@@ -94,11 +122,34 @@ def test_from_record_files_to_cards(spark, run, record_file, tmp_path, capsys):
     assert [(c["device_id"], c["original_label"]) for c in cards] == list(last_labels.items())
     assert sum(card["messages"] for card in cards) == len(sent)
 
-    for command in (f"cards --board {tmp_path}/board", f"trace {verdicts} {backlog}/trace"):
-        run(command)
-        assert "device_003" in capsys.readouterr().out
+    run(f"cards --board {tmp_path}/board")
+    assert "device_003" in capsys.readouterr().out
+
+    run(f"trace {verdicts} --output {tmp_path}/trace --preview 2 {backlog}/trace")
+    assert capsys.readouterr().out.count("Device=device_00") == 2
+    assert pq.read_table(tmp_path / "trace").num_rows == len(sent)
+
+    run(f"score {logs} --verdicts {tmp_path}/own --model {tmp_path}/models {PLUGIN} {backlog}/own")
+    stored, own = (
+        read_verdicts(FolderTopic(spark, f"{tmp_path}/{n}")) for n in ("verdicts", "own")
+    )
+    assert stored.select("payload").exceptAll(own.select("payload")).isEmpty()
+
+    run(f"validate --files {record_file} --output {tmp_path}/faulty --save {tmp_path}/report")
+    [report] = pq.read_table(tmp_path / "report").to_pylist()
+    assert (report["line_count"], report["accepted"]) == (200, True)
+
+
+@pytest.mark.parametrize("command", DEFINED, ids=lambda command: command.split()[0])
+def test_command_gives_the_defined_result(spark, written, odd_tables, command):
+    work = written[command].result()
+    expected = defined_result(ready_made_queries()[DEFINED[command]], odd_tables)
+    output = spark.read.parquet(str(work / ("shown" if (work / "shown").exists() else "out")))
+    assert_same_rows(output.select(*expected.column_names).toArrow(), expected)
 
 
-@pytest.mark.parametrize("command", COMMANDS, ids=lambda command: command.split()[0])
-def test_command_writes_its_output(written, command):
-    assert written[command].result()
+@pytest.mark.parametrize("command", VARIED, ids=lambda command: command.split()[0])
+def test_command_fills_its_column(spark, written, command):
+    table, _, column = VARIED[command].rpartition("/")
+    output = spark.read.parquet(str(written[command].result() / table))
+    assert output.select(column).dropna().distinct().count() > 1
