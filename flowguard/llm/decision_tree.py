@@ -30,7 +30,8 @@ class DecisionTree:
             return leaf
         is_low = rows[:, feature] <= threshold
         low, high = (
-            cls.grow(rows[side], labels[side], max_depth - 1, min_leaf) for side in (is_low, ~is_low)
+            cls.grow(rows[side], labels[side], max_depth - 1, min_leaf)
+            for side in (is_low, ~is_low)
         )
         return low if low == high else cls(leaf.answer, feature, threshold, low, high)
 
@@ -44,7 +45,7 @@ class DecisionTree:
 
 
 def _best_split(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, float]:
-    """The least impurity that a threshold leaves, infinite if none is allowed, and the threshold."""
+    """The least impurity of any allowed split, infinite if there is none, and its threshold."""
     order = np.argsort(values, kind="stable")
     values, positives = values[order], np.cumsum(labels[order])
     low, low_yes = np.arange(1, len(values)), positives[:-1]

@@ -2,8 +2,8 @@
 
 Equal vectors become one point. The points of a space, that is of one label and dimension, are
 divided into cells around sampled centres, and crowded cells into blocks; each block gets a cover
-tree. The cells act as the trees' common top level: pairs of cells that their covering radii rule out
-are never shuffled. Each remaining pair of trees is traversed in a task of its own.
+tree. The cells act as the trees' common top level: pairs of cells that their covering radii rule
+out are never shuffled. Each remaining pair of trees is traversed in a task of its own.
 """
 
 from collections.abc import Callable, Iterator

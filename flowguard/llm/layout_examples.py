@@ -40,7 +40,7 @@ class _Layout:
         name = self._link(1, 3) if self._style == "bare" else self._other(1, 8)
         site_name = self._chance.choice(["<h1>{}</h1>", "<div>{}</div>"]).format(name)
         comments = self._several(1, 4, lambda: f"<div>{self._other(1, 5)}{self._remark()}</div>")
-        form = f"<form><p>{self._other(3, 20)}</p><input><button>{self._other(1, 2)}</button></form>"
+        fields = f"<p>{self._other(3, 20)}</p><input><button>{self._other(1, 2)}</button>"
         above = [
             self._part("notice", f"<p>{self._other(8, 35)} {self._link(1, 2)}</p>"),
             self._part("header", site_name + self._maybe(f"<p>{self._other(3, 10)}</p>")),
@@ -49,7 +49,7 @@ class _Layout:
         ]
         below = [
             self._part("comments", f"<h3>{self._other(1, 3)}</h3>{comments}"),
-            form,
+            f"<form>{fields}</form>",
             self._part("sidebar", self._remark() + self._links()),
             self._advert(),
             self._part("footer", self._other(4, 25) + self._maybe(self._links())),
@@ -91,7 +91,8 @@ class _Layout:
 
     def _part(self, name: str, content: str) -> str:
         element, class_name = _PARTS[name]
-        start = {"semantic": element, "named": f"div class={class_name}", "bare": "div"}[self._style]
+        starts = {"semantic": element, "named": f"div class={class_name}", "bare": "div"}
+        start = starts[self._style]
         return f"<{start}>{content}</{start.split()[0]}>"
 
     def _remark(self) -> str:

@@ -1,12 +1,11 @@
 """Finding licence notices with a trained paragraph classifier, as one column expression.
 
-Logistic regression over words and word pairs gives every paragraph a family, `unknown` for a licence
-that it does not know, or `none`. A family stands only if its calibrated probability is high enough
-and the paragraph resembles one of the family's templates; otherwise the notice is `unknown` too.
-The model is folded into the plan, so a scan runs no Python and shuffles nothing.
+Logistic regression over words and word pairs gives every paragraph a family, `unknown` for a
+licence that it does not know, or `none`. A family stands only if its calibrated probability is high
+enough and the paragraph resembles one of the family's templates; otherwise the notice is `unknown`
+too. The model is folded into the plan, so a scan runs no Python and shuffles nothing.
 """
 
-import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowguard.functions.literals import array_literal, lookup
+from flowguard.functions.literals import array_literal, lookup, position_among
 from flowguard.llm import license_examples
 from flowguard.llm.license_examples import NO_LICENSE, UNKNOWN_LICENSE
 from flowguard.llm.softmax import SparseRows, fit_softmax, fit_temperature, softmax
@@ -106,9 +105,11 @@ class LicenseScanner:
             ),
         )
         # A paragraph with none of these words has no term of the model, and so no evidence.
-        telling = {word for term in self.terms for word in term.split()} - STOP_WORDS
-        is_telling = _is_among(telling)
-        with_terms = F.filter(paragraphs, lambda p: F.exists(p["words"], is_telling))
+        telling = sorted({word for term in self.terms for word in term.split()} - STOP_WORDS)
+        with_terms = F.filter(
+            paragraphs,
+            lambda p: F.exists(p["words"], lambda word: position_among(telling, word).isNotNull()),
+        )
         verdicts = F.transform(with_terms, self._classify)
         return F.filter(verdicts, lambda verdict: verdict.isNotNull())
 
@@ -125,7 +126,8 @@ class LicenseScanner:
                 found, biases, add_term, lambda logits: self._notice(paragraph, found, logits)
             )
 
-        places = F.transform(_terms(paragraph["words"]), _place_among(self.terms))
+        terms = _terms(paragraph["words"])
+        places = F.transform(terms, lambda term: position_among(self.terms, term))
         return _let(F.array_distinct(F.array_compact(places)), from_terms)
 
     def _notice(self, paragraph: Column, found: Column, logits: Column) -> Column:
@@ -170,31 +172,15 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _place_among(terms: Sequence[str]) -> Callable[[Column], Column]:
-    """Looks up a term's position, or null. Spark searches a map linearly, so this is many tiny ones."""
-    slots: list[dict[str, int]] = [{} for _ in range(2 * len(terms) + 1)]
-    for place, term in enumerate(terms):
-        slots[zlib.crc32(term.encode()) % len(slots)][term] = place
-
-    def place_of(term: Column) -> Column:
-        slot = (F.crc32(term.cast("binary")) % len(slots)).cast("int")
-        return F.try_element_at(lookup(slots, "map<string, int>", slot), term)
-
-    return place_of
-
-
-def _is_among(words: set[str]) -> Callable[[Column], Column]:
-    place_of = _place_among(sorted(words))
-    return lambda word: place_of(word).isNotNull()
-
-
 def _labelled_table(spark: SparkSession, rows: Sequence[tuple[str, str]]) -> DataFrame:
     structs = ({"label": label, "text": text} for label, text in rows)
-    return spark.range(1).select(F.inline(array_literal(structs, "struct<label string, text string>")))
+    return spark.range(1).select(
+        F.inline(array_literal(structs, "struct<label string, text string>"))
+    )
 
 
 def _sample_terms(labelled: DataFrame, limit: int) -> list[tuple[str, list[str]]]:
-    """The label and distinct terms of up to `limit` rows, split by the expressions that scans use."""
+    """The label and distinct terms of up to `limit` rows, split just as scans split them."""
     rows = (
         labelled.select("label", "text")
         .dropna()

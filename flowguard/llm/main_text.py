@@ -64,7 +64,8 @@ class TextExtractor:
         """The article of a whole page of any length, one block per line. Nothing is shuffled.
 
         The text is empty, never null, for null or empty markup and for a page without an article.
-        Broken markup is read as far as it goes, and a block that the page repeats is kept each time.
+        Broken markup is read as far as it goes, and a block that the page repeats is kept each
+        time.
         """
 
         @F.arrow_udf("string")

@@ -2,8 +2,8 @@
 
 A source's documents, in a seeded random order and once per epoch, form a stream of words. The part
 of the stream below the source's target is cut into equal blocks, and a `QuotaTree` deals the blocks
-out to the shards. A document stays whole and goes where its middle word goes, so a source misses its
-target by half a document at most. All of this is planned on sizes; texts move only at the end.
+out to the shards. A document stays whole and goes where its middle word goes, so a source misses
+its target by half a document at most. All of this is planned on sizes; texts move only at the end.
 """
 
 import math
@@ -156,7 +156,9 @@ def _plan(measured: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
     )
 
     block_words = max(recipe.block_words, math.ceil(ends.sum() / MAX_BLOCKS))
-    tree = QuotaTree(-(-ends // block_words), math.ceil(ends.sum() / recipe.shard_words), recipe.seed)
+    tree = QuotaTree(
+        -(-ends // block_words), math.ceil(ends.sum() / recipe.shard_words), recipe.seed
+    )
     draws = (
         _copies(usable.join(F.broadcast(sources), "source_no"))
         .withColumn("block", F.expr(f"position div {block_words}"))

@@ -54,7 +54,7 @@ def host_posteriors(hosts: DataFrame) -> DataFrame:
 
 
 def prior_strength(evidence: DataFrame, parent: list[str]) -> float:
-    """Kleinman's moment estimate for the beta-binomial: how much more than by chance siblings differ.
+    """Kleinman's moment estimate, from how much more than by chance siblings differ.
 
     A child's weight levels off with its size, so that one huge host does not decide alone.
     """

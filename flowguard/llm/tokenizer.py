@@ -44,7 +44,9 @@ class PieceTokenizer:
         self._model = model = _parse(serialized)
         spec = model.trainer_spec
         if spec.model_type not in (spec.UNIGRAM, spec.BPE) or spec.treat_whitespace_as_suffix:
-            raise ValueError("only unigram and byte-pair models that mark word starts are supported")
+            raise ValueError(
+                "only unigram and byte-pair models that mark word starts are supported"
+            )
         if any(piece.type in (piece.USER_DEFINED, piece.UNUSED) for piece in model.pieces):
             raise ValueError("models with user-defined or unused pieces are not supported")
 

@@ -17,7 +17,9 @@ BLOCK = "block"
 
 def rule_table(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
     """A table of rules from a mapping such as `{"example.org/es/": "block"}`."""
-    return spark.range(1).select(F.explode(map_literal(verdicts, "string")).alias("rule", "verdict"))
+    return spark.range(1).select(
+        F.explode(map_literal(verdicts, "string")).alias("rule", "verdict")
+    )
 
 
 def judge_urls(
@@ -31,9 +33,9 @@ def judge_urls(
 ) -> DataFrame:
     """Add `host`, `path`, `rule`, `verdict`, `bad_share` and `bad_share_bound` to every page.
 
-    `rules` has a `rule` and a `verdict`. A rule is a host and the start of a path. It fits that host
-    and its subdomains; the longest that fits decides, and of equally long ones one that blocks.
-    Rules without the verdict `allow` or `block` are ignored.
+    `rules` has a `rule` and a `verdict`. A rule is a host and the start of a path. It fits that
+    host and its subdomains; the longest that fits decides, and of equally long ones one that
+    blocks. Rules without the verdict `allow` or `block` are ignored.
 
     Without a rule, the host's reputation decides. `outcomes` has a row per labelled page, with its
     `url` and whether it was `bad`; null outcomes are ignored. A host is blocked if, with the given

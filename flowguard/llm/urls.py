@@ -33,7 +33,8 @@ def domain_and_suffix(host: Column | str, compound: Collection[str]) -> tuple[Co
     name = F.regexp_replace(host, _USER_PORT_OR_FINAL_DOT, "")
     labels = F.lit(1)
     for count in sorted({suffix.count(".") + 1 for suffix in compound}):
-        labels = F.when(F.substring_index(name, ".", -count).isin(*compound), count).otherwise(labels)
+        is_listed = F.substring_index(name, ".", -count).isin(*compound)
+        labels = F.when(is_listed, count).otherwise(labels)
 
     def last(count: Column) -> Column:
         return F.call_function("substring_index", name, F.lit("."), -count)

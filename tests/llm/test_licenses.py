@@ -65,7 +65,9 @@ def test_a_prediction_that_no_template_confirms_is_unknown(spark):
     scanner = LicenseScanner.fit(table(examples), table([("Walrus", "sleepy old walrus terms")]))
     texts = ["Under the sleepy old walrus terms", "Under the walrus terms"]
     found = [notices[0] for notices in column_of(spark, texts, scanner.notices("text"))]
-    assert [(n["predicted"], n["family"]) for n in found] == [("Walrus",) * 2, ("Walrus", "unknown")]
+    assert [(n["predicted"], n["family"]) for n in found] == [
+        ("Walrus",) * 2, ("Walrus", "unknown")
+    ]
 
 
 def test_odd_texts_and_empty_tables_have_no_notices(spark, scanner):

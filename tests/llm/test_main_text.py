@@ -16,6 +16,7 @@ FIRST, SECOND, CHATTER = (" ".join(prose(RNG, count).split()) for count in (70,
 BODY = f"<h1>Tides</h1><p>{FIRST}</p><h2>Ebb</h2><p>Yes.</p><ul><li>Low water</ul><p>{SECOND}</p>"
 TEXT = f"Tides\n{FIRST}\nEbb\nYes.\nLow water\n{SECOND}"
 MENU = "<ul>" + "<li><a href='/x'>Some link</a></li>" * 5 + "</ul>"
+MARKUP_PARTS = [" ", *"< > </ /> <!-- --> p li a svg div body script = ' & x".split()]
 
 LAYOUTS = {
     "semantic": f"""<!DOCTYPE html><html><head><title>Tides</title><style>p {{margin: 0}}</style>
@@ -33,9 +34,11 @@ LAYOUTS = {
         <div class="x3"><p>{CHATTER}</p></div><div>Imprint 2020</div>""",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td>Imprint 2020</table>",
     "inside one form": f"<form><div class=nav>{MENU}</div><div id=content>{BODY}</div></form>",
-    "header in the article": BODY.replace("<h1>Tides</h1>", "<article><header><h1>Tides</h1></header>"),
+    "header in the article": BODY.replace(
+        "<h1>Tides</h1>", "<article><header><h1>Tides</h1></header>"
+    ),
     "links in the article": f"<article>{BODY}{MENU}</article>",
-    "hidden parts": f"<article>{BODY}<p hidden>a</p><div style='display: none'>b</div><!-- <p>c -->",
+    "hidden parts": f"<article>{BODY}<p hidden>a</p><p style='display: none'>b</p><!-- <p>c -->",
 }
 
 
@@ -56,7 +59,8 @@ def test_blocks_of_unseen_example_layouts_are_classified(extractor):
 
 
 def test_blocks_are_decoded_and_described_with_their_neighbours():
-    html = "<P title='a>b'>A &amp;amp; <B>b</B>&#x63;\n\t&lt;d&gt; 1 < 2<br><a href=x>e f</a> g h<p>i"
+    html = "<P title='a>b'>A &amp;amp; <B>b</B>&#x63;\n\t&lt;d&gt; 1 < 2<br>"
+    html += "<a href=x>e f</a> g h<p>i"
     texts, rows = read_blocks(html)
     assert texts == ["A &amp; bc <d> 1 < 2", "e f g h", "i"]
     assert dict(zip(FEATURE_NAMES[:6], rows[1])) == {
@@ -86,7 +90,7 @@ def test_odd_pages_have_a_text(spark, extractor):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ /> <!-- --> p li a svg div body script = ' & x".split() + [" "])))
+@given(st.lists(st.sampled_from(MARKUP_PARTS)))
 def test_any_markup_gives_trimmed_blocks(parts):
     texts, rows = read_blocks("".join(parts))
     assert len(texts) == len(rows) and all(text == " ".join(text.split()) != "" for text in texts)

@@ -120,7 +120,7 @@ def test_estimates_allow_for_chance_agreement(bits):
         )
         exact = [jaccard(shingles_of(a), shingles_of(b)) for a, b in zip(originals, variants)]
         assert left.shape == (60, 4 * bits)
-        assert np.mean(minhash.signatures.estimate(left, right) - exact) == pytest.approx(0, abs=0.02)
+        assert abs(np.mean(minhash.signatures.estimate(left, right) - exact)) <= 0.02
 
 
 def test_pairs_at_the_threshold_pass_buckets_and_signatures():

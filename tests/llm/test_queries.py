@@ -69,7 +69,9 @@ def test_the_standard_mix_weighs_sources_in_turn(spark, tables, texts):
     per_weight = max(source["target"] / weight for source, weight in zip(sources, weights))
     for source, weight in zip(sources, weights):
         own = [row for row in rows if row["source"] == source["source"]]
-        assert source["target"] == pytest.approx(min(weight * per_weight, 2 * source["source_size"]))
+        assert source["target"] == pytest.approx(
+            min(weight * per_weight, 2 * source["source_size"])
+        )
         miss = abs(sum(row["taken"] for row in own) - source["target"])
         assert miss <= max(row["size"] for row in own) / 2 + 1
 
@@ -101,7 +103,9 @@ def test_exactly_the_licence_lines_are_reported(spark, tables, texts):
         "All rights reserved.": "proprietary",
     }
     found = {r["doc_id"]: r["licenses"] for r in rows_of(queries.document_licenses(spark, tables))}
-    assert found == {n: [lines[line] for line in lines if line in text] for n, text in texts.items()}
+    assert found == {
+        n: [lines[line] for line in lines if line in text] for n, text in texts.items()
+    }
 
 
 def test_page_texts_are_the_articles(spark, tables):

@@ -66,4 +66,6 @@ def test_quantiles_are_exact_by_nearest_rank(histogram):
 def test_no_documents_give_no_rows(spark):
     empty = LengthHistogram(spark.range(0), F.col("id"))
     assert empty.by_length().columns[0] == "length"
-    assert not any(r.collect() for r in (empty.by_length(), empty.at_limits([8]), empty.quantiles([1])))
+    assert not any(
+        r.collect() for r in (empty.by_length(), empty.at_limits([8]), empty.quantiles([1]))
+    )

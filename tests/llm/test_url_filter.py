@@ -51,7 +51,9 @@ def outcome_frame(spark, counts):
 
 def test_the_longest_fitting_rule_decides_without_any_python(spark, capsys):
     rules = URL_RULES | {"tie.net/": "allow", "net/abcd": "block", "tie.net/abc": "maybe"}
-    judged = judge_urls(page_frame(spark, [*RULED] * 2), outcome_frame(spark, {}), rule_table(spark, rules))
+    judged = judge_urls(
+        page_frame(spark, [*RULED] * 2), outcome_frame(spark, {}), rule_table(spark, rules)
+    )
     rows = rows_of(judged, "page_id")
     assert [(r["host"], r["path"], r["rule"], r["verdict"]) for r in rows] == [*RULED.values()] * 2
     assert all(row["page"] == row["rules"] == row["bound"] == row["page_id"] for row in rows)
