@@ -23,9 +23,9 @@ FEATURE_NAMES = (
     "is_headline",
 )
 
-# A block's `region`: in an element marked as furniture, outside the content that the page marks, on
-# a page that marks none, or inside the marked content.
-FURNITURE, OUTSIDE, UNMARKED, CONTENT = range(4)
+# A block's `region`: on a page whose markup neither marks nor groups its text, in an element marked
+# as furniture, outside the content that the page marks, on a page that marks none, or inside it.
+FLAT, FURNITURE, OUTSIDE, UNMARKED, CONTENT = range(5)
 
 # HTML elements, by the part that they play in a page's text.
 _BOXES = frozenset("article aside body center div footer form header main nav section td".split())
@@ -186,7 +186,10 @@ class _Page:
         aside, rank, place = own[:, 2] > 0, own[:, 3], np.arange(len(own))
         in_wordiest = (self._wordiest.first <= place) & (place < self._wordiest.end) & ~aside
         outside = rank < rank[~aside].max(initial=0)
-        region = np.select([aside, outside, rank == 0], [FURNITURE, OUTSIDE, UNMARKED], CONTENT)
+        is_flat = in_wordiest.sum() == 1 < (~aside).sum() and not rank[~aside].any()
+        in_wordiest &= not is_flat
+        unmarked = FLAT if is_flat else UNMARKED
+        region = np.select([aside, outside, rank == 0], [FURNITURE, OUTSIDE, unmarked], CONTENT)
         return np.column_stack([own[:, :2], before, after, region, in_wordiest, own[:, 4:]])
 
     def _block(self) -> _Element:

@@ -1,6 +1,6 @@
 """The small labelled table from which the default text extractor learns.
 
-Its pages are put together from common parts, in three styles of markup. The extractor sees only
+Its pages are put together from common parts, in four styles of markup. The extractor sees only
 counts and structure, so all text is filler: one word for the article's, another for the rest.
 """
 
@@ -21,10 +21,10 @@ _PARTS = {
     "comments": ("section id=comments", "comment-list"),
     "footer": ("footer", "footer"),
 }
-_STYLES = ("semantic", "named", "bare")
+_STYLES = ("semantic", "named", "bare", "flat")
 
 
-def example_pages(count: int = 240) -> list[str]:
+def example_pages(count: int = 320) -> list[str]:
     """Pages in which exactly the article's blocks begin with `ARTICLE_WORD`."""
     return [_Layout(random.Random(n), _STYLES[n % len(_STYLES)]).page() for n in range(count)]
 
@@ -37,6 +37,8 @@ class _Layout:
         self._longest_other = 40 if style == "bare" else 160
 
     def page(self) -> str:
+        if self._style == "flat":
+            return self._flat_page()
         name = self._link(1, 3) if self._style == "bare" else self._other(1, 8)
         site_name = self._chance.choice(["<h1>{}</h1>", "<div>{}</div>"]).format(name)
         comments = self._several(1, 4, lambda: f"<div>{self._other(1, 5)}{self._remark()}</div>")
@@ -59,6 +61,21 @@ class _Layout:
         self._chance.shuffle(below)
         return "".join([*map(self._maybe, above), self._story(), *map(self._maybe, below)])
 
+    def _flat_page(self) -> str:
+        """Every block is a div of its own, so only its words and its neighbours' can tell."""
+
+        def clutter() -> list[str]:
+            kinds = [self._link(1, 6), self._link(1, 3), self._other(1, 14)]
+            return self._chance.sample(kinds, self._chance.randint(0, 3))
+
+        story = []
+        for _ in range(self._chance.randint(1, 6)):
+            headings = [self._text(1, 12)] * self._chance.randint(0, 1)
+            link = self._maybe(f" <a href=/>{self._text(1, 9)}</a>")
+            story += [*headings, self._text(20, 120) + link]
+        above, below = [*clutter(), self._link(3, 9)], [*clutter(), *clutter()]
+        return "".join(f"<div>{block}</div>" for block in (*above, *story, *below))
+
     def _story(self) -> str:
         headline = f"<h1>{self._text(1, 14)}</h1>"
         lead = f"<p>{self._text(50, 90)}</p>" if self._style == "bare" else self._passage()

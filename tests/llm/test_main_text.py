@@ -52,8 +52,15 @@ def test_only_the_article_is_kept(extractor, layout):
     assert extractor.extract([LAYOUTS[layout]]) == [TEXT]
 
 
+def test_without_any_structure_a_block_is_judged_by_its_words_and_its_neighbours(extractor):
+    story = ["Tides", FIRST, "Low water", SECOND]
+    lines = ["Welcome back", "<a href=/>Home</a>", *story, "Imprint 2020", "<a href=/>Top</a>"]
+    html = "".join(f"<div>{line}</div>" for line in lines)
+    assert extractor.extract([html]) == ["\n".join(story)]
+
+
 def test_blocks_of_unseen_example_layouts_are_classified(extractor):
-    blocks = [read_blocks(html) for html in example_pages(540)[240:]]
+    blocks = [read_blocks(html) for html in example_pages(620)[320:]]
     truth = [text.startswith(ARTICLE_WORD) for texts, _ in blocks for text in texts]
     assert np.mean(extractor.tree.predict(np.vstack([rows for _, rows in blocks])) == truth) > 0.99
 

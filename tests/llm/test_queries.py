@@ -139,7 +139,10 @@ def test_held_out_labels_are_predicted_but_never_used(spark, tables, tmp_path):
 def test_each_stage_of_the_pipeline_takes_effect(spark, tables, package, tmp_path):
     sample = read_table(tables, "documents")
     odd = [{"doc_id": -n, "text": text} for n, text in enumerate(ODD_TEXTS, start=1)]
-    sample = pa.concat_tables([sample, pa.Table.from_pylist(odd, sample.schema)])
+    odd.append({"doc_id": -99, "text": "\n".join(sample["text"].to_pylist()[:3])})
+    sample = pa.concat_tables([sample, sample[:20], pa.Table.from_pylist(odd, sample.schema)])
+    for name in ("score", "row", "identity", "key", "shard", "token_ids"):
+        sample = sample.append_column(name, sample["lang"])
     docs, kept = spark.createDataFrame(sample), {}
     for name, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, tables))
