@@ -42,7 +42,7 @@ class QualityClassifier:
 
         Training uses a seeded sample of whole texts: at most `max_documents`, with at most
         `max_bytes` together. Null ids and labels are ignored, an id's several labels are averaged,
-        and repeated documents count once. Without any label, every text scores 0.5.
+        and repeated documents count once. Without any label, all texts with words score 0.5.
         """
         texts = docs.select(id_column, text_column).toDF("id", "text")
         texts = texts.withColumn("draw", F.xxhash64(F.lit(seed), "id", "text"))
@@ -52,7 +52,7 @@ class QualityClassifier:
         return cls(fit_attention(bags, targets, steps, seed))
 
     def assess(self, text: Column | str) -> Column:
-        """A struct for a whole text of any length; a null text counts as empty.
+        """A struct for a whole text of any length; a null or wordless one scores 0.
 
         `score`, from 0 to 1, is the chance of label 1. `key_passage` is the one of the text's
         `n_passages`, counted from 0, that weighs most; the first of them if several do.
@@ -126,7 +126,7 @@ def _assess(model: AttentionModel, texts: pa.Array) -> pa.StructArray:
     # Rounding hides the last digits, which depend on where in a batch a passage lies.
     attention = np.split(reading.attention.round(12), bags.starts[1:])
     fields = {
-        "score": reading.scores.round(9),
+        "score": reading.scores.round(9) * bags.passages[bags.starts].any(axis=1),
         "n_passages": bags.sizes,
         "key_passage": [weights.argmax() for weights in attention],
     }

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard.llm.embedding_duplicates import VectorSearch
+from flowguard.llm.fingerprints import Fingerprinter
 from flowguard.llm.licenses import LicenseScanner, families
 from flowguard.llm.main_text import TextExtractor
 from flowguard.llm.mixing import MAX_SOURCES, Mix, Recipe
@@ -55,6 +56,12 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return VectorSearch(threshold=0.93).duplicates(read_table(spark, folder, "embeddings"))
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, by which its later versions can be recognised without it."""
+    fingerprint = Fingerprinter().fingerprint("text").alias("fingerprint")
+    return read_table(spark, folder, "documents").select("doc_id", fingerprint)
+
+
 def encoded_documents(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives back its text."""
     return encode_and_verify(read_table(spark, folder, "documents"), PieceTokenizer.load(model))

@@ -82,7 +82,7 @@ def test_odd_texts_get_scores_that_survive_saving(spark, classifier, tmp_path):
     classifier.save(spark, f"{tmp_path}/quality.json")
     loaded = QualityClassifier.load(spark, f"{tmp_path}/quality.json")
     scores = column_of(spark, ODD_TEXTS, classifier.assess("text")["score"])
-    assert all(0 <= score <= 1 for score in scores) and scores[0] == scores[1] == scores[2]
+    assert all(0 <= score <= 1 for score in scores) and scores[:3] == [0, 0, 0]
     assert column_of(spark, ODD_TEXTS[::-1], loaded.assess("text")["score"]) == scores[::-1]
 
 

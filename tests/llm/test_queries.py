@@ -11,6 +11,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from flowguard.llm import __main__ as command
 from flowguard.llm import queries
 from flowguard.llm.tokenizer import default_model_path
 from flowguard.sources.storage import materialize
@@ -60,6 +61,14 @@ def test_duplicates_match_their_sql_definition(spark, tables, query):
     assert_same_rows(query(spark, tables).toArrow(), defined_result(query, tables))
 
 
+def test_the_command_writes_a_querys_result(spark, tables, texts, tmp_path, monkeypatch):
+    monkeypatch.setattr(command, "build_session", lambda name: spark)
+    command.main(["document_fingerprints", "--tables", tables, "--output", f"{tmp_path}/out"])
+    rows = pq.read_table(tmp_path / "out").to_pylist()
+    pairs = {(texts[row["doc_id"]], tuple(row["fingerprint"])) for row in rows}
+    assert (len(rows), len(pairs)) == (len(texts), len(set(texts.values())))
+
+
 def test_the_standard_mix_weighs_sources_in_turn(spark, tables, texts):
     rows = rows_of(queries.source_mix(spark, tables), "source")
     assert {r["doc_id"]: r["size"] for r in rows} == {n: len(words_of(t)) for n, t in texts.items()}
