@@ -3,10 +3,9 @@
 Each stage takes the session, what the stage before it kept, and the folder of input tables. All but
 the last return the columns that they were given, further ones of any name included.
 
-Texts are read whole, however long. A null text is scored as an empty one, and neither is a
-duplicate of anything or drawn into the mix. A null id ranks after all others, and the null source
-is a source. Rows that repeat an id and a text leave the second stage as one. No documents give
-no rows.
+Texts are read whole, however long, and null or wordless ones go in the first stage. A null id ranks
+after all others, and the null source is a source. Rows that repeat an id and a text leave the
+second stage as one. No documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
