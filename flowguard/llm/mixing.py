@@ -2,8 +2,9 @@
 
 A source's documents, in a seeded random order and once per epoch, form a stream of words. The part
 of the stream below the source's target is cut into equal blocks, and a `QuotaTree` deals the blocks
-out to the shards. A document stays whole and goes where its middle word goes, so a source misses
-its target by half a document at most. All of this is planned on sizes; texts move only at the end.
+out to the shards. A document stays whole and goes where its middle word goes. The one that the
+target would cut gives way to the shortest ones left over, so a source misses its target by half of
+one of those at most. All of this is planned on sizes; texts move only at the end.
 """
 
 import math
@@ -169,29 +170,61 @@ def _plan(measured: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
 
 
 def _copies(rows: DataFrame) -> DataFrame:
-    """The `position` in its source's stream of each copy that lies before the stream's `end`.
-
-    The stream is in the order of the keys. Their top bits cut it into slices, which are added up on
-    their own, so no task gets a whole source.
-    """
-    in_slice = ["source_no", "slice"]
+    """The `source_no` and `key` of each copy drawn, and its middle's `position` in the stream."""
     units = (
         rows.withColumn("slice", F.expr("shiftright(key, 64 - slice_bits)"))
-        .groupBy(*in_slice, "key", "epoch_words", "end")
+        .groupBy("source_no", "slice", "key", "epoch_words", "end")
+        .agg(F.sum("size").alias("size"))
+    )
+    epoch = materialize(_with_starts(units))
+    starts = F.sequence("start", F.col("end") - F.col("size"), "epoch_words")
+    uncut = epoch.where("start + size <= end").withColumn("start", F.explode(starts))
+    return uncut.unionByName(_fillers(epoch)).selectExpr(
+        "source_no", "key", "start + size div 2 AS position"
+    )
+
+
+def _fillers(epoch: DataFrame) -> DataFrame:
+    """The copies that close the gap between a stream's last uncut document and its `end`.
+
+    They come from the shortest documents that the last epoch leaves over, of just enough lengths to
+    cover the gap. The tables that are broadcast have one row per source.
+    """
+    room = F.expr("end % epoch_words - start")
+    left_over = epoch.where(F.col("size") > room)
+    gaps = left_over.where(room > 0).select("source_no", room.alias("gap"))
+    limits = materialize(
+        left_over.groupBy("source_no", F.col("size").alias("length"))
         .agg(F.sum("size").alias("size"))
+        .withColumn("shorter", _words_before(["source_no"], "length"))
+        .join(F.broadcast(gaps), "source_no")
+        .where("shorter < gap")
+        .groupBy("source_no", "gap")
+        .agg(F.max("length").alias("longest"))
     )
+    shortest = left_over.join(F.broadcast(limits), "source_no").where("size <= longest")
+    return (
+        _with_starts(shortest)
+        .withColumn("start", F.expr("end - gap + start"))
+        .where("start + size div 2 < end")
+        .drop("gap", "longest")
+    )
+
+
+def _with_starts(units: DataFrame) -> DataFrame:
+    """Set each row's `start` to the words of its source that have smaller keys.
+
+    The top bits of the keys cut a source into slices, which are added up on their own, so no task
+    gets a whole source.
+    """
+    in_slice = ["source_no", "slice"]
     slices = (
         units.groupBy(*in_slice)
         .agg(F.sum("size").alias("size"))
         .select(*in_slice, _words_before(["source_no"], "slice").alias("slice_start"))
     )
-    middle = F.col("slice_start") + _words_before(in_slice, "key") + F.expr("size div 2")
-    return (
-        units.join(slices, in_slice)
-        .withColumn("middle", middle)
-        .where(F.col("middle") < F.col("end"))
-        .withColumn("position", F.explode(F.sequence("middle", F.col("end") - 1, "epoch_words")))
-    )
+    start = F.col("slice_start") + _words_before(in_slice, "key")
+    return units.join(slices, in_slice).withColumn("start", start).drop("slice_start")
 
 
 def _words_before(group: list[str], order: str) -> Column:

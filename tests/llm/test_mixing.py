@@ -78,6 +78,25 @@ def test_each_source_comes_within_half_a_document_of_its_target(usage):
         assert abs(taken[row["source"]] - row["target"]) <= 41
 
 
+@pytest.mark.parametrize("scale", [0.5, 1.5])
+def test_short_documents_close_the_gap_that_a_long_one_would_leave(spark, scale):
+    sources = [f"source {n}" for n in range(6)]
+    texts = ["long " * 1000] * 9 + ["two words"] * 2000
+    docs = documents(spark, texts * len(sources), source=np.repeat(sources, len(texts)))
+    recipe = Recipe(dict.fromkeys(sources, 1), scale=scale, max_epochs=2)
+    taken = Counter()
+    for row in rows_of(Mix(docs, recipe).usage()):
+        taken[row["source"]] += row["taken"]
+        assert abs(row["taken"] / row["size"] - scale) == 0.5
+    assert taken == dict.fromkeys(sources, 13_000 * scale)
+
+
+def test_a_source_of_one_document_gives_the_nearest_number_of_copies(spark):
+    docs = documents(spark, ["word " * 100] * 2, source=["less", "more"])
+    usage = Mix(docs, Recipe({"less": 1, "more": 4}, max_epochs=2)).usage()
+    assert [(r["target"], r["taken"]) for r in rows_of(usage, "source")] == [(40, 0), (160, 200)]
+
+
 def test_the_plan_ignores_order_and_partitioning_but_not_the_seed(docs, usage):
     assert rows_of(Mix(docs.repartition(3), RECIPE).usage(), "doc_id") == usage
     reseeded = rows_of(Mix(docs, Recipe(**vars(RECIPE) | {"seed": 1})).usage(), "doc_id")
