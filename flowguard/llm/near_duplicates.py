@@ -59,12 +59,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that `find_near_duplicates` keeps, with all their columns.
 
-    Of rows that repeat an id and a text, one stays.
+    Of rows that repeat an id and a text, one stays. Rows that a Bloom filter clears of being
+    surplus pass straight from the scan; only the others are shuffled, and decided exactly.
     """
-    groups = _group(docs, minhash, id_column, text_column, block_rows)
-    keepers = groups.where(F.col("identity") == F.col("keeper")).select("identity").distinct()
+    surplus = materialize(
+        _group(docs, minhash, id_column, text_column, block_rows)
+        .groupBy("identity", (F.col("identity") == F.col("keeper")).alias("kept"))
+        .count()
+        .where("count > 1 OR NOT kept")
+    )
     rows = docs.select(_identity(id_column, text_column), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["identity"]).join(keepers, "identity", "left_semi").select("row.*")
+    is_suspect = might_be_among(F.col("identity"), surplus.select("identity"))
+    suspects = rows.where(is_suspect).dropDuplicates(["identity"])
+    acquitted = suspects.join(surplus.where("NOT kept"), "identity", "left_anti")
+    return rows.where(~is_suspect).union(acquitted).select("row.*")
 
 
 def _group(

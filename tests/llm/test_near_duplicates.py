@@ -87,8 +87,15 @@ def test_one_row_of_each_group_stays_whatever_its_ids_and_columns(spark):
     assert unnamed["doc_id"] is None and unnamed["row"] == "row"
 
 
-def test_no_documents_give_no_rows(spark):
-    assert find_near_duplicates(documents(spark, [])).collect() == []
+def test_originals_that_the_bloom_filter_mistakes_for_copies_stay(spark):
+    texts = [f"text number {n}" for n in range(4000)]
+    kept = drop_near_duplicates(documents(spark, texts * 2))
+    assert [row["doc_id"] for row in rows_of(kept, "doc_id")] == list(range(len(texts)))
+
+
+@pytest.mark.parametrize("operator", [find_near_duplicates, drop_near_duplicates])
+def test_no_documents_give_no_rows(spark, operator):
+    assert operator(documents(spark, [])).collect() == []
 
 
 def test_a_mass_of_near_copies_costs_two_rows_each_in_bounded_tiles(spark):
