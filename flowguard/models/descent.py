@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from flowguard.models.base import require_size
 from flowguard.models.blocks import DENSE_INPUTS, PLACES, TARGET, pack, scale, term_inputs, unpack
-from flowguard.models.categories import known_categories, model_terms
+from flowguard.models.categories import collect_categories, model_terms
 from flowguard.models.matrices import Scaling
-from flowguard.models.scaler import Scaler, feature_statistics
+from flowguard.models.scaler import Scaler
+from flowguard.models.summary import summarised
 from flowguard.schema import MODEL_INPUTS
 from flowguard.sources.storage import cached
 from flowguard.tasks import ship_with_tasks, sum_over_tasks, task_count
@@ -55,9 +56,8 @@ class Layers(NamedTuple):
 
 def train_layers(examples: DataFrame, classes: Sequence, units: int, seed: int) -> Layers:
     """Learn the `target` of complete records, which is one of the `classes`."""
-    statistics = feature_statistics(examples).collect()
-    scaler, records = Scaler.from_rows(statistics), statistics[0].value_count
-    terms = model_terms(known_categories(examples))
+    with summarised(examples) as (records, scaler, category_counts):
+        terms = model_terms(collect_categories(category_counts))
     require_size(8 * units * (len(terms) + len(classes)), "the network")
     random = np.random.default_rng(seed)
     # One further row, always zero, is what a null category finds.

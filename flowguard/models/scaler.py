@@ -101,16 +101,21 @@ def feature_statistics(records: DataFrame, *keys: str) -> DataFrame:
     values = numeric_values(records, *keys).unionByName(
         feature_numbers(records.sparkSession), allowMissingColumns=True
     )
-    # Sums are inexact, and would leave a constant feature with a tiny spread to divide by.
-    constant = F.min("value") == F.max("value")
-    statistics = values.groupBy(*keys, "feature_no").agg(
-        F.count("value").alias("value_count"),
-        F.when(constant, F.min("value")).otherwise(F.avg("value")).alias("mean"),
-        F.when(constant, 0.0).otherwise(F.stddev_pop("value")).alias("std"),
-    )
+    statistics = values.groupBy(*keys, "feature_no").agg(*moments("value"))
     return statistics.select(*keys, feature_name().alias("feature"), "value_count", "mean", "std")
 
 
+def moments(number: str) -> list[Column]:
+    """The aggregates `value_count`, `mean` and population `std` of a column."""
+    # Sums are inexact, and would leave a constant feature with a tiny spread to divide by.
+    constant = F.min(number) == F.max(number)
+    return [
+        F.count(number).alias("value_count"),
+        F.when(constant, F.min(number)).otherwise(F.avg(number)).alias("mean"),
+        F.when(constant, 0.0).otherwise(F.stddev_pop(number)).alias("std"),
+    ]
+
+
 def pool_statistics(parts: DataFrame, keys: Sequence[str] = (), **further: Column) -> DataFrame:
     """The `feature_statistics` of a few sets of records together, from those of each set.
 

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from flowguard.functions.records import is_attack, is_complete
 from flowguard.models import logistic
 from flowguard.models.base import ModelError, ModelTooLarge
-from flowguard.models.categories import known_categories
+from flowguard.models.categories import collect_categories, known_categories
 from flowguard.models.descent import train_layers
 from flowguard.models.detectors import LinearDetector, NetworkDetector
 from flowguard.models.matrices import OUTPUT, OUTPUT_BIAS
 from flowguard.models.registry import Fit
-from flowguard.models.scaler import Scaler
+from flowguard.models.summary import summarised
 from flowguard.operators.augment import augment
 from flowguard.operators.sampling import draw_balanced
 from flowguard.schema import FIELDS, require_columns
@@ -40,11 +40,12 @@ def fit_linear(
 ) -> Fit:
     """Fit a scaler and a logistic regression with an L2 penalty and a term for every category."""
     complete = complete_records(records)
-    problem = logistic.Problem(Scaler.fit(complete), penalty)
-    try:
-        categories = known_categories(complete)
-    except ModelTooLarge:
-        return logistic.solve_wide(complete, problem, tolerance)
+    with summarised(complete) as summary:
+        problem = logistic.Problem(summary.scaler, penalty)
+        try:
+            categories = collect_categories(summary.category_counts)
+        except ModelTooLarge:
+            return logistic.solve_wide(complete, problem, tolerance)
     return logistic.solve(complete, categories, [problem], tolerance)[0]
 
 
