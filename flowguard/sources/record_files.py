@@ -45,14 +45,14 @@ class LoadReport:
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """Text files as `line_id` (unique, ascending within a file), `file_name` and `line`.
 
-    The lines are stored once, so that every later pass sees the same ids.
+    Nothing is copied. The ids depend on how a scan splits the files, so they hold within one pass;
+    loading and validating store them in the one pass that reads them.
     """
-    lines = spark.read.text(list(paths)).select(
+    return spark.read.text(list(paths)).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("line"),
     )
-    return materialize(lines)
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
