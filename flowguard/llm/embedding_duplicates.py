@@ -3,7 +3,8 @@
 Equal vectors become one point. The points of a space, that is of one label and dimension, are
 divided into cells around sampled centres, and crowded cells into blocks; each block gets a cover
 tree. The cells act as the trees' common top level: pairs of cells that their covering radii rule
-out are never shuffled. Each remaining pair of trees is traversed in a task of its own.
+out are never shuffled. Trees travel in groves of bounded size, and one call traverses all the
+remaining pairs between two groves, so a tree is shuffled once per grove and not once per partner.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowguard.llm.batches import bytes_as_rows, offsets_of, ranges, rows_as_bytes
@@ -35,6 +36,13 @@ MAX_CELLS = 1024
 
 BLOCKS_PER_ROUTING_TASK = 4
 
+# About how many bytes of points a grove has at most, unless one tree alone has more.
+GROVE_BYTES = 32 << 20
+
+_GROVE_PAIR = ["space", "left_grove", "right_grove"]
+_CELL_PAIRS_DDL = """space long, grove_trees long,
+    left_first long, left_blocks long, right_first long, right_blocks long"""
+
 
 @dataclass(frozen=True)
 class VectorSearch:
@@ -105,34 +113,28 @@ class VectorSearch:
     def _traverse(self, points: DataFrame, report: "Report", schema: str) -> DataFrame:
         threshold = self.threshold
 
-        def traverse(trees: pa.Table) -> pa.Table:
-            return report(_match(trees["tree"].to_pylist(), threshold))
+        def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for matches in _match(pa.Table.from_batches(batches), threshold):
+                yield from report(matches).to_batches()
 
         def neighbours(cells: pa.Table) -> pa.Table:
             return _neighbouring_cells(cells, threshold)
 
         routed = materialize(_route(points, self.block_points))
-        cells = materialize(
-            routed.groupBy("space", "cell").agg(
-                F.ceil(F.count("*") / self.block_points).alias("blocks"),
-                F.max("distance").alias("radius"),
-                F.max(F.when(F.col("node") == F.col("cell"), F.col("point"))).alias("centre"),
-            )
-        )
+        cells = materialize(_cells(routed, self.block_points))
+        blocks = cells.select("cell", "first_tree", "blocks")
         trees = (
-            salted_join(routed, cells.select("cell", "blocks"), ["cell"], scatter_by=["node"])
-            .withColumn("block", F.pmod(F.xxhash64("node", "cell"), "blocks"))
-            .groupBy("cell", "block")
-            .applyInArrow(_build_tree, "cell long, block long, tree binary")
-        )
-        cell_pairs = cells.groupBy("space").applyInArrow(
-            neighbours, "cell long, blocks long, other_cell long, other_blocks long"
+            salted_join(routed, blocks, ["cell"], scatter_by=["node"])
+            .withColumn("tree_no", F.expr("first_tree + pmod(xxhash64(node, cell), blocks)"))
+            .groupBy("space", "tree_no")
+            .applyInArrow(_build_tree, "space long, tree_no long, tree binary")
         )
+        cell_pairs = cells.groupBy("space").applyInArrow(neighbours, _CELL_PAIRS_DDL)
         return (
-            _tree_pairs(cell_pairs)
-            .join(trees, ["cell", "block"])
-            .repartition(task_count(points.sparkSession), "pair")
-            .groupBy("pair")
+            _partners_by_grove(cell_pairs)
+            .join(trees, ["space", "tree_no"])
+            .repartition(task_count(points.sparkSession), *_GROVE_PAIR)
+            .groupBy(*_GROVE_PAIR)
             .applyInArrow(traverse, schema)
         )
 
@@ -197,27 +199,55 @@ def _nearest_centres(rows: pa.Table) -> pa.Table:
     return pa.table(routed).filter(rows["share"].to_numpy() == rows["own_share"].to_numpy())
 
 
+def _cells(routed: DataFrame, block_points: int) -> DataFrame:
+    """Each cell's `centre` and `radius`, and its `blocks`, numbered on from its `first_tree`.
+
+    A grove is `grove_trees` trees in a row. It has about the square root of its space's trees at
+    most, so that a small space is still spread over many tasks.
+    """
+    space = Window.partitionBy("space")
+    fitting = F.ceil(GROVE_BYTES / block_points / F.length("centre"))
+    return (
+        routed.groupBy("space", "cell")
+        .agg(
+            F.ceil(F.count("*") / block_points).alias("blocks"),
+            F.max("distance").alias("radius"),
+            F.max(F.when(F.col("node") == F.col("cell"), F.col("point"))).alias("centre"),
+        )
+        .withColumn("first_tree", F.sum("blocks").over(space.orderBy("cell")) - F.col("blocks"))
+        .withColumn("grove_trees", F.least(fitting, F.ceil(F.sqrt(F.sum("blocks").over(space)))))
+    )
+
+
 def _neighbouring_cells(cells: pa.Table, threshold: float) -> pa.Table:
+    cells = cells.sort_by("first_tree")
     centres, radii = bytes_as_rows(cells["centre"], np.float64), cells["radius"].to_numpy()
     gaps = distance(centres @ centres.T) - radii[:, None] - radii
     left, right = np.nonzero(np.triu(gaps <= distance(threshold) + TOLERANCE))
-    columns = [cells[name].take(side) for side in (left, right) for name in ("cell", "blocks")]
-    return pa.table(columns, names=["cell", "blocks", "other_cell", "other_blocks"])
+    pairs = {name: cells[name].take(left) for name in ("space", "grove_trees")}
+    for side, rows in (("left", left), ("right", right)):
+        pairs[f"{side}_first"] = cells["first_tree"].take(rows)
+        pairs[f"{side}_blocks"] = cells["blocks"].take(rows)
+    return pa.table(pairs)
+
+
+def _partners_by_grove(cell_pairs: DataFrame) -> DataFrame:
+    """Each `tree_no` that a pair of groves needs, with its `partners` there, itself or later."""
 
+    def trees_of(side: str) -> Column:
+        first = F.col(f"{side}_first")
+        return F.explode(F.sequence(first, first + F.col(f"{side}_blocks") - 1))
 
-def _tree_pairs(cell_pairs: DataFrame) -> DataFrame:
-    """For each `pair` of trees a row per tree; one row if a tree is paired with itself."""
-    own = F.struct("cell", "block")
-    other = F.struct(F.col("other_cell").alias("cell"), F.col("other_block").alias("block"))
     return (
-        cell_pairs.withColumn("block", F.explode(_below(F.col("blocks"))))
-        .repartition(task_count(cell_pairs.sparkSession), "cell", "block")
-        .withColumn("other_block", F.explode(_below(F.col("other_blocks"))))
-        .where("cell <> other_cell OR block <= other_block")
-        .select(
-            F.concat_ws(" ", "cell", "block", "other_cell", "other_block").alias("pair"),
-            F.inline(F.array_distinct(F.array(own, other))),
-        )
+        cell_pairs.withColumn("left", trees_of("left"))
+        .withColumn("left_grove", F.expr("left div grove_trees"))
+        .repartition(task_count(cell_pairs.sparkSession), "space", "left_grove")
+        .withColumn("right", trees_of("right"))
+        .where("left <= right")
+        .withColumn("right_grove", F.expr("right div grove_trees"))
+        .withColumn("tree_no", F.explode(F.array_distinct(F.array("left", "right"))))
+        .groupBy(*_GROVE_PAIR, "tree_no")
+        .agg(F.expr("collect_list(right) FILTER (WHERE tree_no = left) AS partners"))
     )
 
 
@@ -232,23 +262,30 @@ def _build_tree(rows: pa.Table) -> pa.Table:
     packed = pa.BufferOutputStream()
     with pa.ipc.new_stream(packed, tree.schema) as writer:
         writer.write_table(tree)
-    key = rows.select(["cell", "block"]).slice(0, 1)
+    key = rows.select(["space", "tree_no"]).slice(0, 1)
     return key.append_column("tree", pa.array([packed.getvalue().to_pybytes()]))
 
 
-def _match(packed: list[bytes], threshold: float) -> _Matches:
-    tables = [pa.ipc.open_stream(tree).read_all() for tree in packed]
-    trees = [
-        CoverTree(bytes_as_rows(table["point"], np.float64), table["first_level"].to_numpy())
-        for table in tables
-    ]
-    rows = pa.concat_tables(tables)
-    shift = len(rows) - len(tables[-1])
-    pairs = (
-        (ours, Spans(theirs.starts + shift, theirs.ends + shift))
-        for ours, theirs in close_pairs(trees[0], trees[-1], threshold)
-    )
-    return _Matches(rows["node"].to_numpy(), rows["copies"].to_numpy(), pairs)
+def _match(groves: pa.Table, threshold: float) -> Iterator[_Matches]:
+    """Traverse each tree with each of its partners. A block that drew no point has no tree."""
+    numbers, tables, trees = groves["tree_no"].to_pylist(), {}, {}
+    for number, packed in zip(numbers, groves["tree"]):
+        table = pa.ipc.open_stream(packed.as_py()).read_all()
+        points = bytes_as_rows(table["point"], np.float64)
+        trees[number] = CoverTree(points, table["first_level"].to_numpy())
+        tables[number] = table.select(["node", "copies"])
+
+    def between(left: int, right: int) -> _Matches:
+        rows = tables[left] if left == right else pa.concat_tables([tables[left], tables[right]])
+        shift = len(rows) - len(tables[right])
+        pairs = (
+            (ours, Spans(theirs.starts + shift, theirs.ends + shift))
+            for ours, theirs in close_pairs(trees[left], trees[right], threshold)
+        )
+        return _Matches(rows["node"].to_numpy(), rows["copies"].to_numpy(), pairs)
+
+    for left, partners in zip(numbers, groves["partners"].to_pylist()):
+        yield from (between(left, right) for right in partners if right in trees)
 
 
 def _tally(matches: _Matches) -> pa.Table:

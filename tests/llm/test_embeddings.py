@@ -90,6 +90,13 @@ def test_links_and_components_equal_those_of_all_pairs_in_tiny_blocks(spark):
     assert sorted(map(sorted, search.pairs(frame).collect())) == pairs
 
 
+def test_blocks_that_draw_no_point_add_no_links(spark):
+    vectors = [[1, n / 1000] for n in range(90)]
+    frame = vector_frame(spark, range(90), vectors, [n % 3 for n in range(90)])
+    found = VectorSearch(block_points=1).duplicates(frame)
+    assert {row.n_links for row in found.collect()} == {29}
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [1, math.inf]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
