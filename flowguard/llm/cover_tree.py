@@ -112,7 +112,8 @@ def close_pairs(
         cosines = left.points[ours.starts] @ right.points[theirs.starts].T
         margin = distance(cosines) - reach
         slack = left.radii[level][queries, None] + right.radii[level][references] + TOLERANCE
-        leaves = (ours.ends - ours.starts == 1)[:, None] & (theirs.ends - theirs.starts == 1)
+        is_point = (ours.ends - ours.starts == 1)[:, None]
+        leaves = is_point & (theirs.ends - theirs.starts == 1)
         close = np.where(leaves, cosines >= threshold, margin < -slack)
         undecided = ~leaves & ~close & (margin <= slack)
         if left is right:
@@ -122,6 +123,11 @@ def close_pairs(
         rows, columns = np.nonzero(close)
         if len(rows):
             yield left.spans(level, queries[rows]), right.spans(level, references[columns])
-        for row in np.flatnonzero(undecided.any(axis=1)):
+        for row in np.flatnonzero((undecided & ~is_point).any(axis=1)):
             below = right.children(level, references[undecided[row]])
             pending.append((level + 1, left.children(level, queries[row]), below))
+        # Single points that wait for the same node to be opened go down together.
+        waiting = undecided & is_point
+        for column in np.flatnonzero(waiting.any(axis=0)):
+            below = left.children(level, queries[waiting[:, column]])
+            pending.append((level + 1, below, right.children(level, references[column])))
