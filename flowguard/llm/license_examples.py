@@ -5,6 +5,19 @@ from itertools import product
 NO_LICENSE = "none"
 UNKNOWN_LICENSE = "unknown"
 
+
+def _commons_names(code: str, title: str) -> tuple[str, ...]:
+    """A Creative Commons licence by its code and by its title, with and without a version."""
+    old_title = title.replace("NoDerivatives", "NoDerivs")
+    return (
+        f"CC {code}",
+        f"CC {code} 4.0",
+        f"Creative Commons {title} License",
+        f"Creative Commons {old_title} 3.0 Unported",
+        f"Creative Commons {title} 4.0 International",
+    )
+
+
 # The names by which notices cite the licences of each family.
 NAMES = {
     "Apache": ("Apache License, Version 2.0", "Apache License", "Apache-2.0", "Apache licence"),
@@ -17,6 +30,7 @@ NAMES = {
         "GNU General Public License, version 2",
         "GNU General Public License, version 3",
         "GNU GPL",
+        "GPL-2.0",
         "GPL-3.0",
         "GPLv2",
         "GPLv3",
@@ -26,6 +40,7 @@ NAMES = {
         "GNU Lesser General Public License, version 3",
         "GNU LGPL",
         "LGPL-2.1",
+        "LGPL-3.0",
     ),
     "AGPL": (
         "GNU Affero General Public License",
@@ -33,16 +48,15 @@ NAMES = {
         "GNU AGPL",
         "AGPL-3.0",
     ),
-    "CC-BY": ("CC BY 4.0", "CC-BY license", "Creative Commons Attribution 4.0 International"),
-    "CC-BY-SA": ("CC BY-SA 4.0", "CC BY-SA", "Creative Commons Attribution-ShareAlike License"),
-    "CC-BY-ND": ("CC BY-ND 4.0", "CC BY-ND", "Creative Commons Attribution-NoDerivatives"),
+    "CC-BY": _commons_names("BY", "Attribution"),
+    "CC-BY-SA": _commons_names("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-ND": _commons_names("BY-ND", "Attribution-NoDerivatives"),
     "CC-BY-NC": (
-        "CC BY-NC 4.0",
-        "CC BY-NC",
+        *_commons_names("BY-NC", "Attribution-NonCommercial"),
         "CC BY-NC-SA 4.0",
         "CC BY-NC-ND 3.0",
-        "Creative Commons Attribution-NonCommercial 4.0 International",
         "Creative Commons Attribution-NonCommercial-ShareAlike License",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives License",
     ),
     "public-domain": ("CC0 1.0", "CC0 Public Domain Dedication", "Unlicense"),
 }
@@ -51,18 +65,25 @@ NAMES = {
 WORDINGS = {
     "Apache": (
         "you may not use this file except in compliance with the License",
+        "www.apache.org/licenses/LICENSE-2.0",
+        'distributed under the License is distributed on an "AS IS" BASIS',
         "See the License for the specific language governing permissions and limitations",
     ),
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy",
         "this permission notice shall be included in all copies or substantial portions",
         "SPDX-License-Identifier: MIT",
+        "Licensed under MIT",
+        "License: MIT",
     ),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification",
         "Redistributions of source code must retain the above copyright notice",
     ),
-    "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose",),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose",
+        "SPDX-License-Identifier: ISC",
+    ),
     "MPL": ("If a copy of the MPL was not distributed with this file",),
     "public-domain": (
         "This is free and unencumbered software released into the public domain",
@@ -109,6 +130,7 @@ NAME_FRAMES = (
     "You can redistribute it and/or modify it under the terms of the {}, or any later version.",
     "Use of this source code is governed by the {}.",
     "License: {}",
+    "SPDX-License-Identifier: {}",
 )
 WORDING_FRAMES = (
     "{}",

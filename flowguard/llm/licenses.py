@@ -6,6 +6,7 @@ enough and the paragraph resembles one of the family's templates; otherwise the
 too. The model is folded into the plan, so a scan runs no Python and shuffles nothing.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -31,10 +32,21 @@ UNKNOWN_SLIP = 0.05
 MIN_PROBABILITY = 0.5
 MIN_SIMILARITY = 0.6
 
+# A line break ends a paragraph, unless it only wraps a sentence, in prose or in a comment.
+PARAGRAPH_BREAK = r"""(?x) \n (?:
+    (?<! [^\n]{39} [\p{L}\p{N},;"-] \r? \n )    # after a short or finished line,
+  | (?! [\ \t*\#/;>-]*+ [\p{L}\p{N}("] )        # before one without words,
+  | (?= [\ \t*\#/;>-]*+ [\w-]++ : \s )          # or before a field, as in "License: ..."
+)"""
+
 
 @dataclass(frozen=True)
 class LicenseScanner:
-    """A row of calibrated `weights` per term, and for each of the `labels` its templates' terms."""
+    """A row of calibrated `weights` per term, and for each of the `labels` its templates' terms.
+
+    A term's rarity is one over the number of labels whose examples have it. Comparing by rarity
+    keeps the words that licences share from confirming any one of them.
+    """
 
     labels: list[str]
     terms: list[str]
@@ -42,6 +54,7 @@ class LicenseScanner:
     biases: np.ndarray
     min_probability: float
     templates: list[list[list[int]]]
+    rarities: list[float]
 
     @classmethod
     def default(cls, spark: SparkSession) -> "LicenseScanner":
@@ -63,7 +76,9 @@ class LicenseScanner:
         if len(patterns) > max_paragraphs:
             raise ValueError(f"more than {max_paragraphs} templates")
         labels = sorted({NO_LICENSE, UNKNOWN_LICENSE, *(label for label, _ in rows)})
-        terms = sorted({term for _, own in rows + patterns for term in own})
+        uses = {(term, label) for label, own in rows + patterns for term in own}
+        labels_with = Counter(term for term, _ in uses)
+        terms = sorted(labels_with)
         places = {term: place for place, term in enumerate(terms)}
 
         def matrix(part: list[tuple[str, list[str]]]) -> tuple[SparseRows, np.ndarray]:
@@ -88,15 +103,17 @@ class LicenseScanner:
             biases / temperature,
             max(float(np.quantile(claims, 1 - UNKNOWN_SLIP)), MIN_PROBABILITY),
             [[[places[t] for t in own] for of, own in patterns if of == n and own] for n in labels],
+            [1 / labels_with[term] for term in terms],
         )
 
-    def notices(self, text: Column | str, paragraph_break: str = r"\n") -> Column:
+    def notices(self, text: Column | str, paragraph_break: str = PARAGRAPH_BREAK) -> Column:
         """The licence notices among all paragraphs of a text of any length, in their order.
 
         Each is a struct: `paragraph_no` from 0, the `family` or `unknown`, what the classifier
         `predicted` and with what `probability`, the `similarity` to the nearest template (the share
-        of its terms that the paragraph has) and the `paragraph`. Of equally likely labels the first
-        by name wins, and a repeated notice is listed again. Null and empty texts have no notices.
+        of its terms, by rarity, that the paragraph has) and the `paragraph`. Of equally likely
+        labels the first by name wins, and a repeated notice is listed again. Null and empty texts
+        have no notices.
         """
         paragraphs = F.transform(
             F.split(F.coalesce(text, F.lit("")), paragraph_break),
@@ -137,7 +154,7 @@ class LicenseScanner:
         probability = 1 / F.aggregate(logits, F.lit(0.0), lambda total, x: total + F.exp(x - top))
         overlaps = F.transform(
             lookup(self.templates, "array<array<int>>", best),
-            lambda template: F.size(F.array_intersect(template, found)) / F.size(template),
+            lambda terms: self._rarity(F.array_intersect(terms, found)) / self._rarity(terms),
         )
         similarity = F.coalesce(F.array_max(overlaps), F.lit(0.0))
         confirmed = (probability >= self.min_probability) & (similarity >= MIN_SIMILARITY)
@@ -151,6 +168,11 @@ class LicenseScanner:
         )
         return F.when(predicted != NO_LICENSE, notice)
 
+    def _rarity(self, terms: Column) -> Column:
+        return F.aggregate(
+            terms, F.lit(0.0), lambda total, term: total + lookup(self.rarities, "double", term)
+        )
+
 
 def families(notices: Column | str) -> Column:
     """The distinct families among some notices, sorted."""

@@ -1,5 +1,7 @@
 """The licence scanner on paragraphs that it has not learnt from. All of them are made up."""
 
+import textwrap
+
 import pytest
 
 from flowguard.llm import license_examples
@@ -11,6 +13,13 @@ UNSEEN = {
     "// SPDX-License-Identifier: Apache-2.0": "Apache",
     "THE CODE IN THIS REPOSITORY IS OFFERED UNDER THE MIT LICENSE": "MIT",
     " * Permission is hereby granted, free of charge, to any person obtaining": "MIT",
+    "# SPDX-License-Identifier: GPL-2.0-only": "GPL",
+    "/* SPDX-License-Identifier: LGPL-3.0-or-later */": "LGPL",
+    "SPDX-License-Identifier: BSD-2-Clause": "BSD",
+    "SPDX-License-Identifier: Frobnitz-7": "unknown",
+    "This work is licensed under a Creative Commons Attribution 3.0 License.": "CC-BY",
+    "Shared under a Creative Commons Attribution-NoDerivs 3.0 licence.": "CC-BY-ND",
+    "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International": "CC-BY-NC",
     "Our tools come with a BSD-3-Clause license.": "BSD",
     "Free software under the GNU General Public License as published by the FSF.": "GPL",
     "The library uses the GNU Lesser General Public License, version 2.1.": "LGPL",
@@ -45,6 +54,31 @@ def test_unseen_paragraphs_get_their_family_or_unknown_or_nothing(spark, scanner
     assert dict(zip(UNSEEN, found)) == {text: [f] if f else [] for text, f in UNSEEN.items()}
 
 
+def test_a_notice_keeps_its_family_wherever_its_lines_are_wrapped(spark, scanner):
+    notices = {
+        "LGPL": "This library is free software; you can redistribute it and/or modify it under the "
+        "terms of the GNU Lesser General Public License as published by the Free Software "
+        "Foundation; either version 2.1 of the License, or (at your option) any later version.",
+        "CC-BY-NC": "The pictures on this page are licensed under a Creative Commons "
+        "Attribution-NonCommercial 4.0 International License.",
+    }
+    expected = {
+        line_end.join(margin + line for line in textwrap.wrap(notice, width)): [family]
+        for family, notice in notices.items()
+        for width in range(56, 100, 3)
+        for margin, line_end in (("", "\n"), ("# ", "\n"), (" * ", "\r\n"))
+    }
+    found = column_of(spark, list(expected), families(scanner.notices("text")))
+    assert dict(zip(expected, found)) == expected
+
+
+def test_fields_and_short_lines_are_paragraphs_of_their_own(spark, scanner):
+    fields = "// SPDX-License-Identifier: GPL-2.0-or-later\n// SPDX-License-Identifier: MIT"
+    listed = "Licensed under the GNU GPL\nReleased under the MIT License"
+    found = column_of(spark, [fields, listed], families(scanner.notices("text")))
+    assert found == [["GPL", "MIT"]] * 2
+
+
 def test_every_notice_of_a_long_text_is_found_in_its_place(spark, scanner):
     filler = prose(seeded(), 30_000).split("\n")
     mit, reserved = "Released under the MIT License.", "All rights reserved."
