@@ -53,14 +53,18 @@ _ENDS_OPEN = {
 
 # Words in class names, ids and roles that mark what surrounds an article, and the article itself.
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert alertdialog aside banner
-    breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie
-    cookies copyright dialog disqus foot footer gdpr masthead menu menubar modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related replies reply
-    respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+    """ad adbox ads adsense adslot advert advertisement advertising adverts alert alertdialog aside
+    banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo
+    cookie cookiebar cookies copyright dialog disqus foot footer gdpr masthead menu menubar modal
+    nav navbar navigation newsletter notice pager pagination popup promo recommended related replies
+    reply respond search share sharing sidebar sidenav signup social sponsor sponsored subscribe
+    toolbar topbar topnav widget""".split()
 )
-_CONTENT_RANKS = {"content": 1, "main": 1, "article": 2, "entry": 2, "post": 2, "story": 2}
+_MAIN, _ARTICLE, _MAIN_ARTICLE = 1, 2, 3
+_CONTENT_RANKS = {
+    **dict.fromkeys(("content", "main"), _MAIN),
+    **dict.fromkeys(("article", "entry", "post", "story"), _ARTICLE),
+}
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
@@ -87,6 +91,17 @@ class _Box:
     words: float = 0.0
 
 
+@dataclass(slots=True)
+class _Furniture:
+    """The page's element `number`, marked as furniture, and the `words` of content marked in it."""
+
+    number: int
+    outer: "_Furniture | None"
+    outer_rank: int
+    words: float = 0.0
+    has_title: bool = False
+
+
 @dataclass(slots=True)
 class _Element:
     """An open element, with what it inherits from those around it."""
@@ -96,8 +111,9 @@ class _Element:
     box: _Box
     in_link: bool = False
     unseen: bool = False
-    in_furniture: bool = False
+    furniture: _Furniture | None = None
     in_form: bool = False
+    in_main: bool = False
     content_rank: int = 0
 
 
@@ -107,7 +123,14 @@ def read_blocks(html: str) -> tuple[list[str], np.ndarray]:
     Block elements and line breaks end a block. Character references are decoded, and any run of
     white space becomes one space.
     """
-    page, position = _Page(), 0
+    page = _read_page(html, set())
+    if wrappers := page.find_wrappers():
+        page = _read_page(html, wrappers)
+    return page.texts, page.features()
+
+
+def _read_page(html: str, wrappers: set[int]) -> "_Page":
+    page, position = _Page(wrappers), 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
             page.add_text(html[position : markup.start()])
@@ -119,12 +142,18 @@ def read_blocks(html: str) -> tuple[list[str], np.ndarray]:
             page.open(tag.lower(), attributes)
     page.add_text(html[position:])
     page.end_block()
-    return page.texts, page.features()
+    return page
 
 
 class _Page:
-    def __init__(self):
+    """A page being read. The elements numbered in `wrappers` never count as furniture."""
+
+    def __init__(self, wrappers: set[int]):
         self.texts: list[str] = []
+        self._wrappers = wrappers
+        self._elements = 0
+        self._furniture: list[_Furniture] = []
+        self._has_article = False
         self._traits: list[tuple] = []
         self._wordiest = _Box(0)
         self._open = [_Element("", 0, self._wordiest)]
@@ -167,16 +196,36 @@ class _Page:
         if words := self._parts and "".join(self._parts).split():
             block = self._block()
             link_density = min(self._linked_words / len(words), 1.0)
-            aside = block.in_furniture or block.in_form
+            furniture, rank = block.furniture, block.content_rank
+            aside = bool(furniture or block.in_form)
             kinds = block.tag in _PROSE and block.tag != "li", block.tag == "h1" and not aside
             self.texts.append(" ".join(words))
-            self._traits.append((len(words), link_density, aside, block.content_rank, *kinds))
+            self._traits.append((len(words), link_density, aside, rank, *kinds))
+            if furniture and rank > furniture.outer_rank:
+                titles = ("h1", "h2", "h3") if rank >= _ARTICLE else ("h1",)
+                furniture.has_title |= block.tag in titles
+                furniture.words += len(words) * (1 - link_density)
             if not aside:
+                self._has_article |= rank > 0 or block.tag == "h1"
                 block.box.words += len(words) * (1 - link_density)
                 if block.box.words > self._wordiest.words:
                     self._wordiest = block.box
         self._parts, self._linked_words = [], 0
 
+    def find_wrappers(self) -> set[int]:
+        """The elements that look like furniture but hold the article, as a "sidebar-left" may.
+
+        That is assumed only if no article shows outside furniture, and titled content inside it
+        is wordier than anything that does show.
+        """
+        titled = (furniture for furniture in self._furniture if furniture.has_title)
+        holder, numbers = max(titled, key=lambda furniture: furniture.words, default=None), set()
+        if holder and not self._has_article and holder.words > self._wordiest.words:
+            while holder:
+                numbers.add(holder.number)
+                holder = holder.outer
+        return numbers
+
     def features(self) -> np.ndarray:
         if not self.texts:
             return np.zeros((0, len(FEATURE_NAMES)))
@@ -205,17 +254,21 @@ class _Page:
             _Box(len(self.texts)) if tag in _BOXES else outer.box,
             outer.in_link or tag == "a" and "href" in values,
             bool(outer.unseen or tag in _UNSEEN or hidden and tag not in ("html", "body")),
-            outer.in_furniture,
+            outer.furniture,
             outer.in_form,
+            outer.in_main,
             outer.content_rank,
         )
-        if tag in _BLOCKS and tag != "body":
-            _classify(element, values)
+        self._elements += 1
+        is_furniture = tag in _BLOCKS and tag != "body" and _classify(element, values)
+        if is_furniture and self._elements not in self._wrappers:
+            element.furniture = _Furniture(self._elements, outer.furniture, outer.content_rank)
+            self._furniture.append(element.furniture)
         return element
 
 
-def _classify(block: _Element, attributes: dict[str, str]) -> None:
-    """Note whether a block element's tag or names mark it as content or as furniture."""
+def _classify(block: _Element, attributes: dict[str, str]) -> bool:
+    """Note the content that a block's tag or names mark, and tell if they mark it as furniture."""
     tag = block.tag
     # The id of a heading or paragraph is an anchor, named after what it says.
     keys = ("class", "role") if tag in _PROSE else ("class", "id", "role", "itemprop")
@@ -223,13 +276,14 @@ def _classify(block: _Element, attributes: dict[str, str]) -> None:
     words = {tag, *map(str.lower, _NAME_WORD.findall(names))}
     is_page_header = "header" in words and not block.content_rank and tag not in _PROSE
     if tag == "main" or attributes.get("role") == "main":
-        block.in_furniture = block.in_form = False
-        block.content_rank = max(block.content_rank, 1)
-    elif tag in _FURNITURE_TAGS or is_page_header or not words.isdisjoint(_FURNITURE_WORDS):
-        block.in_furniture = True
-    elif tag == "form":
+        block.furniture, block.in_form, block.in_main = None, False, True
+        block.content_rank = max(block.content_rank, _MAIN)
+        return False
+    if tag == "form":
         block.in_form = True
     elif tag in _BOXES and (rank := max(_CONTENT_RANKS.get(word, 0) for word in words)):
         # Some sites wrap the whole page in one form.
         block.in_form = False
-        block.content_rank = max(block.content_rank, rank)
+        if rank > block.content_rank:
+            block.content_rank = _MAIN_ARTICLE if block.in_main else rank
+    return tag in _FURNITURE_TAGS or is_page_header or not words.isdisjoint(_FURNITURE_WORDS)

@@ -37,6 +37,16 @@ LAYOUTS = {
     "header in the article": BODY.replace(
         "<h1>Tides</h1>", "<article><header><h1>Tides</h1></header>"
     ),
+    "wrapper named after its sidebar": f"""<div class="content-sidebar-wrap">{BODY}
+        <div class="sidebar">{CHATTER}</div></div><div>Imprint 2020</div>""",
+    "article in a widget": f"""<div class="layout sidebar-left">{MENU}<div class="widget">
+        <article class="post comments-open">{BODY}</article></div>
+        <div class="widget"><h3>About</h3>{CHATTER * 9}</div></div>""",
+    "menu left open": f"<nav>{MENU}<article>{BODY}</article><footer>{CHATTER}</footer>",
+    "teasers beside the main part": f"""<main><article>{BODY}</article></main>
+        <div><article><h3>More</h3><p>{CHATTER}</p></article></div>""",
+    "titled comments": f"""<div>{BODY}</div>
+        <div id=comments><article><h3>Ann</h3><p>{CHATTER * 9}</p></article></div>""",
     "links in the article": f"<article>{BODY}{MENU}</article>",
     "hidden parts": f"<article>{BODY}<p hidden>a</p><p style='display: none'>b</p><!-- <p>c -->",
 }
@@ -86,6 +96,8 @@ def test_odd_pages_have_a_text(spark, extractor):
         None: "",
         "": "",
         f"<nav>{MENU}</nav>": "",
+        f"<article><div id=comments><h3>Comments</h3><p>{CHATTER}": "",
+        "<div class=widget>" * 20_000 + f"<article>{BODY}": TEXT,
         "<article>" + "<p>same" * 20_000: "\n".join(["same"] * 20_000),
         "<article>" + "<div><b>" * 20_000 + "deep" + "</i>" * 20_000: "deep",
         "<article>kept<script>never closed <p>lost": "kept",
