@@ -2,6 +2,7 @@
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -36,7 +37,8 @@ class PieceTokenizer:
     """A unigram or byte-pair SentencePiece model, which travels with the tasks.
 
     The ids are those that the `sentencepiece` package gives, which here only normalises the text.
-    The names of control tokens are ordinary text.
+    The names of control tokens are ordinary text. User-defined pieces are always taken whole: the
+    leftmost first, and of several that start in one place the longest.
     """
 
     def __init__(self, serialized: bytes):
@@ -47,8 +49,8 @@ class PieceTokenizer:
             raise ValueError(
                 "only unigram and byte-pair models that mark word starts are supported"
             )
-        if any(piece.type in (piece.USER_DEFINED, piece.UNUSED) for piece in model.pieces):
-            raise ValueError("models with user-defined or unused pieces are not supported")
+        if spec.model_type == spec.BPE and any(p.type == p.UNUSED for p in model.pieces):
+            raise ValueError("byte-pair models with unused pieces are not supported")
 
     @classmethod
     def load(cls, path: str | os.PathLike | None = None) -> "PieceTokenizer":
@@ -121,12 +123,15 @@ class _Encoder:
         self._segmenter = Segmenter(normal, by_merges=spec.model_type == spec.BPE)
         self._unknown_id = next(n for n, p in enumerate(model.pieces) if p.type == p.UNKNOWN)
         self._byte_ids = [ids[f"<0x{byte:02X}>"] for byte in range(256) if spec.byte_fallback]
-        self._packed_ids = {piece: np.int32(ids[piece]).tobytes() for piece in normal}
+        symbols = sorted((p.piece for p in model.pieces if p.type == p.USER_DEFINED), key=len)
+        self._symbol = symbols and re.compile(f"({'|'.join(map(re.escape, symbols[::-1]))})")
+        pieces = [*normal, *symbols]
+        self._packed_ids = {piece: np.int32(ids[piece]).tobytes() for piece in pieces}
         self._encode_run = lru_cache(REMEMBERED_RUNS)(self._search)
 
         self._crossable = np.zeros(1 << _SEAM_BITS, bool)
-        piece_ends = np.cumsum([len(piece) for piece in normal], dtype=np.int64)[:-1] - 1
-        self._crossable[np.delete(_seams("".join(normal)), piece_ends)] = True
+        piece_ends = np.cumsum([len(piece) for piece in pieces], dtype=np.int64)[:-1] - 1
+        self._crossable[np.delete(_seams("".join(pieces)), piece_ends)] = True
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         runs, first_runs = self._cut([self._normalize(text or "") for text in texts.to_pylist()])
@@ -158,7 +163,13 @@ class _Encoder:
 
     def _search(self, run: str) -> bytes:
         known = self._packed_ids.get
-        return b"".join([known(p) or self._fall_back(p) for p in self._segmenter.segment(run)])
+        pieces = self._around_symbols(run) if self._symbol else self._segmenter.segment(run)
+        return b"".join([known(piece) or self._fall_back(piece) for piece in pieces])
+
+    def _around_symbols(self, run: str) -> Iterator[str]:
+        """The user-defined pieces of a run, and the best pieces of the stretches between them."""
+        for place, part in enumerate(self._symbol.split(run)):
+            yield from [part] if place % 2 else self._segmenter.segment(part)
 
     def _fall_back(self, char: str) -> bytes:
         ids = [self._byte_ids[b] for b in char.encode()] if self._byte_ids else [self._unknown_id]

@@ -57,7 +57,7 @@ def unigram_model():
     model.pieces.add(piece="<unk>", type="UNKNOWN")
     model.pieces.add(piece="<s>", type="CONTROL")
     stems = ["".join(letters) for n in (1, 2, 3) for letters in product("abc", repeat=n)]
-    for piece in ["▁", "xy", *stems, *("▁" + stem for stem in stems[:12])]:
+    for piece in ["▁", "xy", *stems, *("▁" + stem for stem in stems[:12]), "\n"]:
         model.pieces.add(piece=piece, score=-rng.uniform(2, 9))
     model.normalizer_spec.name = "identity"
     return model.SerializeToString()
@@ -108,6 +108,30 @@ def test_a_unigram_model_scores_as_in_the_package(spark):
     assert list(map(sorted, found)) == list(map(sorted, package.encode(texts)))
 
 
+def test_user_defined_pieces_stay_whole_as_in_the_package(spark):
+    # The turn marks are made up for the test.
+    symbols = ["<turn>", "<turn>>", "[a|b]", "\n\n\n"]
+    rng, parts = seeded(), [*symbols, "<turn", "a", "bc", "cab", " ", "\n", ">"]
+    texts = [*symbols, *("".join(rng.choices(parts, k=20)) for _ in range(200))]
+    for plain, arrange in ((default_model_path().read_bytes(), list), (unigram_model(), sorted)):
+        model = sentencepiece_model_pb2.ModelProto.FromString(plain)
+        for symbol in symbols:
+            model.pieces.add(piece=symbol, type="USER_DEFINED")
+        package = SentencePieceProcessor(model_proto=model.SerializeToString())
+        tokenizer, expected = PieceTokenizer(model.SerializeToString()), package.encode(texts)
+        ids = tokenizer.encode("text")
+        assert list(map(arrange, column_of(spark, texts, ids))) == list(map(arrange, expected))
+        assert column_of(spark, symbols, tokenizer.decode(ids)) == symbols
+
+
+def test_a_unigram_model_passes_over_its_unused_pieces(spark):
+    model = sentencepiece_model_pb2.ModelProto.FromString(unigram_model())
+    model.pieces.add(piece="▁abca", type="UNUSED")
+    package = SentencePieceProcessor(model_proto=model.SerializeToString())
+    ids = PieceTokenizer(model.SerializeToString()).encode("text")
+    assert column_of(spark, ["abca"], ids) == package.encode(["abca"])
+
+
 def test_any_ids_decode(spark, tokenizer):
     start, end, hello, stray_byte = 1, 2, 22557, 3 + 0xFF
     rows = [(None,), ([],), ([start, hello, end],), ([stray_byte],), ([hello, None, -1, 10**6, 0],)]
