@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowguard.functions.costly import evaluate_once
 from flowguard.functions.times import MINUTE_MICROS, event_time, period_number, utc_day
 from flowguard.operators.prefilter import might_be_among
+from flowguard.operators.salting import salted_join
 from flowguard.sources.storage import materialize, write_table
 
 _INCIDENT = ["device_id", "started_at", "ended_at"]
@@ -42,21 +43,23 @@ def read_case(spark: SparkSession, output: str, device_id: str, started_at: date
 
 
 def _evidence(incidents: DataFrame, logs: DataFrame, margin: int) -> DataFrame:
-    """A range join as an equality join: an incident is listed under every time slot it reaches."""
+    """A range join as an equality join: an incident is listed under every time slot it reaches.
+
+    A device with a stopped clock puts all its logs into one slot, so crowded slots are salted.
+    """
     opens, closes = F.unix_micros("started_at") - margin, F.unix_micros("ended_at") + margin
     slot_micros, moment = max(margin, MINUTE_MICROS), F.unix_micros("event_time")
     slots = F.sequence(period_number(opens, slot_micros), period_number(closes, slot_micros))
     reach = incidents.select(*_INCIDENT, F.explode(slots).alias("slot"))
     place = F.struct("device_id", "slot")
-    return (
+    nearby = materialize(
         logs.withColumn("event_time", evaluate_once(event_time(F.col("timestamp"))))
         .withColumn("slot", period_number(moment, slot_micros))
         .where(might_be_among(place, reach.select(place)))
         .distinct()
-        .join(reach, ["device_id", "slot"])
-        .where(moment.between(opens, closes))
-        .drop("slot")
     )
+    matched = salted_join(nearby, reach, ["device_id", "slot"], scatter_by=["log_id"])
+    return matched.where(moment.between(opens, closes)).drop("slot")
 
 
 def _figures(evidence: DataFrame) -> DataFrame:
