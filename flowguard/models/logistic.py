@@ -8,6 +8,7 @@ on the inputs' scale and converges in about ten passes, each a sum over the task
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from flowguard.functions.records import attack_probability, is_attack
 from flowguard.models.base import ModelError
 from flowguard.models.blocks import (
+    DENSE_INPUTS,
     FOLD,
     JOINED_WEIGHT,
     PLACES,
@@ -205,7 +207,7 @@ class _Search:
 
 
 def _part_sizes(terms: int) -> list[int]:
-    """The lengths of the parts that `_measure` returns side by side.
+    """The lengths of the parts that a trial's sums hold side by side.
 
     They are: records, attacks and loss; the gradient; the matrix of second derivatives among the
     dense terms; and each rarer term's own second derivative.
@@ -215,32 +217,62 @@ def _part_sizes(terms: int) -> list[int]:
 
 
 def _measure_all(packed: pa.RecordBatch, trials: Sequence[_Trial]) -> np.ndarray:
-    return sum(np.array([_measure(block, trial) for trial in trials]) for block in unpack(packed))
-
+    terms = len(trials[0].weights)
+    sums = np.zeros((len(trials), sum(_part_sizes(terms))))
+    for block in unpack(packed):
+        block = block.take(np.lexsort(block[PLACES]), axis=1)
+        views = groupby(zip(trials, sums), lambda pair: (pair[0].scaling, pair[0].held_out_fold))
+        for (scaling, fold), alike in views:
+            kept = block if fold is None else np.compress(block[FOLD] != fold, block, axis=1)
+            runs = _Runs(scale(kept, scaling), terms)
+            for trial, own_sums in alike:
+                runs.measure(trial.weights, own_sums)
+    return sums
+
+
+class _Runs:
+    """A scaled block, as runs of consecutive records that agree in all their categories.
+
+    Categories are multiplied with the sums of a run rather than with each of its records, so the
+    work per record does not grow with the square of the vocabulary.
+    """
 
-def _measure(block: np.ndarray, trial: _Trial) -> np.ndarray:
-    if trial.held_out_fold is not None:
-        block = np.compress(block[FOLD] != trial.held_out_fold, block, axis=1)
-    terms = len(trial.weights)
-    dense = min(terms, DENSE_TERMS)
-    inputs = term_inputs(scale(block, trial.scaling), dense)
-    places, target = block[PLACES].astype(int), block[TARGET]
-
-    def per_rare_term(values: np.ndarray) -> np.ndarray:
-        return np.bincount(places.ravel(), np.tile(values, len(places)), terms)[dense:terms]
-
-    rare_weights = np.concatenate([np.zeros(dense), trial.weights[dense:], [0]])
-    margins = trial.weights[:dense] @ inputs + rare_weights[places].sum(axis=0)
-    margins += block[JOINED_WEIGHT]
-    chances = (1 + np.tanh(margins / 2)) / 2
-    errors, curvatures = chances - target, chances * (1 - chances)
-    weighted = inputs * np.sqrt(curvatures)
-    return np.concatenate(
-        [
-            [len(target), target.sum(), np.sum(np.logaddexp(0, margins) - target * margins)],
-            inputs @ errors,
-            per_rare_term(errors),
-            (weighted @ weighted.T).ravel(),
-            per_rare_term(curvatures),
-        ]
-    )
+    def __init__(self, block: np.ndarray, terms: int):
+        self.terms, self.dense = terms, min(terms, DENSE_TERMS)
+        self.target, self.joined_weight = block[TARGET], block[JOINED_WEIGHT]
+        self.inputs = term_inputs(block, DENSE_INPUTS)
+        places = block[PLACES].astype(int)
+        self.starts = np.flatnonzero(np.diff(places, prepend=-1).any(axis=0))
+        self.lengths = np.diff(self.starts, append=len(self.target))
+        self.places = places[:, self.starts]
+        # The dense terms' categories that occur here, and for each a 1 in the runs that have it.
+        self.met = np.unique(self.places[self.places < self.dense])
+        self.members = (self.met[:, None, None] == self.places).any(axis=1).astype(float)
+
+    def measure(self, weights: np.ndarray, sums: np.ndarray) -> None:
+        """Add the block's share to a trial's `sums`."""
+        ends = np.cumsum(_part_sizes(self.terms))
+        totals, gradient, curvature, rare_curvature = np.split(sums, ends[:-1])
+        curvature = curvature.reshape(self.dense, self.dense)
+        inputs, target, met, members = self.inputs, self.target, self.met, self.members
+
+        margins = weights[:DENSE_INPUTS] @ inputs + self.joined_weight
+        margins += np.append(weights, 0)[self.places].sum(axis=0).repeat(self.lengths)
+        chances = (1 + np.tanh(margins / 2)) / 2
+        errors, weighted = chances - target, inputs * (chances * (1 - chances))
+        totals += len(target), target.sum(), np.sum(np.logaddexp(0, margins) - target * margins)
+        gradient[:DENSE_INPUTS] += inputs @ errors
+        gradient += self._per_term(np.add.reduceat(errors, self.starts))
+
+        # The first input is the bias, so the first row holds each run's plain curvature.
+        per_run = np.add.reduceat(weighted, self.starts, axis=1)
+        mixed = members @ per_run.T
+        curvature[:DENSE_INPUTS, :DENSE_INPUTS] += weighted @ inputs.T
+        curvature[met, :DENSE_INPUTS] += mixed
+        curvature[:DENSE_INPUTS, met] += mixed.T
+        curvature[np.ix_(met, met)] += (members * per_run[0]) @ members.T
+        rare_curvature += self._per_term(per_run[0])[self.dense :]
+
+    def _per_term(self, per_run: np.ndarray) -> np.ndarray:
+        values = np.tile(per_run, len(self.places))
+        return np.bincount(self.places.ravel(), values, self.terms)[: self.terms]

@@ -31,14 +31,17 @@ Inputs = Mapping[str, np.ndarray | pa.Array | pd.Series]
 Scaling = Mapping[str, tuple[float, float]]
 
 
-def batch_function(function: Callable[[Features], pa.Array], result_type: str) -> Column:
-    """A column computed from batches of the 41 features. No other column leaves the JVM."""
+def batch_function(
+    function: Callable[[Features], pa.Array], result_type: str, *further: str
+) -> Column:
+    """A column computed from batches of the 41 features. Only they and `further` leave the JVM."""
+    names = (*MODEL_INPUTS, *further)
 
     @F.arrow_udf(result_type)
     def apply_model(*columns: pa.Array) -> pa.Array:
-        return function(dict(zip(MODEL_INPUTS, columns)))
+        return function(dict(zip(names, columns)))
 
-    return apply_model(*MODEL_INPUTS)
+    return apply_model(*names)
 
 
 def scaled_inputs(features: Features, scaling: Scaling) -> Inputs:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,8 +49,7 @@ def cross_validate(
     on_other_folds, on_all_records = fits[: -len(penalties)], fits[-len(penalties) :]
 
     settings = [f"logistic regression, L2 penalty {penalty}" for penalty in penalties]
-    margins = _margins_side_by_side([fit.detector for fit in on_other_folds])
-    own_margins = F.slice(margins, F.col("fold") * len(settings) + 1, len(settings))
+    own_margins = _held_out_margins([fit.detector for fit in on_other_folds], len(settings))
     held_out = materialize(
         complete.withColumn("margins", own_margins)
         .select(key, "fold", "label", F.posexplode_outer("margins").alias("setting_no", "margin"))
@@ -57,22 +57,25 @@ def cross_validate(
             key,
             "fold",
             is_attack().alias("is_attack"),
-            lookup(settings, "string", "setting_no").alias("setting"),
+            "setting_no",
             attack_probability(F.col("margin")).alias("score"),
         )
     )
 
     own_and_all_folds = F.explode(F.array("fold", F.lit(None)))
-    scores = ranking_quality(held_out.withColumn("fold", own_and_all_folds), ["setting", "fold"])
+    # Ranking sorts and shuffles every prediction twice, so the settings are named only after it.
+    ranked = ranking_quality(held_out.withColumn("fold", own_and_all_folds), ["setting_no", "fold"])
+    setting = lookup(settings, "string", "setting_no").alias("setting")
+    scores = ranked.select(setting, *ranked.columns[1:])
     overall = write_table(scores, scores_path).where(F.col("fold").isNull())
     best = overall.orderBy(F.desc("roc_auc"), "setting").first()
-    winner = on_all_records[settings.index(best.setting)]
-    winner.deploy(registry, setting=best.setting, held_out_roc_auc=best.roc_auc)
-    return held_out.where(F.col("setting") == best.setting).select(
+    best_no = settings.index(best.setting)
+    on_all_records[best_no].deploy(registry, setting=best.setting, held_out_roc_auc=best.roc_auc)
+    return held_out.where(F.col("setting_no") == best_no).select(
         key,
         "fold",
         class_name(F.col("is_attack")).alias("record_class"),
-        "setting",
+        setting,
         F.col("score").alias("attack_probability"),
     )
 
@@ -89,11 +92,20 @@ def _scalers_without_each_fold(records: DataFrame, folds: int) -> dict[int | Non
     return {fold: Scaler.from_rows(r for r in rows if r.left_out == fold) for fold in choices}
 
 
-def _margins_side_by_side(detectors: Sequence[LinearDetector]) -> Column:
-    models = [(each.scaler.scaling(), TermWeights(each.weights)) for each in detectors]
+def _held_out_margins(detectors: Sequence[LinearDetector], settings: int) -> Column:
+    """A record's margins by its own fold's detectors, which are consecutive and share a scaler."""
+    scalings = [each.scaler.scaling() for each in detectors[::settings]]
+    weights = [TermWeights(each.weights) for each in detectors]
 
     def margins(features: Features) -> pa.Array:
-        sums = [weights.sums(scaled_inputs(features, scaling)) for scaling, weights in models]
-        return in_lists(pa.array(np.vstack(sums).T.ravel()), len(models))
+        folds = np.asarray(features["fold"])
+        sums = np.full((len(folds), settings), np.nan)
+        for fold, scaling in enumerate(scalings):
+            rows = np.flatnonzero(folds == fold)
+            inputs = scaled_inputs(pa.record_batch(features).take(rows), scaling)
+            for setting in range(settings):
+                [sums[rows, setting]] = weights[fold * settings + setting].sums(inputs)
+        lists = in_lists(pa.array(sums.ravel()), settings)
+        return pc.if_else(features["fold"].is_valid(), lists, None)
 
-    return batch_function(margins, "array<double>")
+    return batch_function(margins, "array<double>", "fold")
