@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowguard.models.matrices import Scaling
+from flowguard.models.matrices import Scaling, as_cells, from_cells
 from flowguard.schema import CATEGORICAL, MODEL_INPUTS, NUMBER_INPUTS
 from flowguard.tasks import ship_with_tasks
 
@@ -32,10 +32,11 @@ DENSE_INPUTS = 1 + len(NUMBER_INPUTS)
 
 
 def pack(examples: DataFrame, terms: Sequence[str], classes: Sequence = (0, 1)) -> DataFrame:
-    """Complete records with a `target` among the `classes`, as one row per block.
+    """Complete records with a `target` among the `classes`, each as the bytes of its column.
 
     A category without a term gets the place after the last one. An absent `fold` or
-    `joined_weight` is 0.
+    `joined_weight` is 0. Spark fills an Arrow batch with thousands of rows, so with a whole block
+    in each row a task would be handed its share of the records in a few huge batches.
     """
     known, targets = pa.array(terms), pa.array(classes)
 
@@ -47,18 +48,18 @@ def pack(examples: DataFrame, terms: Sequence[str], classes: Sequence = (0, 1))
         term = pc.binary_join_element_wise(name, batch[name].cast(pa.string()), "=")
         return pc.index_in(term, known).fill_null(len(known))
 
-    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = np.array([np.asarray(row_of(batch, name)) for name in ROWS], float)
-            blocks = np.array_split(matrix, len(batch) // BLOCK_RECORDS + 1, axis=1)
-            yield pa.record_batch({"block": [block.tobytes() for block in blocks]})
+            yield pa.record_batch({"record": as_cells(matrix.T)})
 
     absent = {name: F.lit(0) for name in ROWS[FOLD:] if name not in examples.columns}
-    return examples.withColumns(absent).select(*ROWS).mapInArrow(to_blocks, "block binary")
+    return examples.withColumns(absent).select(*ROWS).mapInArrow(to_bytes, "record binary")
 
 
 def unpack(packed: pa.RecordBatch) -> list[np.ndarray]:
-    return [np.frombuffer(cell.as_buffer()).reshape(len(ROWS), -1) for cell in packed["block"]]
+    records = from_cells(packed["record"], len(ROWS))
+    return [part.T.copy() for part in np.array_split(records, len(records) // BLOCK_RECORDS + 1)]
 
 
 def scale(block: np.ndarray, scaling: Scaling) -> np.ndarray:

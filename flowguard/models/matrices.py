@@ -64,6 +64,22 @@ def in_lists(values: pa.Array, length: int) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, length), values)
 
 
+def as_cells(rows: np.ndarray) -> pa.Array:
+    """Each row of a matrix as one binary value, which Spark moves far faster than an array."""
+    data = pa.py_buffer(np.ascontiguousarray(rows, float).ravel())
+    cells = pa.Array.from_buffers(pa.binary(8 * rows.shape[1]), len(rows), [None, data])
+    return cells.cast(pa.binary())
+
+
+def from_cells(cells: pa.Array, width: int) -> np.ndarray:
+    """The matrix, of `width` columns, that `as_cells` was given."""
+    if not len(cells):
+        return np.zeros((0, width))
+    cells = cells.cast(pa.binary(8 * width))
+    numbers = np.frombuffer(cells.buffers()[1], float, len(cells) * width, 8 * width * cells.offset)
+    return numbers.reshape(-1, width)
+
+
 class TermWeights:
     """Several weighted sums of a record's terms at once, such as one per hidden unit."""
 
