@@ -21,6 +21,7 @@ from flowguard.operators.scoring import score_records
 from flowguard.schema import CATEGORICAL, FIELDS, require_columns
 from flowguard.sources.result_tables import DailyTable
 from flowguard.sources.storage import write_table
+from flowguard.tasks import tasks_for_rows
 
 # What a folder topic can keep beside each replayed payload.
 REPLAY_COLUMNS = "log_id bigint, device_id string, timestamp string"
@@ -30,6 +31,8 @@ _PAIR = ("device_id", "timestamp")
 
 # Up to this many rows with one device and timestamp may meet in one task.
 CROWDED_PAIR_ROWS = 100_000
+# A task holds its rows three times: in two aggregates, and in the sort by day before writing.
+COMPACTION_TASK_ROWS = 100_000
 
 
 def once_per_log(rows: DataFrame, *columns: str) -> DataFrame:
@@ -50,12 +53,14 @@ def compacted_logs(logs: DataFrame) -> DataFrame:
     """The archive with each log once, as its first delivery.
 
     `deliveries` counts the log's distinct ids and `stored_rows` all its rows. Ordinary rows are
-    shuffled once, by device and timestamp. Those of a pair too frequent for one task are combined
-    before each of two shuffles instead, so a log may be copied or sent any number of times.
+    shuffled once, by device and timestamp, to tasks whose number grows with the archive. Those of a
+    pair too frequent for one task are combined before each of two shuffles instead, so a log may be
+    copied or sent any number of times.
     """
+    tasks = tasks_for_rows(logs.sparkSession, logs.count(), COMPACTION_TASK_ROWS)
     nested = logs.select(*_LOG_HEADER, F.struct(*FIELDS).alias("features"))
-    is_hot = has_key_hash(_PAIR, _crowded_pairs(logs))
-    compacted = _first_deliveries(nested.where(~is_hot).repartition(*_PAIR)).union(
+    is_hot = has_key_hash(_PAIR, _crowded_pairs(logs, tasks))
+    compacted = _first_deliveries(nested.where(~is_hot).repartition(tasks, *_PAIR)).union(
         _first_deliveries(nested.where(is_hot))
     )
     return compacted.select(
@@ -67,9 +72,9 @@ def compacted_logs(logs: DataFrame) -> DataFrame:
     )
 
 
-def _crowded_pairs(logs: DataFrame) -> list[int]:
+def _crowded_pairs(logs: DataFrame, tasks: int) -> list[int]:
     """The hashes of the pairs that have more rows than a task should. Reads only their columns."""
-    candidates = logs.where(has_key_hash(_PAIR, hot_key_hashes(logs, _PAIR)))
+    candidates = logs.where(has_key_hash(_PAIR, hot_key_hashes(logs, _PAIR, tasks)))
     counts = candidates.groupBy(F.xxhash64(*_PAIR)).count()
     return [pair for pair, _ in counts.where(F.col("count") > CROWDED_PAIR_ROWS).collect()]
 

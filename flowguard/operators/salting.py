@@ -17,9 +17,13 @@ HOT_SHARES = (0.0001, 0.01)
 BROADCAST_BYTES = 8 << 20
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The `xxhash64` of every hot key, and perhaps of some others. Takes one scan of the keys."""
-    share = min(max(1 / task_count(rows.sparkSession), HOT_SHARES[0]), HOT_SHARES[1])
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str], tasks: int = 1) -> list[int]:
+    """The `xxhash64` of every hot key, and perhaps of some others. Takes one scan of the keys.
+
+    Give `tasks` if the rows may be divided among more tasks than a shuffle usually has.
+    """
+    tasks = max(tasks, task_count(rows.sparkSession))
+    share = min(max(1 / tasks, HOT_SHARES[0]), HOT_SHARES[1])
     return rows.select(F.xxhash64(*keys).alias("key")).freqItems(["key"], share).first()[0]
 
 

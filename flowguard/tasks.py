@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_TASKS_PER_SPLIT = 8
+MIN_TASK_ROWS = 10_000
 MAX_PARTIAL_SUMS = 64
 MAX_PARTIAL_BYTES = 256 << 20
 
@@ -23,6 +24,12 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for_rows(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """A task count for shares of at most `rows_per_task`, or smaller ones if cores would idle."""
+    busy = min(rows // MIN_TASK_ROWS, spark.sparkContext.defaultParallelism)
+    return max(math.ceil(rows / rows_per_task), busy, 1)
+
+
 def tasks_to_spread_over(scan: DataFrame, min_gain: int = 4) -> int | None:
     """A task count for a scan that could use `min_gain` times more cores; none for a larger one."""
     splits = scan.rdd.getNumPartitions()
