@@ -1,8 +1,10 @@
 """For each log, a labelled record that resembles it, by an inverted-file index.
 
-Records fall into cells around k-means centres, and a log is compared exactly with all records of
-its nearest few cells. Equal records, and equal logs, are compared once. A crowded cell is cut into
-blocks on both sides, so no task gets more than one block of each.
+Records fall into cells around k-means centres. A log is sought in its own cell first, and then in
+those of its nearest few that begin closer to it than the record found. Where the centres, or the
+records of a cell, are many, they are grouped once more in the same way, so the comparisons per log
+stay bounded. Equal records, and equal logs, are compared once. A crowded cell is cut into blocks on
+both sides, so no task holds more than one block of each at a time.
 """
 
 import math
@@ -13,13 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.functions.records import is_complete
-from flowguard.models.matrices import in_lists
+from flowguard.models.matrices import as_cells, from_cells, in_lists
 from flowguard.models.scaler import Scaler
 from flowguard.operators.archive import once_per_log
 from flowguard.operators.salting import salted_join
 from flowguard.schema import NUMBER_INPUTS
 from flowguard.sources.storage import materialize
-from flowguard.tasks import ship_with_tasks, task_count
+from flowguard.tasks import ship_with_tasks, tasks_for_rows
 
 ship_with_tasks(__name__)
 
@@ -29,9 +31,20 @@ SAMPLES_PER_CELL = 24
 K_MEANS_ROUNDS = 6
 
 BLOCK_ROWS = 20_000
-DISTANCES_AT_ONCE = 1 << 22
+TASK_ROWS = 500_000
+# Few enough to stay in the processor's cache.
+DISTANCES_AT_ONCE = 1 << 16
+
+# Among more points than this, a search reads only the nearest few groups.
+EXHAUSTIVE_POINTS = 1_536
+GROUP_POINTS = 128
+GROUP_PROBES = 8
+
+# A cell or group that seems this little too far may owe that to rounding, and is still searched.
+BORDER_SLACK = 1e-6
 
 _TILE = ("cell", "row", "column")
+_ANSWER = ("distance", "record_id", "label")
 
 
 def nearest_records(
@@ -41,31 +54,36 @@ def nearest_records(
 
     Distance is Euclidean over the scaled numeric and the binary features. Candidates are the
     complete, labelled records. The record is the nearest one unless that lies outside the log's
-    `probes` nearest cells.
+    `probes` nearest cells or, in a large cell, outside its nearest groups.
     """
-    point = F.array(*scaler.model_inputs()[: len(NUMBER_INPUTS)]).alias("point")
+    numbers = F.array(*scaler.model_inputs()[: len(NUMBER_INPUTS)]).alias("numbers")
+    point = _as_point("numbers").alias("point")
     known = materialize(
         records.where(is_complete() & F.col("label").isNotNull())
-        .select(point, "record_id", "label")
-        .groupBy("point")
+        .select(numbers, "record_id", "label")
+        .select(F.xxhash64("numbers").alias("draw"), point, "record_id", "label")
+        .groupBy("draw", "point")
         .agg(F.min("record_id").alias("record_id"), F.min_by("label", "record_id").alias("label"))
     )
-    asked = logs.where(is_complete()).select("*", point)
-    asked = materialize(once_per_log(asked, "device_id", "point"))
-    questions = asked.select("point").distinct()
-    questions = materialize(questions.withColumn("question", F.monotonically_increasing_id()))
-
-    centres = _fit_centres(known)
-    tiles = _tiles(_in_cells(questions, centres, probes), _in_cells(known, centres, 1))
-    schema = "question long, distance double, record_id long, label string"
+    asked = materialize(
+        logs.where(is_complete())
+        .select("log_id", "device_id", numbers)
+        .select("log_id", "device_id", point)
+        .withColumn("digest", F.unhex(F.sha2("point", 256)))
+    )
+    questions = asked.select("digest", "point").distinct()
+    questions = questions.withColumn("question", F.monotonically_increasing_id())
+
+    centres = _Index(_fit_centres(known))
+    questions, known = _with_cells(questions, centres, probes), _with_cells(known, centres, 1)
     answers = (
-        tiles.groupBy(*_TILE)
-        .applyInArrow(_nearest_in_tile, schema)
+        _candidates(questions, known.withColumn("cell", F.col("cells")[0]))
         .groupBy("question")
-        .agg(F.min(F.struct("distance", "record_id", "label")).alias("best"))
-        .join(questions, "question")
+        .agg(F.min(F.struct(*_ANSWER)).alias("best"))
+        .join(questions.select("question", "digest"), "question")
     )
-    return salted_join(asked, answers, ["point"], scatter_by=["log_id"]).select(
+    asked = materialize(once_per_log(asked, "device_id", "digest"))
+    return salted_join(asked, answers, ["digest"], scatter_by=["log_id"]).select(
         "log_id",
         "device_id",
         "best.record_id",
@@ -74,83 +92,204 @@ def nearest_records(
     )
 
 
+def _as_point(numbers: str) -> Column:
+    @F.arrow_udf("binary")
+    def as_point(lists: pa.Array) -> pa.Array:
+        # Adding zero turns -0.0 into 0.0, so that equal points have equal bytes.
+        return as_cells(lists.flatten().to_numpy().reshape(-1, len(NUMBER_INPUTS)) + 0.0)
+
+    return as_point(numbers)
+
+
 def _fit_centres(known: DataFrame) -> np.ndarray:
-    cells = min(math.isqrt(known.count()), MAX_CELLS)
+    records = known.count()
+    cells = min(math.isqrt(records), MAX_CELLS)
     if not cells:
         return np.zeros((1, len(NUMBER_INPUTS)))
-    sample = known.select("point").orderBy(F.xxhash64("point")).limit(cells * SAMPLES_PER_CELL)
-    points = _matrix(sample.toArrow()["point"].combine_chunks())
-    centres = points[:cells].copy()
+    wanted = cells * SAMPLES_PER_CELL
+    # About twice as many draws as wanted lie below this, so only those meet in the final sort.
+    ceiling = min(2**64 * 2 * wanted // records, 2**64 - 1) - 2**63
+    sample = known.where(F.col("draw") <= ceiling).orderBy("draw").limit(wanted)
+    return _k_means(_matrix(sample.select("point").toArrow()["point"].combine_chunks()), cells)
+
+
+def _k_means(sample: np.ndarray, count: int) -> np.ndarray:
+    """`count` centres of points that come in random order."""
+    centres = sample[:count].copy()
     for _ in range(K_MEANS_ROUNDS):
-        cell = _nearest(points, centres, 1).ravel()
-        sums, sizes = np.zeros_like(centres), np.bincount(cell, minlength=cells)[:, None]
-        np.add.at(sums, cell, points)
+        cell = _Index(centres).nearest(sample, 1)[0].ravel()
+        sums = np.column_stack([np.bincount(cell, values, count) for values in sample.T])
+        sizes = np.bincount(cell, minlength=count)[:, None]
         np.divide(sums, sizes, out=centres, where=sizes > 0)
     return centres
 
 
-def _in_cells(rows: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-    """Each row once for each `cell` among the `count` nearest."""
-    count = min(count, len(centres))
+class _Index:
+    """Points to search among: the centres, or the records of one tile."""
+
+    def __init__(self, points: np.ndarray):
+        self.points, self.groups = points, []
+        if len(points) > EXHAUSTIVE_POINTS:
+            count = len(points) // GROUP_POINTS
+            drawn = np.random.default_rng(0).permutation(len(points))[: count * SAMPLES_PER_CELL]
+            centres = _k_means(points[drawn], count)
+            filled, group = np.unique(_nearest(points, centres, 1)[0].ravel(), return_inverse=True)
+            self.centres, self.groups = centres[filled], _places_by_value(group, len(filled))
+            self.spans = np.linalg.norm(self.centres[:, None] - self.centres, axis=2)
+
+    def nearest(self, asked: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """`_nearest`, among the points of the groups around each asked point."""
+        probes = max(GROUP_PROBES, count)
+        if len(self.groups) <= probes:
+            return _nearest(asked, self.points, count)
+        probed, centre_gaps = _nearest(asked, self.centres, probes)
+        places = np.zeros((len(asked), probes, count), int)
+        gaps = np.full(places.shape, np.inf)
+
+        def search(rows: np.ndarray, ranks: np.ndarray) -> None:
+            by_group = _places_by_value(probed[rows, ranks], len(self.groups))
+            for members, visits in zip(self.groups, by_group):
+                row, rank, most = rows[visits], ranks[visits], min(count, len(members))
+                near, gaps[row, rank, :most] = _nearest(asked[row], self.points[members], most)
+                places[row, rank, :most] = members[near]
+
+        search(np.arange(len(asked)), np.zeros(len(asked), int))
+        reach = np.sqrt(np.maximum(2 * gaps[:, 0, -1] + (asked**2).sum(axis=1), 0))
+        borders = _borders(centre_gaps, self.spans[probed[:, :1], probed])
+        rows, ranks = np.nonzero(borders[:, 1:] <= reach[:, None])
+        search(rows, ranks + 1)
+        best, best_gaps = _smallest(gaps.reshape(-1, probes * count), count)
+        return np.take_along_axis(places.reshape(-1, probes * count), best, axis=1), best_gaps
+
+
+def _with_cells(rows: DataFrame, centres: _Index, count: int) -> DataFrame:
+    """The rows, stored with their `count` nearest `cells` in order, and the `borders` of these."""
+    count = min(count, len(centres.points))
+
+    @F.arrow_udf("cells array<long>, borders array<double>")
+    def locate(points: pa.Array) -> pa.Array:
+        cells, gaps = centres.nearest(_matrix(points), count)
+        own = centres.points[cells[:, 0]]
+        spans = np.column_stack([np.linalg.norm(centres.points[c] - own, axis=1) for c in cells.T])
+        lists = [in_lists(pa.array(part.ravel()), count) for part in (cells, _borders(gaps, spans))]
+        return pa.StructArray.from_arrays(lists, ["cells", "borders"])
+
+    return materialize(rows.withColumn("near", locate("point")).select(*rows.columns, "near.*"))
+
+
+def _candidates(questions: DataFrame, known: DataFrame) -> DataFrame:
+    """Each question's best record in its own cell, and in the others that may hold a nearer one."""
+    own = questions.select("question", "point", "cells", "borders", F.expr("cells[0] AS cell"))
+    first = materialize(_search(own, known, ["question", "point", "cells", "borders", "column"]))
+    # Any block's answer bounds the distance, so that of the first speaks for a crowded cell.
+    others = (
+        first.where(F.col("column") == 0)
+        .select("*", F.posexplode("cells").alias("rank", "cell"))
+        .where("rank > 0 AND borders[rank] <= distance")
+        .select("question", "point", "cell")
+    )
+    second = _search(others, known, ["question"])
+    return first.select(*second.columns).union(second).where(F.col("label").isNotNull())
+
+
+def _search(questions: DataFrame, known: DataFrame, keep: list[str]) -> DataFrame:
+    """The questions' columns `keep`, with the best record of each block of their `cell`."""
 
-    @F.arrow_udf("array<long>")
-    def cells(points: pa.Array) -> pa.Array:
-        return in_lists(pa.array(_nearest(_matrix(points), centres, count).ravel()), count)
+    def search_tile(rows: pa.Table) -> pa.Table:
+        return _nearest_in_tile(rows).select([*keep, *_ANSWER])
 
-    placed = materialize(rows.withColumn("cell", cells("point")))
-    return placed.withColumn("cell", F.explode("cell"))
+    tiles = _tiles(questions, known.select("cell", "point", "record_id", "label"))
+    schema = f"{tiles.select(*keep).schema.toDDL()}, distance double, record_id long, label string"
+    return tiles.groupBy(*_TILE).applyInArrow(search_tile, schema)
 
 
 def _tiles(questions: DataFrame, known: DataFrame) -> DataFrame:
     """Within each cell, every block of questions shares a tile with every block of records."""
 
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(name))
+    def blocks(rows: DataFrame, name: str, size: str) -> DataFrame:
+        counts = rows.groupBy("cell").agg(F.count("*").alias(size))
+        return counts.withColumn(name, F.ceil(F.col(size) / BLOCK_ROWS))
 
     def own(count: str) -> Column:
-        return F.array(F.pmod(F.xxhash64("point"), count))
+        return F.array(F.pmod(F.xxhash64("question", "record_id"), count))
 
     def every(count: str) -> Column:
         return F.sequence(F.lit(0), F.col(count) - 1)
 
     # One row per cell, so `MAX_CELLS` at most.
-    sizes = F.broadcast(
-        materialize(blocks(questions, "rows").join(blocks(known, "columns"), "cell"))
+    sizes = materialize(
+        blocks(questions, "rows", "asked")
+        .join(blocks(known, "columns", "known"), "cell", "left")
+        .fillna({"columns": 1, "known": 0})
     )
+    [total] = sizes.selectExpr("sum(asked * `columns` + known * `rows`)").first()
     asks = F.col("question").isNotNull()
     return (
         questions.unionByName(known, allowMissingColumns=True)
-        .join(sizes, "cell")
+        .join(F.broadcast(sizes), "cell")
         .withColumn("row", F.explode(F.when(asks, own("rows")).otherwise(every("rows"))))
         .withColumn("column", F.explode(F.when(asks, every("columns")).otherwise(own("columns"))))
-        .repartition(task_count(known.sparkSession), *_TILE)
+        .drop("asked", "known", "rows", "columns")
+        .repartition(tasks_for_rows(known.sparkSession, total or 0, TASK_ROWS), *_TILE)
     )
 
 
 def _nearest_in_tile(rows: pa.Table) -> pa.Table:
-    known = rows.filter(rows["question"].is_null())
-    questions = rows.filter(rows["question"].is_valid()) if len(known) else known
+    """The tile's questions with their best record; with nulls, infinitely far, if it has none."""
+    # In a fixed order, so that the groups and the ties do not depend on the shuffle.
+    known = rows.filter(rows["question"].is_null()).sort_by("record_id")
+    questions = rows.filter(rows["question"].is_valid())
+    if not len(known) or not len(questions):
+        return questions.append_column("distance", pa.array(np.full(len(questions), np.inf)))
     asked, points = (_matrix(side["point"].combine_chunks()) for side in (questions, known))
-    best = _nearest(asked, points, 1).ravel() if len(asked) else np.zeros(0, int)
-    found = known.select(["record_id", "label"]).take(best)
-    found = found.append_column("question", questions["question"])
-    distance = pa.array(np.linalg.norm(asked - points[best], axis=1))
-    return found.append_column("distance", distance)
+    best = _Index(points).nearest(asked, 1)[0].ravel()
+    found = questions.drop_columns(["record_id", "label"])
+    for name in ("record_id", "label"):
+        found = found.append_column(name, known[name].take(best))
+    return found.append_column("distance", pa.array(np.linalg.norm(asked - points[best], axis=1)))
+
 
+def _nearest(points: np.ndarray, others: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each point, the places and the gaps of the `count` nearest others, nearest first.
 
-def _nearest(points: np.ndarray, others: np.ndarray, count: int) -> np.ndarray:
-    """For each point, the places of the `count` nearest others."""
-    half_squares = (others**2).sum(axis=1) / 2
+    A gap is half the squared distance, less half the point's own squared length.
+    """
+    half_squares, columns = (others**2).sum(axis=1) / 2, others.T.copy()
 
-    def of_part(part: np.ndarray) -> np.ndarray:
-        gaps = half_squares - part @ others.T
-        if count == 1:
-            return gaps.argmin(axis=1, keepdims=True)
-        return gaps.argpartition(count - 1)[:, :count].copy()
+    def of_part(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        gaps = part @ columns
+        return _smallest(np.subtract(half_squares, gaps, out=gaps), count)
 
     parts = np.array_split(points, len(points) * len(others) // DISTANCES_AT_ONCE + 1)
-    return np.vstack([of_part(part) for part in parts])
+    places, gaps = zip(*map(of_part, parts))
+    return np.vstack(places), np.vstack(gaps)
+
+
+def _smallest(gaps: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    if count == 1:
+        places = gaps.argmin(axis=1, keepdims=True)
+    else:
+        places = gaps.argpartition(count - 1)[:, :count]
+        order = np.take_along_axis(gaps, places, axis=1).argsort()
+        places = np.take_along_axis(places, order, axis=1)
+    return places, np.take_along_axis(gaps, places, axis=1)
+
+
+def _borders(gaps: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """How far a point is at least from the cells of its nearest centres.
+
+    `spans` are the distances of these centres from the first, and a cell begins no sooner than at
+    the plane halfway between the two.
+    """
+    planes = np.divide(gaps - gaps[:, :1], spans, out=np.zeros(gaps.shape), where=spans > 0)
+    return planes - BORDER_SLACK
+
+
+def _places_by_value(values: np.ndarray, count: int) -> list[np.ndarray]:
+    """Where each of the numbers below `count` occurs."""
+    ends = np.cumsum(np.bincount(values, minlength=count))
+    return np.split(values.argsort(kind="stable"), ends[:-1])
 
 
 def _matrix(points: pa.Array) -> np.ndarray:
-    return points.flatten().to_numpy().reshape(-1, len(NUMBER_INPUTS))
+    return from_cells(points, len(NUMBER_INPUTS))
