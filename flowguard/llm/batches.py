@@ -79,6 +79,10 @@ def bytes_as_rows(cells: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(cells.to_pylist()), dtype).reshape(len(cells), -1)
 
 
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
 def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all strings laid end to end, and the strings' offsets among them."""
     strings = strings.cast(pa.large_binary())

@@ -4,7 +4,6 @@ import base64
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -15,8 +14,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from flowguard.functions.literals import array_literal
-from flowguard.llm.batches import list_array, offsets_of, string_bytes, text_chunks
-from flowguard.llm.viterbi import Segmenter
+from flowguard.llm.batches import code_points, list_array, offsets_of, string_bytes, text_chunks
+from flowguard.llm.viterbi import INSIDE, Segmenter
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -25,6 +24,9 @@ SPACE_MARK = "▁"
 REMEMBERED_RUNS = 1 << 18
 _SEAM_BITS = 22
 
+# The first code points that take one, two, three and four bytes.
+_UTF8_STEPS = (0, 0x80, 0x800, 0x10000)
+
 
 def default_model_path() -> Path:
     """The 32,000-piece model in the folder that the variable TOKENIZER_DIR names."""
@@ -112,7 +114,8 @@ class _Encoder:
     """Encodes a task's texts.
 
     No piece can cross a seam between two characters that stand side by side in no piece. Texts are
-    cut there into runs, mostly words, and a run that comes again is not searched again.
+    cut there into runs, mostly words, and a run that comes again is not searched again. The new
+    runs of a batch are searched side by side.
     """
 
     def __init__(self, serialized: bytes):
@@ -122,13 +125,15 @@ class _Encoder:
         self._normalize = SentencePieceProcessor(model_proto=serialized).normalize
         self._segmenter = Segmenter(normal, by_merges=spec.model_type == spec.BPE)
         self._unknown_id = next(n for n, p in enumerate(model.pieces) if p.type == p.UNKNOWN)
-        self._byte_ids = [ids[f"<0x{byte:02X}>"] for byte in range(256) if spec.byte_fallback]
+        byte_ids = [ids[f"<0x{byte:02X}>"] for byte in range(256) if spec.byte_fallback]
+        piece_ids = [ids[p] if p in normal else self._unknown_id for p in self._segmenter.pieces]
+        self._byte_ids, self._piece_ids = np.int32(byte_ids), np.int32(piece_ids)
         symbols = sorted((p.piece for p in model.pieces if p.type == p.USER_DEFINED), key=len)
         self._symbol = symbols and re.compile(f"({'|'.join(map(re.escape, symbols[::-1]))})")
-        pieces = [*normal, *symbols]
-        self._packed_ids = {piece: np.int32(ids[piece]).tobytes() for piece in pieces}
-        self._encode_run = lru_cache(REMEMBERED_RUNS)(self._search)
+        self._packed_symbols = {symbol: np.int32(ids[symbol]).tobytes() for symbol in symbols}
+        self.forget()
 
+        pieces = [*normal, *symbols]
         self._crossable = np.zeros(1 << _SEAM_BITS, bool)
         piece_ends = np.cumsum([len(piece) for piece in pieces], dtype=np.int64)[:-1] - 1
         self._crossable[np.delete(_seams("".join(pieces)), piece_ends)] = True
@@ -136,16 +141,15 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         runs, first_runs = self._cut([self._normalize(text or "") for text in texts.to_pylist()])
         runs = runs.dictionary_encode()
-        distinct = map(self._encode_run, runs.dictionary.to_numpy(zero_copy_only=False))
-        packed, offsets = string_bytes(pa.array(distinct, pa.large_binary()).take(runs.indices))
+        packed, offsets = string_bytes(self._packed_ids(runs.dictionary).take(runs.indices))
         ids, offsets = packed.view(np.int32), offsets[first_runs] // 4
-        if not self._byte_ids:
+        if not self._byte_ids.size:
             ids, offsets = self._fuse_unknowns(ids, offsets)
         return pc.if_else(texts.is_valid(), list_array(ids, offsets), None)
 
     def forget(self) -> None:
         """Free the remembered runs at once, since the worker lives on to serve other tasks."""
-        self._encode_run.cache_clear()
+        self._runs, self._packed = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def _cut(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
         """The runs of all texts, and where each text's runs begin and the last one's end."""
@@ -161,19 +165,49 @@ class _Encoder:
         )
         return runs, np.searchsorted(np.flatnonzero(is_cut), text_starts)
 
-    def _search(self, run: str) -> bytes:
-        known = self._packed_ids.get
-        pieces = self._around_symbols(run) if self._symbol else self._segmenter.segment(run)
-        return b"".join([known(piece) or self._fall_back(piece) for piece in pieces])
-
-    def _around_symbols(self, run: str) -> Iterator[str]:
-        """The user-defined pieces of a run, and the best pieces of the stretches between them."""
-        for place, part in enumerate(self._symbol.split(run)):
-            yield from [part] if place % 2 else self._segmenter.segment(part)
-
-    def _fall_back(self, char: str) -> bytes:
-        ids = [self._byte_ids[b] for b in char.encode()] if self._byte_ids else [self._unknown_id]
-        return np.array(ids, np.int32).tobytes()
+    def _packed_ids(self, runs: pa.Array) -> pa.Array:
+        """The ids of each of some distinct runs as bytes, from memory where they are known."""
+        wanted_at, places = pc.index_in(self._runs, runs), np.full(len(runs), -1)
+        places[wanted_at.drop_null().to_numpy()] = np.flatnonzero(wanted_at.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new], new_runs = len(self._runs) + np.arange(len(new)), runs.take(new)
+        search = self._search_around_symbols if self._symbol else self._search
+        self._runs = pa.concat_arrays([self._runs, new_runs])
+        self._packed = pa.concat_arrays([self._packed, search(new_runs.to_pylist())])
+        packed = self._packed.take(places)
+        if len(self._runs) > REMEMBERED_RUNS:
+            self._runs, self._packed = runs, packed
+        return packed
+
+    def _search(self, runs: list[str]) -> pa.Array:
+        found = self._segmenter.segment_all(runs)
+        ids, counts = self._piece_ids[found], (found != INSIDE).astype(np.int64)
+        if self._byte_ids.size:
+            ids, counts = self._fall_back(code_points("".join(runs)), ids, counts)
+        else:
+            ids = np.repeat(ids, counts)
+        offsets = 4 * offsets_of(counts)[offsets_of([len(run) for run in runs])]
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.large_binary(), len(runs), buffers)
+
+    def _search_around_symbols(self, runs: list[str]) -> pa.Array:
+        """The user-defined pieces of runs, and the best pieces of the stretches between them."""
+        splits = [self._symbol.split(run) for run in runs]
+        stretches = list({stretch for parts in splits for stretch in parts[::2]})
+        packed = dict(zip(stretches, self._search(stretches).to_pylist())) | self._packed_symbols
+        return pa.array([b"".join(map(packed.get, parts)) for parts in splits], pa.large_binary())
+
+    def _fall_back(
+        self, points: np.ndarray, ids: np.ndarray, counts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids with bytes for the unknown characters, and how many each character gives."""
+        is_unknown = (ids == self._unknown_id) & (counts > 0)
+        unknown, counts = points[is_unknown], counts.copy()
+        counts[is_unknown] = np.searchsorted(_UTF8_STEPS, unknown, "right")
+        data = np.frombuffer(unknown.tobytes().decode("utf-32-le").encode(), np.uint8)
+        ids = np.repeat(ids, counts)
+        ids[ids == self._unknown_id] = self._byte_ids[data]
+        return ids, counts
 
     def _fuse_unknowns(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Unknown characters in a row are one token."""
@@ -189,5 +223,5 @@ def _parse(serialized: bytes):
 
 def _seams(text: str) -> np.ndarray:
     """A hash of each two neighbouring characters. A collision only costs a cut."""
-    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    points = code_points(text)
     return (points[:-1] * np.uint32(2053) + points[1:]) & np.uint32((1 << _SEAM_BITS) - 1)

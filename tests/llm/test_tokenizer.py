@@ -1,15 +1,19 @@
 """SentencePiece encoding against the `sentencepiece` package, brute force and round trips."""
 
+import cProfile
+import pstats
 from itertools import product
+from string import ascii_lowercase
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from flowguard.llm.tokenizer import PieceTokenizer, default_model_path
-from flowguard.llm.viterbi import Automaton, Segmenter
+from flowguard.llm.tokenizer import PieceTokenizer, _Encoder, default_model_path
+from flowguard.llm.viterbi import INSIDE, MIN_ABREAST, Automaton, Segmenter
 from tests.llm.corpus import ODD_TEXTS, column_of, prose, seeded
 
 SCORES = st.dictionaries(st.text("abc", min_size=2, max_size=4), st.integers(-9, -1), max_size=25)
@@ -88,6 +92,36 @@ def test_a_byte_pair_search_finds_what_merging_does(scores, text):
     assert Segmenter(scores, by_merges=True).segment(text) == merged(text, scores)
 
 
+@settings(deadline=None, database=None, max_examples=200)
+@given(SCORES, st.booleans(), st.lists(st.text("abcd", max_size=40), max_size=5))
+def test_texts_searched_side_by_side_get_the_pieces_that_they_get_alone(scores, by_merges, texts):
+    rng, segmenter = seeded(), Segmenter(scores, by_merges)
+    texts += ["".join(rng.choices("aaabbcd", k=n % 16)) for n in range(4 * MIN_ABREAST)]
+    endings = zip("".join(texts), segmenter.segment_all(texts), strict=True)
+    found = [segmenter.pieces[piece] or char for char, piece in endings if piece != INSIDE]
+    assert found == [piece for text in texts for piece in segmenter.segment(text)]
+
+
+def test_new_words_cost_less_than_one_python_call_per_character():
+    rng, model = seeded(), default_model_path().read_bytes()
+    words = ["".join(rng.choices(ascii_lowercase, k=12)) for _ in range(40_000)]
+    text, encoder = " ".join(words[1000:]), _Encoder(model)
+    encoder.encode(pa.array(words[:1000]))
+    with cProfile.Profile() as profile:
+        ids = encoder.encode(pa.array([text]))
+    assert ids.to_pylist() == SentencePieceProcessor(model_proto=model).encode([text])
+    assert pstats.Stats(profile).total_calls < len(text)
+
+
+@pytest.mark.parametrize("remembered", [10, 100_000])
+def test_ids_do_not_depend_on_which_runs_are_remembered(monkeypatch, remembered):
+    monkeypatch.setattr("flowguard.llm.tokenizer.REMEMBERED_RUNS", remembered)
+    model, texts = default_model_path().read_bytes(), list(filter(None, hard_texts()))
+    encoder, package = _Encoder(model), SentencePieceProcessor(model_proto=model)
+    for batch in (texts[::2], [""], texts, texts, ["\x7f\x80\u07ff\u0800\uffff\U00010000"]):
+        assert encoder.encode(pa.array(batch)).to_pylist() == package.encode(batch)
+
+
 def test_ids_equal_those_of_the_package_and_decode_to_the_text(spark, tokenizer):
     texts, package = hard_texts(), SentencePieceProcessor(model_file=str(default_model_path()))
     ids = tokenizer.encode("text")
